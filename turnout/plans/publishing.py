@@ -51,7 +51,7 @@ def season_report(spark: SparkSession, data_dir: str, output: str | None = None)
     estate = _load(spark, data_dir, f"{output}/estate")
     stages = {
         "load": _section("counts", audits.table_sizes(estate)),
-        "audit": audits.defect_report(estate),
+        "audit": audits.defect_report(estate).withColumnRenamed("check_name", "section"),
     }
     layer = _publish_layer(spark, estate, f"{output}/resolved")
     stages["resolve"] = _control_totals(layer).withColumn("value", F.col("value").cast("double"))
