@@ -14,7 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Brussels",
-        "spark.driver.memory": "6g",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("turnout tests", "local[*]", settings)

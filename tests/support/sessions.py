@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from turnout.cli import all_jobs
 from turnout.scaling.hot_keys import HOT_KEY_ROWS_SETTING
@@ -19,6 +21,16 @@ AS_IF_LARGE = {
 }
 
 
+class JobRun(NamedTuple):
+    plan: str
+    rows: pa.Table
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session of its own on the same Spark, with some settings changed."""
     session = spark.newSession()
@@ -33,8 +45,9 @@ def running_jobs(
 ) -> Iterator[dict[str, Future]]:
     """Start jobs side by side, as small ones spend their time planning, and give their results."""
 
-    def run(name: str):
-        return all_jobs()[name](session_with(spark, settings), folder).toArrow()
+    def run(name: str) -> JobRun:
+        result = all_jobs()[name](session_with(spark, settings), folder)
+        return JobRun(plan_of(result), result.toArrow())
 
     pool = ThreadPoolExecutor(6)
     try:

@@ -1,31 +1,49 @@
-"""Every job whose result SQL can state gives exactly that result."""
+"""Every job gives what its SQL states or, where SQL cannot say, what it promises.
+
+The jobs run on a sample season, on an empty one, and on an awkward one that is handled as if it
+were very large, so that every hot key is split.
+"""
 
 import pytest
 
+from tests.support.promises import CHECKS
 from tests.support.sessions import AS_IF_LARGE, running_jobs
-from tests.support.tables import assert_same_rows, specified
+from tests.support.tables import assert_same_rows, frame_of, specified
 from turnout.cli import all_jobs
 from turnout.plans.specifications import stated_names
 
-STATED_JOBS = [name for name in all_jobs() if name in stated_names()]
+SETTINGS = {"medium_season": {}, "awkward_season": AS_IF_LARGE, "empty_season": {}}
 
-SETTINGS = {"small_season": {}, "awkward_season": AS_IF_LARGE, "empty_season": {}}
+# Operators that pair all rows or hand them to Python one by one.
+UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
 @pytest.fixture(scope="module", params=SETTINGS)
 def season(request, spark):
-    """An input folder, and the results on it of all the jobs that are selected for testing."""
+    """An input folder, and the runs on it of all the jobs that are selected for testing."""
     folder = request.getfixturevalue(request.param)
-    selected = [
+    selected = dict.fromkeys(
         item.callspec.params["job"]
         for item in request.session.items
         if item.module is request.module and item.callspec.params["season"] == request.param
-    ]
-    with running_jobs(spark, selected, folder, SETTINGS[request.param]) as results:
-        yield folder, results
+    )
+    with running_jobs(spark, selected, folder, SETTINGS[request.param]) as runs:
+        yield folder, runs
 
 
-@pytest.mark.parametrize("job", STATED_JOBS)
+@pytest.mark.parametrize("job", [name for name in all_jobs() if name in stated_names()])
 def test_job_agrees_with_its_sql(season, job):
-    folder, results = season
-    assert_same_rows(results[job].result(), specified(folder, job))
+    folder, runs = season
+    assert_same_rows(runs[job].result().rows, specified(folder, job))
+
+
+@pytest.mark.parametrize("job", CHECKS)
+def test_job_keeps_its_promise(season, job):
+    folder, runs = season
+    CHECKS[job](frame_of(runs[job].result().rows), folder)
+
+
+@pytest.mark.parametrize("job", all_jobs())
+def test_job_runs_without_unscalable_operators(season, job):
+    _, runs = season
+    assert [name for name in UNSCALABLE if name in runs[job].result().plan] == []

@@ -29,13 +29,14 @@ def as_metrics(figures: DataFrame, value_type: str = "double") -> DataFrame:
     )
 
 
-def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Like ``select``, for costly columns that are filtered on afterwards.
+def with_costly(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that they are computed once, even if they are filtered on afterwards.
 
     Spark pushes a filter below a projection by copying the expression into it, so that text
-    would be parsed twice. It does not push a filter through a generator.
+    would be parsed twice. It does not push a filter into a generator.
     """
-    return rows.select(F.inline(F.array(F.struct(*columns))))
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -17,17 +17,14 @@ _MONTH = "(?:0[1-9]|1[0-2])"
 _DAY = "(?:0[1-9]|[12][0-9]|3[01])"
 _ISO_DATE = f"{_YEAR}-{_MONTH}-{_DAY}"
 _HOUR_MINUTE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_CLOCK = rf"{_HOUR_MINUTE}(?::[0-5][0-9](?:\.[0-9]+)?)?"
+_SECONDS = r"(?::[0-5][0-9](?:\.[0-9]+)?)?"
 _OFFSET = "[0-9]{2}:[0-9]{2}"
 
-# The readable encodings, by name. No text fits more than one.
-ENCODINGS = {
-    "date_space_time": f"{_ISO_DATE} {_CLOCK}(?:Z|[+-]{_OFFSET})?",
-    "iso_z": f"{_ISO_DATE}T{_CLOCK}Z",
-    "iso_offset": rf"{_ISO_DATE}T{_CLOCK}\+{_OFFSET}",
-    "day_first": f"{_DAY}/{_MONTH}/{_YEAR}(?: {_CLOCK})?",
-    "iso_minutes": f"{_ISO_DATE}T{_HOUR_MINUTE}",
-}
+# What may follow the date in a readable time. After a T, seconds need a Z or a positive offset.
+_AFTER_SPACE = f" {_HOUR_MINUTE}{_SECONDS}(?:Z|[+-]{_OFFSET})?"
+_AFTER_T = rf"T{_HOUR_MINUTE}(?:{_SECONDS}(?:Z|\+{_OFFSET}))?"
+_DAY_FIRST = f"{_DAY}/{_MONTH}/{_YEAR}(?: {_HOUR_MINUTE}{_SECONDS})?"
+_READABLE = rf"\A(?:{_ISO_DATE}(?:{_AFTER_SPACE}|{_AFTER_T})|{_DAY_FIRST})\z"
 
 MESSY_STYLES = 7
 
@@ -43,27 +40,33 @@ def scrub_time(raw: Column) -> Column:
 
 
 def parse_time(raw: Column) -> Column:
-    """The wall-clock time as written, in whole seconds; null unless in one of ``ENCODINGS``.
+    """The wall-clock time as written, in whole seconds; null if the text cannot be read.
 
-    All encodings keep the date in characters 1-10 and the clock from character 12 on, so one
+    Readable are an ISO date with a space or a T and a clock, and a day-first date with or without
+    a clock. All keep the date in characters 1-10 and the clock from character 12 on, so one
     pattern checks the shape and the parts are then cut out by position.
     """
     text = _unpadded(raw)
-    reversed_date = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    date = F.when(text.substr(3, 1) == "/", reversed_date).otherwise(text.substr(1, 10))
-    clock = F.when(text.substr(17, 1) == ":", text.substr(12, 8)).otherwise(text.substr(12, 5))
-    space_if_readable = F.when(_is_wholly(text, "|".join(ENCODINGS.values())), " ")
-    return F.concat(date, space_if_readable, clock).try_cast("timestamp_ntz")
+    # Readable text is ASCII, and bytes can be cut without scanning for character boundaries.
+    part = text.cast("binary").substr
+    reordered = F.concat(part(7, 4), F.lit(b"-"), part(4, 2), F.lit(b"-"), part(1, 2), part(11, 9))
+    iso = F.when(part(3, 1) == b"/", reordered).otherwise(part(1, 19))
+    whole_seconds = F.substring(iso, 1, F.when(part(17, 1) == b":", 19).otherwise(16))
+    # Unlike a surrounding CASE, this lets Spark compute the unpadded text only once.
+    null_if_unreadable = F.when(text.rlike(_READABLE), "")
+    return F.concat(null_if_unreadable, whole_seconds.cast("string")).try_cast("timestamp_ntz")
 
 
 def time_encoding(raw: Column, parsed: Column) -> Column:
     """The name of the encoding that gave ``parsed``, else ``zero_date`` or ``unparsed``."""
-    text = _unpadded(raw)
-    named = [F.when(_is_wholly(text, pattern), name) for name, pattern in ENCODINGS.items()]
     return (
-        F.when(parsed.isNotNull(), F.coalesce(*named))
-        .when(is_zero_date(raw), "zero_date")
-        .otherwise("unparsed")
+        F.when(is_zero_date(raw), "zero_date")
+        .when(parsed.isNull(), "unparsed")
+        .when(raw.contains("/"), "day_first")
+        .when(~raw.contains("T"), "date_space_time")
+        .when(raw.contains("Z"), "iso_z")
+        .when(raw.contains("+"), "iso_offset")
+        .otherwise("iso_minutes")
     )
 
 
@@ -109,7 +112,3 @@ def floor_time(time: Column, step_seconds: int) -> Column:
 
 def _unpadded(raw: Column) -> Column:
     return F.trim(F.replace(raw, F.lit(NO_BREAK_SPACE), F.lit(" ")))
-
-
-def _is_wholly(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A(?:{pattern})\z")

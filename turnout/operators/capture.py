@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.frames import select_once
+from turnout.frames import with_costly
 from turnout.functions.measures import percentage
 from turnout.functions.times import floor_time, parse_time
 from turnout.operators.resolution import BARCODE
+from turnout.scaling.hot_keys import find_hot_keys
 from turnout.scaling.joins import balanced_join
 from turnout.scaling.windows import look_back
 
@@ -47,23 +48,22 @@ def outage_runs(scans: DataFrame, min_scans: int = MIN_OUTAGE_SCANS) -> DataFram
 
     The scans of a stretch all have the same number of captured barcodes before them.
     """
-    timed = select_once(
-        scans,
-        "scan_id",
-        "product_id",
-        "gate",
-        parse_time(F.col("scanned_at")).alias("scan_time"),
-        F.isnotnull("ticket_identifier").alias("is_captured"),
-    ).where(F.isnotnull("scan_time"))
+    gate = ["product_id", "gate"]
+    timed = (
+        with_costly(scans, scan_time=parse_time(F.col("scanned_at")))
+        .where(F.isnotnull("scan_time"))
+        .select(*gate, "scan_id", "scan_time", F.isnotnull("ticket_identifier").alias("is_captured"))
+    )
     counted = look_back(
         timed,
-        ["product_id", "gate"],
+        gate,
         ["scan_time", "scan_id"],
         totals={"captured_so_far": F.col("is_captured").cast("long")},
+        hot=find_hot_keys(scans, gate),
     )
     return (
         counted.where(~F.col("is_captured"))
-        .groupBy("product_id", "gate", "captured_so_far")
+        .groupBy(*gate, "captured_so_far")
         .agg(
             F.min_by("scan_id", F.struct("scan_time", "scan_id")).alias("first_scan_id"),
             F.min("scan_time").alias("started_at"),

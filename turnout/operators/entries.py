@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.frames import select_once
+from turnout.frames import with_costly
 from turnout.functions.labels import CANCELLED_STATUS
 from turnout.functions.times import parse_time, seconds_between
 from turnout.operators.catalogue import SEASON_TICKET
@@ -94,9 +94,8 @@ def invalid_entries(scans: DataFrame, lines: DataFrame, products: DataFrame) ->
 def comparable_scans(scans: DataFrame) -> DataFrame:
     """The scans that can repeat another: those with a product, a barcode and a ``scan_time``."""
     complete = scans.where(F.isnotnull("product_id") & (F.col("ticket_identifier") != ""))
-    scan_time = parse_time(F.col("scanned_at")).alias("scan_time")
-    timed = select_once(complete, "scan_id", "product_id", "ticket_identifier", scan_time, "gate")
-    return timed.where(F.isnotnull("scan_time"))
+    timed = with_costly(complete, scan_time=parse_time(F.col("scanned_at")))
+    return timed.where(F.isnotnull("scan_time")).drop("scanned_at")
 
 
 def repeated_scans(comparable: DataFrame, within_seconds: int = REPEAT_SECONDS) -> DataFrame:

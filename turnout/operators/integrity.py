@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.concurrency import concurrently
 from turnout.frames import as_rows, union_all
 from turnout.functions.measures import total
 from turnout.sources.estate import Estate
@@ -33,18 +34,8 @@ LINKS: dict[TableColumn, list[TableColumn]] = {
 
 def key_violations(estate: Estate) -> DataFrame:
     """``table_name, rule, violations`` for the keys and required columns, zeros included."""
-    checks = []
-    for table, key in PRIMARY_KEYS.items():
-        rows = estate.table(table)
-        required = {"key": key} | {name: name for name in REQUIRED_COLUMNS.get(table, ())}
-        nulls = rows.agg(
-            *[
-                F.count_if(F.isnull(column)).alias(f"{subject}_not_null")
-                for subject, column in required.items()
-            ]
-        )
-        checks += [_as_rules(table, nulls), _uniqueness(table, "key_unique", rows, [key])]
-    return union_all(checks)
+    spark = estate.products.sparkSession
+    return union_all(concurrently(spark, lambda name: _check_key(estate, name), PRIMARY_KEYS))
 
 
 def fan_out_risks(lines: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -66,6 +57,31 @@ def broken_links(estate: Estate) -> DataFrame:
     return union_all(_links_to(estate, target, sources) for target, sources in LINKS.items())
 
 
+def _check_key(estate: Estate, table: str) -> DataFrame:
+    """Check one table in a single pass, shuffling one bitmap for every 64 consecutive keys.
+
+    A key repeats only if a bitmap has fewer bits than rows. Only then are the keys counted singly.
+    """
+    rows, key = estate.table(table), PRIMARY_KEYS[table]
+    required = {"key": key} | {name: name for name in REQUIRED_COLUMNS.get(table, ())}
+    nulls = {f"{subject}_not_null": F.count_if(F.isnull(name)) for subject, name in required.items()}
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
+    counts = nulls | {"key_unique": F.count(key) - F.bit_count(F.bit_or(bit))}
+    found = (
+        rows.groupBy(F.shiftright(key, 6))
+        .agg(*[count.alias(rule) for rule, count in counts.items()])
+        .agg(*[total(rule).alias(rule) for rule in counts])
+        .first()
+        .asDict()
+    )
+    parts = []
+    if found["key_unique"] > 0:
+        del found["key_unique"]
+        parts.append(_uniqueness(table, "key_unique", rows, [key]))
+    settled = [F.lit(count).cast("long").alias(rule) for rule, count in found.items()]
+    return union_all([_as_rules(table, rows.sparkSession.range(1).select(*settled)), *parts])
+
+
 def _uniqueness(table: str, rule: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     occurrences = rows.select(*key).dropna().groupBy(*key).count()
     return _as_rules(table, occurrences.agg(F.count_if(F.col("count") > 1).alias(rule)))

@@ -27,7 +27,7 @@ def rolling_reach(
     visits: DataFrame, fixtures: DataFrame, window_size: int = LAPSE_WINDOW
 ) -> DataFrame:
     """Distinct fans at each fixture, in the window that ends with it, and in the season so far."""
-    sketches = visits.groupBy("product_id").agg(_distinct_sketch(F.col("fan_id")).alias("fans"))
+    sketches = visits.groupBy("product_id").agg(_distinct_sketch("fan_id").alias("fans"))
     in_order = Window.orderBy("fixture_number")
 
     def since(first: int) -> Column:
@@ -82,24 +82,26 @@ def frequent_identifiers(
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column, in one pass over each table."""
 
-    def profile(table: str, column: str):
+    def figures(table: str, column: str):
         return {
             "table_name": table,
             "column_name": column,
             "row_count": F.count("*"),
             "null_count": F.count("*") - F.count(column),
-            "distinct_estimate": _estimate(_distinct_sketch(F.col(column))),
+            "distinct_estimate": _estimate(_distinct_sketch(column)),
         }
 
-    return union_all(
-        rows.agg(as_rows(profile(table, column) for column in rows.columns))
-        for table, rows in tables.items()
-    )
+    def profile(table: str, rows: DataFrame) -> DataFrame:
+        # The sketch rejects doubles and skips empty text, so it is fed hashes.
+        hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in rows.columns}
+        hashed = rows.select(as_rows([hashes]))
+        return hashed.agg(as_rows(figures(table, column) for column in rows.columns))
+
+    return union_all(profile(table, rows) for table, rows in tables.items())
 
 
-def _distinct_sketch(value: Column) -> Column:
-    # The sketch itself rejects doubles and skips empty text, so it is fed hashes.
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_PRECISION)
+def _distinct_sketch(column: str) -> Column:
+    return F.hll_sketch_agg(column, _DISTINCT_PRECISION)
 
 
 def _estimate(sketch: Column) -> Column:

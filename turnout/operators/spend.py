@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.frames import select_once, union_all
+from turnout.frames import union_all, with_costly
 from turnout.functions.measures import total
 from turnout.functions.text import referenced_fan
 from turnout.functions.times import parse_time, seconds_between
@@ -41,10 +41,11 @@ def claimed_purchases(cashless: DataFrame, timed: bool = False) -> DataFrame:
 
     The fan is the one that the order reference names: possibly null, and not yet checked.
     """
-    columns = [referenced_fan(F.col("order_reference")).alias("fan_id"), "product_id", "value_cents"]
+    parsed = {"fan_id": referenced_fan(F.col("order_reference"))}
     if timed:
-        columns.append(parse_time(F.col("occurred_at")).alias("bought_at"))
-    return select_once(cashless.where(is_purchase()), *columns)
+        parsed["bought_at"] = parse_time(F.col("occurred_at"))
+    purchases = with_costly(cashless.where(is_purchase()), **parsed)
+    return purchases.select(*parsed, "product_id", "value_cents")
 
 
 def of_known_fans(totals: DataFrame, fans: DataFrame) -> DataFrame:

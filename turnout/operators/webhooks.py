@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.frames import latest_per_key, select_once
+from turnout.frames import latest_per_key, with_costly
 from turnout.sources.schemas import SCHEMAS
 
 # What makes one delivery of a scan newer than another.
@@ -26,40 +26,30 @@ def check_deliveries(webhooks: DataFrame) -> DataFrame:
     Members are read as variants, which keep their JSON type: ``"5"``, ``5.0`` and ``5`` differ.
     Replayed messages are still repeated here.
     """
-    payload = F.col("payload")
+    payload, members = F.col("payload"), F.col("members")
     as_variants = ", ".join(f"{name} variant" for name in _SCAN.names)
-    parsed = webhooks.withColumn(
-        "members", F.from_json(payload, f"{as_variants}, _unread string", _STRICT_JSON)
+    parsed = webhooks.withColumns(
+        {"members": _read_json(payload, as_variants), "envelope": _read_sealed(payload)}
     )
 
-    members = F.col("members")
-    json_type = {
-        name: F.coalesce(F.schema_of_variant(members[name]), F.lit("VOID")) for name in _SCAN.names
-    }
-    is_well_typed = reduce(
-        and_,
-        [json_type[field.name].isin("VOID", field.dataType.simpleString().upper()) for field in _SCAN],
-        members["_unread"].isNull(),
-    )
+    def has_type(name: str, *types: str) -> Column:
+        return F.coalesce(F.schema_of_variant(members[name]), F.lit("VOID")).isin(*types)
+
+    well_typed = [has_type(f.name, "VOID", f.dataType.simpleString().upper()) for f in _SCAN[1:]]
     fault = (
-        F.when(~_is_one_json_object(payload), "rejected_not_json")
-        .when(json_type["scan_id"] != "BIGINT", "rejected_no_scan_id")
-        .when(~is_well_typed, "rejected_bad_field")
-    )
-    scan = F.struct(
-        *[members[field.name].try_cast(field.dataType).alias(field.name) for field in _SCAN]
-    )
-    judged = select_once(
-        parsed, "delivery_id", "received_at", "payload", fault.alias("fault"), scan.alias("scan")
+        F.when(~_holds_one_object(F.col("envelope"), payload), "rejected_not_json")
+        .when(~has_type("scan_id", "BIGINT"), "rejected_no_scan_id")
+        .when(~reduce(and_, well_typed, members["_unread"].isNull()), "rejected_bad_field")
     )
 
     is_sound = F.isnull("fault")
-    acceptance = F.when(F.isnull("scan.ticket_identifier"), "accepted_no_identifier")
-    return judged.select(
+    scan = {f.name: F.when(is_sound, members[f.name].try_cast(f.dataType)) for f in _SCAN}
+    acceptance = F.when(scan["ticket_identifier"].isNull(), "accepted_no_identifier")
+    return with_costly(parsed, fault=fault).select(
         "delivery_id",
         "received_at",
         F.coalesce("fault", acceptance, F.lit("accepted")).alias("outcome"),
-        *[F.when(is_sound, F.col("scan")[name]).alias(name) for name in _SCAN.names],
+        *[value.alias(name) for name, value in scan.items()],
         F.when(~is_sound, payload).alias("payload"),
     )
 
@@ -92,22 +82,26 @@ def with_origin(current: DataFrame, original: DataFrame) -> DataFrame:
     return compared.select(*_SCAN.names, origin.alias("origin"))
 
 
-def _is_one_json_object(text: Column) -> Column:
-    """Whether the text is exactly one valid JSON object.
+def _read_json(text: Column, members: str) -> Column:
+    """Some members of a JSON object, with the text itself as ``_unread`` after any error."""
+    return F.from_json(text, f"{members}, _unread string", _STRICT_JSON)
+
 
-    Spark stops reading after the first value and would overlook anything behind it. So the text
-    is made the first of two array items, and the second must be reached. That one holds a hash
-    of the text, which the text cannot imitate.
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _read_sealed(text: Column) -> Column:
+    """Parse the text as the first item of an array that ends with a hash of that text.
+
+    Spark stops reading after one JSON value and would overlook anything behind it. Here it has
+    to read on to the hash, which the text cannot imitate.
     """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(
-        F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
-    )
-    read = F.from_json(wrapped, "items array<struct<_seal: string>>, _unread string", _STRICT_JSON)
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]}'))
+    return _read_json(envelope, "items array<struct<seal: string>>")
 
-    def is_sealed(parsed: Column) -> Column:
-        items = parsed["items"]
-        ends_with_seal = F.get(items, 1)["_seal"] == seal.cast("string")
-        return parsed["_unread"].isNull() & (F.size(items) == 2) & F.get(items, 0).isNotNull() & ends_with_seal
 
-    return F.coalesce(F.exists(F.array(read), is_sealed), F.lit(False))
+def _holds_one_object(envelope: Column, text: Column) -> Column:
+    items = envelope["items"]
+    is_intact = envelope["_unread"].isNull() & (F.get(items, 1)["seal"] == _seal(text))
+    return is_intact.eqNullSafe(True) & F.get(items, 0).isNotNull()

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from turnout.scaling.hot_keys import NO_HOT_KEYS, HotKeys, find_hot_keys
 
+_NULL_WAYS = 1 << 20
+
 
 def balanced_join(
     left: DataFrame,
@@ -63,13 +65,12 @@ def _any_null(keys: Sequence[str]) -> Column:
 
 
 def _dealt(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
-    row_hash = F.xxhash64(*rows.columns)
-    dealt = F.when(_any_null(keys), row_hash)
+    is_dealt, ways = _any_null(keys), F.lit(_NULL_WAYS)
     if hot:
-        dealt = dealt.when(hot.test, F.pmod(row_hash, F.lit(hot.ways)))
-    return rows.withColumn(salt, dealt.otherwise(0))
+        is_dealt, ways = is_dealt | hot.test, F.when(is_dealt, ways).otherwise(hot.ways)
+    return rows.withColumn(salt, F.when(is_dealt, F.pmod(F.hash(*rows.columns), ways)).otherwise(0))
 
 
 def _repeated(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     last = F.when(hot.test, hot.ways - 1).otherwise(0) if hot else F.lit(0)
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last.cast("long"))))
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
