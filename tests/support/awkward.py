@@ -99,7 +99,7 @@ class _Maker(random.Random):
         }
 
     def pick(self, usual, odd=(None,)):
-        """Now and then an odd value; otherwise a usual one, the first of them a third of the time."""
+        """Now and then an odd value, a third of the time the first usual one, else any usual."""
         draw = self.random()
         return self.choice(odd) if draw < 0.12 else usual[0] if draw < 0.45 else self.choice(usual)
 
@@ -129,7 +129,8 @@ class _Maker(random.Random):
 
     def email(self) -> str | None:
         name = "".join(self.choices("abBé😀.", k=self.randint(0, 3)))
-        typed = [f"{name}@x.example", f" {name}@X.EXAMPLE ", f"{name}@x.exampl", f"É{name}@x.example"]
+        forms = ["{}@x.example", " {}@X.EXAMPLE ", "{}@x.exampl", "É{}@x.example"]
+        typed = [form.format(name) for form in forms]
         return self.pick(["desk@x.example", *typed], [None, "", "none", "@", "\tdesk@x.example"])
 
     def line(self, line_id: int | None) -> tuple:

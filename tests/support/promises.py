@@ -46,8 +46,9 @@ def assert_agree(result, expected, key, columns):
 @promise
 def inject_nulls(result, folder):
     for name, (column, rate) in NULL_RATES.items():
-        sql = f"SELECT {PRIMARY_KEYS[name]} AS record_id, product_id, {column}::TEXT AS original_value"
-        source, rows = frame_of(run_sql(folder, f"{sql} FROM {name}")), result[result.table_name == name]
+        columns = f"{PRIMARY_KEYS[name]} AS record_id, product_id, {column}::TEXT AS original_value"
+        source = frame_of(run_sql(folder, f"SELECT {columns} FROM {name}"))
+        rows = result[result.table_name == name]
         assert_agree(rows, source, "record_id", ["original_value"])
         assert (rows.degraded_value.isna() | (rows.degraded_value == rows.original_value)).all()
         filled = rows.dropna(subset="original_value").merge(source, on="record_id")
@@ -113,10 +114,8 @@ def degrade_estate(result, folder):
     key = ["check_name", "dimension", "metric"]
     report = relation(folder, "defect_audit_report").rename(columns={"value": "value_before"})
     assert_agree(result, report, key, ["value_before"])
-    before, after = (
-        {(row.check_name[0], row.dimension or row.metric): getattr(row, side) for row in result.itertuples()}
-        for side in ("value_before", "value_after")
-    )
+    figures = list(zip(result.check_name.str[0], result.dimension.fillna(result.metric)))
+    before, after = dict(zip(figures, result.value_before)), dict(zip(figures, result.value_after))
     gained = {figure: after[figure] - before[figure] for figure in after}
 
     blanked = [("A", "total_scans", "unattributable"), ("B", "total_lines", "unclassified")]
@@ -125,7 +124,8 @@ def degrade_estate(result, folder):
         assert gained[check, size] == 0
         assert_binomial(gained[check, defects], before[check, size] - before[check, defects], rate)
     dates = relation(folder, "scramble_timestamps")
-    assert after["D", "uncastable"] == (dates.payment_at.isna() | dates.encoding.isin([1, 4, 6])).sum()
+    is_uncastable = dates.payment_at.isna() | dates.encoding.isin([1, 4, 6])
+    assert after["D", "uncastable"] == is_uncastable.sum()
     matches, seats = len(relation(folder, "fixtures")), len(relation(folder, "season_holders"))
     assert gained.get(("F", "Parking"), 0) == gained.get(("F", "Voucher"), 0) == matches
     assert gained["G", "single_fixture_seat_shares"] == matches * (seats // 20)
@@ -168,8 +168,8 @@ def identifier_loss_sensitivity(result, folder):
 def campaign_control_sample(result, folder):
     lapsed = relation(folder, "compare_segments").query("in_resolved_segment == 1")
     audience = lapsed.merge(table(folder, "fan"), how="left")
-    assert_agree(result.fillna({"email": "-"}), audience.fillna({"email": "-"}), "fan_id", ["email"])
-    assert_agree(result, audience, "fan_id", ["in_naive_segment"])
+    result, audience = (rows.fillna({"email": "(null)"}) for rows in (result, audience))
+    assert_agree(result, audience, "fan_id", ["email", "in_naive_segment"])
     for _, stratum in result.sort_values("fan_id").groupby("in_naive_segment"):
         controls = len(stratum) // 10
         assert (stratum.arm == "control").sum() == controls == (stratum.arm != "contact").sum()
@@ -195,12 +195,14 @@ def approx_rolling_reach(result, folder):
     visits = relation(folder, "fan_attendance").merge(fixtures)
     for _, number, *estimates in result.itertuples(index=False):
         for estimate, first in zip(estimates, (number, number - 3, 1)):
-            assert_estimates(estimate, visits.fan_id[visits.fixture_number.between(first, number)].nunique())
+            fans = visits.fan_id[visits.fixture_number.between(first, number)]
+            assert_estimates(estimate, fans.nunique())
 
 
 @promise
 def approx_spend_quantiles(result, folder):
-    sql = """SELECT product_id, order_reference IS NOT NULL AS has_reference, list(value_cents) AS sales
+    sql = """
+        SELECT product_id, order_reference IS NOT NULL AS has_reference, list(value_cents) AS sales
         FROM cashless_transaction
         WHERE status = 'V' AND action = 'withdraw' AND value_cents IS NOT NULL GROUP BY ALL"""
     groups = frame_of(run_sql(folder, sql))
@@ -226,12 +228,18 @@ def approx_frequent_identifiers(result, folder):
 
 def _area_under_curve(scores, is_positive):
     positives, negatives = is_positive.sum(), (~is_positive).sum()
-    return (scores.rank()[is_positive].sum() - positives * (positives + 1) / 2) / positives / negatives
+    pairs_in_order = scores.rank()[is_positive].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
+
+
+def _assert_holders_with_visits(result, folder):
+    holders = relation(folder, "holder_absence_streaks")
+    assert_agree(result, holders, "fan_id", ["fixtures_attended"])
 
 
 @promise
 def renewal_risk_model(result, folder):
-    assert_agree(result, relation(folder, "holder_absence_streaks"), "fan_id", ["fixtures_attended"])
+    _assert_holders_with_visits(result, folder)
     outcomes = table(folder, "renewal_outcome")
     assert result.risk.between(0, 1).all()
     assert (result.is_decided == result.fan_id.isin(outcomes.fan_id)).all()
@@ -258,7 +266,7 @@ def holder_attendance_forecast(result, folder):
 
 @promise
 def holder_attendance_mixture(result, folder):
-    assert_agree(result, relation(folder, "holder_absence_streaks"), "fan_id", ["fixtures_attended"])
+    _assert_holders_with_visits(result, folder)
     if result.empty:
         return
     trials, visits = len(relation(folder, "fixtures")), result.fixtures_attended.to_numpy(int)
@@ -269,12 +277,14 @@ def holder_attendance_mixture(result, folder):
         return [weight * rate**counts * (1 - rate) ** (trials - counts) for weight, rate in rates]
 
     def mean_log_likelihood(*fit):
-        return np.log(sum(components(*fit))) @ np.bincount(visits, minlength=trials + 1) / len(visits)
+        shares = np.bincount(visits, minlength=trials + 1) / len(visits)
+        return np.log(sum(components(*fit))) @ shares
 
     (fit,) = result[["drifting_share", "drifting_rate", "committed_rate"]].drop_duplicates().values
     drifting, committed = components(*fit)
     assert fit[1] <= fit[2]
-    assert result.p_drifting.to_numpy() == pytest.approx((drifting / (drifting + committed))[visits])
+    posterior = drifting / (drifting + committed)
+    assert result.p_drifting.to_numpy() == pytest.approx(posterior[visits])
     grid = [axis[..., np.newaxis] for axis in np.meshgrid(*[np.linspace(0.005, 0.995, 70)] * 3)]
     assert mean_log_likelihood(*fit) >= mean_log_likelihood(*grid).max() - 0.001
 
@@ -307,7 +317,8 @@ def fan_behaviour_clusters(result, folder):
         return ((points[:, np.newaxis] - np.array(centres)) ** 2).sum(axis=2)
 
     def to_means(labels):
-        return squared_distances([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+        means = [points[labels == label].mean(axis=0) for label in np.unique(labels)]
+        return squared_distances(means)
 
     def cost_from(seed):
         distances = squared_distances(np.random.default_rng(seed).choice(points, 5))

@@ -32,7 +32,8 @@ def test_a_club_can_bring_its_own_spellings(spark):
     def own_category(label):
         return labels.category_of(label, {"Child": ["KIND", "ENFANT"]})
 
-    assert results(spark, own_category, ["enfant", "Adult"]) == {"enfant": "Child", "Adult": "Unmapped"}
+    expected = {"enfant": "Child", "Adult": "Unmapped"}
+    assert results(spark, own_category, expected) == expected
 
 
 def test_nearest_spelling_counts_code_points_and_breaks_ties_by_alphabet(spark):
@@ -41,7 +42,8 @@ def test_nearest_spelling_counts_code_points_and_breaks_ties_by_alphabet(spark):
 
 
 def test_only_a_wholly_well_formed_order_reference_names_a_fan(spark):
-    malformed = ["O_7_1", "o_7", "o_7_1_", "o_7_1\n", " o_7_1", "o_-7_1", f"o_{'1' * 19}_1", "", None]
+    overlong = f"o_{'1' * 19}_1"
+    malformed = ["O_7_1", "o_7", "o_7_1_", "o_7_1\n", " o_7_1", "o_-7_1", overlong, "", None]
     expected = {"o_007_1": 7, f"o_{'9' * 18}_0": 10**18 - 1} | dict.fromkeys(malformed)
     assert results(spark, text.referenced_fan, expected) == expected
 
@@ -60,5 +62,5 @@ def test_percentages_are_the_exact_ratio_with_halves_up(spark):
     pairs = [(part, whole) for whole in (3, 7, 16, 400, 20_000) for part in range(min(whole, 300))]
     rows = spark.createDataFrame([*pairs, (0, 0)], "part long, whole long")
     found = rows.select(measures.percentage(F.col("part"), F.col("whole"))).collect()
-    exact = [math.floor(Fraction(10_000 * part, whole) + Fraction(1, 2)) / 100 for part, whole in pairs]
+    exact = [math.floor(10_000 * Fraction(*pair) + Fraction(1, 2)) / 100 for pair in pairs]
     assert [row[0] for row in found] == [*exact, None]

@@ -22,7 +22,7 @@ HAND_OVERS = [
     (901, None),
     (None, 902),
 ]
-LINKS = {(giver, taker) for giver, taker in HAND_OVERS if None not in (giver, taker) and giver != taker}
+LINKS = {pair for pair in HAND_OVERS if len(set(pair) - {None}) == 2}
 CONTACTS = defaultdict(set)
 for _giver, _taker in LINKS:
     CONTACTS[_giver].add(_taker)
@@ -60,10 +60,12 @@ def test_referrals_go_to_the_smallest_of_the_nearest_active_holders(transfers):
     lapsed = sorted((CONTACTS.keys() | {900, 901, 5001}) - active)
     expected = []
     for fan in lapsed:
-        reachable = [(hops, other) for other, hops in distances_from(fan).items() if other in active]
+        distances = distances_from(fan)
+        reachable = [(distances[holder], holder) for holder in active & distances.keys()]
         expected.append((fan, *min(reachable, default=(None, None))))
     holders = transfers.sparkSession.createDataFrame(
-        [(fan, int(fan in active)) for fan in [*active, *lapsed]], "fan_id long, resolved_fixtures long"
+        [(fan, int(fan in active)) for fan in [*active, *lapsed]],
+        "fan_id long, resolved_fixtures long",
     )
     assert tuples(sharing.referral_paths(transfers, holders)) == expected
 
@@ -100,7 +102,9 @@ def test_paged_chains_end_where_whole_ones_do(spark, tmp_path):
     buyers = {1: 2**60, 2: 0, 3: 1, 4: None, 5: 1}
     folder = write_estate(
         tmp_path,
-        ticket_line=[{"ticket_line_id": line, "purchaser_fan_id": fan} for line, fan in buyers.items()],
+        ticket_line=[
+            {"ticket_line_id": line, "purchaser_fan_id": fan} for line, fan in buyers.items()
+        ],
         ticket_transfer=[*forwards, *back_and_forth, *across_pages, *ownerless, (5, None, 1, 2)],
     )
     estate = Estate.read(spark, folder)

@@ -55,7 +55,8 @@ def test_a_forecast_ignores_its_own_and_later_fixtures(spark, histories):
         forecast = propensity.attendance_forecast(rows, fixtures, last=2)
         return [row[2] for row in tuples(forecast.select("product_id", "fan_id", "p_attend"))]
 
-    deserted = histories.withColumn("resolved", F.concat(F.left("resolved", F.lit(18)), F.lit("00")))
+    absent_twice = F.concat(F.left("resolved", F.lit(18)), F.lit("00"))
+    deserted = histories.withColumn("resolved", absent_twice)
     usual, changed = forecasts(histories), forecasts(deserted)
     assert changed[:800] == pytest.approx(usual[:800], abs=1e-12)
     assert sum(changed[800:]) < sum(usual[800:])
@@ -66,8 +67,11 @@ def test_a_lines_own_check_does_not_move_its_prediction(spark, small_season):
     is_first = F.col("ticket_line_id") == lines.first().ticket_line_id
 
     def prediction(checked_as):
-        unique = {"category_label": "seen nowhere else", "price": 0.01, "category_canonical": checked_as}
-        changes = {name: F.when(is_first, F.lit(new)).otherwise(F.col(name)) for name, new in unique.items()}
+        unique = {"category_label": "one-off", "price": 0.01, "category_canonical": checked_as}
+        changes = {
+            name: F.when(is_first, F.lit(value)).otherwise(F.col(name))
+            for name, value in unique.items()
+        }
         predicted = categories.predict_categories(lines.withColumns(changes))
         return predicted.where(is_first).first().predicted_category
 
@@ -87,7 +91,8 @@ def two_layouts(spark, awkward_season, tmp_path_factory):
     scattered = tmp_path_factory.mktemp("scattered")
     for name, rows in awkward_tables().items():
         for part in range(3):
-            write_table(scattered / f"{name}.parquet" / f"{part}.parquet", name, rows[::-1][part::3])
+            path = scattered / f"{name}.parquet" / f"{part}.parquet"
+            write_table(path, name, rows[::-1][part::3])
     fewer_partitions = {"spark.sql.shuffle.partitions": "3"}
     with (
         running_jobs(spark, SEEDED_JOBS, awkward_season, {}) as first,

@@ -61,7 +61,8 @@ def test_balanced_join_spreads_a_hot_right_key(large_spark):
 def test_group_results_reach_rows_with_a_null_key(large_spark):
     rows = skewed(large_spark, 90, hot_key=None)
     attached = attach_by_group(rows, rows.groupBy("key").count(), ["key"])
-    assert_same_rows(attached, rows.withColumn("count", F.count("*").over(Window.partitionBy("key"))))
+    group_size = F.count("*").over(Window.partitionBy("key"))
+    assert_same_rows(attached, rows.withColumn("count", group_size))
 
 
 @pytest.mark.parametrize("groups, hot_key", [(["key"], 7), (["key"], None), ([], 7)])
@@ -69,8 +70,9 @@ def test_look_back_equals_a_plain_window(large_spark, groups, hot_key):
     rows = skewed(large_spark, 400, hot_key).withColumn("tier", F.nullif(F.col("id") % 4, F.lit(2)))
     value = F.when(F.col("id") % 2 == 0, F.col("id"))
     window = Window.partitionBy(*groups).orderBy("tier", "id")
+    added = {"totals": {"sum": F.col("id")}, "previous": {"last": value}}
     assert_same_rows(
-        look_back(rows, groups, ["tier", "id"], totals={"sum": F.col("id")}, previous={"last": value}),
+        look_back(rows, groups, ["tier", "id"], **added),
         rows.withColumns({"sum": F.sum("id").over(window), "last": F.lag(value).over(window)}),
     )
 

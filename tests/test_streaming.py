@@ -103,7 +103,8 @@ def test_a_late_purchase_fuses_two_sessions_of_a_running_stream(spark, tmp_path)
 
     sessions = SpendSessions(spark, str(tmp_path / "out"), spark.range(7, 8).toDF("fan_id"))
     deliver("first", "12:00:00", "12:40:00", "13:00:01")
-    query = sessions.start(stream_table(spark, str(tmp_path), "cashless_transaction"), every="1 second")
+    stream = stream_table(spark, str(tmp_path), "cashless_transaction")
+    query = sessions.start(stream, every="1 second")
     try:
         query.processAllAvailable()
         assert tuples(sessions.read().select("purchases")) == [(1,), (1,), (1,)]

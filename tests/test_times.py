@@ -70,8 +70,9 @@ def test_text_is_read_as_written(readings, case):
 
 def test_messy_styles_read_back_except_for_what_they_lose(spark):
     time = F.lit(str(SKIPPED_BY_DAYLIGHT_SAVING)).cast("timestamp_ntz")
-    texts = spark.range(times.MESSY_STYLES).select(times.messy_time_text(time, F.col("id")).alias("t"))
-    read_back = [row[0] for row in texts.select(times.parse_time(F.col("t"))).collect()]
+    text = times.messy_time_text(time, F.col("id")).alias("text")
+    texts = spark.range(times.MESSY_STYLES).select(text)
+    read_back = [row[0] for row in texts.select(times.parse_time(F.col("text"))).collect()]
     without_seconds = SKIPPED_BY_DAYLIGHT_SAVING.replace(second=0)
     assert read_back == [SKIPPED_BY_DAYLIGHT_SAVING] * 5 + [without_seconds, None]
 

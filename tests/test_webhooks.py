@@ -9,7 +9,7 @@ from turnout.plans.live import ingest_scan_webhooks
 from turnout.sources.versions import published_folder
 
 RECEIVED = datetime(2024, 5, 1, 12)
-SOUND = '{"scan_id": 12, "product_id":-3,"ticket_identifier":"A\\u00e9","x":[{"gate":1.5}],"gate":"G"}'
+SOUND = '{"scan_id": 12,"product_id":-3,"ticket_identifier":"A\\u00e9","x":[{"gate":1}],"gate":"G"}'
 TRICKY = [
     None,
     "",
@@ -56,7 +56,8 @@ def mutations(text, count):
     draw = random.Random(0)
     for _ in range(count):
         start = draw.randrange(len(text))
-        yield text[:start] + draw.choice(["", *'{}[]",:.-e0 \\']) + text[start + draw.randrange(3) :]
+        end = start + draw.randrange(3)
+        yield text[:start] + draw.choice(["", *'{}[]",:.-e0 \\']) + text[end:]
 
 
 def judge(payload):

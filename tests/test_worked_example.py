@@ -4,6 +4,7 @@ import pytest
 
 from tests.support.tables import tuples, write_estate
 from turnout.plans import publishing, quality, renewals, ticketing, visits
+from turnout.plans.resolved_layer import open_layer
 from turnout.plans.season import Season
 
 PRODUCTS = [
@@ -106,13 +107,19 @@ def test_an_unknown_barcode_is_not_a_missing_one(spark, example):
     assert tuples(quality.audit_scan_identifiers(spark, example)) == [(12, 2, 16.67)]
 
 
-def test_views_answer_sql_and_a_rebuild_replaces_them(spark, example, empty_season, tmp_path):
+def test_a_rebuild_replaces_the_views_and_disturbs_no_reader(
+    spark, example, empty_season, tmp_path
+):
     session = spark.newSession()
     question = "SELECT product_id FROM v_fan_fixture_attendance WHERE fan_id = 8"
     publishing.build_resolved_layer(session, example, str(tmp_path))
     assert tuples(session.sql(question)) == [(30,), (40,)]
+
+    colleague = spark.newSession()
+    open_layer(colleague, str(tmp_path))
     publishing.build_resolved_layer(session, empty_season, str(tmp_path))
     assert tuples(session.sql(question)) == []
+    assert tuples(colleague.sql(question)) == [(30,), (40,)]
 
 
 def test_a_second_transfer_multiplies_a_scan_unless_the_latest_wins(spark, tmp_path):

@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder with the input tables")
-        command.add_argument("--save", metavar="FOLDER", help="new folder for the result as Parquet")
+        command.add_argument("--save", metavar="FOLDER", help="new Parquet folder for the result")
         command.add_argument("--show", metavar="ROWS", type=int, default=60, help="rows to print")
         for option, (kind, text) in _JOB_OPTIONS.items():
             if option in inspect.signature(job).parameters:

@@ -46,14 +46,11 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.groupBy(*key).agg(latest).select(*key, "_latest.*").select(*rows.columns)
 
 
-def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is in ``other``, where null equals null."""
-    return _join_null_safe(rows, other, key, "left_semi")
-
-
 def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``other``, where null equals null."""
-    return _join_null_safe(rows, other, key, "left_anti")
+    keys = other.select(*[F.col(name).alias(f"_other_{name}") for name in key])
+    same_key = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
+    return rows.join(keys, same_key, "anti")
 
 
 @contextmanager
@@ -63,8 +60,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def _join_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = other.select(*[F.col(name).alias(f"_other_{name}") for name in key])
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)

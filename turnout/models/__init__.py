@@ -1 +1 @@
-"""Learned scores. Spark reduces the tables to weighted counts, and the models are fitted on those."""
+"""Learned scores. Spark reduces the tables to weighted counts, on which the models are fitted."""

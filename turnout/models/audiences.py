@@ -44,7 +44,8 @@ def behaviour_clusters(
     ]
     cell = [F.floor(axis * _GRID_CELLS) for axis in point] if fan_count > _POOL_ABOVE else point
     pooled = fans.groupBy(F.array(*cell).alias("cell")).agg(
-        F.count("*").alias("fans"), *[F.avg(axis).alias(name) for axis, name in zip(point, BEHAVIOUR)]
+        F.count("*").alias("fans"),
+        *[F.avg(axis).alias(name) for axis, name in zip(point, BEHAVIOUR)],
     )
     centres = _fit_centres(materialize(pooled.drop("cell")), audiences, seed)
     return fans.withColumn("cluster_id", _nearest(point, sorted(centres, key=sum)))

@@ -7,16 +7,22 @@ here holds fixtures only, so none can outgrow the calendar.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.frames import as_rows
+from turnout.frames import as_rows, union_all
+from turnout.functions.labels import CANCELLED_STATUS
 from turnout.functions.measures import total
-from turnout.operators.catalogue import MATCH, for_product_type, of_type
+from turnout.operators.catalogue import MATCH, admissions, for_product_type, of_type
 from turnout.operators.resolution import (
+    BARCODE,
     FAN_VISIT,
+    LINE,
     PURCHASER,
     SEAT_SHARE,
     barcode_visits,
     credit_visits,
+    fan_attendance,
 )
+from turnout.scaling.joins import balanced_join
+from turnout.sources.scratch import materialize
 
 
 def reconcile_fixtures(
@@ -62,6 +68,47 @@ def reconcile_fixtures(
     )
 
 
+def no_shows(scans: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per match: the uncancelled tickets that admit to it, and how many of them stayed away.
+
+    Every scan without a barcode may or may not be one of the unscanned tickets, so the answer is
+    a range. Its width is what poor capture costs.
+    """
+    admitted = admissions(products).drop("kickoff")
+    valid = (
+        lines.where(~F.col("status").eqNullSafe(CANCELLED_STATUS))
+        .groupBy(*BARCODE, F.col("product_id").alias("ticket_product_id"))
+        .agg(F.count("*").alias("tickets"))
+    )
+    sold = valid.join(admitted, "ticket_product_id").select("product_id", "tickets")
+    used = (
+        valid.join(barcode_visits(scans), BARCODE)
+        .join(admitted, ["ticket_product_id", "product_id"])
+        .select("product_id", F.col("tickets").alias("scanned_tickets"))
+    )
+    blind = scans.where(F.isnull("ticket_identifier")).select(
+        "product_id", F.lit(1).alias("no_identifier")
+    )
+    counts = ["tickets", "scanned_tickets", "no_identifier"]
+    totals = (
+        union_all([sold, used, blind])
+        .groupBy("product_id")
+        .agg(*[F.sum(name).alias(name) for name in counts])
+    )
+    unscanned = F.col("tickets") - F.col("scanned_tickets")
+    return (
+        of_type(products, MATCH)
+        .join(totals, "product_id", "left")
+        .fillna(0, counts)
+        .select(
+            "product_id",
+            *counts,
+            F.greatest(unscanned - F.col("no_identifier"), F.lit(0)).alias("no_shows_at_least"),
+            unscanned.alias("no_shows_at_most"),
+        )
+    )
+
+
 def misattributed_fans(credits: DataFrame) -> DataFrame:
     """The fans whose fixtures as a buyer differ from their fixtures as an attendee."""
     roles = credits.select(
@@ -77,7 +124,10 @@ def misattributed_fans(credits: DataFrame) -> DataFrame:
     return (
         roles.where(F.isnotnull("fan_id"))
         .groupBy(*FAN_VISIT)
-        .agg(F.bool_or(~F.col("is_attendee")).alias("bought"), F.bool_or("is_attendee").alias("came"))
+        .agg(
+            F.bool_or(~F.col("is_attendee")).alias("bought"),
+            F.bool_or("is_attendee").alias("came"),
+        )
         .groupBy("fan_id")
         .agg(
             F.count_if(bought).alias("naive_fixtures"),
@@ -141,5 +191,28 @@ def guest_prospects(credits: DataFrame, holders: DataFrame) -> DataFrame:
     )
 
 
+def mark_attended(
+    visits: DataFrame, scans: DataFrame, lines: DataFrame, transfers: DataFrame
+) -> DataFrame:
+    """Add ``attended`` to a short list of fans and products, resolving only those fans' tickets."""
+    visits = materialize(visits)
+    fans = visits.select("fan_id").distinct()
+    received = transfers.join(fans.toDF("to_fan_id"), "to_fan_id", "semi")
+    columns = ["ticket_line_id", "ticket_identifier", "purchaser_fan_id"]
+    their_lines = materialize(
+        lines.join(fans.toDF("purchaser_fan_id"), "purchaser_fan_id", "semi")
+        .unionByName(lines.join(received.select(*LINE).distinct(), LINE, "semi"))
+        .select(*columns)
+        .distinct()
+    )
+    scans = scans.select("scan_id", "product_id", *BARCODE)
+    their_barcodes = their_lines.select(*BARCODE).distinct()
+    their_scans = balanced_join(scans, their_barcodes, BARCODE, "left_semi")
+    credits = credit_visits(barcode_visits(their_scans), their_lines, transfers)
+    seen = fan_attendance(credits).withColumn("attended", F.lit(True))
+    marked = visits.join(seen, FAN_VISIT, "left").fillna(False, ["attended"])
+    return marked.select(*visits.columns, "attended")
+
+
 def _fixtures_where(condition: Column) -> Column:
     return F.size(F.collect_set(F.when(condition, F.col("product_id")))).cast("long")

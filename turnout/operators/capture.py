@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from turnout.frames import with_costly
 from turnout.functions.measures import percentage
+from turnout.functions.text import ascii_upper
 from turnout.functions.times import floor_time, parse_time
 from turnout.operators.resolution import BARCODE
 from turnout.scaling.hot_keys import find_hot_keys
 from turnout.scaling.joins import balanced_join
 from turnout.scaling.windows import look_back
+from turnout.sources.scratch import materialize
 
 MIN_OUTAGE_SCANS = 5
+MAX_LOST_CHARACTERS = 4
 
 MONITOR_WINDOW_SECONDS = 900
 ALERT_MIN_LOSSES = 5
@@ -43,6 +46,40 @@ def loss_by_gate(scans: DataFrame, lines: DataFrame) -> DataFrame:
     return totals.select("grain", "product_id", "gate", *counts, lost.alias("pct_unattributable"))
 
 
+def misread_barcodes(
+    scans: DataFrame, lines: DataFrame, max_lost: int = MAX_LOST_CHARACTERS
+) -> DataFrame:
+    """Each scanned barcode that no line has, with the sold barcodes it could be a misreading of.
+
+    A reader may change the case, add spaces or lose the last few characters. ``likely_identifier``
+    is set only where exactly one sold barcode fits. It is a hint for review: no scan is credited.
+    """
+    sold = lines.select(*BARCODE).dropna().distinct()
+    tidied = ascii_upper(F.trim("ticket_identifier"))
+    orphans = materialize(
+        scans.where(F.isnotnull("ticket_identifier"))
+        .groupBy(*BARCODE)
+        .agg(F.count("*").alias("scans"))
+        .join(sold, BARCODE, "anti")
+        .withColumn("reading", tidied)
+    )
+    readings = (
+        sold.select(F.col("ticket_identifier").alias("sold_as"), tidied.alias("whole"))
+        .withColumn("lost", F.explode(F.sequence(F.lit(0), F.lit(max_lost))))
+        .select("sold_as", F.left("whole", F.length("whole") - F.col("lost")).alias("reading"))
+        .where(F.col("reading") != "")
+        .join(orphans.select("reading").distinct(), "reading", "semi")
+        .groupBy("reading")
+        .agg(F.count("*").alias("candidates"), F.min("sold_as").alias("sold_as"))
+    )
+    return orphans.join(readings, "reading", "left").select(
+        "ticket_identifier",
+        "scans",
+        F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("sold_as")).alias("likely_identifier"),
+    )
+
+
 def outage_runs(scans: DataFrame, min_scans: int = MIN_OUTAGE_SCANS) -> DataFrame:
     """Unbroken stretches of scans without a barcode at one gate of one fixture.
 
@@ -52,7 +89,8 @@ def outage_runs(scans: DataFrame, min_scans: int = MIN_OUTAGE_SCANS) -> DataFram
     timed = (
         with_costly(scans, scan_time=parse_time(F.col("scanned_at")))
         .where(F.isnotnull("scan_time"))
-        .select(*gate, "scan_id", "scan_time", F.isnotnull("ticket_identifier").alias("is_captured"))
+        .withColumn("is_captured", F.isnotnull("ticket_identifier"))
+        .select(*gate, "scan_id", "scan_time", "is_captured")
     )
     counted = look_back(
         timed,

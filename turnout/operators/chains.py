@@ -107,10 +107,10 @@ def _follow_in_pages(tickets: DataFrame, hand_overs: DataFrame, page_rows: int)
         if used.isEmpty():
             break
         unused = materialize(unused.join(used, [*LINE, "position"], "anti"))
-        steps = [holders.withColumn("hop", F.lit(-1)), used.withColumnRenamed("to_fan_id", "holder")]
-        holders = materialize(
-            union_all(steps).groupBy(*LINE).agg(F.max_by("holder", "hop").alias("holder"))
+        steps = union_all(
+            [holders.withColumn("hop", F.lit(-1)), used.withColumnRenamed("to_fan_id", "holder")]
         )
+        holders = materialize(steps.groupBy(*LINE).agg(F.max_by("holder", "hop").alias("holder")))
 
     left_over = unused.groupBy(*LINE).agg(F.count("*").alias("unused"))
     return tickets.join(holders, LINE).join(left_over, LINE, "left").fillna(0, ["unused"])

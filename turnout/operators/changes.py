@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.frames import latest_per_key, union_all, with_keys_of
+from turnout.frames import latest_per_key, union_all
+from turnout.functions.measures import total
 from turnout.operators.resolution import BARCODE, FAN_VISIT, LINE, barcode_visits, credit_visits
-from turnout.scaling.joins import balanced_join
+from turnout.scaling.joins import attach_by_group, balanced_join
 from turnout.sources.schemas import SCHEMAS
 
 UPSERT = "upsert"
@@ -45,8 +46,8 @@ def barcode_credits(scans: DataFrame, lines: DataFrame, transfers: DataFrame) ->
     A barcode's credits depend only on its own scans and lines, so they can be redone alone.
     """
     credits = credit_visits(barcode_visits(scans), lines, transfers)
-    attended = credits.where(F.isnotnull("attendee_fan_id"))
-    return attended.select(*BARCODE, F.col("attendee_fan_id").alias("fan_id"), "product_id").distinct()
+    attended = credits.select(*BARCODE, F.col("attendee_fan_id").alias("fan_id"), "product_id")
+    return attended.where(F.isnotnull("fan_id")).distinct()
 
 
 def touched_barcodes(before: DataFrame, replacements: DataFrame, key: str, value: str) -> DataFrame:
@@ -83,25 +84,28 @@ def current_rows(
     before: DataFrame, replacements: DataFrame, key: str, barcodes: DataFrame
 ) -> DataFrame:
     """The rows that carry one of the barcodes once the replacements are applied."""
-    kept = with_barcodes(before.select(*replacements.columns), barcodes).join(replacements, key, "anti")
+    earlier = with_barcodes(before.select(*replacements.columns), barcodes)
+    kept = earlier.join(replacements, key, "anti")
     return kept.unionByName(with_barcodes(replacements, barcodes))
 
 
-def moved_visits(credits: DataFrame, gained: DataFrame, lost: DataFrame) -> DataFrame:
-    """The visits that are ``added`` or ``removed`` when stored credits are gained and lost.
+def credit_shifts(stale: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The credits in only one of two sets, with a ``shift`` of 1 if fresh and -1 if stale."""
+    both = union_all([fresh.withColumn("shift", F.lit(1)), stale.withColumn("shift", F.lit(-1))])
+    shifts = both.groupBy(*fresh.columns).agg(F.sum("shift").alias("shift"))
+    return shifts.where(F.col("shift") != 0)
+
+
+def moved_visits(credits: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The visits that are ``added`` or ``removed`` when stored credits shift.
 
     A visit stands as long as any barcode vouches for it, so its credits are counted.
     """
-    shifts = union_all([gained.withColumn("shift", F.lit(1)), lost.withColumn("shift", F.lit(-1))])
-    shifted = shifts.groupBy(*FAN_VISIT).agg(F.sum("shift").alias("shift"))
-    held = credits.groupBy(*FAN_VISIT).agg(F.count("*").alias("held"))
-    counts = (
-        union_all([shifted, with_keys_of(held, shifted, FAN_VISIT)])
-        .groupBy(*FAN_VISIT)
-        .agg(F.sum("held").alias("held"), F.sum("shift").alias("shift"))
-    )
-    move = F.when(F.isnull("held"), ADDED).when(F.col("held") + F.col("shift") == 0, REMOVED)
-    return counts.select(*FAN_VISIT, move.alias("change_type")).dropna(subset=["change_type"])
+    shifted = shifts.select(*FAN_VISIT).distinct()
+    held = attach_by_group(credits, shifted, FAN_VISIT).withColumn("held", F.lit(1))
+    before, after = total("held"), total("held") + total("shift")
+    move = F.when(before == 0, ADDED).when(after == 0, REMOVED).alias("change_type")
+    return union_all([held, shifts]).groupBy(*FAN_VISIT).agg(move).dropna(subset=["change_type"])
 
 
 def _fault() -> Column:

@@ -64,7 +64,8 @@ def custody_history(lines: DataFrame, transfers: DataFrame) -> DataFrame:
     """
     purchase, hand_over, closing = range(3)
     whole = timed_transfers(transfers.where(F.isnull("product_id")))
-    hand_overs = whole.select(*LINE, "transferred_at", F.col("to_fan_id").alias("fan_id")).distinct()
+    recipient = F.col("to_fan_id").alias("fan_id")
+    hand_overs = whole.select(*LINE, "transferred_at", recipient).distinct()
     traded = lines.join(whole.select(*LINE).distinct(), LINE, "semi")
     events = union_all(
         [

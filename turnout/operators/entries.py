@@ -30,7 +30,7 @@ def multiplied_scans(scans: DataFrame, lines: DataFrame, transfers: DataFrame) -
     The rows are counted by multiplying transfer counts, so the copies are never produced.
     """
     shares = transfers.groupBy(*SEAT).agg(F.count("*").alias("shares"))
-    wholes = transfers.where(F.isnull("product_id")).groupBy(*LINE).agg(F.count("*").alias("wholes"))
+    wholes = shares.where(F.isnull("product_id")).select(*LINE, F.col("shares").alias("wholes"))
     rows_of_line = F.coalesce("shares", F.lit(1)) * F.coalesce("wholes", F.lit(1))
     multiplied = materialize(
         match_lines(barcode_visits(scans), lines)

@@ -28,7 +28,9 @@ def season_records(
         F.count_distinct("product_id").alias("fixtures_attended")
     )
     spent = (
-        claimed_purchases(cashless).groupBy("fan_id").agg(F.sum("value_cents").alias("cashless_cents"))
+        claimed_purchases(cashless)
+        .groupBy("fan_id")
+        .agg(F.sum("value_cents").alias("cashless_cents"))
     )
     return (
         fans.select("fan_id")

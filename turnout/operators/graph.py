@@ -4,18 +4,24 @@
 storage between steps, so a lost executor costs one step. Hubs are salted in every join.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.frames import as_rows, union_all
 from turnout.functions.draws import draw_bits
-from turnout.scaling.hot_keys import find_hot_keys
+from turnout.scaling.hot_keys import HotKeys, find_hot_keys
 from turnout.scaling.joins import balanced_join
 from turnout.sources.scratch import materialize
 
 _NODE = ["node"]
+
+# The search goes link by link for this many steps, and merges its stored routes this often.
+_STEPS_WITHOUT_SHORTCUTS = 12
+_STEPS_PER_MERGE = 16
+# PageRank runs this many steps as one query.
 _STEPS_PER_WRITE = 5
 
 
@@ -34,10 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph shrinks by a constant factor in each step whatever its shape, long paths included.
     """
     links, steps = materialize(links), []
-    for step in count():
-        if links.isEmpty():
-            break
-        own_draw, their_draw = (draw_bits(step, "leader", end) for end in ("node", "neighbour"))
+    while not links.isEmpty():
+        own_draw, their_draw = (draw_bits(len(steps), "leader", end) for end in links.columns)
         leader = F.when(own_draw <= F.min(their_draw), F.col("node")).otherwise(
             F.min_by("neighbour", their_draw)
         )
@@ -52,6 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         links = materialize(links.where(F.col("node") != F.col("neighbour")).distinct())
 
+    # Going back through the steps, a node takes its leader's component, or else founds one.
     components = links.toDF("node", "component")
     for leaders in reversed(steps):
         components = balanced_join(leaders, components.toDF("leader", "component"), ["leader"])
@@ -62,23 +67,34 @@ def connected_components(links: DataFrame) -> DataFrame:
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """``node, hops, source``: every reachable node's smallest source among the nearest ones.
 
-    The search runs from all ``sources`` (one column, ``node``) at once over links that run both
-    ways. A neighbour of a layer lies in that layer, the one before or the next, so only two
-    layers need to be checked for nodes that were already seen.
+    The search spreads from all ``sources`` (one column, ``node``) at once over links that run
+    both ways, until no node's route improves. Social graphs are shallow, except for tickets
+    passed down a line of people. If the search does not end early it therefore gains shortcuts
+    along such lines, twice as long in each step.
     """
     links = materialize(links)
     hubs = find_hot_keys(links, _NODE)
-    layers = [materialize(sources.withColumn("source", F.col("node")))]
-    while not layers[-1].isEmpty():
-        reached = (
-            balanced_join(links, layers[-1], _NODE, "inner", hot=hubs)
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.min("source").alias("source"))
-        )
-        layers.append(materialize(reached.join(union_all(layers[-2:]), "node", "anti")))
-    return union_all(
-        layer.withColumn("hops", F.lit(hops).cast("long")) for hops, layer in enumerate(layers)
+    ways, shortcuts = links.withColumn("length", F.lit(1)), _shortcuts(links, hubs)
+    improved = materialize(
+        sources.withColumns({"hops": F.lit(0).cast("long"), "source": F.col("node")})
     )
+    routes = improved
+    for step in count(1):
+        if improved.isEmpty():
+            return _best_routes(routes)
+        if step > _STEPS_WITHOUT_SHORTCUTS:
+            ways = union_all([ways, *islice(shortcuts, 1)])
+        offers = balanced_join(ways, improved, _NODE, "inner", hot=hubs).select(
+            F.col("neighbour").alias("node"),
+            (F.col("hops") + F.col("length")).alias("hops"),
+            "source",
+            F.lit(True).alias("is_offer"),
+        )
+        improved = materialize(_best_routes(union_all([routes, offers])).where("is_offer"))
+        improved = improved.drop("is_offer")
+        routes = routes.unionByName(improved)
+        if step % _STEPS_PER_MERGE == 0:
+            routes = materialize(_best_routes(routes))
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -93,6 +109,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     hubs = find_hot_keys(links, _NODE)
     shares = links.groupBy("node").agg((damping / F.count("*")).alias("share"))
     weighted = materialize(balanced_join(links, shares, _NODE, "inner", hot=hubs))
+    # Spark would infer this filter for some steps only, and then fail to share their shuffles.
     weighted = weighted.where(F.isnotnull("neighbour"))
 
     nodes = links.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
@@ -115,8 +132,40 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return all_flows.groupBy("node").agg(score.alias("score"))
 
 
+def _best_routes(routes: DataFrame) -> DataFrame:
+    """Each node's least row. Nulls come first, so a known route beats an equal offer."""
+    best = F.min(F.struct(*routes.columns[1:])).alias("best")
+    return routes.groupBy("node").agg(best).select("node", "best.*")
+
+
+def _shortcuts(links: DataFrame, hubs: HotKeys) -> Iterator[DataFrame]:
+    """Ways of length 2, 4, 8, ... through nodes that have exactly two neighbours.
+
+    A way remembers its ``second`` and its ``penultimate`` node so that it never turns back.
+    """
+    ends = F.array(F.min("neighbour"), F.max("neighbour"))
+    ways = (
+        links.groupBy("node")
+        .agg(F.count("*").alias("degree"), ends.alias("ends"))
+        .where(F.col("degree") == 2)
+        .select("node", F.explode("ends").alias("second"))
+        .withColumns({"penultimate": F.col("node"), "neighbour": F.col("second")})
+    )
+    for doublings in range(1, links.count().bit_length()):
+        first_half = ways.toDF("start", "second", "came_from", "node")
+        second_half = ways.withColumnRenamed("second", "going_to")
+        ways = materialize(
+            balanced_join(first_half, second_half, _NODE, "inner", hot=hubs)
+            .where(F.col("came_from") != F.col("going_to"))
+            .select(F.col("start").alias("node"), "second", "penultimate", "neighbour")
+        )
+        if ways.isEmpty():
+            return
+        yield ways.select("node", "neighbour", F.lit(2**doublings).alias("length"))
+
+
 def _top_ups(flow_totals: list[float]) -> list[float]:
-    """What each iteration adds to every node so that the scores sum to 1; first, the start value."""
+    """The start value, then what each iteration adds to every node so that scores sum to 1."""
     node_count, top_ups = max(flow_totals[0], 1.0), []
     for now in range(len(flow_totals)):
         still_flowing = sum(amount * flow_totals[now - then] for then, amount in enumerate(top_ups))

@@ -61,7 +61,7 @@ def each_position(history: Column) -> Column:
 
 
 def absence_streaks(histories: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """Per holder, from the ``resolved`` history: visits, last visit, longest and current absence."""
+    """From each ``resolved`` history: visits, last visit, and longest and current absence."""
     history = F.col("resolved")
     streaks = histories.select(
         "fan_id",

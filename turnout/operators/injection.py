@@ -103,12 +103,10 @@ def inject_label_variants(
 
 def guest_pool(fans: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """The fans without a season ticket as ``to_fan_id``, numbered from 0 as ``pool_index``."""
-    holders = segments.held_seats(segments.season_lines(lines, products)).select("fan_id").distinct()
-    guests = fans.select("fan_id").join(holders, "fan_id", "anti")
-    numbered = look_back(guests, [], ["fan_id"], totals={"place": F.lit(1)})
-    return materialize(
-        numbered.select(F.col("fan_id").alias("to_fan_id"), (F.col("place") - 1).alias("pool_index"))
-    )
+    seats = segments.held_seats(segments.season_lines(lines, products))
+    guests = fans.select("fan_id").join(seats.select("fan_id").distinct(), "fan_id", "anti")
+    numbered = look_back(guests.toDF("to_fan_id"), [], ["to_fan_id"], totals={"place": F.lit(1)})
+    return materialize(numbered.select("to_fan_id", (F.col("place") - 1).alias("pool_index")))
 
 
 def inject_transfers(

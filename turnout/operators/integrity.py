@@ -1,6 +1,7 @@
 """Keys and links. Parquet enforces neither, so they are checked here."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from turnout.concurrency import concurrently
 from turnout.frames import as_rows, union_all
 from turnout.functions.measures import total
+from turnout.operators.resolution import BARCODE, LINE, SEAT
 from turnout.sources.estate import Estate
 from turnout.sources.schemas import PRIMARY_KEYS, REQUIRED_COLUMNS
 
@@ -32,24 +34,36 @@ LINKS: dict[TableColumn, list[TableColumn]] = {
 }
 
 
-def key_violations(estate: Estate) -> DataFrame:
-    """``table_name, rule, violations`` for the keys and required columns, zeros included."""
+class Violation(NamedTuple):
+    """How often one rule of one table is broken, possibly not at all."""
+
+    table_name: str
+    rule: str
+    violations: int
+
+
+def key_violations(estate: Estate) -> list[Violation]:
+    """Check the keys and required columns of every table, and give one entry for each rule."""
     spark = estate.products.sparkSession
-    return union_all(concurrently(spark, lambda name: _check_key(estate, name), PRIMARY_KEYS))
-
-
-def fan_out_risks(lines: DataFrame, transfers: DataFrame) -> DataFrame:
-    """``table_name, rule, violations`` for the repeats that make resolution multiply a scan."""
-    whole = transfers.where(F.isnull("product_id"))
-    return union_all(
-        [
-            _uniqueness("ticket_line", "identifier_unique", lines, ["ticket_identifier"]),
-            _uniqueness("ticket_transfer", "whole_transfer_unique", whole, ["ticket_line_id"]),
-            _uniqueness(
-                "ticket_transfer", "seat_share_unique", transfers, ["ticket_line_id", "product_id"]
-            ),
-        ]
-    )
+    checked = concurrently(spark, lambda table: _check_table(estate, table), PRIMARY_KEYS)
+    return [violation for violations in checked for violation in violations]
+
+
+def rule_report(estate: Estate) -> DataFrame:
+    """The ``key_violations`` as rows, and those of the uniqueness that resolution assumes."""
+    lines, transfers = estate.lines, estate.transfers
+    whole_transfers = transfers.where(F.isnull("product_id"))
+    repeats = {
+        ("ticket_line", "identifier_unique"): _repeated(lines, BARCODE),
+        ("ticket_transfer", "whole_transfer_unique"): _repeated(whole_transfers, LINE),
+        ("ticket_transfer", "seat_share_unique"): _repeated(transfers, SEAT),
+    }
+    assumed = [
+        values.agg(F.lit(table), F.lit(rule), F.count("*")).toDF(*Violation._fields)
+        for (table, rule), values in repeats.items()
+    ]
+    declared = as_rows(violation._asdict() for violation in key_violations(estate))
+    return union_all([lines.sparkSession.range(1, numPartitions=1).select(declared), *assumed])
 
 
 def broken_links(estate: Estate) -> DataFrame:
@@ -57,43 +71,29 @@ def broken_links(estate: Estate) -> DataFrame:
     return union_all(_links_to(estate, target, sources) for target, sources in LINKS.items())
 
 
-def _check_key(estate: Estate, table: str) -> DataFrame:
+def _check_table(estate: Estate, table: str) -> list[Violation]:
     """Check one table in a single pass, shuffling one bitmap for every 64 consecutive keys.
 
     A key repeats only if a bitmap has fewer bits than rows. Only then are the keys counted singly.
     """
     rows, key = estate.table(table), PRIMARY_KEYS[table]
     required = {"key": key} | {name: name for name in REQUIRED_COLUMNS.get(table, ())}
-    nulls = {f"{subject}_not_null": F.count_if(F.isnull(name)) for subject, name in required.items()}
+    nulls = {f"{rule}_not_null": F.count_if(F.isnull(name)) for rule, name in required.items()}
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
-    counts = nulls | {"key_unique": F.count(key) - F.bit_count(F.bit_or(bit))}
+    counts = nulls | {"surplus_rows": F.count(key) - F.bit_count(F.bit_or(bit))}
     found = (
         rows.groupBy(F.shiftright(key, 6))
-        .agg(*[count.alias(rule) for rule, count in counts.items()])
-        .agg(*[total(rule).alias(rule) for rule in counts])
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .agg(*[total(name).alias(name) for name in counts])
         .first()
-        .asDict()
     )
-    parts = []
-    if found["key_unique"] > 0:
-        del found["key_unique"]
-        parts.append(_uniqueness(table, "key_unique", rows, [key]))
-    settled = [F.lit(count).cast("long").alias(rule) for rule, count in found.items()]
-    return union_all([_as_rules(table, rows.sparkSession.range(1).select(*settled)), *parts])
+    repeated_keys = _repeated(rows, [key]).count() if found.surplus_rows else 0
+    null_rules = [Violation(table, rule, found[rule]) for rule in nulls]
+    return [*null_rules, Violation(table, "key_unique", repeated_keys)]
 
 
-def _uniqueness(table: str, rule: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    occurrences = rows.select(*key).dropna().groupBy(*key).count()
-    return _as_rules(table, occurrences.agg(F.count_if(F.col("count") > 1).alias(rule)))
-
-
-def _as_rules(table: str, counts: DataFrame) -> DataFrame:
-    return counts.select(
-        as_rows(
-            {"table_name": table, "rule": rule, "violations": F.col(rule)}
-            for rule in counts.columns
-        )
-    )
+def _repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.select(*key).dropna().groupBy(*key).count().where(F.col("count") > 1)
 
 
 def _links_to(estate: Estate, target: TableColumn, sources: Sequence[TableColumn]) -> DataFrame:

@@ -96,7 +96,7 @@ def credit_visits(visits: DataFrame, lines: DataFrame, transfers: DataFrame) ->
     nobody borrowed, so a much-traded ticket gives the sum of its transfers, not their product.
     """
     borrowers = _borrowers(transfers).distinct()
-    new_owners = _new_owners(transfers).distinct().withColumnRenamed("ticket_line_id", "unlent_line")
+    new_owners = _new_owners(transfers).distinct().toDF("unlent_line", "new_owner_fan_id")
     unlent_line = F.when(F.isnull("borrower_fan_id"), F.col("ticket_line_id"))
 
     rows = match_lines(visits, lines)

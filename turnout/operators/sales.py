@@ -1,7 +1,6 @@
 """What the defects of the ticketing tables do to sales figures."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.labels import UNMAPPED, category_of, label_key, nearest_spelling
@@ -95,7 +94,9 @@ def ancillary_mix(lines: DataFrame, products: DataFrame) -> DataFrame:
 def reconcile_payments(payments: DataFrame, lines: DataFrame) -> DataFrame:
     """Each payment against the sum of its lines, including either one without the other."""
     price = cents(F.col("price")).alias("cents")
-    paid = payments.select("transaction_id", price.alias("paid_cents"), F.lit(True).alias("is_paid"))
+    paid = payments.select(
+        "transaction_id", price.alias("paid_cents"), F.lit(True).alias("is_paid")
+    )
     sold = (
         lines.select("transaction_id", price)
         .groupBy("transaction_id")
@@ -116,5 +117,6 @@ def reconcile_payments(payments: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         paid.join(sold, "transaction_id", "full")
         .fillna(0, ["line_count", "line_cents"])
-        .select("transaction_id", "paid_cents", "line_count", "line_cents", outcome.alias("outcome"))
+        .withColumn("outcome", outcome)
+        .select("transaction_id", "paid_cents", "line_count", "line_cents", "outcome")
     )

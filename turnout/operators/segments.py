@@ -194,11 +194,13 @@ def loss_sensitivity(
     def at_rate(per_mille: int):
         rate = per_mille / 1000
         falsely_lapsed = F.count_if(F.col("highest_draw") < rate)
+        # A sum of decimals, unlike one of doubles, does not depend on the order of the rows.
+        all_lost = F.pow(F.lit(rate), "scans").cast("decimal(38,27)")
         return {
             "loss_per_mille": per_mille,
             "resolved_segment_size": F.count_if(F.isnull("scans")) + falsely_lapsed,
             "falsely_lapsed": falsely_lapsed,
-            "expected_falsely_lapsed": total(F.pow(F.lit(rate), "scans")),
+            "expected_falsely_lapsed": total(all_lost).cast("double"),
         }
 
     return holders.join(evidence, "fan_id", "left").agg(as_rows(map(at_rate, rates_per_mille)))

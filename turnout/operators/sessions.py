@@ -1,7 +1,7 @@
 """Purchases in time: spending sessions, and the first hour after coming in.
 
-The intermediate rows here can be merged with earlier ones, which is what lets a stream take in
-late events without keeping the raw ones.
+Spans and entry times can be merged with earlier ones, which is what lets a stream take in late
+events without going back to the raw ones.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from turnout.functions.times import floor_time, parse_time, seconds_between
 from turnout.operators.resolution import FAN_VISIT, barcode_visits, credit_visits
 from turnout.operators.spend import claimed_purchases, of_known_fans, purchase_totals, summed_totals
+from turnout.scaling.joins import balanced_join
 
 SESSION_GAP_SECONDS = 20 * 60
 FIRST_HOUR_SECONDS = 60 * 60
@@ -69,22 +70,24 @@ def earliest_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*FAN_VISIT).agg(F.min("entered_at").alias("entered_at"))
 
 
-def purchases_per_second(cashless: DataFrame, fans: DataFrame) -> DataFrame:
-    """Known fans' purchases per product and second, which bounds the rows of any one visit."""
-    complete = claimed_purchases(cashless, timed=True).dropna()
-    return of_known_fans(complete.groupBy(*FAN_VISIT, "bought_at").agg(*purchase_totals()), fans)
+def timed_purchases(cashless: DataFrame) -> DataFrame:
+    """The purchases that name a fan and a product and have a readable ``bought_at``."""
+    return claimed_purchases(cashless, timed=True).dropna()
 
 
 def spend_after_entry(
-    entries: DataFrame, purchases: DataFrame, within_seconds: int = FIRST_HOUR_SECONDS
+    entries: DataFrame,
+    purchases: DataFrame,
+    fans: DataFrame,
+    within_seconds: int = FIRST_HOUR_SECONDS,
 ) -> DataFrame:
-    """Each entry with the ``purchases_per_second`` made from then until that much later."""
+    """Each entry with the ``timed_purchases`` that a known fan made up to that much later."""
     in_time = seconds_between(F.col("entered_at"), F.col("bought_at")).between(0, within_seconds)
-    return (
-        entries.join(purchases, FAN_VISIT, "left")
-        .withColumns(
-            {name: F.when(in_time, F.col(name)) for name in ("bought_at", "purchases", "spend_cents")}
-        )
-        .groupBy(*FAN_VISIT, "entered_at")
-        .agg(F.min("bought_at").alias("first_purchase_at"), *summed_totals())
+    spent = (
+        balanced_join(purchases, entries, FAN_VISIT, "inner")
+        .where(in_time)
+        .groupBy(*FAN_VISIT)
+        .agg(F.min("bought_at").alias("first_purchase_at"), *purchase_totals())
     )
+    visits = entries.join(of_known_fans(spent, fans), FAN_VISIT, "left")
+    return visits.fillna(0, ["purchases", "spend_cents"])

@@ -23,7 +23,8 @@ def sharing_circles(transfers: DataFrame, holders: DataFrame) -> DataFrame:
         F.count("*").alias("circle_size"),
         F.count("is_holder").alias("circle_holders"),
     )
-    return balanced_join(members.drop("is_holder"), circles, ["component"], "inner").drop("component")
+    described = balanced_join(members, circles, ["component"], "inner")
+    return described.drop("component", "is_holder")
 
 
 def ticket_sources(
@@ -31,7 +32,7 @@ def ticket_sources(
 ) -> DataFrame:
     """PageRank over links from recipient to giver, with each fan's number of ``recipients``."""
     links = _towards_givers(transfers).distinct()
-    recipients = links.groupBy(F.col("neighbour").alias("node")).agg(F.count("*").alias("recipients"))
+    recipients = links.groupBy("neighbour").count().toDF("node", "recipients")
     return (
         graph.page_rank(links, iterations, damping)
         .join(recipients, "node", "left")
@@ -45,7 +46,7 @@ def referral_paths(transfers: DataFrame, holder_fixtures: DataFrame) -> DataFram
 
     ``holder_fixtures`` has each holder's ``resolved_fixtures`` in the lapse window.
     """
-    holders = materialize(holder_fixtures.select(F.col("fan_id").alias("node"), "resolved_fixtures"))
+    holders = materialize(holder_fixtures.withColumnRenamed("fan_id", "node"))
     is_lapsed = F.col("resolved_fixtures") == 0
     nearest = graph.nearest_sources(
         graph.both_ways(_towards_givers(transfers)), holders.where(~is_lapsed).select("node")
@@ -53,7 +54,8 @@ def referral_paths(transfers: DataFrame, holder_fixtures: DataFrame) -> DataFram
     return (
         holders.where(is_lapsed)
         .join(nearest, "node", "left")
-        .select(F.col("node").alias("fan_id"), "hops", F.col("source").alias("nearest_active_fan_id"))
+        .select("node", "hops", "source")
+        .toDF("fan_id", "hops", "nearest_active_fan_id")
     )
 
 

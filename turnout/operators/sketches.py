@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.frames import as_rows, union_all
+from turnout.functions.measures import total
 from turnout.operators.catalogue import LAPSE_WINDOW
 from turnout.operators.resolution import BARCODE
 from turnout.operators.spend import is_purchase
 from turnout.sources.scratch import materialize
 
+_MERGE_GROUPS = 512
+
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
 # Quantiles are off by at most one part in this many of a group's rows.
@@ -28,6 +31,7 @@ def rolling_reach(
 ) -> DataFrame:
     """Distinct fans at each fixture, in the window that ends with it, and in the season so far."""
     sketches = visits.groupBy("product_id").agg(_distinct_sketch("fan_id").alias("fans"))
+    # This window sees one sketch per fixture.
     in_order = Window.orderBy("fixture_number")
 
     def since(first: int) -> Column:
@@ -63,13 +67,16 @@ def frequent_identifiers(
     A frequent-items sketch errs by less than a quarter of that threshold, so cutting at three
     quarters of it misses none and admits none below half of it.
     """
-    most = 2 * one_in
-    leaders = F.call_function(
-        "approx_top_k", F.col("ticket_identifier"), F.lit(most), F.lit(_COUNTERS_PER_ITEM * one_in)
-    )
+    most, counters = F.lit(2 * one_in), F.lit(_COUNTERS_PER_ITEM * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("ticket_identifier"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     frequent = materialize(
         scans.where(F.isnotnull("ticket_identifier"))
-        .agg(F.count("*").alias("identified"), leaders.alias("leaders"))
+        .groupBy(_merge_group())
+        .agg(F.count("*").alias("identified"), sketch.alias("sketch"))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("identified").alias("identified"), merged.alias("sketch"))
+        .withColumn("leaders", F.call_function("approx_top_k_estimate", F.col("sketch"), most))
         .select("identified", F.inline("leaders").alias("ticket_identifier", "estimated_scans"))
         .where(F.col("estimated_scans") * one_in >= F.col("identified") * 0.75)
         .drop("identified")
@@ -86,20 +93,33 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         return {
             "table_name": table,
             "column_name": column,
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(column),
-            "distinct_estimate": _estimate(_distinct_sketch(column)),
+            "row_count": total("rows"),
+            "null_count": total("rows") - total(f"filled_{column}"),
+            "distinct_estimate": _estimate(F.hll_union_agg(f"sketch_{column}")),
         }
 
     def profile(table: str, rows: DataFrame) -> DataFrame:
         # The sketch rejects doubles and skips empty text, so it is fed hashes.
         hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in rows.columns}
-        hashed = rows.select(as_rows([hashes]))
-        return hashed.agg(as_rows(figures(table, column) for column in rows.columns))
+        return (
+            rows.select(as_rows([hashes]))
+            .groupBy(_merge_group())
+            .agg(
+                F.count("*").alias("rows"),
+                *[F.count(name).alias(f"filled_{name}") for name in rows.columns],
+                *[_distinct_sketch(name).alias(f"sketch_{name}") for name in rows.columns],
+            )
+            .agg(as_rows(figures(table, column) for column in rows.columns))
+        )
 
     return union_all(profile(table, rows) for table, rows in tables.items())
 
 
+def _merge_group() -> Column:
+    """Groups of tasks whose sketches are merged first, so that no task has to merge them all."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
 def _distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(column, _DISTINCT_PRECISION)
 

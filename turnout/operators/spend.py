@@ -15,7 +15,8 @@ from turnout.functions.text import referenced_fan
 from turnout.functions.times import parse_time, seconds_between
 from turnout.operators.catalogue import MATCH, for_product_type, kickoffs
 from turnout.operators.resolution import FAN_VISIT
-from turnout.scaling.joins import balanced_join
+from turnout.scaling.joins import attach_by_group, balanced_join
+from turnout.sources.scratch import materialize
 
 TOP_SPENDERS = 10
 SLOT_MINUTES = 5
@@ -74,6 +75,32 @@ def attribute_cashless(cashless: DataFrame, fans: DataFrame) -> DataFrame:
     )
 
 
+def repeated_till_events(cashless: DataFrame) -> DataFrame:
+    """The till events that equal an earlier one in everything but the id, with that earlier id.
+
+    Without an order reference or a readable time, two equal rows may well be two real sales, so
+    those are not listed.
+    """
+    content = [name for name in cashless.columns if name != "cashless_id"]
+    referenced = cashless.where(F.isnotnull("order_reference"))
+    repeated = (
+        referenced.groupBy(*content)
+        .agg(F.min("cashless_id").alias("first_cashless_id"), F.count("*").alias("copies"))
+        .where(F.when(F.col("copies") > 1, parse_time(F.col("occurred_at"))).isNotNull())
+    )
+    return (
+        attach_by_group(referenced, materialize(repeated), content)
+        .where(F.col("cashless_id") != F.col("first_cashless_id"))
+        .select(
+            "cashless_id",
+            "first_cashless_id",
+            "product_id",
+            "order_reference",
+            F.when(is_purchase(), F.col("value_cents")).alias("overstated_cents"),
+        )
+    )
+
+
 def spend_per_fan(cashless: DataFrame, fans: DataFrame) -> DataFrame:
     """Each fan's purchases in total. Those of nobody form a row with a null ``fan_id``."""
     per_visit = (
@@ -127,10 +154,8 @@ def spend_without_attendance(
     )
 
 
-def top_spenders(
-    visit_spend: DataFrame, attendance: DataFrame, places: int = TOP_SPENDERS
-) -> DataFrame:
-    """The highest rows of ``spend_per_visit`` at each fixture, and whether the fan was scanned in.
+def top_spenders(visit_spend: DataFrame, places: int = TOP_SPENDERS) -> DataFrame:
+    """The highest rows of ``spend_per_visit`` at each fixture, with their ``place``.
 
     Spark applies the limit on ``place`` in every task before the shuffle, so no fixture's
     spenders are sorted in one place.
@@ -139,22 +164,14 @@ def top_spenders(
     return (
         visit_spend.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .join(attendance.withColumn("came", F.lit(True)), FAN_VISIT, "left")
-        .select(
-            "product_id",
-            "place",
-            "fan_id",
-            "purchases",
-            "spend_cents",
-            F.isnotnull("came").alias("attended"),
-        )
+        .select("product_id", "place", "fan_id", "purchases", "spend_cents")
     )
 
 
 def matchday_curve(
     scans: DataFrame, cashless: DataFrame, products: DataFrame, slot_minutes: int = SLOT_MINUTES
 ) -> DataFrame:
-    """Entries and sales per fixture and time slot since kick-off; unreadable times are slot null."""
+    """Entries and sales per fixture and slot since kick-off; unreadable times get a null slot."""
     events = union_all(
         [
             scans.select("product_id", F.col("scanned_at").alias("raw_time")),

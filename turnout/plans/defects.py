@@ -20,7 +20,9 @@ def scramble_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return scrambled.select("transaction_id", "payment_at", "encoding", "scrambled_date")
 
 
-def inject_label_variants(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def inject_label_variants(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Give each line a random spelling of its category, keeping the category beside it."""
     relabelled = injection.inject_label_variants(Season.read(spark, data_dir).lines, seed=seed)
     return relabelled.select("ticket_line_id", "category", "variant_label")
@@ -54,10 +56,9 @@ def inject_ancillaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def degrade_estate(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Store a copy of the estate with every defect injected, and audit both to measure them back."""
+    """Store a copy of the estate with every defect injected, and audit it beside the original."""
     original = Season.read(spark, data_dir)
-    folder = publish_tables(
-        spark, output or scratch_folder(spark, "degraded"), injection.degraded_tables(original, seed)
-    )
+    output = output or scratch_folder(spark, "degraded")
+    folder = publish_tables(spark, output, injection.degraded_tables(original, seed))
     degraded = Season.read(spark, folder)
     return audits.compare_reports(audits.defect_report(original), audits.defect_report(degraded))

@@ -23,7 +23,9 @@ from turnout.streaming.turnstiles import (
 )
 
 
-def ingest_scan_webhooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_scan_webhooks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Validate raw turnstile messages: store the good ones typed and quarantine the rest.
 
     Publishes the tables ``accepted`` and ``quarantine`` and returns one row per delivery.
@@ -64,7 +66,9 @@ def refresh_attendance(spark: SparkSession, data_dir: str, output: str | None =
     return store.refresh(season, new_scans, season.table("ticket_line_change"))
 
 
-def stream_resolve_scans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_resolve_scans(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Resolve scans into a stored table as they arrive, and summarise it by product and outcome."""
     season = Season.read(spark, data_dir)
     output = output or scratch_folder(spark, "resolved")
@@ -89,7 +93,9 @@ def stream_repeat_scan_alerts(
     return alerts.catch_up(stream_table(spark, data_dir, "access_scan"))
 
 
-def stream_lapsed_segment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_lapsed_segment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the campaign list live: a holder leaves it as soon as a scan is credited to them."""
     season = Season.read(spark, data_dir)
     output = output or scratch_folder(spark, "segment")
@@ -99,7 +105,9 @@ def stream_lapsed_segment(spark: SparkSession, data_dir: str, output: str | None
     return segment.catch_up(stream_table(spark, data_dir, "access_scan"))
 
 
-def stream_spend_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_spend_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Group each fan's purchases into sessions, split by pauses of over 20 minutes."""
     fans = read_table(spark, data_dir, "fan")
     sessions = SpendSessions(spark, output or scratch_folder(spark, "sessions"), fans)

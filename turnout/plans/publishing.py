@@ -1,13 +1,12 @@
 """Loading the estate, publishing the resolved layer, and the season report that runs it all."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.concurrency import concurrently
 from turnout.frames import as_metrics, union_all
 from turnout.operators import audits, catalogue, cleaning, integrity, resolution, segments
+from turnout.plans.resolved_layer import ResolvedLayer, publish_layer
 from turnout.sources.estate import Estate, missing_columns
 from turnout.sources.schemas import ESTATE_SCHEMAS
 from turnout.sources.scratch import scratch_folder
@@ -31,14 +30,16 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.table_sizes(Estate.read(spark, data_dir))
 
 
-def build_resolved_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_resolved_layer(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the cleaned and resolved layer as four SQL views and return its control totals.
 
     The views are ``v_transaction_clean``, ``v_ticket_line_clean``, ``v_scan_resolved`` and
-    ``v_fan_fixture_attendance``. With an ``output`` their rows are stored there and the views
-    read those, so that scans are resolved once instead of in every query.
+    ``v_fan_fixture_attendance``. With an ``output`` the cleaned and resolved rows are stored there
+    and the views read those, so that scans are resolved once instead of in every query.
     """
-    return _control_totals(_publish_layer(spark, Estate.read(spark, data_dir), output))
+    return _control_totals(publish_layer(spark, Estate.read(spark, data_dir), output))
 
 
 def season_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ def season_report(spark: SparkSession, data_dir: str, output: str | None = None)
         "load": _section("counts", audits.table_sizes(estate)),
         "audit": audits.defect_report(estate).withColumnRenamed("check_name", "section"),
     }
-    layer = _publish_layer(spark, estate, f"{output}/resolved")
+    layer = publish_layer(spark, estate, f"{output}/resolved")
     stages["resolve"] = _control_totals(layer).withColumn("value", F.col("value").cast("double"))
     stages["segment"] = _segment_figures(estate, layer)
 
@@ -69,42 +70,28 @@ def _load(spark: SparkSession, data_dir: str, output: str) -> Estate:
         raise InvalidEstateError(f"Missing columns: {', '.join(missing)}")
 
     delivered = Estate.read(spark, data_dir)
-    broken = integrity.key_violations(delivered).where(F.col("violations") > 0).collect()
+    broken = [check for check in integrity.key_violations(delivered) if check.violations]
     if broken:
         rules = sorted(f"{table} {rule} ({violations})" for table, rule, violations in broken)
         raise InvalidEstateError(f"Broken rules: {', '.join(rules)}")
     return Estate.read(spark, publish_tables(spark, output, delivered.tables()))
 
 
-def _publish_layer(spark: SparkSession, estate: Estate, output: str | None) -> dict[str, DataFrame]:
-    relations = {
-        "v_transaction_clean": cleaning.clean_transactions(estate.payments),
-        "v_ticket_line_clean": cleaning.clean_ticket_lines(estate.lines, estate.products),
-        "v_scan_resolved": resolution.resolve_scans(estate.scans, estate.lines, estate.transfers),
-    }
-    if output:
-        relations = publish_and_read(spark, output, relations)
-    relations["v_fan_fixture_attendance"] = resolution.fan_attendance(relations["v_scan_resolved"])
-    for name, rows in relations.items():
-        rows.createOrReplaceTempView(name)
-    return {name: spark.table(name) for name in relations}
-
-
-def _control_totals(layer: Mapping[str, DataFrame]) -> DataFrame:
-    outcomes = resolution.resolution_breakdown(layer["v_scan_resolved"]).toDF("metric", "value")
-    dates = _section("payment_dates", cleaning.parse_coverage(layer["v_transaction_clean"]), "long")
+def _control_totals(layer: ResolvedLayer) -> DataFrame:
+    outcomes = resolution.resolution_breakdown(layer.v_scan_resolved).toDF("metric", "value")
+    dates = _section("payment_dates", cleaning.parse_coverage(layer.v_transaction_clean), "long")
     return dates.unionByName(outcomes.withColumn("section", F.lit("resolution")))
 
 
-def _segment_figures(estate: Estate, layer: Mapping[str, DataFrame]) -> DataFrame:
+def _segment_figures(estate: Estate, layer: ResolvedLayer) -> DataFrame:
     window = catalogue.recent_fixtures(estate.products)
     in_window = F.col("product_id").isin(window)
-    season_lines = catalogue.of_type(layer["v_ticket_line_clean"], catalogue.SEASON_TICKET)
-    scanned = resolution.barcode_visits(layer["v_scan_resolved"].where(in_window))
+    season_lines = catalogue.of_type(layer.v_ticket_line_clean, catalogue.SEASON_TICKET)
+    scanned = resolution.barcode_visits(layer.v_scan_resolved.where(in_window))
     compared = segments.compare_segments(
         segments.held_seats(season_lines),
         segments.naive_visits(scanned, season_lines),
-        layer["v_fan_fixture_attendance"].where(in_window),
+        layer.v_fan_fixture_attendance.where(in_window),
         window,
     )
     fixable = _section("fixable", segments.segment_impact(compared))

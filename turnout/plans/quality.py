@@ -56,9 +56,7 @@ def audit_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report broken keys and required fields, and the repeats that would multiply scans."""
-    estate = Estate.read(spark, data_dir)
-    risks = integrity.fan_out_risks(estate.lines, estate.transfers)
-    return integrity.key_violations(estate).unionByName(risks)
+    return integrity.rule_report(Estate.read(spark, data_dir))
 
 
 def cross_system_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +75,12 @@ def capture_loss_by_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.loss_by_gate(estate.scans, estate.lines)
 
 
+def misread_barcode_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the scanned barcodes that match no ticket, with the ticket each was probably from."""
+    estate = Estate.read(spark, data_dir)
+    return capture.misread_barcodes(estate.scans, estate.lines)
+
+
 def capture_outage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which a gate read no barcode at all, as opposed to scattered losses."""
     return capture.outage_runs(Estate.read(spark, data_dir).scans)

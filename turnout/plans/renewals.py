@@ -58,7 +58,8 @@ def segment_after_account_merge(spark: SparkSession, data_dir: str) -> DataFrame
     """Rebuild the lapsed list per person, sparing holders who attend under a second account."""
     season = Season.read(spark, data_dir)
     masters = accounts.master_accounts(season.fans)
-    return segments.segment_per_person(season.seats, season.in_window.visits, masters, season.window)
+    visits = season.in_window.visits
+    return segments.segment_per_person(season.seats, visits, masters, season.window)
 
 
 def rolling_lapsed_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,8 +72,8 @@ class Season(Estate):
     @cached_property
     def compared(self) -> DataFrame:
         """Every holder, flagged as lapsed or not under each method."""
-        recent = self.in_window
-        return segments.compare_segments(self.seats, recent.naive_visits, recent.visits, self.window)
+        naive, resolved = self.in_window.naive_visits, self.in_window.visits
+        return segments.compare_segments(self.seats, naive, resolved, self.window)
 
     @cached_property
     def histories(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import sketches, spend
+from turnout.operators import attendance, sketches, spend
 from turnout.plans.season import Season
 
 
@@ -12,6 +12,11 @@ def attribute_cashless(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.attribute_cashless(season.cashless, season.fans)
 
 
+def repeated_till_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the till events that were sent again under a new id, and so inflate spend."""
+    return spend.repeated_till_events(Season.read(spark, data_dir).cashless)
+
+
 def spend_per_fan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each fan's spend, with an unattributed remainder so that revenue still reconciles."""
     season = Season.read(spark, data_dir)
@@ -31,7 +36,8 @@ def top_spenders_by_fixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten highest spenders at each fixture, and whether the turnstiles saw them."""
     season = Season.read(spark, data_dir)
     visit_spend = spend.spend_per_visit(season.cashless, season.fans, season.products)
-    return spend.top_spenders(visit_spend, season.attendance)
+    leaders = spend.top_spenders(visit_spend)
+    return attendance.mark_attended(leaders, season.scans, season.lines, season.transfers)
 
 
 def matchday_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- Each cohort of first-time visitors at its own and every later fixture.
 -- uses: fixtures, fan_attendance
 WITH cohorts AS (
-    SELECT fan_id, min(fixture_number) AS first_number, arg_min(product_id, fixture_number) AS cohort
+    SELECT fan_id, min(fixture_number) AS first_number,
+        arg_min(product_id, fixture_number) AS cohort
     FROM fan_attendance JOIN fixtures USING (product_id)
     GROUP BY 1
 )

@@ -1,8 +1,7 @@
 -- Missing and unknown barcodes at four grains.
 WITH judged AS (
-    SELECT *,
-        EXISTS (SELECT 1 FROM ticket_line l WHERE l.ticket_identifier = s.ticket_identifier) AS known
-    FROM access_scan s
+    SELECT *, (ticket_identifier IN (SELECT ticket_identifier FROM ticket_line)) IS TRUE AS known
+    FROM access_scan
 ),
 grains AS (
     SELECT 'fixture_gate' AS grain, product_id, gate, ticket_identifier, known FROM judged

@@ -8,7 +8,9 @@ WITH deliveries AS (
     FROM scan_webhook
 ),
 members AS (
-    SELECT delivery_id, m.key, arg_max(m.type, m.id) AS kind, arg_max_null(m.value ->> '$', m.id) AS text
+    SELECT delivery_id, m.key,
+        arg_max(m.type, m.id) AS kind,
+        arg_max_null(m.value ->> '$', m.id) AS text
     FROM deliveries, json_each(object) m
     GROUP BY 1, 2
     HAVING kind <> 'NULL'
@@ -43,4 +45,5 @@ judged AS (
     FROM deliveries LEFT JOIN scans USING (delivery_id)
 )
 SELECT j.*, scan_id, product_id, ticket_identifier, scanned_at, gate
-FROM judged j LEFT JOIN scans s ON s.delivery_id = j.delivery_id AND starts_with(outcome, 'accepted')
+FROM judged j
+LEFT JOIN scans s ON s.delivery_id = j.delivery_id AND starts_with(outcome, 'accepted')

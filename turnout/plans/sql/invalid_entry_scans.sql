@@ -4,7 +4,8 @@ WITH judged AS (
         CASE
             WHEN l.status = 2 THEN 'cancelled'
             WHEN p.product_id IS NULL THEN 'unknown_product'
-            WHEN p.product_type <> 'SeasonTicket' AND s.product_id <> l.product_id THEN 'wrong_product'
+            WHEN p.product_type = 'SeasonTicket' THEN NULL
+            WHEN s.product_id <> l.product_id THEN 'wrong_product'
         END AS fault
     FROM access_scan s
     JOIN ticket_line l USING (ticket_identifier)

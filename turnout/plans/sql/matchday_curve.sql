@@ -5,7 +5,8 @@ WITH events AS (
     UNION ALL SELECT product_id, moment, NULL FROM timed_scans
 ),
 slots AS (
-    SELECT product_id, floor(date_diff('second', k.moment, e.moment) / 300)::BIGINT * 5 AS slot_minute,
+    SELECT product_id,
+        floor(date_diff('second', k.moment, e.moment) / 300)::BIGINT * 5 AS slot_minute,
         count(*) - count(cents) AS scans,
         count(cents) AS purchases,
         coalesce(sum(cents), 0)::BIGINT AS spend_cents

@@ -21,7 +21,9 @@ outcomes AS (
     FROM claims WHERE borrower IS NULL AND new_owner IS NULL
     UNION ALL BY NAME
     SELECT *, if(
-        ticket_identifier IS NULL, 'unattributable_no_identifier', 'unattributable_orphan_identifier'
+        ticket_identifier IS NULL,
+        'unattributable_no_identifier',
+        'unattributable_orphan_identifier'
     ) AS resolution
     FROM access_scan ANTI JOIN ticket_line USING (ticket_identifier)
 )

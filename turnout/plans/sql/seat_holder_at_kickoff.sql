@@ -1,7 +1,8 @@
 -- The holder of each ticket at each kick-off that it admits to.
 -- uses: fixtures, clean_ticket_lines, timed_transfers
 WITH seats AS (
-    SELECT l.ticket_line_id, f.product_id, l.purchaser_fan_id, l.ticket_identifier, t.moment AS kickoff
+    SELECT l.ticket_line_id, f.product_id, l.purchaser_fan_id, l.ticket_identifier,
+        t.moment AS kickoff
     FROM clean_ticket_lines l
     JOIN fixtures f ON l.product_type = 'SeasonTicket' OR l.product_id = f.product_id
     LEFT JOIN time_texts t ON t.raw = f.product_date

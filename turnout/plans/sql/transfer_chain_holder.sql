@@ -1,4 +1,4 @@
--- Each ticket followed from its buyer. A fan who holds it for the nth time uses their nth hand-over.
+-- Each ticket followed from its buyer. Whoever holds it for the nth time uses their nth hand-over.
 -- uses: timed_transfers
 WITH RECURSIVE hand_overs AS (
     SELECT *, row_number() OVER (

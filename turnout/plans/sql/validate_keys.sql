@@ -12,7 +12,8 @@ must_differ(table_name, rule, items) AS (
     UNION ALL SELECT 'ticket_line', 'identifier_unique', list(ticket_identifier) FROM ticket_line
     UNION ALL SELECT 'ticket_transfer', 'whole_transfer_unique', list(ticket_line_id::VARCHAR)
     FROM ticket_transfer WHERE product_id IS NULL
-    UNION ALL SELECT 'ticket_transfer', 'seat_share_unique', list(ticket_line_id || ' ' || product_id)
+    UNION ALL
+    SELECT 'ticket_transfer', 'seat_share_unique', list(ticket_line_id || ' ' || product_id)
     FROM ticket_transfer
 )
 SELECT table_name, rule,

@@ -38,7 +38,8 @@ def canonicalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every line's status code into words, whatever the line's product."""
-    return cleaning.decode_status(Season.read(spark, data_dir).lines.select("ticket_line_id", "status"))
+    lines = Season.read(spark, data_dir).lines
+    return cleaning.decode_status(lines.select("ticket_line_id", "status"))
 
 
 def clean_ticket_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,15 @@ def invalid_entry_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixture_attendance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per fixture that resolution neither drops nor invents scans, and whom it uncovers."""
     season = Season.read(spark, data_dir)
-    return attendance.reconcile_fixtures(season.scans, season.lines, season.transfers, season.products)
+    return attendance.reconcile_fixtures(
+        season.scans, season.lines, season.transfers, season.products
+    )
+
+
+def fixture_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bound each fixture's unused tickets, allowing for the scans that lost their barcode."""
+    season = Season.read(spark, data_dir)
+    return attendance.no_shows(season.scans, season.lines, season.products)
 
 
 def misattributed_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,8 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], found: Sequence[Row], ways:
 
 def _literal(value, kind: DataType) -> Column:
     if isinstance(value, Row):
-        return F.struct(*[_literal(value[part.name], part.dataType).alias(part.name) for part in kind])
+        parts = [_literal(value[part.name], part.dataType).alias(part.name) for part in kind]
+        return F.struct(*parts)
     return F.lit(value).cast(kind)
 
 

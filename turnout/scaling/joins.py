@@ -54,10 +54,10 @@ def balanced_join(
 
 
 def attach_by_group(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner ``balanced_join`` with one result per group, where null equals null as in a groupBy."""
-    group = F.struct(*keys)
-    results = per_group.withColumn("_group", group).drop(*keys)
-    return balanced_join(rows.withColumn("_group", group), results, ["_group"], "inner").drop("_group")
+    """An inner ``balanced_join`` with one result per group; null equals null, as in grouping."""
+    grouped = rows.withColumn("_group", F.struct(*keys))
+    results = per_group.withColumn("_group", F.struct(*keys)).drop(*keys)
+    return balanced_join(grouped, results, ["_group"], "inner").drop("_group")
 
 
 def _any_null(keys: Sequence[str]) -> Column:

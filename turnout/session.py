@@ -10,8 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Let Spark drop the checkpoints of finished iterations.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Join by hashing instead of sorting once the partitions are measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The jobs share most of their stages, so compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

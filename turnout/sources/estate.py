@@ -24,7 +24,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A raw table as a stream that picks up files as they are added."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a late file that is dated over a week before the newest one.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_folder(spark, table_path(folder, name)):

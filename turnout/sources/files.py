@@ -29,6 +29,12 @@ def create_marker(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    system, path = _locate(spark, own_folder)
+    system.deleteOnExit(path)
+
+
 def _locate(spark: SparkSession, location):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.sources.files import remove_at_exit
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,22 +16,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to shared storage once and read them from there afterwards.
+    """Write rows to shared storage once and read them from there until the application ends.
 
     This cuts the lineage, and later joins are planned on the real size of the rows.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    # The write fails if the folder exists, so only a folder made right here is ever removed.
+    rows.write.mode("errorifexists").parquet(folder)
+    remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of a loop's state with a reliable checkpoint."""
-    _checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def _checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 

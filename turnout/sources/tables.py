@@ -105,7 +105,8 @@ class KeyedTable(StoredTable):
         if len(current) > self.compact_after:
             self.replace(self._overlay(self.read(), changes), number)
         else:
-            self._write(changes.withColumn("_version", F.lit(number).cast("long")), number, INCREMENT)
+            numbered = changes.withColumn("_version", F.lit(number).cast("long"))
+            self._write(numbered, number, INCREMENT)
 
     def upsert_newer(
         self, rows: DataFrame, order: Sequence[str], version: int | None = None

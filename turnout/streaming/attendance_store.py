@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.frames import without_keys_of
+from turnout.frames import union_all
 from turnout.operators import changes
 from turnout.operators.resolution import BARCODE, BARCODE_VISIT, FAN_VISIT
 from turnout.sources.estate import Estate
@@ -37,29 +37,24 @@ class AttendanceStore:
         """
         new_scans = materialize(new_scans.select("scan_id", *BARCODE_VISIT))
         new_lines = materialize(changes.line_replacements(line_changes))
-        barcodes = materialize(
-            changes.touched_barcodes(estate.scans, new_scans, "scan_id", "product_id")
-            .union(
-                changes.touched_barcodes(estate.lines, new_lines, "ticket_line_id", "purchaser_fan_id")
-            )
-            .distinct()
-        )
+        touched = [
+            changes.touched_barcodes(estate.scans, new_scans, "scan_id", "product_id"),
+            changes.touched_barcodes(estate.lines, new_lines, "ticket_line_id", "purchaser_fan_id"),
+        ]
+        barcodes = materialize(union_all(touched).distinct())
 
         stored = self.credits.read()
-        stale = changes.with_barcodes(stored, barcodes)
-        fresh = materialize(
-            changes.barcode_credits(
-                changes.current_rows(estate.scans, new_scans, "scan_id", barcodes),
-                changes.current_rows(estate.lines, new_lines, "ticket_line_id", barcodes),
-                estate.transfers,
-            )
+        fresh = changes.barcode_credits(
+            changes.current_rows(estate.scans, new_scans, "scan_id", barcodes),
+            changes.current_rows(estate.lines, new_lines, "ticket_line_id", barcodes),
+            estate.transfers,
         )
-        gained, lost = without_keys_of(fresh, stale, _CREDIT), without_keys_of(stale, fresh, _CREDIT)
-        moves = materialize(changes.moved_visits(stored, gained, lost))
+        shifts = materialize(changes.credit_shifts(changes.with_barcodes(stored, barcodes), fresh))
+        moves = materialize(changes.moved_visits(stored, shifts))
 
-        is_added = F.col("change_type") == changes.ADDED
+        is_added, is_gained = F.col("change_type") == changes.ADDED, F.col("shift") > 0
         self.attendance.upsert(moves.where(is_added), removed=moves.where(~is_added))
-        self.credits.upsert(gained, removed=lost)
+        self.credits.upsert(shifts.where(is_gained), removed=shifts.where(~is_gained))
         return moves
 
     def read(self) -> DataFrame:

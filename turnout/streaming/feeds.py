@@ -56,4 +56,5 @@ class CurrentLines(LiveTable):
 
 
 def _padded(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.withColumns({name: F.lit(None) for name in schema.names if name not in rows.columns})
+    lacking = [name for name in schema.names if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(lacking, F.lit(None)))

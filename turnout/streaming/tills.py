@@ -8,6 +8,7 @@ from turnout.frames import cached, union_all
 from turnout.functions.times import plus_seconds
 from turnout.operators import sessions
 from turnout.operators.resolution import FAN_VISIT
+from turnout.scaling.joins import balanced_join
 from turnout.sources.tables import AppendTable, KeyedTable
 from turnout.streaming.live_table import LiveTable, at_products_of
 
@@ -43,7 +44,8 @@ class SpendSessions(LiveTable):
             # A stored session that now begins earlier, or was fused into another, loses its key.
             absorbed = F.col("is_stored") & (F.col("started_at") != F.col("session_start"))
             with cached(assigned):
-                self.table.upsert(sessions.merge_sessions(assigned), version, assigned.where(absorbed))
+                merged = sessions.merge_sessions(assigned)
+                self.table.upsert(merged, version, removed=assigned.where(absorbed))
 
     def _sessions_near(self, spans: DataFrame) -> DataFrame:
         """The stored sessions of the batch's fans that end late enough to be continued."""
@@ -57,7 +59,7 @@ class EntryToPurchase(LiveTable):
     """What each true attendee buys in their first hour, from a stream of scans and one of tills.
 
     A late scan moves the hour, so purchases cannot be totalled once and forgotten. Both sides
-    are stored in reduced form, and each batch redoes only the visits that it touches.
+    are stored once parsed, and each batch redoes only the visits that it touches.
     """
 
     _VISIT = "fan_id long, product_id long"
@@ -72,12 +74,10 @@ class EntryToPurchase(LiveTable):
         fans: DataFrame,
     ):
         super().__init__(output, KeyedTable(spark, f"{output}/visits", self.SCHEMA, FAN_VISIT))
-        self.entries = AppendTable(
-            spark, f"{output}/entries", f"{self._VISIT}, entered_at timestamp_ntz"
-        )
-        self.purchases = AppendTable(
-            spark, f"{output}/purchases", f"{self._VISIT}, bought_at timestamp_ntz, {_TOTALS}"
-        )
+        entry = f"{self._VISIT}, entered_at timestamp_ntz"
+        purchase = f"{self._VISIT}, bought_at timestamp_ntz, value_cents long"
+        self.entries = AppendTable(spark, f"{output}/entries", entry)
+        self.purchases = AppendTable(spark, f"{output}/purchases", purchase)
         self.lines = lines
         self.transfers = transfers
         self.fans = fans
@@ -95,14 +95,16 @@ class EntryToPurchase(LiveTable):
         is_scan = F.col("is_scan")
         news = {
             self.entries: sessions.entry_times(batch.where(is_scan), self.lines, self.transfers),
-            self.purchases: sessions.purchases_per_second(batch.where(~is_scan), self.fans),
+            self.purchases: sessions.timed_purchases(batch.where(~is_scan)),
         }
-        sides = concurrently(batch.sparkSession, lambda side: side.append(news[side], version), news)
+        entries, purchases = concurrently(
+            batch.sparkSession, lambda side: side.append(news[side], version), news
+        )
         if self.table.exists():
-            touched = union_all(side.select(*FAN_VISIT) for side in sides)
-            sides = [
-                at_products_of(side.read(), touched).join(touched, FAN_VISIT, "semi") for side in news
-            ]
-        entries, purchases = sides
-        visits = sessions.spend_after_entry(sessions.earliest_entries(entries), purchases)
-        self.table.upsert(visits, version)
+            touched = union_all([entries, purchases]).select(*FAN_VISIT).distinct()
+            entries, purchases = (
+                balanced_join(at_products_of(side.read(), touched), touched, FAN_VISIT, "left_semi")
+                for side in news
+            )
+            entries = sessions.earliest_entries(entries)
+        self.table.upsert(sessions.spend_after_entry(entries, purchases, self.fans), version)

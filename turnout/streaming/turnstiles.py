@@ -92,7 +92,7 @@ class RepeatScanAlerts(LiveTable):
 
 
 class LapsedSegment(LiveTable):
-    """The campaign list: every holder starts as lapsed and leaves with their first credited scan."""
+    """The campaign list: every holder starts as lapsed and leaves with a credited scan."""
 
     SCHEMA = "fan_id long, window_fixtures array<long>, last_seen_at timestamp_ntz"
 
