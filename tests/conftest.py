@@ -16,6 +16,9 @@ def spark():
         "spark.sql.session.timeZone": "Europe/Brussels",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.driver.memory": "4g",
+        # Tiny inputs never repay the optimising compiler, nor a checksum file beside each file.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("turnout tests", "local[*]", settings)

@@ -1,7 +1,7 @@
 """Stored output is complete or absent, and repeating a write changes nothing."""
 
-from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -83,7 +83,7 @@ def test_publishing_leaves_other_files_alone(spark, tmp_path):
 
 
 def test_a_repeated_version_is_appended_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), PAIR)
+    table = AppendTable(spark, f"{tmp_path}/home, away/", PAIR)
     assert tuples(table.read()) == []
     for version in (1, 1, 2):
         stored = table.append(pairs(spark, (version, 0)), version)
@@ -113,7 +113,8 @@ def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path):
 
 def test_intermediate_rows_go_to_the_checkpoint_folder(spark):
     (stored,) = materialize(spark.range(3).coalesce(1)).inputFiles()
-    assert Path(spark.sparkContext.getCheckpointDir()).name in stored
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert urlparse(stored).path.startswith(urlparse(shared).path)
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():

@@ -1,5 +1,6 @@
 """Live tables end up the same however their input is batched, ordered, replayed or interrupted."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -81,12 +82,14 @@ def test_a_late_scan_corrects_an_alert_despite_a_failure_between_two_writes(
         raise OSError("storage is unavailable")
 
     alerts = RepeatScanAlerts(spark, str(tmp_path / "out"))
-    deliver("first", (1, "12:00:00"), (2, "12:15:00"), (3, "12:30:01"))
-    stream = stream_table(spark, str(tmp_path), "access_scan")
+    deliver("first", (1, "12:00:00"))
+    deliver("second", (2, "12:15:00"), (3, "12:30:01"))
+    stream = stream_table(spark, str(tmp_path), "access_scan", files_per_batch=1)
     columns = ["scan_id", "previous_scan_id", "gap_seconds"]
     assert tuples(alerts.catch_up(stream).select(*columns)) == [(2, 1, 900)]
 
     deliver("late", (4, "12:14:00"))
+    os.utime(tmp_path / "access_scan.parquet" / "late.parquet", (1, 1))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(alerts.table, "upsert", fail)
         alerts.catch_up(stream)

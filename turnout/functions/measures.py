@@ -1,4 +1,4 @@
-"""Percentages, money and totals that come out the same on every run."""
+"""Percentages, money, totals and masks in exact integer arithmetic."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def single_bit(position: Column) -> Column:
+    """A 64-bit mask with only the bit at this position, from 0 to 63, set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
 def zero_flag(count: Column) -> Column:
     """1 where a count is 0, else 0."""
     return (count == 0).cast("int")

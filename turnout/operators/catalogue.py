@@ -55,13 +55,12 @@ def admissions(products: DataFrame) -> DataFrame:
 
     A match ticket admits to its own match and a season ticket to all of them.
     """
-    every_match = of_type(products, MATCH).agg(F.collect_list("product_id")).scalar()
-    admits_to = F.when(F.col("product_type") == SEASON_TICKET, every_match).when(
-        F.col("product_type") == MATCH, F.array("product_id")
-    )
-    return products.select(
-        F.col("product_id").alias("ticket_product_id"), F.explode(admits_to).alias("product_id")
-    ).join(kickoffs(products), "product_id")
+    fixture = F.struct("product_id", "product_date")
+    every_match = of_type(products, MATCH).agg(F.collect_list(fixture)).scalar()
+    kind = F.col("product_type")
+    admits_to = F.when(kind == SEASON_TICKET, every_match).when(kind == MATCH, F.array(fixture))
+    pairs = products.select(F.col("product_id").alias("ticket_product_id"), F.inline(admits_to))
+    return pairs.withColumn("kickoff", parse_time(F.col("product_date"))).drop("product_date")
 
 
 def products_named_after_matches(products: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from turnout.frames import union_all
 from turnout.operators.catalogue import admissions
 from turnout.operators.resolution import BARCODE_VISIT, LINE, SEAT, barcode_visits, timed_transfers
+from turnout.scaling.hot_keys import find_hot_keys
 from turnout.scaling.joins import balanced_join
 from turnout.scaling.windows import look_back
+from turnout.sources.scratch import materialize
 
 
 def holders_at_kickoff(
@@ -63,20 +65,20 @@ def custody_history(lines: DataFrame, transfers: DataFrame) -> DataFrame:
     event ends the period of the one before it, so a single backward look gives all periods.
     """
     purchase, hand_over, closing = range(3)
-    whole = timed_transfers(transfers.where(F.isnull("product_id")))
+    whole = timed_transfers(transfers.where(F.isnull("product_id") & F.isnotnull("ticket_line_id")))
+    much_traded = find_hot_keys(whole, LINE)
     recipient = F.col("to_fan_id").alias("fan_id")
-    hand_overs = whole.select(*LINE, "transferred_at", recipient).distinct()
-    traded = lines.join(whole.select(*LINE).distinct(), LINE, "semi")
+    recorded = whole.select(*LINE, "transferred_at", recipient).distinct()
+    traded = materialize(
+        lines.select(*LINE, F.col("purchaser_fan_id").alias("fan_id")).join(
+            whole.select(*LINE).distinct(), LINE, "semi"
+        )
+    )
+    hand_overs = balanced_join(recorded, traded.select(*LINE), LINE, "left_semi", hot=much_traded)
     events = union_all(
         [
-            balanced_join(hand_overs, lines.select(*LINE), LINE, "left_semi").withColumn(
-                "phase", F.lit(hand_over)
-            ),
-            traded.select(
-                *LINE,
-                F.col("purchaser_fan_id").alias("fan_id"),
-                F.explode(F.lit([purchase, closing])).alias("phase"),
-            ),
+            hand_overs.withColumn("phase", F.lit(hand_over)),
+            traded.withColumn("phase", F.explode(F.lit([purchase, closing]))),
         ]
     )
     sequenced = look_back(
@@ -85,6 +87,7 @@ def custody_history(lines: DataFrame, transfers: DataFrame) -> DataFrame:
         ["phase", "transferred_at", "fan_id"],
         totals={"events_so_far": F.lit(1)},
         previous={"ended": F.struct("fan_id", "transferred_at")},
+        hot=much_traded,
     )
     return sequenced.where(F.col("phase") != purchase).select(
         "ticket_line_id",

@@ -138,7 +138,7 @@ def inject_seat_shares(
         segments.season_lines(lines, products)
         .where(F.isnotnull("purchaser_fan_id"))
         .select(*LINE, "purchaser_fan_id", F.col("product_id").alias("ticket_product_id"))
-        .join(materialize(catalogue.admissions(products)), "ticket_product_id")
+        .join(catalogue.admissions(products), "ticket_product_id")
     )
     lent = mark_exact_sample(seats, "product_id", LINE, rate, seed, "seat share").where("is_drawn")
     return _hand_to_guests(lent, pool, seed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from turnout.concurrency import concurrently
 from turnout.frames import as_rows, union_all
-from turnout.functions.measures import total
+from turnout.functions.measures import single_bit, total
 from turnout.operators.resolution import BARCODE, LINE, SEAT
 from turnout.sources.estate import Estate
 from turnout.sources.schemas import PRIMARY_KEYS, REQUIRED_COLUMNS
@@ -79,7 +79,7 @@ def _check_table(estate: Estate, table: str) -> list[Violation]:
     rows, key = estate.table(table), PRIMARY_KEYS[table]
     required = {"key": key} | {name: name for name in REQUIRED_COLUMNS.get(table, ())}
     nulls = {f"{rule}_not_null": F.count_if(F.isnull(name)) for rule, name in required.items()}
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
+    bit = single_bit(F.pmod(key, F.lit(64)))
     counts = nulls | {"surplus_rows": F.count(key) - F.bit_count(F.bit_or(bit))}
     found = (
         rows.groupBy(F.shiftright(key, 6))

@@ -36,15 +36,7 @@ def resolve_scans(scans: DataFrame, lines: DataFrame, transfers: DataFrame) -> D
     Competing records are not judged: a barcode on several lines, or several transfers of one
     line, give one row for each combination.
     """
-    scans = scans.select("scan_id", "product_id", "gate", "ticket_identifier")
-    tickets = _tickets(lines)
-    hot_barcodes = find_hot_keys(scans, BARCODE)
-    hot_lines = hot_barcodes.carried_to(tickets, LINE)
-
-    rows = balanced_join(scans, tickets, BARCODE, hot=hot_barcodes, fans_out=True)
-    rows = balanced_join(rows, _borrowers(transfers), SEAT, hot=hot_lines, fans_out=True)
-    rows = balanced_join(rows, _new_owners(transfers), LINE, hot=hot_lines, fans_out=True)
-    return rows.select(*scans.columns, *_verdict())
+    return _resolve(scans, lines, transfers, fans_out=True)
 
 
 def resolve_scans_latest(scans: DataFrame, lines: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -55,7 +47,7 @@ def resolve_scans_latest(scans: DataFrame, lines: DataFrame, transfers: DataFram
     )
     named = timed_transfers(transfers).drop("from_fan_id")
     latest_transfers = latest_per_key(named, SEAT, ["transferred_at", "to_fan_id"])
-    return resolve_scans(scans, newest_lines, latest_transfers)
+    return _resolve(scans, newest_lines, latest_transfers, fans_out=False)
 
 
 def resolution_breakdown(resolved: DataFrame) -> DataFrame:
@@ -121,6 +113,18 @@ def fan_attendance(credits: DataFrame) -> DataFrame:
     return visits_by(credits).distinct()
 
 
+def _resolve(scans: DataFrame, lines: DataFrame, transfers: DataFrame, fans_out: bool) -> DataFrame:
+    scans = scans.select("scan_id", "product_id", "gate", "ticket_identifier")
+    tickets = _tickets(lines)
+    hot_barcodes = find_hot_keys(scans, BARCODE)
+    hot_lines = hot_barcodes.carried_to(tickets, LINE)
+
+    rows = balanced_join(scans, tickets, BARCODE, hot=hot_barcodes, fans_out=fans_out)
+    rows = balanced_join(rows, _borrowers(transfers), SEAT, hot=hot_lines, fans_out=fans_out)
+    rows = balanced_join(rows, _new_owners(transfers), LINE, hot=hot_lines, fans_out=fans_out)
+    return rows.select(*scans.columns, *_verdict())
+
+
 def _tickets(lines: DataFrame) -> DataFrame:
     scannable = lines.where(F.isnotnull("ticket_identifier"))
     return scannable.select("ticket_identifier", "ticket_line_id", "purchaser_fan_id")

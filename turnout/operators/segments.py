@@ -4,20 +4,21 @@ It is built twice. The naive method credits a holder whenever their season ticke
 whoever carried it. The resolved method credits the person who came, on any ticket.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.frames import as_rows, union_all
 from turnout.functions.draws import DEFAULT_SEED, draw_fraction
-from turnout.functions.measures import cents, percentage, total, zero_flag
+from turnout.functions.measures import cents, percentage, single_bit, total, zero_flag
 from turnout.operators.audits import defect_rate
 from turnout.operators.catalogue import SEASON_TICKET, for_product_type
 from turnout.operators.resolution import barcode_visits, credit_visits, match_lines, visits_by
 from turnout.scaling.sampling import mark_exact_sample
 from turnout.sources.scratch import materialize
 
+MAX_WINDOW = 64
 CONTROL_SHARE = 0.1
 
 # Extra barcode loss to try, in thousandths: none, the usual rate, and twice and four times that.
@@ -43,26 +44,9 @@ def naive_visits(visits: DataFrame, season_lines: DataFrame) -> DataFrame:
 def fixtures_per_holder(
     holders: DataFrame, window: Sequence[int], **visits: DataFrame
 ) -> DataFrame:
-    """One row per holder, counting the window fixtures in each named set of visits, zeros kept.
-
-    Holders and visits meet in one aggregation instead of a join, so an account with a great
-    many tickets is reduced to one row per task before the shuffle.
-    """
-    rows = union_all(
-        [holders.select("fan_id", F.lit(True).alias("is_holder"))]
-        + [part.select("fan_id", F.col("product_id").alias(name)) for name, part in visits.items()]
-    )
-
-    def fixtures_in(name: str) -> Column:
-        seen = [F.bool_or(F.col(name).eqNullSafe(fixture)).cast("int") for fixture in window]
-        return sum(seen, F.lit(0)).cast("long").alias(name)
-
-    return (
-        rows.groupBy("fan_id")
-        .agg(F.bool_or("is_holder").alias("is_holder"), *map(fixtures_in, visits))
-        .where("is_holder")
-        .drop("is_holder")
-    )
+    """One row per holder, counting the window fixtures in each named set of visits, even 0."""
+    masks = _window_masks(holders, window, visits).where("is_holder")
+    return masks.select("fan_id", *[F.bit_count(name).cast("long").alias(name) for name in visits])
 
 
 def compare_segments(
@@ -140,28 +124,14 @@ def segment_per_person(
     holders: DataFrame, resolved: DataFrame, accounts: DataFrame, window: Sequence[int]
 ) -> DataFrame:
     """The resolved segment per master account, so that a visit under a second account counts."""
-    recent = resolved.where(F.col("product_id").isin(window))
-    flags = [f"at_{place}" for place in range(len(window))]
-    per_account = (
-        union_all([holders.select("fan_id", F.lit(True).alias("is_holder")), recent])
-        .groupBy("fan_id")
-        .agg(
-            F.bool_or("is_holder").alias("is_holder"),
-            *[
-                F.max(F.col("product_id").eqNullSafe(fixture).cast("long")).alias(flag)
-                for flag, fixture in zip(flags, window)
-            ],
-        )
-    )
-    nothing = F.lit(0).cast("long")
-    is_lapsed = F.col("is_holder") & (sum(map(F.col, flags), nothing) == 0)
     return (
-        per_account.join(accounts.select("fan_id", "master_fan_id"), "fan_id", "left")
+        _window_masks(holders, window, {"came": resolved})
+        .join(accounts.select("fan_id", "master_fan_id"), "fan_id", "left")
         .groupBy(F.coalesce("master_fan_id", "fan_id").alias("master_fan_id"))
         .agg(
             F.count_if("is_holder").alias("holder_accounts"),
-            F.count_if(is_lapsed).alias("lapsed_accounts"),
-            sum(map(F.max, flags), nothing).alias("merged_fixtures"),
+            F.count_if(F.col("is_holder") & (F.col("came") == 0)).alias("lapsed_accounts"),
+            F.bit_count(F.bit_or("came")).cast("long").alias("merged_fixtures"),
         )
         .where(F.col("holder_accounts") > 0)
         .withColumn("in_merged_segment", zero_flag(F.col("merged_fixtures")))
@@ -226,3 +196,25 @@ def campaign_audience(
     )
     arm = F.when(F.col("is_drawn"), "control").otherwise("contact")
     return marked.select(*lapsed.columns, arm.alias("arm"))
+
+
+def _window_masks(
+    holders: DataFrame, window: Sequence[int], visits: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Per fan: ``is_holder``, and for each named set of visits one bit per window fixture.
+
+    Holders and visits meet in one aggregation instead of a join, so an account with a great
+    many tickets is reduced to one row per task before the shuffle.
+    """
+    if len(window) > MAX_WINDOW:
+        raise ValueError(f"A window can hold at most {MAX_WINDOW} fixtures")
+    place = F.array_position(F.lit(list(window)).cast("array<long>"), F.col("product_id"))
+    bit = F.when(place > 0, single_bit(place - 1))
+    rows = union_all(
+        [holders.select("fan_id", F.lit(True).alias("is_holder"))]
+        + [part.select("fan_id", bit.alias(name)) for name, part in visits.items()]
+    )
+    return rows.groupBy("fan_id").agg(
+        F.bool_or("is_holder").alias("is_holder"),
+        *[F.coalesce(F.bit_or(name), F.lit(0)).alias(name) for name in visits],
+    )

@@ -56,9 +56,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     This reads the key columns once, so give it stored rows rather than a long plan.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if _reads_less_than(rows, threshold * _SMALL_BYTES_PER_ROW):
+    if is_small(rows):
         return NO_HOT_KEYS
+    threshold = _threshold(rows)
     fraction = min(1.0, _SAMPLED_PER_SHARE / threshold)
     heaviest = (
         rows.select(*keys)
@@ -75,6 +75,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return _hot_keys(rows, keys, heaviest, min(ways, _MAX_WAYS))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from so few bytes of files that one task could take them all."""
+    names = rows.inputFiles()
+    if not 0 < len(names) <= _SMALL_FILE_COUNT:
+        return False
+    size = sum(file_size(rows.sparkSession, name) for name in names)
+    return size < _threshold(rows) * _SMALL_BYTES_PER_ROW
+
+
+def _threshold(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], found: Sequence[Row], ways: int) -> HotKeys:
     if not found:
         return NO_HOT_KEYS
@@ -87,10 +100,3 @@ def _literal(value, kind: DataType) -> Column:
         parts = [_literal(value[part.name], part.dataType).alias(part.name) for part in kind]
         return F.struct(*parts)
     return F.lit(value).cast(kind)
-
-
-def _reads_less_than(rows: DataFrame, limit: int) -> bool:
-    names = rows.inputFiles()
-    if not 0 < len(names) <= _SMALL_FILE_COUNT:
-        return False
-    return sum(file_size(rows.sparkSession, name) for name in names) < limit

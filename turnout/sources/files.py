@@ -8,7 +8,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _locate(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    # One string, "{path,path}", crosses from the JVM however many names there are.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
+    prefix = f"{children[0].getParent().toString()}/" if len(children) else "/"
+    return sorted(entry[:-1] for entry in listing.split(prefix)[1:])
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:

@@ -12,7 +12,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path for a new folder under the cluster's shared checkpoint folder."""
-    return f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/turnout-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -28,16 +28,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+def _shared_root(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave the setting out: on a cluster, a temporary folder would be a
-    different one on every machine.
+    Only a local session may do without one: on a cluster, a temporary folder would be a different
+    one on every machine.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if shared is None and context.master.partition("[")[0] != "local":
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="turnout-"))
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if shared:
+        return shared
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="turnout-"))
     return context.getCheckpointDir()

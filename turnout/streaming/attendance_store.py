@@ -44,11 +44,9 @@ class AttendanceStore:
         barcodes = materialize(union_all(touched).distinct())
 
         stored = self.credits.read()
-        fresh = changes.barcode_credits(
-            changes.current_rows(estate.scans, new_scans, "scan_id", barcodes),
-            changes.current_rows(estate.lines, new_lines, "ticket_line_id", barcodes),
-            estate.transfers,
-        )
+        scans = changes.current_rows(estate.scans, new_scans, "scan_id", barcodes)
+        lines = changes.current_rows(estate.lines, new_lines, "ticket_line_id", barcodes)
+        fresh = changes.barcode_credits(scans, materialize(lines), estate.transfers)
         shifts = materialize(changes.credit_shifts(changes.with_barcodes(stored, barcodes), fresh))
         moves = materialize(changes.moved_visits(stored, shifts))
 

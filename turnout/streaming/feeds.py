@@ -38,7 +38,10 @@ class CurrentScans(LiveTable):
 
 
 class CurrentLines(LiveTable):
-    """The ticket lines, starting from ``lines``, with changes merged in by batch or by stream."""
+    """The ticket lines, starting from ``lines``, with later changes merged in.
+
+    Feed one ``output`` either through ``absorb`` or from a stream: the two count versions apart.
+    """
 
     def __init__(self, spark: SparkSession, output: str, lines: DataFrame):
         schema = SCHEMAS["ticket_line_change"]

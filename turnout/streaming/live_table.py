@@ -7,14 +7,10 @@ history is needed it lies in Parquet, which grows cheaply, rather than in execut
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnout.sources.tables import AppendTable, KeyedTable
 
-# Beyond this many values a pushed-down filter no longer pays.
-_MAX_PUSHED_VALUES = 64
-
 
 class LiveTable(ABC):
     """A table under ``output`` that a stream keeps current.
@@ -59,14 +55,3 @@ class LiveTable(ABC):
         """Absorb everything that has arrived since the last run and return the result."""
         self.start(*streams).awaitTermination()
         return self.read()
-
-
-def at_products_of(history: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Stored rows narrowed to the products that a batch is about, where those are few.
-
-    This only saves reading: Parquet skips the rest of the season by its statistics.
-    """
-    products = fresh.select("product_id").distinct().take(_MAX_PUSHED_VALUES + 1)
-    if len(products) > _MAX_PUSHED_VALUES:
-        return history
-    return history.where(F.col("product_id").isin([row.product_id for row in products]))

@@ -10,7 +10,8 @@ from turnout.operators import sessions
 from turnout.operators.resolution import FAN_VISIT
 from turnout.scaling.joins import balanced_join
 from turnout.sources.tables import AppendTable, KeyedTable
-from turnout.streaming.live_table import LiveTable, at_products_of
+from turnout.streaming.live_table import LiveTable
+from turnout.streaming.narrowing import at_products_of, tickets_of
 
 _TOTALS = "purchases long, spend_cents long"
 
@@ -92,10 +93,11 @@ class EntryToPurchase(LiveTable):
         )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        is_scan = F.col("is_scan")
+        scans, cashless = batch.where("is_scan"), batch.where(~F.col("is_scan"))
+        lines, transfers = tickets_of(scans, self.lines, self.transfers)
         news = {
-            self.entries: sessions.entry_times(batch.where(is_scan), self.lines, self.transfers),
-            self.purchases: sessions.timed_purchases(batch.where(~is_scan)),
+            self.entries: sessions.entry_times(scans, lines, transfers),
+            self.purchases: sessions.timed_purchases(cashless),
         }
         entries, purchases = concurrently(
             batch.sparkSession, lambda side: side.append(news[side], version), news

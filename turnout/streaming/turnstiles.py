@@ -11,7 +11,8 @@ from turnout.operators import capture, entries, resolution
 from turnout.operators.resolution import BARCODE_VISIT
 from turnout.scaling.joins import balanced_join
 from turnout.sources.tables import AppendTable, KeyedTable
-from turnout.streaming.live_table import LiveTable, at_products_of
+from turnout.streaming.live_table import LiveTable
+from turnout.streaming.narrowing import at_products_of, tickets_of
 
 
 class ResolvedScans(LiveTable):
@@ -26,7 +27,8 @@ class ResolvedScans(LiveTable):
         self.transfers = transfers
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self.table.append(resolution.resolve_scans(batch, self.lines, self.transfers), version)
+        lines, transfers = tickets_of(batch, self.lines, self.transfers)
+        self.table.append(resolution.resolve_scans(batch, lines, transfers), version)
 
 
 class CaptureMonitor(LiveTable):
@@ -116,15 +118,11 @@ class LapsedSegment(LiveTable):
     def absorb(self, batch: DataFrame, version: int) -> None:
         last_scan = F.max(parse_time(F.col("scanned_at"))).alias("seen_at")
         visits = resolution.barcode_visits(batch, last_scan)
-        product = F.col("product_id")
-        seen_in_window = [F.max(F.when(product == fixture, product)) for fixture in self.window]
+        in_window = F.when(F.col("product_id").isin(self.window), F.col("product_id"))
         news = (
-            resolution.credit_visits(visits, self.lines, self.transfers)
+            resolution.credit_visits(visits, *tickets_of(batch, self.lines, self.transfers))
             .groupBy(F.col("attendee_fan_id").alias("fan_id"))
-            .agg(
-                F.max("seen_at").alias("seen_at"),
-                F.array_compact(F.array(*seen_in_window).cast("array<long>")).alias("fixtures"),
-            )
+            .agg(F.max("seen_at").alias("seen_at"), F.collect_set(in_window).alias("fixtures"))
         )
         updated = news.join(self.table.read(), "fan_id").select(
             "fan_id",
