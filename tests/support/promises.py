@@ -8,9 +8,10 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support.tables import frame_of, run_sql, specified
+from tests.support.tables import frame_of, specified
 from turnout.operators.injection import LABEL_VARIANTS, NULL_RATES
 from turnout.sources.schemas import ESTATE_SCHEMAS, PRIMARY_KEYS
 
@@ -23,7 +24,7 @@ def promise(check):
 
 
 def table(folder, name):
-    return frame_of(run_sql(folder, f"FROM {name}"))
+    return frame_of(pq.read_table(f"{folder}/{name}.parquet"))
 
 
 def relation(folder, name):
@@ -46,8 +47,8 @@ def assert_agree(result, expected, key, columns):
 @promise
 def inject_nulls(result, folder):
     for name, (column, rate) in NULL_RATES.items():
-        columns = f"{PRIMARY_KEYS[name]} AS record_id, product_id, {column}::TEXT AS original_value"
-        source = frame_of(run_sql(folder, f"SELECT {columns} FROM {name}"))
+        source = table(folder, name).rename(columns={PRIMARY_KEYS[name]: "record_id"})
+        source["original_value"] = [None if pd.isna(v) else str(v) for v in source[column]]
         rows = result[result.table_name == name]
         assert_agree(rows, source, "record_id", ["original_value"])
         assert (rows.degraded_value.isna() | (rows.degraded_value == rows.original_value)).all()
@@ -181,11 +182,11 @@ def campaign_control_sample(result, folder):
 def approx_column_profile(result, folder):
     assert len(result) == sum(map(len, ESTATE_SCHEMAS.values()))
     for name, columns in result.groupby("table_name"):
-        counts = "count(COLUMNS(*)) AS 'filled \\0', count(DISTINCT COLUMNS(*)) AS 'distinct \\0'"
-        (exact,) = run_sql(folder, f"SELECT count(*) AS size, {counts} FROM {name}").to_pylist()
+        source = pq.read_table(f"{folder}/{name}.parquet")
         for _, column, size, nulls, estimate in columns.itertuples(index=False):
-            assert (size, size - nulls) == (exact["size"], exact[f"filled {column}"])
-            assert_estimates(estimate, exact[f"distinct {column}"])
+            values = [value for value in source[column].to_pylist() if value is not None]
+            assert (size, size - nulls) == (len(source), len(values))
+            assert_estimates(estimate, len(set(map(repr, values))))
 
 
 @promise
@@ -201,19 +202,19 @@ def approx_rolling_reach(result, folder):
 
 @promise
 def approx_spend_quantiles(result, folder):
-    sql = """
-        SELECT product_id, order_reference IS NOT NULL AS has_reference, list(value_cents) AS sales
-        FROM cashless_transaction
-        WHERE status = 'V' AND action = 'withdraw' AND value_cents IS NOT NULL GROUP BY ALL"""
-    groups = frame_of(run_sql(folder, sql))
+    events = table(folder, "cashless_transaction").dropna(subset="value_cents")
+    purchases = events[(events.status == "V") & (events.action == "withdraw")]
+    key = ["product_id", purchases.order_reference.notna().rename("has_reference")]
+    groups = purchases.groupby(key, dropna=False).value_cents.agg(list).reset_index(name="sales")
     rows = result.merge(groups)
     assert len(rows) == len(result) == len(groups)
     for row in rows.itertuples():
-        assert row.purchases == len(row.sales)
+        sales = np.array(row.sales)
+        assert row.purchases == len(sales)
         for value, level in ((row.p50_cents, 0.5), (row.p90_cents, 0.9), (row.p99_cents, 0.99)):
-            assert value in row.sales
-            assert (row.sales < value).sum() <= (level + 0.002) * row.purchases + 1
-            assert (row.sales <= value).sum() >= (level - 0.002) * row.purchases - 1
+            assert value in sales
+            assert (sales < value).sum() <= (level + 0.002) * row.purchases + 1
+            assert (sales <= value).sum() >= (level - 0.002) * row.purchases - 1
 
 
 @promise

@@ -58,6 +58,12 @@ def test_balanced_join_spreads_a_hot_right_key(large_spark):
     assert largest_partition_share(joined) < 0.25
 
 
+def test_balanced_join_spreads_exact_copies(large_spark):
+    copies = large_spark.range(6000, numPartitions=60).select((F.col("id") * 0).alias("key"))
+    joined = balanced_join(copies, large_spark.range(50).toDF("key"), ["key"])
+    assert largest_partition_share(joined) < 0.4
+
+
 def test_group_results_reach_rows_with_a_null_key(large_spark):
     rows = skewed(large_spark, 90, hot_key=None)
     attached = attach_by_group(rows, rows.groupBy("key").count(), ["key"])

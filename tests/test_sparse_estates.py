@@ -31,7 +31,7 @@ def short_season(request, spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", CALENDAR_JOBS)
-def test_holders_are_judged_on_the_matches_there_are(short_season, job):
+def test_holders_are_rated_on_the_matches_there_are(short_season, job):
     folder, runs = short_season
     rows = runs[job].result().rows
     if job in CHECKS:

@@ -1,5 +1,6 @@
 """Stored output is complete or absent, and repeating a write changes nothing."""
 
+from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
@@ -12,7 +13,7 @@ from tests.support.tables import assert_same_rows, tuples, write_estate
 from turnout.plans.publishing import InvalidEstateError, load_estate
 from turnout.plans.quality import validate_keys
 from turnout.sources.estate import Estate
-from turnout.sources.scratch import materialize, scratch_folder
+from turnout.sources.scratch import materialize, scratch_folder, scratch_scope
 from turnout.sources.tables import AppendTable, KeyedTable
 from turnout.sources.versions import publish_tables, published_folder
 
@@ -117,6 +118,14 @@ def test_intermediate_rows_go_to_the_checkpoint_folder(spark):
     assert urlparse(stored).path.startswith(urlparse(shared).path)
 
 
+def test_a_scope_discards_only_its_own_rows(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (passing,) = materialize(spark.range(3).coalesce(1)).inputFiles()
+    assert not Path(urlparse(passing).path).exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

@@ -1,4 +1,4 @@
-"""Webhook messages are judged as a strict JSON parser would. The payloads are made up."""
+"""Webhook messages are sorted as a strict JSON parser would. The payloads are made up."""
 
 import json
 import random
@@ -23,6 +23,7 @@ TRICKY = [
     '{"scan_id":1}{"scan_id":2}',
     '{"scan_id":1},{"scan_id":2}',
     '{"scan_id":1},{"seal":"1"}]}',
+    '{"scan_id":1}],"items":[{},{}',
     '{"scan_id":1,}',
     "{'scan_id':1}",
     '{"scan_id":1,"seal":{"a":[1]},"_unread":"x"}',
@@ -60,7 +61,7 @@ def mutations(text, count):
         yield text[:start] + draw.choice(["", *'{}[]",:.-e0 \\']) + text[end:]
 
 
-def judge(payload):
+def expected_outcome(payload):
     def reject(constant):
         raise ValueError(constant)
 
@@ -88,9 +89,7 @@ def judge(payload):
 def test_outcomes_agree_with_a_strict_parser(spark, tmp_path):
     deliveries = [(n, RECEIVED, text) for n, text in enumerate([*TRICKY, *mutations(SOUND, 1500)])]
     found = tuples(ingest_scan_webhooks(spark, write_estate(tmp_path, scan_webhook=deliveries)))
-    assert len(found) == len(deliveries)
-    wrong = [(text, row) for (*_, text), row in zip(deliveries, found) if row[2:] != judge(text)]
-    assert wrong == []
+    assert [row[2:] for row in found] == [expected_outcome(text) for *_, text in deliveries]
 
 
 def test_rejects_are_quarantined_once_with_their_payload(spark, tmp_path):

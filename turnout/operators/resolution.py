@@ -33,7 +33,7 @@ FAN_VISIT = ["fan_id", "product_id"]
 def resolve_scans(scans: DataFrame, lines: DataFrame, transfers: DataFrame) -> DataFrame:
     """Every scan with its line, purchaser, ``attendee_fan_id`` and ``resolution``.
 
-    Competing records are not judged: a barcode on several lines, or several transfers of one
+    Competing records all count: a barcode on several lines, or several transfers of one
     line, give one row for each combination.
     """
     return _resolve(scans, lines, transfers, fans_out=True)
@@ -95,7 +95,7 @@ def credit_visits(visits: DataFrame, lines: DataFrame, transfers: DataFrame) ->
     rows = balanced_join(rows, borrowers, SEAT, hot=NO_HOT_KEYS, fans_out=True)
     rows = rows.withColumn("unlent_line", unlent_line)
     rows = balanced_join(rows, new_owners, ["unlent_line"], hot=NO_HOT_KEYS, fans_out=True)
-    return rows.select(*visits.columns, *_verdict())
+    return rows.select(*visits.columns, *_outcome())
 
 
 def match_lines(visits: DataFrame, lines: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def _resolve(scans: DataFrame, lines: DataFrame, transfers: DataFrame, fans_out:
     rows = balanced_join(scans, tickets, BARCODE, hot=hot_barcodes, fans_out=fans_out)
     rows = balanced_join(rows, _borrowers(transfers), SEAT, hot=hot_lines, fans_out=fans_out)
     rows = balanced_join(rows, _new_owners(transfers), LINE, hot=hot_lines, fans_out=fans_out)
-    return rows.select(*scans.columns, *_verdict())
+    return rows.select(*scans.columns, *_outcome())
 
 
 def _tickets(lines: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def _new_owners(transfers: DataFrame) -> DataFrame:
     return whole.select(*LINE, F.col("to_fan_id").alias("new_owner_fan_id"))
 
 
-def _verdict() -> list[Column | str]:
+def _outcome() -> list[Column | str]:
     attendee = F.coalesce("borrower_fan_id", "new_owner_fan_id", "purchaser_fan_id")
     resolution = (
         F.when(F.isnotnull("borrower_fan_id"), SEAT_SHARE)

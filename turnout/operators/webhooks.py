@@ -92,16 +92,17 @@ def _seal(text: Column) -> Column:
 
 
 def _read_sealed(text: Column) -> Column:
-    """Parse the text as the first item of an array that ends with a hash of that text.
+    """Parse the text as the middle item of an array, between two hashes of that text.
 
     Spark stops reading after one JSON value and would overlook anything behind it. Here it has
-    to read on to the hash, which the text cannot imitate.
+    to get from one hash to the other, and the text cannot imitate its own hash.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]}'))
+    seal = F.concat(F.lit('{"seal":"'), _seal(text), F.lit('"}'))
+    envelope = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     return _read_json(envelope, "items array<struct<seal: string>>")
 
 
 def _holds_one_object(envelope: Column, text: Column) -> Column:
-    items = envelope["items"]
-    is_intact = envelope["_unread"].isNull() & (F.get(items, 1)["seal"] == _seal(text))
-    return is_intact.eqNullSafe(True) & F.get(items, 0).isNotNull()
+    opening, content, closing = (F.get(envelope["items"], index) for index in range(3))
+    is_sealed = (opening["seal"] == _seal(text)) & (closing["seal"] == opening["seal"])
+    return is_sealed.eqNullSafe(True) & content.isNotNull() & envelope["_unread"].isNull()

@@ -6,11 +6,11 @@ go on from there; to follow a stream continuously, start its class in ``turnout.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.frames import cached, union_all
+from turnout.frames import union_all
 from turnout.operators import resolution, webhooks
 from turnout.plans.season import Season
 from turnout.sources.estate import read_table, stream_table
-from turnout.sources.scratch import scratch_folder
+from turnout.sources.scratch import materialize, scratch_folder
 from turnout.sources.versions import publish_and_read
 from turnout.streaming.attendance_store import AttendanceStore
 from turnout.streaming.feeds import CurrentLines, CurrentScans
@@ -30,12 +30,12 @@ def ingest_scan_webhooks(
 
     Publishes the tables ``accepted`` and ``quarantine`` and returns one row per delivery.
     """
-    with cached(webhooks.check_deliveries(read_table(spark, data_dir, "scan_webhook"))) as checked:
-        tables = {
-            "accepted": webhooks.accepted(checked).distinct(),
-            "quarantine": webhooks.rejected(checked),
-        }
-        stored = publish_and_read(spark, output or scratch_folder(spark, "deliveries"), tables)
+    checked = materialize(webhooks.check_deliveries(read_table(spark, data_dir, "scan_webhook")))
+    tables = {
+        "accepted": webhooks.accepted(checked).distinct(),
+        "quarantine": webhooks.rejected(checked),
+    }
+    stored = publish_and_read(spark, output or scratch_folder(spark, "deliveries"), tables)
     return union_all(stored.values()).drop("payload")
 
 

@@ -19,7 +19,7 @@ class Season(Estate):
 
     @cached_property
     def window(self) -> list[int]:
-        """The ids of the fixtures on which lapsing is judged."""
+        """The ids of the fixtures that decide who has lapsed."""
         return catalogue.recent_fixtures(self.products)
 
     @cached_property

@@ -1,13 +1,13 @@
 -- Missing and unknown barcodes at four grains.
-WITH judged AS (
+WITH rated AS (
     SELECT *, (ticket_identifier IN (SELECT ticket_identifier FROM ticket_line)) IS TRUE AS known
     FROM access_scan
 ),
 grains AS (
-    SELECT 'fixture_gate' AS grain, product_id, gate, ticket_identifier, known FROM judged
-    UNION ALL SELECT 'fixture', product_id, NULL, ticket_identifier, known FROM judged
-    UNION ALL SELECT 'gate', NULL, gate, ticket_identifier, known FROM judged
-    UNION ALL SELECT 'all', NULL, NULL, ticket_identifier, known FROM judged
+    SELECT 'fixture_gate' AS grain, product_id, gate, ticket_identifier, known FROM rated
+    UNION ALL SELECT 'fixture', product_id, NULL, ticket_identifier, known FROM rated
+    UNION ALL SELECT 'gate', NULL, gate, ticket_identifier, known FROM rated
+    UNION ALL SELECT 'all', NULL, NULL, ticket_identifier, known FROM rated
 )
 SELECT grain, product_id, gate,
     count(*) AS scans,

@@ -33,7 +33,7 @@ scans AS (
     FROM typed
     GROUP BY 1
 ),
-judged AS (
+rated AS (
     SELECT delivery_id, received_at,
         CASE
             WHEN object IS NULL THEN 'rejected_not_json'
@@ -45,5 +45,5 @@ judged AS (
     FROM deliveries LEFT JOIN scans USING (delivery_id)
 )
 SELECT j.*, scan_id, product_id, ticket_identifier, scanned_at, gate
-FROM judged j
+FROM rated j
 LEFT JOIN scans s ON s.delivery_id = j.delivery_id AND starts_with(outcome, 'accepted')

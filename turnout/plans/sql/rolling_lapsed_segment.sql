@@ -1,6 +1,6 @@
 -- Both segments after each fixture from the fourth on.
 -- uses: holder_fixtures
-WITH judged AS (
+WITH rated AS (
     SELECT f.product_id, h.fan_id,
         NOT bool_or(seat_used) AS lapsed_if_naive,
         NOT bool_or(came) AS lapsed,
@@ -15,6 +15,6 @@ SELECT product_id, fixture_number,
     count(*) FILTER (lapsed AND NOT lapsed_if_naive) AS missed_by_naive,
     if(fixture_number = 4, NULL, count(*) FILTER (lapsed AND NOT was_lapsed)) AS newly_lapsed,
     if(fixture_number = 4, NULL, count(*) FILTER (was_lapsed AND NOT lapsed)) AS reactivated
-FROM fixtures LEFT JOIN judged USING (product_id)
+FROM fixtures LEFT JOIN rated USING (product_id)
 WHERE fixture_number >= 4
 GROUP BY 1, 2

@@ -1,6 +1,6 @@
 -- Both segments for every window size.
 -- uses: holder_fixtures
-WITH judged AS (
+WITH rated AS (
     SELECT f.recency, NOT bool_or(seat_used) AS lapsed_if_naive, NOT bool_or(came) AS lapsed
     FROM fixtures f JOIN holder_fixtures h ON h.recency <= f.recency
     GROUP BY f.recency, h.fan_id
@@ -12,5 +12,5 @@ SELECT recency AS window_size,
     count(*) FILTER (lapsed_if_naive AND NOT lapsed) AS wrongly_targeted,
     round(1000 * missed_by_naive / nullif(resolved_segment_size, 0)) / 10
         AS pct_of_true_segment_missed
-FROM fixtures LEFT JOIN judged USING (recency)
+FROM fixtures LEFT JOIN rated USING (recency)
 GROUP BY 1

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from turnout.sources.files import file_size
+from turnout.sources.files import input_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.turnout.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
@@ -52,7 +52,7 @@ NO_HOT_KEYS = HotKeys()
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys with more rows than ``spark.turnout.hotKeyRows``, judged from a sample.
+    """The keys with more rows than ``spark.turnout.hotKeyRows``, estimated from a sample.
 
     This reads the key columns once, so give it stored rows rather than a long plan.
     """
@@ -77,11 +77,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows come from so few bytes of files that one task could take them all."""
-    names = rows.inputFiles()
-    if not 0 < len(names) <= _SMALL_FILE_COUNT:
-        return False
-    size = sum(file_size(rows.sparkSession, name) for name in names)
-    return size < _threshold(rows) * _SMALL_BYTES_PER_ROW
+    size = input_bytes(rows, _SMALL_FILE_COUNT)
+    return size is not None and size < _threshold(rows) * _SMALL_BYTES_PER_ROW
 
 
 def _threshold(rows: DataFrame) -> int:

@@ -65,10 +65,12 @@ def _any_null(keys: Sequence[str]) -> Column:
 
 
 def _dealt(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
-    is_dealt, ways = _any_null(keys), F.lit(_NULL_WAYS)
+    is_dealt, ways, identity = _any_null(keys), F.lit(_NULL_WAYS), rows.columns
     if hot:
         is_dealt, ways = is_dealt | hot.test, F.when(is_dealt, ways).otherwise(hot.ways)
-    return rows.withColumn(salt, F.when(is_dealt, F.pmod(F.hash(*rows.columns), ways)).otherwise(0))
+        # The partition tells exact copies apart and, unlike row order, is the same on a retry.
+        identity = [*identity, F.spark_partition_id()]
+    return rows.withColumn(salt, F.when(is_dealt, F.pmod(F.hash(*identity), ways)).otherwise(0))
 
 
 def _repeated(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The few file system calls that the DataFrame API lacks, made through Hadoop's client."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -21,10 +21,15 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return system.getFileStatus(path).isDirectory()
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file named by ``DataFrame.inputFiles``."""
-    system, path = _locate(spark, spark._jvm.java.net.URI(uri))
-    return system.getFileStatus(path).getLen()
+def input_bytes(rows: DataFrame, max_files: int) -> int | None:
+    """The size of the files behind a DataFrame; None if there are none or too many."""
+    spark = rows.sparkSession
+    # The names stay in the JVM, since a large table has too many to fetch.
+    uris = rows._jdf.inputFiles()
+    if not 0 < len(uris) <= max_files:
+        return None
+    located = [_locate(spark, spark._jvm.java.net.URI(uri)) for uri in uris]
+    return sum(system.getFileStatus(path).getLen() for system, path in located)
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -33,10 +38,13 @@ def create_marker(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a scratch folder that this application made removed when the application ends."""
-    system, path = _locate(spark, own_folder)
-    system.deleteOnExit(path)
+def remove_own_folder(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
+    """Remove a scratch folder that this application made, now or when the application ends."""
+    system, path = _locate(spark, folder)
+    if at_exit:
+        system.deleteOnExit(path)
+    else:
+        system.delete(path, True)
 
 
 def _locate(spark: SparkSession, location):

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.sources.files import remove_at_exit
+from turnout.sources.files import remove_own_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path for a new folder under the cluster's shared checkpoint folder."""
@@ -16,18 +21,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to shared storage once and read them from there until the application ends.
+    """Write rows to shared storage once and read them from there afterwards.
 
-    This cuts the lineage, and later joins are planned on the real size of the rows.
+    This cuts the lineage, and later joins are planned on the real size of the rows. They last
+    until the application ends, or the enclosing ``scratch_scope`` if there is one.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     # The write fails if the folder exists, so only a folder made right here is ever removed.
     rows.write.mode("errorifexists").parquet(folder)
-    remove_at_exit(spark, folder)
+    if (made := _made_in_scope.get(None)) is not None:
+        made.append(folder)
+    else:
+        remove_own_folder(spark, folder, at_exit=True)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard what this thread materializes in a block, for applications that never end."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            remove_own_folder(spark, folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
 

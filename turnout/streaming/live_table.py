@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from turnout.sources.scratch import scratch_scope
 from turnout.sources.tables import AppendTable, KeyedTable
 
 
@@ -45,7 +46,7 @@ class LiveTable(ABC):
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, batch_id: self.absorb(batch, batch_id + 1))
+            .foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -55,3 +56,7 @@ class LiveTable(ABC):
         """Absorb everything that has arrived since the last run and return the result."""
         self.start(*streams).awaitTermination()
         return self.read()
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            self.absorb(batch, batch_id + 1)
