@@ -22,13 +22,19 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def as_metrics(figures: DataFrame, value_type: str = "double") -> DataFrame:
-    """One ``(metric, value)`` row for each column, named after it."""
+def as_metrics(figures: DataFrame, *labels: str, value_type: str = "double") -> DataFrame:
+    """One ``metric, value`` row for each column but the ``labels``, which are repeated."""
+    names = [name for name in figures.columns if name not in labels]
     return figures.select(
-        as_rows({"metric": name, "value": F.col(name).cast(value_type)} for name in figures.columns)
+        *labels, as_rows({"metric": name, "value": F.col(name).cast(value_type)} for name in names)
     )
 
 
+def in_reading_order(report: DataFrame, *order: Column | str) -> DataFrame:
+    """A report of a few rows, sorted. Unlike ``orderBy``, this does not compute it twice."""
+    return report.repartition(1).sortWithinPartitions(*order)
+
+
 def with_costly(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are computed once, even if they are filtered on afterwards.
 

@@ -15,29 +15,46 @@ from turnout.operators.cleaning import event_times
 from turnout.sources.estate import Estate
 from turnout.sources.schemas import PRIMARY_KEYS
 
+# The titles under which the seven checks are reported.
+SCAN_CHECK = "A. scans with no ticket identifier"
+STATUS_CHECK = "B. ticket lines with NULL status"
+LABEL_CHECK = "C. distinct category labels vs real categories"
+DATE_CHECK = "D. payment dates failing a naive cast"
+CASHLESS_CHECK = "E. cashless rows with no order reference"
+CATALOGUE_CHECK = "F. catalogue composition"
+TRANSFER_CHECK = "G. transfers and seat shares"
+
 
 class RowDefect(NamedTuple):
     """A defect that each row of a table has or has not, and what its two counts are called."""
 
+    title: str
     table: str
     column: str
-    test: Callable[[Column], Column]
     rows_name: str
     defects_name: str
+    test: Callable[[Column], Column] = F.isnull
 
     def is_present(self) -> Column:
         return self.test(F.col(self.column))
 
 
 LOST_IDENTIFIER = RowDefect(
-    "access_scan", "ticket_identifier", F.isnull, "total_scans", "unattributable"
+    SCAN_CHECK, "access_scan", "ticket_identifier", "total_scans", "unattributable"
+)
+UNCLASSIFIED_STATUS = RowDefect(
+    STATUS_CHECK, "ticket_line", "status", "total_lines", "unclassified"
 )
-UNCLASSIFIED_STATUS = RowDefect("ticket_line", "status", F.isnull, "total_lines", "unclassified")
 UNCASTABLE_DATE = RowDefect(
-    "ticket_transaction", "payment_date", fails_date_cast, "total_transactions", "uncastable"
+    DATE_CHECK,
+    "ticket_transaction",
+    "payment_date",
+    "total_transactions",
+    "uncastable",
+    test=fails_date_cast,
 )
 LOST_ORDER_REFERENCE = RowDefect(
-    "cashless_transaction", "order_reference", F.isnull, "total_rows", "unattributable"
+    CASHLESS_CHECK, "cashless_transaction", "order_reference", "total_rows", "unattributable"
 )
 ROW_DEFECTS = (LOST_IDENTIFIER, UNCLASSIFIED_STATUS, UNCASTABLE_DATE, LOST_ORDER_REFERENCE)
 
@@ -69,56 +86,49 @@ def defect_rate(
 def measure_defect(estate: Estate, defect: RowDefect) -> DataFrame:
     """The rate of one known defect."""
     rows = estate.table(defect.table)
-    return defect_rate(rows, defect.is_present(), defect.rows_name, defect.defects_name)
+    rate = defect_rate(rows, defect.is_present(), defect.rows_name, defect.defects_name)
+    return _titled(defect.title, rate)
 
 
 def label_variety(lines: DataFrame) -> DataFrame:
     """How many different labels were typed for how many real categories."""
     pairs = lines.select("category_label", "category_canonical").distinct()
-    return pairs.agg(
+    counts = pairs.agg(
         F.count_distinct("category_label").alias("labels_in_data"),
         F.count_distinct("category_canonical").alias("actual_categories"),
     )
+    return _titled(LABEL_CHECK, counts)
 
 
 def catalogue_composition(products: DataFrame) -> DataFrame:
     """The number of products of each type, which shows how much of the catalogue is ancillary."""
-    return products.groupBy("product_type").agg(F.count("*").alias("products"))
+    counts = products.groupBy("product_type").agg(F.count("*").alias("products"))
+    return _titled(CATALOGUE_CHECK, counts)
 
 
 def transfer_scopes(transfers: DataFrame) -> DataFrame:
     """How many hand-overs move a whole ticket and how many lend a seat for one fixture."""
-    return transfers.agg(
+    counts = transfers.agg(
         F.count_if(F.isnull("product_id")).alias("whole_ticket_transfers"),
         F.count("product_id").alias("single_fixture_seat_shares"),
         F.count("*").alias("total"),
     )
+    return _titled(TRANSFER_CHECK, counts)
 
 
 def defect_report(estate: Estate) -> DataFrame:
     """All seven checks as ``check_name, dimension, metric, value``."""
-    per_type = catalogue_composition(estate.products).select(
-        F.col("product_type").alias("dimension"),
-        F.lit("products").alias("metric"),
-        F.col("products").cast("double").alias("value"),
+    one_row_checks = [
+        *[measure_defect(estate, defect) for defect in ROW_DEFECTS],
+        label_variety(estate.lines),
+        transfer_scopes(estate.transfers),
+    ]
+    per_type = catalogue_composition(estate.products).withColumnRenamed("product_type", "dimension")
+    return union_all(
+        [as_metrics(per_type, "check_name", "dimension")]
+        + [as_metrics(check, "check_name") for check in one_row_checks]
     )
 
-    def rate(defect: RowDefect) -> DataFrame:
-        return as_metrics(measure_defect(estate, defect))
-
-    # The titles under which the checks are reported.
-    checks = {
-        "A. scans with no ticket identifier": rate(LOST_IDENTIFIER),
-        "B. ticket lines with NULL status": rate(UNCLASSIFIED_STATUS),
-        "C. distinct category labels vs real categories": as_metrics(label_variety(estate.lines)),
-        "D. payment dates failing a naive cast": rate(UNCASTABLE_DATE),
-        "E. cashless rows with no order reference": rate(LOST_ORDER_REFERENCE),
-        "F. catalogue composition": per_type,
-        "G. transfers and seat shares": as_metrics(transfer_scopes(estate.transfers)),
-    }
-    report = union_all(rows.withColumn("check_name", F.lit(name)) for name, rows in checks.items())
-    return report.select("check_name", "dimension", "metric", "value")
-
 
 def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each figure of a later defect report beside the same figure of an earlier one."""
@@ -161,3 +171,7 @@ def time_encodings(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max("event_at").alias("latest_at"),
         )
     )
+
+
+def _titled(title: str, figures: DataFrame) -> DataFrame:
+    return figures.select(F.lit(title).alias("check_name"), "*")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.concurrency import concurrently
-from turnout.frames import as_metrics, union_all
+from turnout.frames import as_metrics, in_reading_order, union_all
 from turnout.operators import audits, catalogue, cleaning, integrity, resolution, segments
 from turnout.plans.resolved_layer import ResolvedLayer, publish_layer
 from turnout.sources.estate import Estate, missing_columns
@@ -59,7 +59,9 @@ def season_report(spark: SparkSession, data_dir: str, output: str | None = None)
     stages["segment"] = _segment_figures(estate, layer)
 
     report = union_all(rows.withColumn("stage", F.lit(stage)) for stage, rows in stages.items())
-    report = report.select("stage", "section", "dimension", "metric", "value").repartition(1)
+    labels = ["section", "dimension", "metric"]
+    stage_order = F.array_position(F.lit(list(stages)), F.col("stage"))
+    report = in_reading_order(report.select("stage", *labels, "value"), stage_order, *labels)
     return publish_and_read(spark, f"{output}/report", {"season_report": report})["season_report"]
 
 
@@ -100,4 +102,4 @@ def _segment_figures(estate: Estate, layer: ResolvedLayer) -> DataFrame:
 
 
 def _section(name: str, figures: DataFrame, value_type: str = "double") -> DataFrame:
-    return as_metrics(figures, value_type).select(F.lit(name).alias("section"), "metric", "value")
+    return as_metrics(figures.withColumn("section", F.lit(name)), "section", value_type=value_type)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.frames import in_reading_order
 from turnout.functions.draws import DEFAULT_SEED
 from turnout.operators import audits, capture, integrity, sketches
 from turnout.sources.estate import Estate
@@ -10,7 +11,8 @@ from turnout.sources.schemas import TIME_COLUMNS
 
 def defect_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure all seven known defects in one report, before anything is cleaned."""
-    return audits.defect_report(Estate.read(spark, data_dir))
+    report = audits.defect_report(Estate.read(spark, data_dir))
+    return in_reading_order(report, "check_name", "dimension", "metric")
 
 
 def audit_scan_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,18 @@
 -- All seven checks in long form.
 -- uses: audit_scan_identifiers, audit_line_status, audit_category_labels, audit_payment_dates
 -- uses: audit_cashless_references, audit_transfers
-WITH checks(check_name, figures) AS (
-    SELECT 'A. scans with no ticket identifier', to_json(a) FROM audit_scan_identifiers a
-    UNION ALL SELECT 'B. ticket lines with NULL status', to_json(b) FROM audit_line_status b
-    UNION ALL
-    SELECT 'C. distinct category labels vs real categories', to_json(c) FROM audit_category_labels c
-    UNION ALL SELECT 'D. payment dates failing a naive cast', to_json(d) FROM audit_payment_dates d
-    UNION ALL
-    SELECT 'E. cashless rows with no order reference', to_json(e) FROM audit_cashless_references e
-    UNION ALL SELECT 'G. transfers and seat shares', to_json(g) FROM audit_transfers g
+WITH checks(figures) AS (
+    SELECT to_json(a) FROM audit_scan_identifiers a
+    UNION ALL SELECT to_json(b) FROM audit_line_status b
+    UNION ALL SELECT to_json(c) FROM audit_category_labels c
+    UNION ALL SELECT to_json(d) FROM audit_payment_dates d
+    UNION ALL SELECT to_json(e) FROM audit_cashless_references e
+    UNION ALL SELECT to_json(g) FROM audit_transfers g
 )
-SELECT check_name, NULL AS dimension, metric, (figures ->> metric)::DOUBLE AS value
+SELECT figures ->> 'check_name' AS check_name, NULL AS dimension, metric,
+    try_cast(figures ->> metric AS DOUBLE) AS value
 FROM (SELECT *, unnest(json_keys(figures)) AS metric FROM checks)
+WHERE metric <> 'check_name'
 UNION ALL
 SELECT 'F. catalogue composition', product_type, 'products', count(*)
 FROM product_catalogue GROUP BY ALL

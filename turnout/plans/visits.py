@@ -19,8 +19,9 @@ def resolve_scans_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolution_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the resolved scans by outcome."""
-    return resolution.resolution_breakdown(resolve_scans(spark, data_dir))
+    """Count the resolved scans by outcome, commonest first."""
+    outcomes = resolution.resolution_breakdown(resolve_scans(spark, data_dir))
+    return outcomes.orderBy(["scans", "resolution"], ascending=[False, True])
 
 
 def fan_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
