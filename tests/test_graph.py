@@ -94,7 +94,7 @@ def test_paged_chains_end_where_whole_ones_do(spark, tmp_path):
         return f"2024-05-01 12:{minute:02d}"
 
     forwards = [(1, None, 2**60 + n, 2**60 + n + 1, at(n)) for n in range(12)]
-    back_and_forth = [(2, None, n % 2, 1 - n % 2, at(n)) for n in range(11)]
+    back_and_forth = [(2, None, n % 2, 1 - n % 2, at(n * 7 % 11)) for n in range(11)]
     # The chain opens on the second page, and fan 2 must still use their hand-over on the first.
     across_pages = [(3, None, 2, 3, None), *[(3, None, 8, 9, at(n)) for n in range(4)]]
     across_pages += [(3, None, 1, 2, at(10)), (3, None, 2, 4, at(11)), (3, None, 3, 3, at(12))]

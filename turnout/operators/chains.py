@@ -8,10 +8,10 @@ no task ever holds more than a fixed number of one ticket's hand-overs.
 from collections import defaultdict, deque
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.frames import union_all
+from turnout.frames import latest_per_key, union_all
 from turnout.operators.resolution import LINE, timed_transfers
 from turnout.scaling.joins import balanced_join
 from turnout.scaling.windows import look_back
@@ -20,9 +20,13 @@ from turnout.sources.scratch import materialize
 # Tickets with at most this many hand-overs are followed inside one array expression.
 SHORT_CHAIN = 64
 # Other tickets are followed through pages of at most this many hand-overs.
-PAGE_ROWS = 1_000_000
+PAGE_ROWS = 500_000
 
 _ORDER = ["transferred_at", "to_fan_id", "from_fan_id"]
+_PAGE = [*LINE, "page"]
+_GIVER = [*LINE, "fan_id"]
+_TURN = [*_GIVER, "turn"]
+_HOP_SCHEMA = "ticket_line_id long, fan_id long, turn long, to_fan_id long, hop long"
 
 
 def follow_chains(
@@ -49,8 +53,8 @@ def follow_chains(
         "ticket_line_id",
         "purchaser_fan_id",
         F.col("holder").alias("final_fan_id"),
-        (F.col("recorded") - F.col("unused")).alias("hops"),
-        F.col("unused").alias("unused_transfers"),
+        "hops",
+        (F.col("recorded") - F.col("hops")).alias("unused_transfers"),
     )
 
 
@@ -70,66 +74,80 @@ def _follow_in_arrays(tickets: DataFrame, hand_overs: DataFrame) -> DataFrame:
         .groupBy(*tickets.columns)
         .agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("chain"))
         .withColumn("end", F.aggregate(chain, state(F.col("purchaser_fan_id"), chain), pass_on))
-        .select(*tickets.columns, "end.holder", F.size("end.unused").cast("long").alias("unused"))
+        .withColumn("hops", F.col("recorded") - F.size("end.unused"))
+        .select(*tickets.columns, "end.holder", "hops")
     )
 
 
 def _follow_in_pages(tickets: DataFrame, hand_overs: DataFrame, page_rows: int) -> DataFrame:
-    """Cut each ticket's hand-overs into pages by time, and walk one page per ticket at a time.
+    """Walk each ticket in passes, each of which loads at most two pages' worth of hand-overs.
 
-    A pass opens the page with the holder's earliest unused hand-over. It leaves out givers who
-    still have one on an earlier page, so the walk stops where it has to change pages. Every pass
-    uses at least one hand-over, and a chain that runs forward in time needs one pass per page.
+    Pages cut a ticket's hand-overs by time, and show which givers deal with each other. A pass
+    opens the page of the holder's next hand-over, loads the next few turns of every giver on it,
+    and walks until it needs one that it did not load. Each pass makes at least one hop; chains
+    that follow the clock, or stay among the same fans, take about one pass per page.
     """
-    numbered = look_back(
-        balanced_join(hand_overs, tickets.select(*LINE), LINE, "left_semi"),
-        LINE,
-        _ORDER,
-        totals={"position": F.lit(1)},
+    theirs = balanced_join(hand_overs, tickets.select(*LINE), LINE, "left_semi")
+    turns = _numbered(materialize(theirs), page_rows)
+    equal_share = page_rows / F.count("*").over(Window.partitionBy(*_PAGE))
+    quotas = materialize(
+        turns.groupBy(*_PAGE, "fan_id")
+        .count()
+        .select(*_PAGE, "fan_id", (F.col("count") + F.floor(equal_share)).alias("quota"))
     )
-    page = F.call_function("div", F.col("position") - 1, F.lit(page_rows))
-    unused = materialize(numbered.drop("transferred_at").withColumn("page", page))
-    holders = tickets.select(*LINE, F.col("purchaser_fan_id").alias("holder"))
+    holders = tickets.select(*LINE, F.col("purchaser_fan_id").alias("fan_id"))
+    givers = turns.where(F.col("turn") == 1).select(*_GIVER, F.lit(0).alias("used"))
+    next_turn, last_turn = F.col("used") + 1, F.col("used") + F.col("quota")
 
     while True:
-        first_pages = unused.groupBy(*LINE, "from_fan_id").agg(F.min("page").alias("page"))
-        open_pages = holders.join(
-            first_pages.withColumnRenamed("from_fan_id", "holder"), [*LINE, "holder"]
+        open_pages = materialize(
+            holders.join(givers, _GIVER)
+            .withColumn("turn", next_turn)
+            .join(turns, _TURN)
+            .select(*_PAGE, F.col("fan_id").alias("holder"))
         )
-        used = materialize(
-            unused.join(open_pages, [*LINE, "page"])
-            .join(first_pages, [*LINE, "from_fan_id", "page"], "semi")
-            .groupBy(*LINE, "page")
-            .applyInPandas(
-                _page_walker(), "ticket_line_id long, position long, to_fan_id long, hop long"
-            )
-        )
-        if used.isEmpty():
+        if open_pages.isEmpty():
             break
-        unused = materialize(unused.join(used, [*LINE, "position"], "anti"))
-        steps = union_all(
-            [holders.withColumn("hop", F.lit(-1)), used.withColumnRenamed("to_fan_id", "holder")]
+        hops = materialize(
+            quotas.join(open_pages, _PAGE)
+            .join(givers, _GIVER)
+            .select(*_GIVER, "holder", F.explode(F.sequence(next_turn, last_turn)).alias("turn"))
+            .join(turns, _TURN)
+            .groupBy(*LINE)
+            .applyInPandas(_walker(), _HOP_SCHEMA)
         )
-        holders = materialize(steps.groupBy(*LINE).agg(F.max_by("holder", "hop").alias("holder")))
-
-    left_over = unused.groupBy(*LINE).agg(F.count("*").alias("unused"))
-    return tickets.join(holders, LINE).join(left_over, LINE, "left").fillna(0, ["unused"])
+        given = givers.unionByName(hops.select(*_GIVER, F.col("turn").alias("used")))
+        givers = materialize(given.groupBy(*_GIVER).agg(F.max("used").alias("used")))
+        held = union_all([holders, hops.select(*LINE, F.col("to_fan_id").alias("fan_id"), "hop")])
+        holders = materialize(latest_per_key(held, LINE, ["hop"]).drop("hop"))
+
+    hops_made = givers.groupBy(*LINE).agg(F.sum("used").alias("hops"))
+    return tickets.join(holders.withColumnRenamed("fan_id", "holder"), LINE).join(hops_made, LINE)
+
+
+def _numbered(hand_overs: DataFrame, page_rows: int) -> DataFrame:
+    """Each hand-over with its giver as ``fan_id``, its ``turn`` among theirs, and its ``page``."""
+    placed = materialize(look_back(hand_overs, LINE, _ORDER, totals={"place": F.lit(1)}))
+    turns = look_back(placed, [*LINE, "from_fan_id"], ["place"], totals={"turn": F.lit(1)})
+    page = F.floor((F.col("place") - 1) / page_rows).alias("page")
+    return materialize(
+        turns.select(*LINE, F.col("from_fan_id").alias("fan_id"), "turn", "to_fan_id", page)
+    )
 
 
-def _page_walker():
-    """The walk through one page. As a closure it reaches executors that lack this package."""
+def _walker():
+    """One pass over one ticket. As a closure it reaches executors that lack this package."""
 
-    def walk(page: pd.DataFrame) -> pd.DataFrame:
-        page = page.sort_values("position")
+    def walk(loaded: pd.DataFrame) -> pd.DataFrame:
+        loaded = loaded.sort_values("turn")
         waiting = defaultdict(deque)
-        for row, giver in enumerate(page["from_fan_id"].tolist()):
+        for row, giver in enumerate(loaded["fan_id"].tolist()):
             waiting[giver].append(row)
-        recipients = page["to_fan_id"].tolist()
-        holder, path = int(page["holder"].iloc[0]), []
+        recipients = loaded["to_fan_id"].tolist()
+        holder, path = int(loaded["holder"].iloc[0]), []
         while waiting[holder]:
             path.append(waiting[holder].popleft())
             holder = recipients[path[-1]]
-        used = page.iloc[path][["ticket_line_id", "position", "to_fan_id"]]
-        return used.assign(hop=range(len(path)))
+        return loaded.iloc[path].drop(columns=["holder", "page"]).assign(hop=range(len(path)))
 
     return walk
