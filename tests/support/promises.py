@@ -142,7 +142,7 @@ def sampled_defect_audit(result, folder):
     }
     assert sorted(result.table_name) == sorted(audits)
     for name, sampled, defective, estimate in result.itertuples(index=False):
-        rows, defects, _ = relation(folder, audits[name]).iloc[0]
+        _, rows, defects, _ = relation(folder, audits[name]).iloc[0]
         assert_binomial(sampled, rows, 0.1)
         assert_binomial(defective, defects, 0.1)
         share = 100 * defective / sampled if sampled else math.nan

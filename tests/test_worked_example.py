@@ -104,7 +104,8 @@ def test_missed_holders_are_not_the_difference_of_the_sizes(spark, example):
 
 def test_an_unknown_barcode_is_not_a_missing_one(spark, example):
     assert tuples(renewals.unattributable_in_window(spark, example)) == [(1, 10, 10.0)]
-    assert tuples(quality.audit_scan_identifiers(spark, example)) == [(12, 2, 16.67)]
+    audit = quality.audit_scan_identifiers(spark, example)
+    assert tuples(audit) == [("A. scans with no ticket identifier", 12, 2, 16.67)]
 
 
 def test_a_rebuild_replaces_the_views_and_disturbs_no_reader(

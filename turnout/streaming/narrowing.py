@@ -31,10 +31,15 @@ def tickets_of(
     Barcodes are broadcast as hashes, so the count bounds the size. A collision only keeps a line
     that was not needed.
     """
-    if is_small(lines) or scans.count() > _MAX_BROADCAST_SCANS:
+    if is_small(lines) or _has_more_rows(scans, _MAX_BROADCAST_SCANS):
         return lines, transfers
     barcode_hash = F.xxhash64(*BARCODE)
     wanted = F.broadcast(scans.select(barcode_hash.alias("wanted")).distinct())
     scanned = lines.join(wanted, barcode_hash == F.col("wanted"), "semi")
     scanned = materialize(scanned.select(*LINE, *BARCODE, "purchaser_fan_id"))
     return scanned, balanced_join(transfers, scanned.select(*LINE), LINE, "left_semi")
+
+
+def _has_more_rows(rows: DataFrame, limit: int) -> bool:
+    """Unlike a count, this stops reading once the limit is passed."""
+    return bool(rows.select(F.lit(1)).offset(limit).take(1))
