@@ -312,6 +312,7 @@ def fan_behaviour_clusters(result, folder):
     if result.empty:
         return
     logs = np.log1p(result[features].to_numpy(float).clip(0))
+    logs = logs[:, np.ptp(logs, axis=0) > 0]
     points, clusters = (logs - logs.mean(axis=0)) / logs.std(axis=0), result.cluster_id.to_numpy()
 
     def squared_distances(centres):

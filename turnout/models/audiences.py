@@ -1,25 +1,31 @@
-"""Marketing audiences: k-means over what fans buy, attend and spend."""
+"""Marketing audiences: k-means over what fans buy, attend and spend.
+
+The result of k-means depends on where it starts, and every fresh start costs many passes over the
+fans. So starts are tried out on a coarse histogram, and only the best is carried on over all fans.
+MLlib's estimator cannot be given a start, which is why the passes are plain aggregations.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.concurrency import concurrently
 from turnout.functions.draws import DEFAULT_SEED
 from turnout.sources.scratch import materialize
 
 AUDIENCES = 5
 BEHAVIOUR = ["tickets_bought", "fixtures_attended", "cashless_cents"]
 
-_RESTARTS = 6
-_MAX_ITERATIONS = 100
-_TOLERANCE = 1e-3
-# With more fans than this, points are pooled on a grid of this many cells per standard deviation.
-_POOL_ABOVE = 10_000
-_GRID_CELLS = 32
+_AXES = [f"scaled_{name}" for name in BEHAVIOUR]
+
+# The histogram has this many cells per standard deviation, and starts are tried on this many cells.
+_GRID = 4
+_START_CELLS = 1024
+_STARTS = 100
+_STEPS_PER_START = 20
+# The passes end once no more than this share of the fans would change their audience.
+_SETTLED_SHARE = 0.005
 
 
 def behaviour_clusters(
@@ -27,8 +33,7 @@ def behaviour_clusters(
 ) -> DataFrame:
     """Each fan's ``cluster_id``, numbered from the least to the most engaged audience.
 
-    A fan is a point of standardised logarithms. The centres are fitted on all fans, with nearby
-    points pooled into their weighted mean, and the best of several starts is kept.
+    A fan is a point whose coordinates are the standardised logarithms of their behaviour.
     """
     fans = materialize(records.select("fan_id", *BEHAVIOUR))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in BEHAVIOUR]
@@ -38,41 +43,58 @@ def behaviour_clusters(
     if fan_count == 0:
         return fans.withColumn("cluster_id", F.lit(0))
 
-    point = [
-        (value - mean) / spread if spread > 0 else F.lit(0.0)
-        for value, mean, spread in zip(logs, means, spreads)
-    ]
-    cell = [F.floor(axis * _GRID_CELLS) for axis in point] if fan_count > _POOL_ABOVE else point
-    pooled = fans.groupBy(F.array(*cell).alias("cell")).agg(
-        F.count("*").alias("fans"),
-        *[F.avg(axis).alias(name) for axis, name in zip(point, BEHAVIOUR)],
-    )
-    centres = _fit_centres(materialize(pooled.drop("cell")), audiences, seed)
-    return fans.withColumn("cluster_id", _nearest(point, sorted(centres, key=sum)))
-
-
-def _fit_centres(pooled: DataFrame, audiences: int, seed: int) -> list[list[float]]:
-    vectors = VectorAssembler(inputCols=BEHAVIOUR, outputCol="features").transform(pooled)
-
-    def fit(restart: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(
-            k=audiences,
-            weightCol="fans",
-            seed=seed * _RESTARTS + restart,
-            maxIter=_MAX_ITERATIONS,
-            tol=_TOLERANCE,
-        ).fit(vectors)
-        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
-
-    return min(concurrently(pooled.sparkSession, fit, range(_RESTARTS)))[1]
-
-
-def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
-    options = [
-        F.struct(
-            sum((axis - at) ** 2 for axis, at in zip(point, centre)).alias("distance"),
-            F.lit(number).alias("number"),
-        )
-        for number, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(*options))["number"]
+    scaled = [(value - mean) / (spread or 1.0) for value, mean, spread in zip(logs, means, spreads)]
+    points = fans.withColumns(dict(zip(_AXES, scaled)))
+    cells = _histogram(points, [F.floor(F.col(axis) * _GRID) for axis in _AXES])
+    if fan_count <= _START_CELLS or len(cells) < audiences:
+        cells = _histogram(points, _AXES)
+    centres = _settle(points, _best_start(cells, audiences, seed), fan_count)
+    return points.select(*fans.columns, _nearest(sorted(centres, key=sum)).alias("cluster_id"))
+
+
+def _histogram(points: DataFrame, cell: Sequence[Column | str]) -> np.ndarray:
+    """The size and mean of the cells that matter most: the full ones and the far ones."""
+    pull = F.sum(1 + sum(F.col(axis) ** 2 for axis in _AXES)).alias("pull")
+    cells = points.groupBy(F.array(*cell).alias("cell")).agg(F.count("*"), *map(F.avg, _AXES), pull)
+    heaviest = sorted(cells.orderBy(F.desc("pull"), "cell").take(_START_CELLS))
+    return np.array([row[1:-1] for row in heaviest])
+
+
+def _best_start(cells: np.ndarray, audiences: int, seed: int) -> list[list[float]]:
+    """The best centres that many runs of weighted k-means++ find on the histogram."""
+    sizes, places = cells[:, 0], cells[:, 1:]
+    random = np.random.default_rng(seed)
+
+    def distances(centres: Sequence[np.ndarray]) -> np.ndarray:
+        return ((places[:, np.newaxis] - np.array(centres)) ** 2).sum(axis=2)
+
+    def run() -> tuple[float, list[list[float]]]:
+        centres, odds = [], sizes
+        while len(centres) < audiences and odds.any():
+            centres.append(random.choice(places, p=odds / odds.sum()))
+            odds = sizes * distances(centres).min(axis=1)
+        for _ in range(_STEPS_PER_START):
+            nearest = distances(centres).argmin(axis=1)
+            weights = (nearest == np.unique(nearest)[:, np.newaxis]) * sizes
+            centres = weights @ places / weights.sum(axis=1, keepdims=True)
+        return sizes @ distances(centres).min(axis=1), centres.tolist()
+
+    return min(run() for _ in range(_STARTS))[1]
+
+
+def _settle(points: DataFrame, centres: list[list[float]], fan_count: int) -> list[list[float]]:
+    """Move each centre to the mean of its fans until hardly any fan would change sides."""
+    while True:
+        assigned = points.withColumn("cluster", _nearest(centres))
+        means = dict(assigned.groupBy("cluster").agg(F.array(*map(F.avg, _AXES))).collect())
+        moved = [means.get(number, centre) for number, centre in enumerate(centres)]
+        (switching,) = assigned.agg(F.count_if(F.col("cluster") != _nearest(moved))).first()
+        if switching <= _SETTLED_SHARE * fan_count:
+            return centres
+        centres = moved
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    axes = [F.col(axis) for axis in _AXES]
+    distances = F.array(*[sum((x - at) ** 2 for x, at in zip(axes, centre)) for centre in centres])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
