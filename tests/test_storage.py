@@ -104,6 +104,15 @@ def test_the_last_write_of_a_key_wins(spark, tmp_path, compact_after, versions_r
     assert len(table.versions.current()) == versions_read
 
 
+def test_few_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_after=2)
+    table.seed(pairs(spark, *[(key, 0) for key in range(100)]))
+    for value in range(1, 5):
+        table.upsert(pairs(spark, (0, value)), removed=pairs(spark, (value, 0)))
+    assert tuples(table.read()) == [(0, 4), *[(key, 0) for key in range(5, 100)]]
+    assert [version.number for version in table.versions.current()] == [0, 3, 4]
+
+
 def test_an_older_row_never_replaces_a_newer_one(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     table.seed(pairs(spark, (1, None), (2, None)))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.frames import cached, union_all
+from turnout.frames import union_all
 from turnout.functions.draws import DEFAULT_SEED
 from turnout.models import mixture, propensity
 from turnout.operators import accounts, histories, segments
 from turnout.plans.season import Season
-from turnout.sources.scratch import scratch_folder
+from turnout.sources.scratch import materialize, scratch_folder
 from turnout.sources.versions import publish_and_read
 
 
@@ -98,9 +98,9 @@ def campaign_control_sample(
     The arms are stored as two tables, ``contact`` and ``control``, in place of the last export.
     """
     season = Season.read(spark, data_dir)
-    with cached(segments.campaign_audience(season.compared, season.fans, seed=seed)) as audience:
-        arms = {arm: audience.where(F.col("arm") == arm) for arm in ("contact", "control")}
-        stored = publish_and_read(spark, output or scratch_folder(spark, "campaign"), arms)
+    audience = materialize(segments.campaign_audience(season.compared, season.fans, seed=seed))
+    arms = {arm: audience.where(F.col("arm") == arm) for arm in ("contact", "control")}
+    stored = publish_and_read(spark, output or scratch_folder(spark, "campaign"), arms)
     return union_all(stored.values())
 
 

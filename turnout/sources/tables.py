@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from turnout.frames import latest_per_key, without_keys_of
-from turnout.sources.versions import INCREMENT, SNAPSHOT, Version, VersionedFolder
+from turnout.sources.scratch import materialize
+from turnout.sources.versions import INCREMENT, MERGED, SNAPSHOT, Version, VersionedFolder
 
 _CHANGE_FIELDS = [StructField("_removed", BooleanType()), StructField("_version", LongType())]
 
+# A snapshot is rewritten once its changes have this share of its rows.
+_REWRITE_SHARE = 0.25
+
 
 class StoredTable:
     """A location and the declared schema of the rows in it."""
@@ -27,11 +31,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return self.has_version(0)
-
-    def has_version(self, version: int) -> bool:
-        """Whether the table has reached this version."""
-        return self.versions.next_number() > version
+        return self.versions.next_number() > 0
 
     def _number(self, version: int | None) -> int:
         return self.versions.next_number() if version is None else version
@@ -40,7 +40,7 @@ class StoredTable:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        if not self.has_version(number):
+        if number >= self.versions.next_number():
             with self.versions.publishing(number, kind) as folder:
                 rows.write.parquet(folder)
 
@@ -66,8 +66,8 @@ class AppendTable(StoredTable):
 class KeyedTable(StoredTable):
     """A table with one row per key, in which the last write wins. Null is a key like any other.
 
-    Reading lays the changes over the last snapshot. After ``compact_after`` batches of changes
-    a new snapshot is written, which keeps that overlay small.
+    Reading lays the changes over the last snapshot. Every ``compact_after`` batches the changes
+    are merged, and once they are large next to the snapshot, they are folded into a new one.
     """
 
     def __init__(
@@ -102,40 +102,51 @@ class KeyedTable(StoredTable):
         if removed is not None:
             removals = removed.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if len(current) > self.compact_after:
-            self.replace(self._overlay(self.read(), changes), number)
+        changes = changes.withColumn("_version", F.lit(number).cast("long"))
+        if len(current) <= self.compact_after:
+            self._write(changes, number, INCREMENT)
+            return
+
+        snapshot, earlier = self._layers(current)
+        merged = latest_per_key(earlier.unionByName(changes), self.key, ["_version"])
+        if earlier.count() < _REWRITE_SHARE * snapshot.count():
+            self._write(merged, number, MERGED)
         else:
-            numbered = changes.withColumn("_version", F.lit(number).cast("long"))
-            self._write(numbered, number, INCREMENT)
+            self.replace(self._overlay(snapshot, merged), number)
 
     def upsert_newer(
         self, rows: DataFrame, order: Sequence[str], version: int | None = None
     ) -> None:
         """Upsert each key's last row by ``order``, unless the stored row is at least as new.
 
-        Stored rows that are null in the first ``order`` column are older than any other. The
-        table ends up the same however the rows are batched, ordered or repeated.
+        Keys must not be null here. Stored rows that are null in the first ``order`` column are
+        older than any other. The result is the same however rows are batched, ordered or repeated.
         """
-        stored = self.read().where(F.col(order[0]).isNotNull())
-        reached = stored.select(*self.key, F.struct(*order).alias("_reached"))
-        newer = (
-            latest_per_key(rows, self.key, order)
-            .join(reached, self.key, "left")
-            .where(F.col("_reached").isNull() | (F.struct(*order) > F.col("_reached")))
+        latest = materialize(latest_per_key(rows, self.key, order))
+        offered = latest.select(*self.key, F.struct(*order).alias("_offered"))
+        # As an inner join, this lets a small batch be broadcast past the stored rows.
+        outdated = (
+            self.read()
+            .where(F.isnotnull(order[0]))
+            .join(offered, self.key)
+            .where(F.struct(*order) >= F.col("_offered"))
         )
-        self.upsert(newer, version)
+        self.upsert(latest.join(outdated.select(*self.key), self.key, "anti"), version)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         versions = self.versions.current()
-        snapshot, increments = self._scan(versions[:1], self.schema), versions[1:]
-        if not increments:
-            return snapshot
-        changes = self._scan(increments, StructType([*self.schema, *_CHANGE_FIELDS]))
-        if len(increments) > 1:
+        if len(versions) <= 1:
+            return self._scan(versions, self.schema)
+        snapshot, changes = self._layers(versions)
+        if len(versions) > 2:
             changes = latest_per_key(changes, self.key, ["_version"])
         return self._overlay(snapshot, changes)
 
+    def _layers(self, versions: Sequence[Version]) -> tuple[DataFrame, DataFrame]:
+        change_schema = StructType([*self.schema, *_CHANGE_FIELDS])
+        return self._scan(versions[:1], self.schema), self._scan(versions[1:], change_schema)
+
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         written = changes.where(~F.col("_removed")).select(*self.schema.names)
         return without_keys_of(rows, changes, self.key).unionByName(written)

@@ -16,12 +16,15 @@ from turnout.concurrency import concurrently
 from turnout.sources import files
 from turnout.sources.estate import table_path
 
+# The kinds of version: one that replaces all before it, one that adds to them, and one that
+# replaces the increments since the last snapshot.
 SNAPSHOT = "snapshot"
 INCREMENT = "increment"
+MERGED = "merged"
 
 
 class Version(NamedTuple):
-    """A published write: a snapshot replaces all before it, an increment adds to them."""
+    """One published write."""
 
     number: int
     kind: str
@@ -45,9 +48,11 @@ class VersionedFolder:
 
     def current(self) -> list[Version]:
         """The latest snapshot and the increments since; older versions are no longer read."""
-        versions = self.published()
-        snapshots = [index for index, version in enumerate(versions) if version.kind == SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
+        versions = []
+        for version in self.published():
+            kept = {SNAPSHOT: 0, MERGED: 1, INCREMENT: len(versions)}[version.kind]
+            versions[kept:] = [version]
+        return versions
 
     def next_number(self) -> int:
         """The number that follows the last published one, starting at 0."""

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnout.frames import cached
 from turnout.operators import changes, webhooks
 from turnout.operators.resolution import LINE
 from turnout.sources.schemas import SCHEMAS
+from turnout.sources.scratch import materialize
 from turnout.sources.tables import KeyedTable
 from turnout.streaming.live_table import LiveTable
 
@@ -29,9 +29,9 @@ class CurrentScans(LiveTable):
         self.table.seed(_padded(scans, schema))
 
     def absorb(self, batch: DataFrame, version: int | None = None) -> None:
-        with cached(webhooks.check_deliveries(batch)) as checked:
-            self.quarantine.upsert(webhooks.rejected(checked), version)
-            self.table.upsert_newer(webhooks.accepted(checked), webhooks.DELIVERY_ORDER, version)
+        checked = materialize(webhooks.check_deliveries(batch))
+        self.quarantine.upsert(webhooks.rejected(checked), version)
+        self.table.upsert_newer(webhooks.accepted(checked), webhooks.DELIVERY_ORDER, version)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*SCHEMAS["access_scan"].names)

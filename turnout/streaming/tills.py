@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.concurrency import concurrently
-from turnout.frames import cached, union_all
+from turnout.frames import union_all
 from turnout.functions.times import plus_seconds
 from turnout.operators import sessions
 from turnout.operators.resolution import FAN_VISIT
 from turnout.scaling.joins import balanced_join
+from turnout.sources.scratch import materialize
 from turnout.sources.tables import AppendTable, KeyedTable
 from turnout.streaming.live_table import LiveTable
 from turnout.streaming.narrowing import at_products_of, tickets_of
@@ -39,14 +40,13 @@ class SpendSessions(LiveTable):
             assigned = sessions.assign_sessions(spans, self.gap_seconds)
             self.table.upsert(sessions.merge_sessions(assigned), version)
             return
-        with cached(spans):
-            stored = self._sessions_near(spans).withColumn("is_stored", F.lit(True))
-            assigned = sessions.assign_sessions(union_all([spans, stored]), self.gap_seconds)
-            # A stored session that now begins earlier, or was fused into another, loses its key.
-            absorbed = F.col("is_stored") & (F.col("started_at") != F.col("session_start"))
-            with cached(assigned):
-                merged = sessions.merge_sessions(assigned)
-                self.table.upsert(merged, version, removed=assigned.where(absorbed))
+        spans = materialize(spans)
+        stored = self._sessions_near(spans).withColumn("is_stored", F.lit(True))
+        both = union_all([spans, stored])
+        assigned = materialize(sessions.assign_sessions(both, self.gap_seconds))
+        # A stored session that now begins earlier, or was fused into another, loses its key.
+        absorbed = F.col("is_stored") & (F.col("started_at") != F.col("session_start"))
+        self.table.upsert(sessions.merge_sessions(assigned), version, assigned.where(absorbed))
 
     def _sessions_near(self, spans: DataFrame) -> DataFrame:
         """The stored sessions of the batch's fans that end late enough to be continued."""

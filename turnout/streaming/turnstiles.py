@@ -10,6 +10,7 @@ from turnout.functions.times import floor_time, parse_time, plus_seconds
 from turnout.operators import capture, entries, resolution
 from turnout.operators.resolution import BARCODE_VISIT
 from turnout.scaling.joins import balanced_join
+from turnout.sources.scratch import materialize
 from turnout.sources.tables import AppendTable, KeyedTable
 from turnout.streaming.live_table import LiveTable
 from turnout.streaming.narrowing import at_products_of, tickets_of
@@ -51,11 +52,8 @@ class CaptureMonitor(LiveTable):
         return capture.loss_per_window(scans)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        if self.table.has_version(version):
-            # Spark commits its state only if the batch is consumed, even on a replay.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(batch, version)
+        # Spark's state needs the batch to be computed exactly once, even if it is a replay.
+        self.table.upsert(materialize(batch), version)
 
 
 class RepeatScanAlerts(LiveTable):
