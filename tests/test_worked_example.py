@@ -102,6 +102,11 @@ def test_missed_holders_are_not_the_difference_of_the_sizes(spark, example):
     assert tuples(renewals.segment_impact(spark, example)) == [(3, 4, 2, 50.0)]
 
 
+def test_a_longer_window_spares_the_holder_who_came_early(spark, example):
+    assert tuples(renewals.segment_impact(spark, example, window=5)) == [(2, 3, 2, 66.7)]
+    assert tuples(renewals.unattributable_in_window(spark, example, window=5)) == [(2, 12, 16.67)]
+
+
 def test_an_unknown_barcode_is_not_a_missing_one(spark, example):
     assert tuples(renewals.unattributable_in_window(spark, example)) == [(1, 10, 10.0)]
     audit = quality.audit_scan_identifiers(spark, example)

@@ -25,6 +25,7 @@ JOB_MODULES = (publishing, quality, ticketing, visits, renewals, people, spendin
 _JOB_OPTIONS = {
     "output": (str, "where the job keeps its stored tables"),
     "seed": (int, "seed of the random draws"),
+    "window": (int, "number of recent fixtures that decide who has lapsed"),
 }
 
 

@@ -7,6 +7,7 @@ from turnout.frames import union_all
 from turnout.functions.draws import DEFAULT_SEED
 from turnout.models import mixture, propensity
 from turnout.operators import accounts, histories, segments
+from turnout.operators.catalogue import LAPSE_WINDOW
 from turnout.plans.season import Season
 from turnout.sources.scratch import materialize, scratch_folder
 from turnout.sources.versions import publish_and_read
@@ -32,19 +33,21 @@ def resolved_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.fixtures_per_holder(season.seats, season.window, fixtures_attended=visits)
 
 
-def compare_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_segments(spark: SparkSession, data_dir: str, window: int = LAPSE_WINDOW) -> DataFrame:
     """Build the campaign list: every holder, lapsed or not under naive and resolved attendance."""
-    return Season.read(spark, data_dir).compared
+    return Season.read(spark, data_dir).with_window(window).compared
 
 
-def segment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_impact(spark: SparkSession, data_dir: str, window: int = LAPSE_WINDOW) -> DataFrame:
     """Count the lapsed holders that a naive query misses because somebody else used their seat."""
-    return segments.segment_impact(Season.read(spark, data_dir).compared)
+    return segments.segment_impact(compare_segments(spark, data_dir, window))
 
 
-def unattributable_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def unattributable_in_window(
+    spark: SparkSession, data_dir: str, window: int = LAPSE_WINDOW
+) -> DataFrame:
     """Count the recent visits that no query can credit, because the barcode was never captured."""
-    season = Season.read(spark, data_dir)
+    season = Season.read(spark, data_dir).with_window(window)
     return segments.unattributable_in_window(season.scans, season.window)
 
 
@@ -91,13 +94,17 @@ def identifier_loss_sensitivity(
 
 
 def campaign_control_sample(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    window: int = LAPSE_WINDOW,
 ) -> DataFrame:
     """Export the lapsed holders with their email, holding back a random tenth as a control group.
 
     The arms are stored as two tables, ``contact`` and ``control``, in place of the last export.
     """
-    season = Season.read(spark, data_dir)
+    season = Season.read(spark, data_dir).with_window(window)
     audience = materialize(segments.campaign_audience(season.compared, season.fans, seed=seed))
     arms = {arm: audience.where(F.col("arm") == arm) for arm in ("contact", "control")}
     stored = publish_and_read(spark, output or scratch_folder(spark, "campaign"), arms)

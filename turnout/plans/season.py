@@ -17,10 +17,23 @@ class Season(Estate):
     filtered out where it is read, ahead of every join.
     """
 
+    window_size = catalogue.LAPSE_WINDOW
+
+    def replacing(self, **tables: DataFrame) -> Self:
+        season = super().replacing(**tables)
+        season.window_size = self.window_size
+        return season
+
+    def with_window(self, size: int) -> Self:
+        """The same season, with lapsing decided by another number of fixtures."""
+        season = self.replacing()
+        season.window_size = size
+        return season
+
     @cached_property
     def window(self) -> list[int]:
         """The ids of the fixtures that decide who has lapsed."""
-        return catalogue.recent_fixtures(self.products)
+        return catalogue.recent_fixtures(self.products, self.window_size)
 
     @cached_property
     def fixtures(self) -> DataFrame:
