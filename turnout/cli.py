@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,31 +30,34 @@ _JOB_OPTIONS = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then show its result or save it."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    """Run one job of the given modules, then show its result or save it."""
+    jobs = all_jobs(modules)
+    options = vars(_parser(jobs).parse_args(arguments))
     name, save_to, rows = options.pop("job"), options.pop("save"), options.pop("show")
-    result = all_jobs()[name](build_session(f"turnout {name}"), **options)
+    result = jobs[name](build_session(f"turnout {name}"), **options)
     if save_to:
         result.write.parquet(save_to)
     else:
         result.show(rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="turnout", description="Run a job on a club's tables.")
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="turnout", description="Run a job on stored tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder with the input tables")

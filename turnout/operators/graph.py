@@ -14,10 +14,12 @@ from turnout.frames import as_rows, union_all
 from turnout.functions.draws import draw_bits
 from turnout.scaling.hot_keys import HotKeys, find_hot_keys
 from turnout.scaling.joins import balanced_join
-from turnout.sources.scratch import materialize
+from turnout.sources.scratch import materialize, supersede
 
 _NODE = ["node"]
 
+# Contraction orders the nodes by id for this many steps, and at random afterwards.
+_STEPS_BY_ID = 2
 # The search goes link by link for this many steps, and merges its stored routes this often.
 _STEPS_WITHOUT_SHORTCUTS = 12
 _STEPS_PER_MERGE = 16
@@ -37,24 +39,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node joins the
     lowest-drawn node in its neighbourhood, and the links are redrawn between those leaders. The
-    graph shrinks by a constant factor in each step whatever its shape, long paths included.
+    graph shrinks by a constant factor in each step whatever its shape, long paths included. The
+    first steps take the ids themselves as draws, which folds a star round its lowest id at once.
     """
     links, steps = materialize(links), []
     while not links.isEmpty():
-        own_draw, their_draw = (draw_bits(len(steps), "leader", end) for end in links.columns)
+        own_draw, their_draw = (
+            F.col(end) if len(steps) < _STEPS_BY_ID else draw_bits(len(steps), "leader", end)
+            for end in links.columns
+        )
         leader = F.when(own_draw <= F.min(their_draw), F.col("node")).otherwise(
             F.min_by("neighbour", their_draw)
         )
-        leaders = links.groupBy("node").agg(leader.alias("leader"))
+        leaders = materialize(links.groupBy("node").agg(leader.alias("leader")))
         steps.append(leaders)
 
         # Renaming one end and turning the link around, twice, renames both ends.
-        hubs = find_hot_keys(links, _NODE)
+        hubs, renamed = find_hot_keys(links, _NODE), links
         for _ in range(2):
-            links = balanced_join(links, leaders, _NODE, "inner", hot=hubs).select(
+            renamed = balanced_join(renamed, leaders, _NODE, "inner", hot=hubs).select(
                 F.col("neighbour").alias("node"), F.col("leader").alias("neighbour")
             )
-        links = materialize(links.where(F.col("node") != F.col("neighbour")).distinct())
+        links = supersede(links, renamed.where(F.col("node") != F.col("neighbour")).distinct())
 
     # Going back through the steps, a node takes its leader's component, or else founds one.
     components = links.toDF("node", "component")

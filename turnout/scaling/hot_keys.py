@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from turnout.sources.files import input_bytes
 
@@ -18,8 +17,7 @@ DEFAULT_HOT_KEY_ROWS = 250_000
 
 # A key at the threshold shows up about this often in the sample.
 _SAMPLED_PER_SHARE = 16
-# Bounds on what is collected and on how often a row is replicated. Keys past the first bound each
-# hold less than one part in that many of the rows; they take the ordinary, equally exact path.
+# Bounds on what is collected and on how often a row is replicated.
 _MAX_HOT_KEYS = 1024
 _MAX_WAYS = 16_384
 # Input with fewer bytes than this for each row of the threshold is not worth sampling.
@@ -32,10 +30,12 @@ class HotKeys:
     """A test for the rows of hot keys, and into how many parts each such key is to be split.
 
     This only steers how work is spread. Results are the same whichever keys are called hot.
+    ``has_more`` says that there are too many hot keys to list, so the test knows only the heaviest.
     """
 
     test: Column | None = None
     ways: int = 1
+    has_more: bool = False
 
     def __bool__(self) -> bool:
         return self.test is not None
@@ -44,8 +44,9 @@ class HotKeys:
         """The values of ``keys`` that become hot once rows are joined with ``mapping``."""
         if not self:
             return self
-        reached = mapping.where(self.test).select(*keys).distinct().limit(_MAX_HOT_KEYS)
-        return _hot_keys(mapping, keys, reached.collect(), self.ways)
+        key = _key_hash(mapping, keys)
+        reached = mapping.where(self.test).select(key.alias("_key")).distinct()
+        return _hot_keys(key, reached.limit(_MAX_HOT_KEYS).collect(), self.ways)
 
 
 NO_HOT_KEYS = HotKeys()
@@ -60,10 +61,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         return NO_HOT_KEYS
     threshold = _threshold(rows)
     fraction = min(1.0, _SAMPLED_PER_SHARE / threshold)
+    key = _key_hash(rows, keys)
     heaviest = (
         rows.select(*keys)
         .sample(fraction=fraction, seed=0)
-        .groupBy(*keys)
+        .groupBy(key.alias("_key"))
         .agg((F.count("*") / (fraction * threshold)).alias("_shares"))
         .where(F.col("_shares") > 1)
         .orderBy(F.desc("_shares"))
@@ -72,7 +74,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     )
     # Four parts per share, because several parts may hash to the same partition.
     ways = math.ceil(4 * max((row["_shares"] for row in heaviest), default=0))
-    return _hot_keys(rows, keys, heaviest, min(ways, _MAX_WAYS))
+    return _hot_keys(key, heaviest, min(ways, _MAX_WAYS))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -85,15 +87,16 @@ def _threshold(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], found: Sequence[Row], ways: int) -> HotKeys:
-    if not found:
-        return NO_HOT_KEYS
-    key_type = rows.select(*keys).schema
-    return HotKeys(F.struct(*keys).isin([_literal(row, key_type) for row in found]), ways)
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Keys are listed by hash, which unlike a time survives the trip through Python unchanged.
+
+    The cast lets the other side of a join hash alike even if its columns are wider or narrower.
+    """
+    fields = rows.select(*keys).schema
+    return F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in fields])
 
 
-def _literal(value, kind: DataType) -> Column:
-    if isinstance(value, Row):
-        parts = [_literal(value[part.name], part.dataType).alias(part.name) for part in kind]
-        return F.struct(*parts)
-    return F.lit(value).cast(kind)
+def _hot_keys(key: Column, found: Sequence[Row], ways: int) -> HotKeys:
+    if not found:
+        return NO_HOT_KEYS
+    return HotKeys(key.isin([row["_key"] for row in found]), ways, len(found) == _MAX_HOT_KEYS)

@@ -21,6 +21,8 @@ def balanced_join(
     *,
     hot: HotKeys | None = None,
     fans_out: bool = False,
+    row_id: Sequence[str] = (),
+    right_row_id: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of ``left.join(right, keys, how)``, without any key overloading one task.
 
@@ -32,6 +34,10 @@ def balanced_join(
     ``hot`` names the hot keys of ``left``, which is sampled if they are not given; pass
     ``NO_HOT_KEYS`` for rows that are already aggregated. Set ``fans_out`` if ``right`` can hold
     any number of rows per key, to have it sampled and split as well.
+
+    ``row_id`` and ``right_row_id`` name columns that tell the rows of one key apart. Without them
+    a salt is made from all columns and the partition, which also spreads exact copies but keeps
+    Spark from pushing later filters and projections below the join.
     """
     right = right.where(~_any_null(keys))
     left_hot = find_hot_keys(left, keys) if hot is None else hot
@@ -40,16 +46,16 @@ def balanced_join(
     salts = []
     if left_hot or how == "left":
         salts.append("_left_salt")
-        left = _dealt(left, keys, left_hot, "_left_salt")
+        left = _dealt(left, keys, left_hot, "_left_salt", row_id)
         right = _repeated(right, left_hot, "_left_salt")
     if not right_hot:
         return left.join(right, [*keys, *salts], how).drop(*salts)
 
     salts.append("_right_salt")
     left = _repeated(left, right_hot, "_right_salt")
-    right = _dealt(right, keys, right_hot, "_right_salt").withColumn("_matched", F.lit(True))
+    right = _dealt(right, keys, right_hot, "_right_salt", right_row_id)
     # A key that is hot on the right has matches, so a repeat that found none is only an empty salt.
-    joined = left.join(right, [*keys, *salts], how)
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [*keys, *salts], how)
     return joined.where(F.col("_matched") | ~right_hot.test).drop(*salts, "_matched")
 
 
@@ -64,12 +70,14 @@ def _any_null(keys: Sequence[str]) -> Column:
     return reduce(or_, [F.col(key).isNull() for key in keys])
 
 
-def _dealt(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
-    is_dealt, ways, identity = _any_null(keys), F.lit(_NULL_WAYS), rows.columns
+def _dealt(
+    rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str, row_id: Sequence[str]
+) -> DataFrame:
+    is_dealt, ways, identity = _any_null(keys), F.lit(_NULL_WAYS), row_id or rows.columns
     if hot:
         is_dealt, ways = is_dealt | hot.test, F.when(is_dealt, ways).otherwise(hot.ways)
         # The partition tells exact copies apart and, unlike row order, is the same on a retry.
-        identity = [*identity, F.spark_partition_id()]
+        identity = row_id or [*identity, F.spark_partition_id()]
     return rows.withColumn(salt, F.when(is_dealt, F.pmod(F.hash(*identity), ways)).otherwise(0))
 
 

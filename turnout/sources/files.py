@@ -1,5 +1,7 @@
 """The few file system calls that the DataFrame API lacks, made through Hadoop's client."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,6 +23,12 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return system.getFileStatus(path).isDirectory()
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location as a URI with a scheme, which means the same to every machine and library."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def input_bytes(rows: DataFrame, max_files: int) -> int | None:
     """The size of the files behind a DataFrame; None if there are none or too many."""
     spark = rows.sparkSession
@@ -38,6 +46,20 @@ def create_marker(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file, failing if it is there already."""
+    system, path = _locate(spark, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    system, path = _locate(spark, location)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def remove_own_folder(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
     """Remove a scratch folder that this application made, now or when the application ends."""
     system, path = _locate(spark, folder)

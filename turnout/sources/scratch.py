@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from turnout.sources.files import remove_own_folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -20,21 +22,36 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/turnout-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write rows to shared storage once and read them from there afterwards.
 
     This cuts the lineage, and later joins are planned on the real size of the rows. They last
-    until the application ends, or the enclosing ``scratch_scope`` if there is one.
+    until they are discarded, or else until the enclosing ``scratch_scope`` or the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     # The write fails if the folder exists, so only a folder made right here is ever removed.
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder, compression=compression)
     if (made := _made_in_scope.get(None)) is not None:
         made.append(folder)
     else:
         remove_own_folder(spark, folder, at_exit=True)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def discard(*spent: DataFrame) -> None:
+    """Free the storage of results of ``materialize`` that nothing will read again."""
+    for rows in spent:
+        remove_own_folder(rows.sparkSession, _folder_of.pop(rows))
+
+
+def supersede(spent: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and then discard the one before it."""
+    stored = materialize(rows)
+    discard(spent)
+    return stored
 
 
 @contextmanager
