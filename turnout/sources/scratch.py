@@ -13,6 +13,8 @@ from turnout.sources.files import remove_own_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -67,6 +69,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             remove_own_folder(spark, folder)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, for loops that store each step.
+
+    They would otherwise pile up until the JVM happens to collect its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
 
