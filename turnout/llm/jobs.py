@@ -7,13 +7,39 @@ tokenize look for their vocabulary in ``tokenizer_dir``, by default ``$TOKENIZER
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.llm import bpe, line_dedup, packing, quality, token_files, warc
+from turnout.llm import (
+    bpe,
+    graph_search,
+    html_text,
+    line_dedup,
+    packing,
+    quality,
+    simhash,
+    token_files,
+    urls,
+    warc,
+)
+from turnout.llm.neighbour_graph import build_graph
 from turnout.llm.tokens import LibraryEncoder, encode_documents, id_count, vocabulary_file
 from turnout.sources.scratch import scratch_folder
 
 BYTE_VOCABULARY, BYTE_END_ID = "byte_bpe_50k.json", 0
 WORD_VOCABULARY, WORD_END_ID = "word_bpe_49k.json", 1
 SEQUENCE_CAPACITY = 4096
+NEIGHBOURS, QUERY_STRIDE = 5, 50
+URL_RULES = (
+    urls.UrlRule("block", "net", "/"),
+    urls.UrlRule("allow", "example.net", "/en/"),
+    urls.UrlRule("block", "example.com", "/de/"),
+    urls.UrlRule("allow", "org", "/fr/"),
+)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings in a neighbour graph, and find the five nearest to every fiftieth."""
+    vectors = _table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return graph_search.search_graph(build_graph(vectors), queries, NEIGHBOURS)
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +47,11 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.dedup_lines(_table(spark, data_dir, "documents"))
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints differ in four bits or fewer: copies and near ones."""
+    return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +82,11 @@ def best_fit_packing(
     return packing.place_pieces(digested, SEQUENCE_CAPACITY)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every url: by the rules, or else by how bad the pages of its template are."""
+    return urls.filter_urls(_table(spark, data_dir, "pages"), urls.weak_label(), URL_RULES)
+
+
 def token_file_export(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -64,6 +100,11 @@ def token_file_export(
     )
 
 
+def main_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, without its site's template, adverts and comments."""
+    return html_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
 def warc_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the pages as WARC with repeats stored once, and list the records read back."""
     folder = output or scratch_folder(spark, "archives")

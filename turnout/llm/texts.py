@@ -45,7 +45,8 @@ def document_key(*content: str) -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64(*content).alias("content"))
 
 
-def with_keys_in(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``key`` is in the ``key`` column of ``wanted``."""
+def with_keys_in(docs: DataFrame, key: Column, wanted: DataFrame, once: bool = False) -> DataFrame:
+    """The whole rows whose ``key`` is in that column of ``wanted``; with ``once``, one per key."""
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return keyed.join(wanted.select("key"), "key", "left_semi").select("row.*")
+    found = keyed.join(wanted.select("key"), "key", "left_semi")
+    return (found.dropDuplicates(["key"]) if once else found).select("row.*")
