@@ -33,13 +33,22 @@ def large_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def small_season():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples():
+    """The folder of the sample tables, which has no default."""
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return folder
 
 
 @pytest.fixture(scope="session")
-def medium_season():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_season(samples):
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_season(samples):
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")
