@@ -26,7 +26,8 @@ class TreeSettings:
 
     A segment needs ``min_support`` urls to keep its name. A branch stays apart if its share of bad
     labels is over ``z_score`` standard errors from its parent's. A template's purity is smoothed
-    towards its host's, and that towards the corpus's, with the weight of ``prior_labels`` labels.
+    towards that of the rest of its host, and that towards the corpus's, each time with the weight
+    of ``prior_labels`` labels.
     """
 
     min_support: int = 3
@@ -98,17 +99,18 @@ def _merge_similar(steps: DataFrame, z_score: float) -> DataFrame:
 def _purities(shapes: DataFrame, prior_labels: float) -> DataFrame:
     """``host, template, bad_purity``: each template's smoothed share of bad labels."""
 
-    def smoothed(prior_rate: Column) -> Column:
-        rate = F.try_divide(
-            F.col("n_bad") + prior_labels * prior_rate, F.col("n_labelled") + prior_labels
-        )
+    def smoothed(bad: Column, labelled: Column, prior_rate: Column) -> Column:
+        rate = F.try_divide(bad + prior_labels * prior_rate, labelled + prior_labels)
         return F.coalesce(rate, prior_rate)
 
     templates = materialize(_totals(shapes, ["host", "template"]))
-    overall = templates.agg(F.try_divide(F.sum("n_bad"), F.sum("n_labelled"))).first()[0] or 0.0
-    hosts = _totals(templates, ["host"]).select("host", smoothed(F.lit(overall)).alias("host_rate"))
+    bad, labelled = F.col("n_bad"), F.col("n_labelled")
+    overall = templates.agg(F.try_divide(F.sum(bad), F.sum(labelled))).first()[0] or 0.0
+    hosts = _totals(templates, ["host"]).select("host", F.struct(bad, labelled).alias("of_host"))
+    of_host = F.col("of_host")
+    elsewhere = smoothed(of_host.n_bad - bad, of_host.n_labelled - labelled, F.lit(overall))
     return balanced_join(templates, hosts, ["host"], row_id=["template"]).select(
-        "host", "template", smoothed(F.col("host_rate")).alias("bad_purity")
+        "host", "template", smoothed(bad, labelled, elsewhere).alias("bad_purity")
     )
 
 

@@ -6,9 +6,10 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.functions.text import ascii_lower
 from turnout.llm import quality
 from turnout.llm.path_templates import TreeSettings, learn_templates, path_shape
-from turnout.llm.texts import let, lower_ascii, or_empty
+from turnout.llm.texts import let, or_empty
 from turnout.scaling.joins import balanced_join
 from turnout.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ class UrlRule(NamedTuple):
 
 def host_of(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
-    return lower_ascii(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
+    return ascii_lower(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
 
 
 def path_of(url: Column | str) -> Column:
@@ -87,7 +88,7 @@ def weak_label(flagged_words: Collection[str] = FLAGGED_WORDS) -> Column:
     A page is bad if its url holds a flagged word or its visible text fails a quality rule. One
     without html is labelled only if its url is flagged.
     """
-    url_words = F.split(lower_ascii(or_empty("url")), "[^a-z]+")
+    url_words = F.split(ascii_lower(or_empty("url")), "[^a-z]+")
     is_flagged = F.arrays_overlap(url_words, F.lit(list(flagged_words)).cast("array<string>"))
     measures = quality.text_measures(F.regexp_replace("html", _MARKUP, "\n"))
     rules = {**quality.BASE_RULES, **quality.STYLE_RULES}
