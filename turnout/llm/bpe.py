@@ -139,11 +139,11 @@ class BytePairCodec(WordwiseEncoder):
         # The last, empty entry stands for every unknown id.
         self._spellings = pa.array([spelling.get(number, b"") for number in range(size + 1)])
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_words(self, words: list[str]) -> pa.Array:
         chunked = [self._chunks(word) for word in words]
         plain = list(set(chain.from_iterable(chunked)).difference(self._added))
         ids_of = self._merge_chunks(plain) | self._added
-        return [b"".join(map(ids_of.get, chunks)) for chunks in chunked]
+        return pa.array([b"".join(map(ids_of.get, chunks)) for chunks in chunked], pa.binary())
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each value's ids. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""

@@ -5,14 +5,14 @@ block of bytes, and its own ``length``, ``substring``, ``crc32`` and ``sha2`` ap
 """
 
 import os
-import struct
+import string
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,25 +28,27 @@ from turnout.llm.workers import (
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 1000
+_MAX_REMEMBERED_BYTES = 64 << 20
+_WORDS_PER_CALL = 250
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's one of the  words, in a line. \n\n Été 12 345 (and so on) "
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_PROBE = "It's one of the  words, in a line. \n\n Été, 12 345.\nAnd so on...\n\n(End)\nof it "
 
 
 class WordwiseEncoder:
-    """Base of encoders whose tokens never run from a word into the space that follows it.
+    """Base of encoders whose tokens never span the end of a word or a lone line break.
 
-    Texts are cut before such spaces, and only words not met before go to ``encode_words``. An
-    encoder that is broadcast keeps its memory of words from one task to the next.
+    Texts are cut at such places, and only words not met before go to ``encode_words``. An encoder
+    that is broadcast keeps its memory of words, which is bounded, from one task to the next.
     """
 
     def __init__(self) -> None:
-        self._known: dict[bytes, bytes] = {}
+        nothing = pa.array([], pa.binary())
+        self._known = pa.record_batch({"word": nothing, "ids": nothing})
 
-    def encode_words(self, words: list[str]) -> Sequence[bytes]:
-        """The packed ids of each word, with the white space before it."""
+    def encode_words(self, words: list[str]) -> pa.Array:
+        """The packed ids of each word, which comes with any white space before it."""
         raise NotImplementedError
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -57,17 +59,20 @@ class WordwiseEncoder:
         ids, id_bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return binary_array(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)])
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        words = byte_strings(distinct)
-        ids = list(map(self._known.get, words))
-        new = [at for at, found in enumerate(ids) if found is None]
-        encoded = self.encode_words([words[at].decode(errors="replace") for at in new])
-        if len(self._known) + len(new) > _MAX_REMEMBERED_WORDS:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if self._known.nbytes > _MAX_REMEMBERED_BYTES:
             # Common words are met early, so the older entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), _MAX_REMEMBERED_WORDS // 2))
-        for at, word_ids in zip(new, encoded, strict=True):
-            ids[at] = self._known[words[at]] = word_ids
-        return pa.array(ids, pa.binary())
+            self._known = self._known.slice(0, len(self._known) // 2)
+        # Searching this way round builds the hash table on the smaller side.
+        asked_at = pc.index_in(self._known["word"], value_set=words).fill_null(-1).to_numpy()
+        entries, hits = np.full(len(words), -1), np.flatnonzero(asked_at >= 0)
+        entries[asked_at[hits]] = hits
+
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(new))
+        ids = self.encode_words([word.decode(errors="replace") for word in byte_strings(new)])
+        self._known = pa.concat_batches([self._known, pa.record_batch({"word": new, "ids": ids})])
+        return self._known["ids"].take(entries)
 
 
 class LibraryEncoder(WordwiseEncoder):
@@ -81,18 +86,19 @@ class LibraryEncoder(WordwiseEncoder):
         super().__init__()
         self._definition = Path(path).read_text(encoding="utf-8")
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        if byte_strings(self.encode(pa.array([_PROBE]))) != self.encode_words([_PROBE]):
+        if self.encode(pa.array([_PROBE])) != self.encode_words([_PROBE]):
             raise ValueError(f"{path} does not tokenize word by word")
         # Executors build their own from the definition, which is smaller to send.
         del self._tokenizer
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        packed = []
+    def encode_words(self, words: list[str]) -> pa.Array:
+        ids, bounds = [], [0]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed += [pack_ids(encoding.ids) for encoding in encodings]
-        return packed
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                bounds.append(len(ids))
+        return binary_array(np.array(ids, ID_TYPE), np.array(bounds) * ID_TYPE.itemsize)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -140,7 +146,7 @@ def id_count(ids: Column | str) -> Column:
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     """Ids in their packed form."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.array(ids, ID_TYPE).tobytes()
 
 
 def unpack_ids(packed: bytes) -> list[int]:
@@ -149,11 +155,23 @@ def unpack_ids(packed: bytes) -> list[int]:
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every space whose preceding character is surely no space."""
-    spaces = np.flatnonzero(data == ord(" "))
-    one, two, three = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
+    """The bounds of the texts and of the words in them.
+
+    A word ends at the first space or line break after it, or at a stop or comma that follows a
+    letter. A line break that stands alone is a word of its own.
+    """
+
+    def at(positions: np.ndarray) -> np.ndarray:
+        return data.take(positions, mode="clip")
+
+    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    one, two, three = at(gaps - 1), at(gaps - 2), at(gaps - 3)
     first_byte_before = np.where(one < 0x80, one, np.where(two >= 0xC0, two, three))
+    gaps = gaps[~_MAY_BEGIN_SPACE[first_byte_before]]
+    lone_breaks = gaps[(at(gaps) == ord("\n")) & ~_MAY_BEGIN_SPACE[at(gaps + 1)]]
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[spaces[~_MAY_BEGIN_SPACE[first_byte_before]]] = True
-    is_bound[text_bounds] = True
+    for positions in (text_bounds, gaps, lone_breaks + 1, marks[_IS_LETTER[at(marks - 1)]]):
+        is_bound[positions] = True
     return np.flatnonzero(is_bound)
