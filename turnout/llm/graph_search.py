@@ -22,7 +22,7 @@ from turnout.llm.neighbour_graph import (
     usable_rows,
     with_codes,
 )
-from turnout.llm.workers import Batches, map_batches
+from turnout.llm.workers import Batches, map_batches, small_batches
 from turnout.scaling.hot_keys import find_hot_keys
 from turnout.scaling.joins import balanced_join
 from turnout.sources.scratch import freeing_shuffles, materialize, supersede
@@ -94,7 +94,7 @@ def _settled_beams(graph: NeighbourGraph, probes: DataFrame, width: int, front:
         "floor": F.max(F.when(rank == width, F.col("score")).otherwise(NO_FLOOR)).over(of_query),
         "is_moving": F.some(F.col("is_new") & (rank <= front)).over(of_query),
     }
-    with freeing_shuffles(probes.sparkSession):
+    with freeing_shuffles(probes.sparkSession), small_batches(probes.sparkSession):
         first_step = _visit(graph, probes, starts.withColumn("floor", F.lit(NO_FLOOR)), starts)
         beams = materialize(best_links(first_step, width))
         while not beams.where(F.col("is_new") & (rank <= front)).isEmpty():

@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.frames import as_rows, union_all
-from turnout.llm.workers import Batches, binary_array, flat_bytes, map_batches, slices_of
+from turnout.llm.workers import (
+    Batches,
+    binary_array,
+    flat_bytes,
+    map_batches,
+    slices_of,
+    small_batches,
+)
 from turnout.scaling.hot_keys import find_hot_keys
 from turnout.scaling.joins import balanced_join
 from turnout.sources.scratch import discard, freeing_shuffles, materialize, supersede
@@ -71,7 +78,7 @@ def build_graph(vectors: DataFrame, settings: DescentSettings = DescentSettings(
     draws = [{"group": random_group("node", n_groups, draw) + draw * n_groups} for draw in (0, 1)]
     strangers = nodes.withColumns({"floor": F.lit(NO_FLOOR), "is_new": F.lit(True)})
     groups = _gathered(strangers.select("*", as_rows(draws)))
-    with freeing_shuffles(vectors.sparkSession):
+    with freeing_shuffles(vectors.sparkSession), small_batches(vectors.sparkSession):
         links = materialize(best_links(_offers(groups, settings.degree // 2), settings.degree))
         for _ in range(settings.max_iterations):
             offers = _offers(_neighbourhoods(nodes, links, settings.degree), settings.offers)

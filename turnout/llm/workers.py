@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 import turnout
+from turnout.session import using_setting
 from turnout.sources.files import remove_own_folder, write_bytes
 from turnout.sources.scratch import scratch_folder
 
@@ -36,6 +38,11 @@ def map_batches(
     return rows.mapInArrow(transform, columns)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the queries of a block send Python a few megabytes at a time, however wide the rows."""
+    return using_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_SLICE_BYTES))
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
     """The same rows in batches that hold a few megabytes of ``column``, plus at most one value."""
     for batch in batches:
