@@ -86,6 +86,16 @@ def test_fewer_distinct_fans_than_audiences_get_one_each(spark):
     assert tuples(clusters.distinct()) == [(0, 0), (500, 1), (1000, 2)]
 
 
+def test_fans_who_share_a_histogram_cell_can_still_be_told_apart(spark):
+    spend = F.lit([0, 10**12, 10**12 + 10**9, 10**12 + 3 * 10**9, 10**6])[F.col("id") % 5]
+    constants = [F.lit(2).alias("tickets_bought"), F.lit(0).alias("fixtures_attended")]
+    records = spark.range(5000).select(
+        F.col("id").alias("fan_id"), spend.alias("cashless_cents"), *constants
+    )
+    clusters = audiences.behaviour_clusters(records).select("cashless_cents", "cluster_id")
+    assert [cluster for _, cluster in tuples(clusters.distinct())] == [0, 1, 2, 3, 4]
+
+
 @pytest.fixture(scope="module")
 def two_layouts(spark, awkward_season, tmp_path_factory):
     scattered = tmp_path_factory.mktemp("scattered")

@@ -19,13 +19,14 @@ BEHAVIOUR = ["tickets_bought", "fixtures_attended", "cashless_cents"]
 
 _AXES = [f"scaled_{name}" for name in BEHAVIOUR]
 
-# The histogram has this many cells per standard deviation, and starts are tried on this many cells.
-_GRID = 4
-_START_CELLS = 1024
+# The histogram has this many bins on each axis, so 13,824 cells at most for any number of fans.
+_BINS = 24
 _STARTS = 100
 _STEPS_PER_START = 20
 # The passes end once no more than this share of the fans would change their audience.
 _SETTLED_SHARE = 0.005
+# A squared distance that is only the rounding error of a mean.
+_SAME_POINT = 1e-20
 
 
 def behaviour_clusters(
@@ -45,19 +46,32 @@ def behaviour_clusters(
 
     scaled = [(value - mean) / (spread or 1.0) for value, mean, spread in zip(logs, means, spreads)]
     points = fans.withColumns(dict(zip(_AXES, scaled)))
-    cells = _histogram(points, [F.floor(F.col(axis) * _GRID) for axis in _AXES])
-    if fan_count <= _START_CELLS or len(cells) < audiences:
-        cells = _histogram(points, _AXES)
-    centres = _settle(points, _best_start(cells, audiences, seed), fan_count)
+    start = _best_start(_histogram(points), audiences, seed)
+    centres = _settle(points, _completed(points, start, audiences), fan_count)
     return points.select(*fans.columns, _nearest(sorted(centres, key=sum)).alias("cluster_id"))
 
 
-def _histogram(points: DataFrame, cell: Sequence[Column | str]) -> np.ndarray:
-    """The size and mean of the cells that matter most: the full ones and the far ones."""
-    pull = F.sum(1 + sum(F.col(axis) ** 2 for axis in _AXES)).alias("pull")
-    cells = points.groupBy(F.array(*cell).alias("cell")).agg(F.count("*"), *map(F.avg, _AXES), pull)
-    heaviest = sorted(cells.orderBy(F.desc("pull"), "cell").take(_START_CELLS))
-    return np.array([row[1:-1] for row in heaviest])
+def _histogram(points: DataFrame) -> np.ndarray:
+    """The size and mean of every cell that has a fan. Bins are finer near the crowded mean."""
+    bent = [F.asinh(axis) for axis in _AXES]
+    lows, highs = points.agg(F.array(*map(F.min, bent)), F.array(*map(F.max, bent))).first()
+    bins = [
+        F.least(F.floor((value - low) / (high - low or 1.0) * _BINS), F.lit(_BINS - 1))
+        for value, low, high in zip(bent, lows, highs)
+    ]
+    cells = points.groupBy(F.array(*bins)).agg(F.count("*"), *map(F.avg, _AXES))
+    return np.array([row[1:] for row in sorted(cells.collect())])
+
+
+def _completed(points: DataFrame, centres: list[list[float]], audiences: int) -> list[list[float]]:
+    """Where there were fewer cells than audiences, add the fans furthest from any centre."""
+    while len(centres) < audiences:
+        gap = F.array_min(_distances(centres))
+        distance, *furthest = points.agg(F.max(F.struct(gap, *_AXES))).first()[0]
+        if distance < _SAME_POINT:
+            break
+        centres = [*centres, furthest]
+    return centres
 
 
 def _best_start(cells: np.ndarray, audiences: int, seed: int) -> list[list[float]]:
@@ -95,6 +109,10 @@ def _settle(points: DataFrame, centres: list[list[float]], fan_count: int) -> li
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    axes = [F.col(axis) for axis in _AXES]
-    distances = F.array(*[sum((x - at) ** 2 for x, at in zip(axes, centre)) for centre in centres])
+    distances = _distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _distances(centres: Sequence[Sequence[float]]) -> Column:
+    axes = [F.col(axis) for axis in _AXES]
+    return F.array(*[sum((x - at) ** 2 for x, at in zip(axes, centre)) for centre in centres])

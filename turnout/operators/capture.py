@@ -14,7 +14,6 @@ from turnout.scaling.windows import look_back
 from turnout.sources.scratch import materialize
 
 MIN_OUTAGE_SCANS = 5
-MAX_LOST_CHARACTERS = 4
 
 MONITOR_WINDOW_SECONDS = 900
 ALERT_MIN_LOSSES = 5
@@ -46,29 +45,31 @@ def loss_by_gate(scans: DataFrame, lines: DataFrame) -> DataFrame:
     return totals.select("grain", "product_id", "gate", *counts, lost.alias("pct_unattributable"))
 
 
-def misread_barcodes(
-    scans: DataFrame, lines: DataFrame, max_lost: int = MAX_LOST_CHARACTERS
-) -> DataFrame:
+def orphan_barcodes(scans: DataFrame, lines: DataFrame) -> DataFrame:
+    """``ticket_identifier, scans`` for each scanned barcode that no line has."""
+    scanned = scans.dropna(subset=BARCODE).groupBy(*BARCODE).agg(F.count("*").alias("scans"))
+    return scanned.join(lines.select(*BARCODE).distinct(), BARCODE, "anti")
+
+
+def misread_barcodes(scans: DataFrame, lines: DataFrame) -> DataFrame:
     """Each scanned barcode that no line has, with the sold barcodes it could be a misreading of.
 
-    A reader may change the case, add spaces or lose the last few characters. ``likely_identifier``
-    is set only where exactly one sold barcode fits. It is a hint for review: no scan is credited.
+    A reader may change the case, add spaces or lose a tail of any length. Sold barcodes are cut at
+    just the lengths that the readings have. ``suggested_identifier`` is set only where exactly one
+    of them fits. It is a hint for review: no scan is credited.
     """
-    sold = lines.select(*BARCODE).dropna().distinct()
     tidied = ascii_upper(F.trim("ticket_identifier"))
-    orphans = materialize(
-        scans.where(F.isnotnull("ticket_identifier"))
-        .groupBy(*BARCODE)
-        .agg(F.count("*").alias("scans"))
-        .join(sold, BARCODE, "anti")
-        .withColumn("reading", tidied)
-    )
+    orphans = materialize(orphan_barcodes(scans, lines).withColumn("reading", tidied))
+    # To have n different lengths, the readings must run to n squared over two characters.
+    lengths = orphans.agg(F.collect_set(F.length("reading"))).scalar()
+    cuts = F.filter("lengths", lambda length: length.between(1, F.length("whole")))
     readings = (
-        sold.select(F.col("ticket_identifier").alias("sold_as"), tidied.alias("whole"))
-        .withColumn("lost", F.explode(F.sequence(F.lit(0), F.lit(max_lost))))
-        .select("sold_as", F.left("whole", F.length("whole") - F.col("lost")).alias("reading"))
-        .where(F.col("reading") != "")
-        .join(orphans.select("reading").distinct(), "reading", "semi")
+        lines.select(*BARCODE)
+        .distinct()
+        .select(F.col("ticket_identifier").alias("sold_as"), tidied.alias("whole"))
+        .withColumn("lengths", lengths)
+        .withColumn("cut", F.explode(cuts))
+        .select("sold_as", F.left("whole", "cut").alias("reading"))
         .groupBy("reading")
         .agg(F.count("*").alias("candidates"), F.min("sold_as").alias("sold_as"))
     )
@@ -76,7 +77,7 @@ def misread_barcodes(
         "ticket_identifier",
         "scans",
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
-        F.when(F.col("candidates") == 1, F.col("sold_as")).alias("likely_identifier"),
+        F.when(F.col("candidates") == 1, F.col("sold_as")).alias("suggested_identifier"),
     )
 
 

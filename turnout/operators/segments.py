@@ -18,12 +18,13 @@ from turnout.operators.resolution import barcode_visits, credit_visits, match_li
 from turnout.scaling.sampling import mark_exact_sample
 from turnout.sources.scratch import materialize
 
-MAX_WINDOW = 64
 CONTROL_SHARE = 0.1
 
 # Extra barcode loss to try, in thousandths: none, the usual rate, and twice and four times that.
 LOSS_RATES_PER_MILLE = (0, 62, 124, 248)
 
+_MASK_BITS = 64
+
 
 def season_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The lines of season tickets, whatever their status."""
@@ -46,7 +47,8 @@ def fixtures_per_holder(
 ) -> DataFrame:
     """One row per holder, counting the window fixtures in each named set of visits, even 0."""
     masks = _window_masks(holders, window, visits).where("is_holder")
-    return masks.select("fan_id", *[F.bit_count(name).cast("long").alias(name) for name in visits])
+    counts = [_fixtures_in(F.col(name), window).alias(name) for name in visits]
+    return masks.select("fan_id", *counts)
 
 
 def compare_segments(
@@ -124,14 +126,17 @@ def segment_per_person(
     holders: DataFrame, resolved: DataFrame, accounts: DataFrame, window: Sequence[int]
 ) -> DataFrame:
     """The resolved segment per master account, so that a visit under a second account counts."""
+    came = F.col("came")
+    merged = F.array(*[F.bit_or(came[word]) for word in _mask_words(window)])
+    is_lapsed = F.col("is_holder") & (_fixtures_in(came, window) == 0)
     return (
         _window_masks(holders, window, {"came": resolved})
         .join(accounts.select("fan_id", "master_fan_id"), "fan_id", "left")
         .groupBy(F.coalesce("master_fan_id", "fan_id").alias("master_fan_id"))
         .agg(
             F.count_if("is_holder").alias("holder_accounts"),
-            F.count_if(F.col("is_holder") & (F.col("came") == 0)).alias("lapsed_accounts"),
-            F.bit_count(F.bit_or("came")).cast("long").alias("merged_fixtures"),
+            F.count_if(is_lapsed).alias("lapsed_accounts"),
+            _fixtures_in(merged, window).alias("merged_fixtures"),
         )
         .where(F.col("holder_accounts") > 0)
         .withColumn("in_merged_segment", zero_flag(F.col("merged_fixtures")))
@@ -204,17 +209,27 @@ def _window_masks(
     """Per fan: ``is_holder``, and for each named set of visits one bit per window fixture.
 
     Holders and visits meet in one aggregation instead of a join, so an account with a great
-    many tickets is reduced to one row per task before the shuffle.
+    many tickets is reduced to one row per task before the shuffle. A mask is an array of as many
+    64-bit words as the window needs.
     """
-    if len(window) > MAX_WINDOW:
-        raise ValueError(f"A window can hold at most {MAX_WINDOW} fixtures")
-    place = F.array_position(F.lit(list(window)).cast("array<long>"), F.col("product_id"))
-    bit = F.when(place > 0, single_bit(place - 1))
+    place = F.array_position(F.lit(list(window)).cast("array<long>"), F.col("product_id")) - 1
     rows = union_all(
         [holders.select("fan_id", F.lit(True).alias("is_holder"))]
-        + [part.select("fan_id", bit.alias(name)) for name, part in visits.items()]
-    )
-    return rows.groupBy("fan_id").agg(
-        F.bool_or("is_holder").alias("is_holder"),
-        *[F.coalesce(F.bit_or(name), F.lit(0)).alias(name) for name in visits],
+        + [part.select("fan_id", place.alias(name)) for name, part in visits.items()]
     )
+
+    def mask_word(name: str, word: int) -> Column:
+        bit = F.col(name) - word * _MASK_BITS
+        return F.bit_or(F.when(bit.between(0, _MASK_BITS - 1), single_bit(bit)).otherwise(0))
+
+    words = _mask_words(window)
+    masks = [F.array(*[mask_word(name, word) for word in words]).alias(name) for name in visits]
+    return rows.groupBy("fan_id").agg(F.bool_or("is_holder").alias("is_holder"), *masks)
+
+
+def _mask_words(window: Sequence[int]) -> range:
+    return range(len(window) // _MASK_BITS + 1)
+
+
+def _fixtures_in(mask: Column, window: Sequence[int]) -> Column:
+    return sum(F.bit_count(mask[word]).cast("long") for word in _mask_words(window))

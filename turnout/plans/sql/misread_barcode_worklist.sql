@@ -9,10 +9,9 @@ WITH tidied AS (
     GROUP BY 1
 )
 SELECT o.ticket_identifier, o.scans, count(s.reading) AS candidates,
-    if(candidates = 1, min(s.ticket_identifier), NULL) AS likely_identifier
+    if(candidates = 1, min(s.ticket_identifier), NULL) AS suggested_identifier
 FROM tidied o
 LEFT JOIN tidied s
     ON s.is_sold AND o.reading <> '' AND starts_with(s.reading, o.reading)
-    AND length(s.reading) - length(o.reading) <= 4
 WHERE NOT o.is_sold
 GROUP BY 1, 2
