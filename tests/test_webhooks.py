@@ -32,6 +32,11 @@ TRICKY = [
     '{"scan_id":1,"gate":5,"gate":"G"}',
     '{"scan_id":1,"x":{"a":1,"a":2}}',
     '{"gate":{"a":1,"a":2},"scan_id":1}',
+    '{"scan_id":1,"gate":{"a":1,"a":2},"gate":"G"}',
+    '{"scan_id":{"a":1,"a":2},"scan_id":3}',
+    f'{{"scan_id":1,"x":{"9" * 1200}}}',
+    f'{{"scan_id":{"9" * 1200}}}',
+    '{"scan_id":1,"x":-[]}',
     '{"Scan_id":1}',
     '{"scan_\\u0069d":1}',
     '{"x":{"scan_id":1}}',
@@ -92,6 +97,19 @@ def test_outcomes_agree_with_a_strict_parser(spark, tmp_path):
     assert [row[2:] for row in found] == [expected_outcome(text) for *_, text in deliveries]
 
 
+def test_an_ignored_member_may_nest_to_any_depth(spark, tmp_path):
+    def nested(depth, core):
+        return f'{{"x":{"[" * depth}{core}{"]" * depth},"scan_id":7}}'
+
+    payloads = [nested(998, ""), nested(50_000, "9" * 9000), nested(50_000, "1,")]
+    deliveries = [(n, RECEIVED, text) for n, text in enumerate(payloads)]
+    found = tuples(ingest_scan_webhooks(spark, write_estate(tmp_path, scan_webhook=deliveries)))
+    assert [row[2:4] for row in found] == [
+        *[("accepted_no_identifier", 7)] * 2,
+        ("rejected_not_json", None),
+    ]
+
+
 def test_rejects_are_quarantined_once_with_their_payload(spark, tmp_path):
     deliveries = [(1, RECEIVED, SOUND), (2, RECEIVED, "<h1>502</h1>")] * 2
     folder, output = write_estate(tmp_path / "in", scan_webhook=deliveries), str(tmp_path / "out")

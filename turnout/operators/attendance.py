@@ -71,8 +71,9 @@ def reconcile_fixtures(
 def no_shows(scans: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per match: the uncancelled tickets that admit to it, and how many of them stayed away.
 
-    Every scan without a barcode may or may not be one of the unscanned tickets, so the answer is
-    a range. Its width is what poor capture costs.
+    The answer is a range, whose width is what poor capture costs. A scan with a missing or unknown
+    barcode may or may not be one of the unscanned tickets. Where tickets share a barcode, its first
+    scan is surely a visitor, and each further one may or may not be another.
     """
     admitted = admissions(products).drop("kickoff")
     valid = (
@@ -80,31 +81,37 @@ def no_shows(scans: DataFrame, lines: DataFrame, products: DataFrame) -> DataFra
         .groupBy(*BARCODE, F.col("product_id").alias("ticket_product_id"))
         .agg(F.count("*").alias("tickets"))
     )
+    visits = barcode_visits(scans, F.count("*").alias("scans"))
     sold = valid.join(admitted, "ticket_product_id").select("product_id", "tickets")
     used = (
-        valid.join(barcode_visits(scans), BARCODE)
+        valid.join(visits, BARCODE)
         .join(admitted, ["ticket_product_id", "product_id"])
-        .select("product_id", F.col("tickets").alias("scanned_tickets"))
+        .groupBy(*BARCODE, "product_id")
+        .agg(F.least(F.sum("tickets"), F.max("scans")).alias("scanned_tickets"))
+        .select("product_id", "scanned_tickets", F.lit(1).alias("surely_used"))
+    )
+    orphans = visits.join(lines.select(*BARCODE).distinct(), BARCODE, "anti").select(
+        "product_id", F.col("scans").alias("orphan_scans")
     )
     blind = scans.where(F.isnull("ticket_identifier")).select(
         "product_id", F.lit(1).alias("no_identifier")
     )
-    counts = ["tickets", "scanned_tickets", "no_identifier"]
+    counts = ["tickets", "scanned_tickets", "no_identifier", "orphan_scans"]
     totals = (
-        union_all([sold, used, blind])
+        union_all([sold, used, orphans, blind])
         .groupBy("product_id")
-        .agg(*[F.sum(name).alias(name) for name in counts])
+        .agg(*[F.sum(name).alias(name) for name in [*counts, "surely_used"]])
     )
-    unscanned = F.col("tickets") - F.col("scanned_tickets")
+    perhaps_used = F.col("scanned_tickets") + F.col("no_identifier") + F.col("orphan_scans")
     return (
         of_type(products, MATCH)
         .join(totals, "product_id", "left")
-        .fillna(0, counts)
+        .fillna(0)
         .select(
             "product_id",
             *counts,
-            F.greatest(unscanned - F.col("no_identifier"), F.lit(0)).alias("no_shows_at_least"),
-            unscanned.alias("no_shows_at_most"),
+            F.greatest(F.col("tickets") - perhaps_used, F.lit(0)).alias("no_shows_at_least"),
+            (F.col("tickets") - F.col("surely_used")).alias("no_shows_at_most"),
         )
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.frames import latest_per_key, with_costly
+from turnout.functions.json_text import plain_object
 from turnout.sources.schemas import SCHEMAS
 
 # What makes one delivery of a scan newer than another.
@@ -24,12 +25,18 @@ def check_deliveries(webhooks: DataFrame) -> DataFrame:
     """Each message with its ``outcome``, and its typed scan if accepted or its payload if not.
 
     Members are read as variants, which keep their JSON type: ``"5"``, ``5.0`` and ``5`` differ.
-    Replayed messages are still repeated here.
+    Spark's parser gives up on some valid JSON, such as very deep nesting, so the few payloads that
+    it cannot read get a strict second reading. Replayed messages are still repeated here.
     """
-    payload, members = F.col("payload"), F.col("members")
+    payload, members, reread = F.col("payload"), F.col("members"), F.col("reread")
     as_variants = ", ".join(f"{name} variant" for name in _SCAN.names)
-    parsed = webhooks.withColumns(
-        {"members": _read_json(payload, as_variants), "envelope": _read_sealed(payload)}
+    parsed = with_costly(
+        webhooks, members=_read_json(payload, as_variants), envelope=_read_sealed(payload)
+    )
+    is_read = _holds_one_object(F.col("envelope"), payload) & members["_unread"].isNull()
+    parsed = with_costly(parsed, reread=plain_object(F.when(~is_read, payload), _SCAN.names))
+    parsed = parsed.withColumn(
+        "members", F.when(is_read, members).otherwise(_read_json(reread, as_variants))
     )
 
     def has_type(name: str, *types: str) -> Column:
@@ -37,9 +44,9 @@ def check_deliveries(webhooks: DataFrame) -> DataFrame:
 
     well_typed = [has_type(f.name, "VOID", f.dataType.simpleString().upper()) for f in _SCAN[1:]]
     fault = (
-        F.when(~_holds_one_object(F.col("envelope"), payload), "rejected_not_json")
+        F.when(members.isNull(), "rejected_not_json")
         .when(~has_type("scan_id", "BIGINT"), "rejected_no_scan_id")
-        .when(~reduce(and_, well_typed, members["_unread"].isNull()), "rejected_bad_field")
+        .when(~reduce(and_, well_typed), "rejected_bad_field")
     )
 
     is_sound = F.isnull("fault")
