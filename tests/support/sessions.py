@@ -1,6 +1,8 @@
 """Sessions that push jobs down particular code paths, and running many jobs at once."""
 
-from collections.abc import Iterable, Iterator, Mapping
+import re
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -31,6 +33,25 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def reads_of(rows: DataFrame, table: str) -> list[dict[str, str]]:
+    """The filters and the schema of each of the plan's scans of a table; it must have some."""
+    detail = re.compile(r"(\w+Filters|ReadSchema): (.*?)(?=, \w+: |$)")
+    lines = [line for line in plan_of(rows).splitlines() if f"{table}.parquet" in line]
+    assert lines
+    return [dict(detail.findall(line)) for line in lines]
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Give a function that tells how many Spark jobs this thread has started in the block."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session of its own on the same Spark, with some settings changed."""
     session = spark.newSession()

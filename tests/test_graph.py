@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from tests.support.sessions import counting_jobs
 from tests.support.tables import assert_same_rows, specified, tuples, write_estate
 from turnout.operators import chains, sharing
 from turnout.sources.estate import Estate
@@ -70,6 +71,16 @@ def test_referrals_go_to_the_smallest_of_the_nearest_active_holders(transfers):
     assert tuples(sharing.referral_paths(transfers, holders)) == expected
 
 
+def test_the_referral_search_stops_once_the_lapsed_holders_are_reached(spark, tmp_path):
+    ladder = [(None, None, fan, fan + step) for fan in range(120) for step in (1, 2)]
+    transfers = Estate.read(spark, write_estate(tmp_path, ticket_transfer=ladder)).transfers
+    columns = "fan_id long, resolved_fixtures long"
+    holders = spark.createDataFrame([(0, 1), (1, 0), (999, 0)], columns)
+    with counting_jobs(spark) as jobs:
+        assert tuples(sharing.referral_paths(transfers, holders)) == [(1, 1, 0), (999, None, None)]
+        assert jobs() < 30
+
+
 def test_source_rank_is_page_rank_towards_givers(transfers):
     givers = {fan: [giver for giver, taker in LINKS if taker == fan] for fan in CONTACTS}
     size = len(givers)
@@ -110,3 +121,17 @@ def test_paged_chains_end_where_whole_ones_do(spark, tmp_path):
     estate = Estate.read(spark, folder)
     followed = chains.follow_chains(estate.lines, estate.transfers, short_chain=2, page_rows=5)
     assert_same_rows(followed, specified(folder, "transfer_chain_holder"))
+
+
+def test_a_plain_chain_takes_logarithmically_many_steps_whatever_its_times(spark, tmp_path):
+    minutes = random.Random(1).sample(range(600), 200)
+    times = [f"2024-05-01 1{minute // 60}:{minute % 60:02d}" for minute in minutes]
+    chain = [(1, None, n, n + 1, time) for n, time in enumerate(times)]
+    unreachable_ring = [(1, None, 500 + n, 500 + (n + 1) % 3) for n in range(3)]
+    line = {"ticket_line_id": 1, "purchaser_fan_id": 0}
+    folder = write_estate(tmp_path, ticket_line=[line], ticket_transfer=chain + unreachable_ring)
+    estate = Estate.read(spark, folder)
+    with counting_jobs(spark) as jobs:
+        followed = chains.follow_chains(estate.lines, estate.transfers, short_chain=2, page_rows=8)
+        assert tuples(followed) == [(1, 0, 200, 200, 3)]
+        assert jobs() < 120

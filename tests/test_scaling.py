@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.support.sessions import plan_of
 from tests.support.tables import assert_same_rows, tuples
+from turnout.scaling import hot_keys
 from turnout.scaling.hot_keys import find_hot_keys
 from turnout.scaling.joins import attach_by_group, balanced_join
 from turnout.scaling.sampling import mark_exact_sample
@@ -29,6 +31,19 @@ def test_only_keys_over_the_threshold_are_hot(spark, large_spark):
     assert not find_hot_keys(skewed(spark, 300, hot_key=7), ["key"])
 
 
+def test_a_time_is_recognised_as_hot_in_any_session_zone(large_spark):
+    rows = large_spark.range(100).selectExpr("TIMESTAMP_NTZ '2024-03-31 02:30:00' AS moment")
+    assert rows.where(find_hot_keys(rows, ["moment"]).test).count() == 100
+
+
+def test_windows_slice_every_group_if_too_many_are_hot_to_list(large_spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "_MAX_HOT_KEYS", 2)
+    rows = large_spark.range(90).withColumn("key", F.col("id") % 3)
+    numbered = look_back(rows, ["key"], ["id"], totals={"place": F.lit(1)})
+    assert "Union" not in plan_of(numbered) and "_slice" in plan_of(numbered)
+    assert tuples(numbered) == [(n, n % 3, n // 3 + 1) for n in range(90)]
+
+
 def test_a_sample_finds_the_hot_key_of_a_large_table(spark):
     rows = skewed(spark, 3_000_000, hot_key=7)
     hot = find_hot_keys(rows, ["key"])

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.frames import latest_per_key, union_all
+from turnout.functions.measures import total
 from turnout.operators.resolution import LINE, timed_transfers
+from turnout.scaling.hot_keys import find_hot_keys
 from turnout.scaling.joins import balanced_join
 from turnout.scaling.windows import look_back
-from turnout.sources.scratch import materialize
+from turnout.sources.scratch import discard, materialize, supersede
 
 # Tickets with at most this many hand-overs are followed inside one array expression.
 SHORT_CHAIN = 64
@@ -85,18 +87,19 @@ def _follow_in_pages(tickets: DataFrame, hand_overs: DataFrame, page_rows: int)
     Pages cut a ticket's hand-overs by time, and show which givers deal with each other. A pass
     opens the page of the holder's next hand-over, loads the next few turns of every giver on it,
     and walks until it needs one that it did not load. Each pass makes at least one hop; chains
-    that follow the clock, or stay among the same fans, take about one pass per page.
+    that follow the clock, or stay among the same fans, take about one pass per page. Plain
+    stretches of a chain are cut short beforehand, so their times do not matter.
     """
     theirs = balanced_join(hand_overs, tickets.select(*LINE), LINE, "left_semi")
-    turns = _numbered(materialize(theirs), page_rows)
+    holders = materialize(tickets.select(*LINE, F.col("purchaser_fan_id").alias("fan_id")))
+    turns = _numbered(_past_relays(materialize(theirs), holders), page_rows)
     equal_share = page_rows / F.count("*").over(Window.partitionBy(*_PAGE))
     quotas = materialize(
         turns.groupBy(*_PAGE, "fan_id")
         .count()
         .select(*_PAGE, "fan_id", (F.col("count") + F.floor(equal_share)).alias("quota"))
     )
-    holders = tickets.select(*LINE, F.col("purchaser_fan_id").alias("fan_id"))
-    givers = turns.where(F.col("turn") == 1).select(*_GIVER, F.lit(0).alias("used"))
+    givers = materialize(turns.where(F.col("turn") == 1).select(*_GIVER, F.lit(0).alias("used")))
     next_turn, last_turn = F.col("used") + 1, F.col("used") + F.col("quota")
 
     while True:
@@ -112,27 +115,58 @@ def _follow_in_pages(tickets: DataFrame, hand_overs: DataFrame, page_rows: int)
             quotas.join(open_pages, _PAGE)
             .join(givers, _GIVER)
             .select(*_GIVER, "holder", F.explode(F.sequence(next_turn, last_turn)).alias("turn"))
-            .join(turns, _TURN)
+            .join(turns.drop("page", "length"), _TURN)
             .groupBy(*LINE)
             .applyInPandas(_walker(), _HOP_SCHEMA)
         )
         given = givers.unionByName(hops.select(*_GIVER, F.col("turn").alias("used")))
-        givers = materialize(given.groupBy(*_GIVER).agg(F.max("used").alias("used")))
+        givers = supersede(givers, given.groupBy(*_GIVER).agg(F.max("used").alias("used")))
         held = union_all([holders, hops.select(*LINE, F.col("to_fan_id").alias("fan_id"), "hop")])
-        holders = materialize(latest_per_key(held, LINE, ["hop"]).drop("hop"))
+        holders = supersede(holders, latest_per_key(held, LINE, ["hop"]).drop("hop"))
+        discard(open_pages, hops)
 
-    hops_made = givers.groupBy(*LINE).agg(F.sum("used").alias("hops"))
+    travelled = total(F.when(F.col("turn") <= F.col("used"), F.col("length"))).alias("hops")
+    hops_made = balanced_join(turns, givers, _GIVER, "inner").groupBy(*LINE).agg(travelled)
     return tickets.join(holders.withColumnRenamed("fan_id", "holder"), LINE).join(hops_made, LINE)
 
 
+def _past_relays(hand_overs: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The hand-overs of all givers but relays, with the fan each ``reaches`` in ``length`` hops.
+
+    A relay receives a ticket once, gives it away once and did not buy it, so the ticket can only
+    pass straight through. Every step doubles the number of relays that a hand-over skips.
+    """
+    roles = [
+        hand_overs.select(*LINE, F.col("from_fan_id").alias("fan_id"), F.lit(1).alias("gives")),
+        hand_overs.select(*LINE, F.col("to_fan_id").alias("fan_id"), F.lit(1).alias("receives")),
+        buyers.withColumn("buys", F.lit(1)),
+    ]
+    is_relay = (F.count("gives") == 1) & (F.count("receives") == 1) & (F.count("buys") == 0)
+    fans = materialize(union_all(roles).groupBy(*_GIVER).agg(is_relay.alias("is_relay")))
+    ways = hand_overs.withColumns({"reaches": F.col("to_fan_id"), "length": F.lit(1).cast("long")})
+    for end, flag in (("from_fan_id", "from_relay"), ("to_fan_id", "at_relay")):
+        key, hot = [*LINE, end], find_hot_keys(hand_overs, [*LINE, end])
+        ways = balanced_join(ways, fans.toDF(*key, flag), key, "inner", hot=hot)
+
+    ways = materialize(ways)
+    while not ways.where("at_relay AND NOT from_relay").isEmpty():
+        onward = ways.where("from_relay").select(
+            *LINE, F.col("from_fan_id").alias("reaches"), F.struct("*").alias("next")
+        )
+        further = {name: F.col("next")[name] for name in ("reaches", "at_relay")}
+        further["length"] = F.col("length") + F.col("next.length")
+        longer = ways.where("at_relay").join(onward, [*LINE, "reaches"]).withColumns(further)
+        ways = supersede(ways, ways.where("NOT at_relay").unionByName(longer.drop("next")))
+    return ways.where("NOT from_relay").drop("from_relay", "at_relay")
+
+
 def _numbered(hand_overs: DataFrame, page_rows: int) -> DataFrame:
     """Each hand-over with its giver as ``fan_id``, its ``turn`` among theirs, and its ``page``."""
     placed = materialize(look_back(hand_overs, LINE, _ORDER, totals={"place": F.lit(1)}))
     turns = look_back(placed, [*LINE, "from_fan_id"], ["place"], totals={"turn": F.lit(1)})
     page = F.floor((F.col("place") - 1) / page_rows).alias("page")
-    return materialize(
-        turns.select(*LINE, F.col("from_fan_id").alias("fan_id"), "turn", "to_fan_id", page)
-    )
+    ends = F.col("from_fan_id").alias("fan_id"), F.col("reaches").alias("to_fan_id")
+    return materialize(turns.select(*LINE, *ends, "turn", "length", page))
 
 
 def _walker():
@@ -148,6 +182,6 @@ def _walker():
         while waiting[holder]:
             path.append(waiting[holder].popleft())
             holder = recipients[path[-1]]
-        return loaded.iloc[path].drop(columns=["holder", "page"]).assign(hop=range(len(path)))
+        return loaded.iloc[path].drop(columns="holder").assign(hop=range(len(path)))
 
     return walk

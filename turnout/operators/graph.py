@@ -5,7 +5,7 @@ storage between steps, so a lost executor costs one step. Hubs are salted in eve
 """
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from turnout.frames import as_rows, union_all
 from turnout.functions.draws import draw_bits
 from turnout.scaling.hot_keys import HotKeys, find_hot_keys
 from turnout.scaling.joins import balanced_join
-from turnout.sources.scratch import materialize, supersede
+from turnout.sources.scratch import discard, materialize, supersede
 
 _NODE = ["node"]
 
@@ -70,37 +70,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """``node, hops, source``: every reachable node's smallest source among the nearest ones.
+def nearest_sources(links: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """``node, hops, source``: each target's smallest source among the nearest; null if it has none.
 
-    The search spreads from all ``sources`` (one column, ``node``) at once over links that run
-    both ways, until no node's route improves. Social graphs are shallow, except for tickets
-    passed down a line of people. If the search does not end early it therefore gains shortcuts
-    along such lines, twice as long in each step.
+    ``sources`` and ``targets`` have one column, ``node``. The search spreads from all sources at
+    once over links that run both ways, and stops as soon as no target's route can improve.
     """
     links = materialize(links)
     hubs = find_hot_keys(links, _NODE)
-    ways, shortcuts = links.withColumn("length", F.lit(1)), _shortcuts(links, hubs)
-    improved = materialize(
-        sources.withColumns({"hops": F.lit(0).cast("long"), "source": F.col("node")})
-    )
-    routes = improved
-    for step in count(1):
-        if improved.isEmpty():
-            return _best_routes(routes)
-        if step > _STEPS_WITHOUT_SHORTCUTS:
-            ways = union_all([ways, *islice(shortcuts, 1)])
-        offers = balanced_join(ways, improved, _NODE, "inner", hot=hubs).select(
-            F.col("neighbour").alias("node"),
-            (F.col("hops") + F.col("length")).alias("hops"),
-            "source",
-            F.lit(True).alias("is_offer"),
-        )
-        improved = materialize(_best_routes(union_all([routes, offers])).where("is_offer"))
-        improved = improved.drop("is_offer")
-        routes = routes.unionByName(improved)
-        if step % _STEPS_PER_MERGE == 0:
-            routes = materialize(_best_routes(routes))
+    ways = links.withColumn("length", F.lit(1))
+    start = sources.withColumns({"hops": F.lit(0).cast("long"), "source": F.col("node")})
+    frontiers = [materialize(start)]
+    waiting = materialize(targets.join(links.select("node").distinct(), _NODE, "semi"))
+
+    def is_open() -> bool:
+        return not (waiting.isEmpty() or frontiers[-1].isEmpty())
+
+    while len(frontiers) <= _STEPS_WITHOUT_SHORTCUTS and is_open():
+        # A neighbour of the frontier that was reached before lies in it or in the one before.
+        frontiers.append(_improved(union_all(frontiers[-2:]), frontiers[-1], ways, hubs))
+        waiting = supersede(waiting, waiting.join(frontiers[-1], _NODE, "anti"))
+    routes = union_all(frontiers)
+    if is_open():
+        routes = _far_routes(links, hubs, routes, frontiers[-1], waiting)
+    return targets.join(routes, _NODE, "left")
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -138,6 +131,49 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return all_flows.groupBy("node").agg(score.alias("score"))
 
 
+def _far_routes(
+    links: DataFrame, hubs: HotKeys, routes: DataFrame, improved: DataFrame, waiting: DataFrame
+) -> DataFrame:
+    """Carry a search on for the ``waiting`` targets that its frontier is connected to at all.
+
+    Social graphs are shallow, except for tickets passed down a line of people. The search therefore
+    gains shortcuts along such lines, twice as long in each step.
+    """
+    components = materialize(connected_components(links))
+    searched = components.join(improved, _NODE, "semi").select("component").distinct()
+    in_reach = balanced_join(components, searched, ["component"], "left_semi")
+    waiting = supersede(waiting, waiting.join(in_reach, _NODE, "semi"))
+    discard(components)
+
+    ways, shortcuts = links.withColumn("length", F.lit(1)), _shortcuts(links, hubs)
+    stored = [materialize(routes)]
+    while not waiting.isEmpty():
+        ways = union_all([ways, *islice(shortcuts, 1)])
+        improved = _improved(union_all(stored), improved, ways, hubs)
+        if len(stored) == _STEPS_PER_MERGE:
+            spent, stored = stored, [materialize(_best_routes(union_all(stored)))]
+            discard(*spent)
+        stored.append(improved)
+        # Every later offer is longer than the shortest route that has just improved.
+        (shortest,) = improved.agg(F.min("hops")).first()
+        if shortest is None:
+            break
+        final = union_all(stored).where(F.col("hops") <= shortest)
+        waiting = supersede(waiting, waiting.join(final, _NODE, "anti"))
+    return _best_routes(union_all(stored))
+
+
+def _improved(known: DataFrame, frontier: DataFrame, ways: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The stored routes that go one way beyond the frontier and beat any ``known`` route."""
+    offers = balanced_join(ways, frontier, _NODE, "inner", hot=hubs).select(
+        F.col("neighbour").alias("node"),
+        (F.col("hops") + F.col("length")).alias("hops"),
+        "source",
+        F.lit(True).alias("is_offer"),
+    )
+    return materialize(_best_routes(union_all([known, offers])).where("is_offer").drop("is_offer"))
+
+
 def _best_routes(routes: DataFrame) -> DataFrame:
     """Each node's least row. Nulls come first, so a known route beats an equal offer."""
     best = F.min(F.struct(*routes.columns[1:])).alias("best")

@@ -48,15 +48,9 @@ def referral_paths(transfers: DataFrame, holder_fixtures: DataFrame) -> DataFram
     """
     holders = materialize(holder_fixtures.withColumnRenamed("fan_id", "node"))
     is_lapsed = F.col("resolved_fixtures") == 0
-    nearest = graph.nearest_sources(
-        graph.both_ways(_towards_givers(transfers)), holders.where(~is_lapsed).select("node")
-    )
-    return (
-        holders.where(is_lapsed)
-        .join(nearest, "node", "left")
-        .select("node", "hops", "source")
-        .toDF("fan_id", "hops", "nearest_active_fan_id")
-    )
+    active, lapsed = (holders.where(side).select("node") for side in (~is_lapsed, is_lapsed))
+    nearest = graph.nearest_sources(graph.both_ways(_towards_givers(transfers)), active, lapsed)
+    return nearest.toDF("fan_id", "hops", "nearest_active_fan_id")
 
 
 def _towards_givers(transfers: DataFrame) -> DataFrame:
