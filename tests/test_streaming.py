@@ -8,14 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.awkward import awkward_tables
-from tests.support.sessions import session_with
+from tests.support.sessions import AS_IF_LARGE, plan_of, session_with
 from tests.support.tables import assert_same_rows, specified, tuples, write_estate, write_table
-from turnout.operators import webhooks
+from turnout.operators import resolution, webhooks
 from turnout.plans import live
 from turnout.plans.season import Season
 from turnout.sources.estate import read_table, stream_table
+from turnout.sources.scratch import scratch_scope
 from turnout.streaming.attendance_store import AttendanceStore
 from turnout.streaming.feeds import CurrentLines
+from turnout.streaming.narrowing import TicketLookup
 from turnout.streaming.tills import SpendSessions
 from turnout.streaming.turnstiles import RepeatScanAlerts
 
@@ -141,8 +143,24 @@ def test_refreshed_attendance_equals_a_rebuild_and_stays_put(spark, awkward_seas
     )
     new_scans = webhooks.latest_scans(webhooks.check_deliveries(season.table("scan_webhook")))
     store = AttendanceStore(spark, str(tmp_path / "out"))
-    store.rebuild(season)
+    store.seed(season)
     for is_repeat in (False, True):
         moves = store.refresh(season, new_scans, season.table("ticket_line_change"))
         assert moves.isEmpty() == is_repeat
         assert_same_rows(store.read(), specified(corrected, "fan_attendance"))
+
+
+def test_small_batches_look_their_tickets_up_instead_of_reading_all(spark, awkward_season):
+    season = Season.read(session_with(spark, AS_IF_LARGE), awkward_season)
+    lookup = TicketLookup(season.lines, season.transfers)
+    for condition in ("scan_id % 2 = 0", "scan_id IS NULL"):
+        with scratch_scope(spark):
+            batch = season.scans.where(condition)
+            lines, transfers = lookup.of(batch)
+            assert_same_rows(
+                resolution.resolve_scans(batch, lines, transfers),
+                resolution.resolve_scans(batch, season.lines, season.transfers),
+            )
+    for rows in lookup.of(season.scans):
+        assert "In(barcode_hash" in plan_of(rows).partition("PushedFilters")[2]
+        assert not rows.isEmpty()

@@ -8,6 +8,9 @@ is still a visit, so it is kept and marked, and it is never credited to anyone.
 ``barcode_visits`` and ``credit_visits`` instead, which collapse repeats before the first join.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +32,21 @@ SEAT = ["ticket_line_id", "product_id"]
 BARCODE_VISIT = ["ticket_identifier", "product_id"]
 FAN_VISIT = ["fan_id", "product_id"]
 
+RESOLVED_SCAN = """scan_id long, product_id long, gate string, ticket_identifier string,
+    ticket_line_id long, purchaser_fan_id long, attendee_fan_id long, resolution string"""
+
+_SCAN = ["scan_id", "product_id", "gate", "ticket_identifier"]
+
 
-def resolve_scans(scans: DataFrame, lines: DataFrame, transfers: DataFrame) -> DataFrame:
+def resolve_scans(
+    scans: DataFrame, lines: DataFrame, transfers: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
     """Every scan with its line, purchaser, ``attendee_fan_id`` and ``resolution``.
 
     Competing records all count: a barcode on several lines, or several transfers of one
-    line, give one row for each combination.
+    line, give one row for each combination. ``carry`` names more columns of the scans to keep.
     """
-    return _resolve(scans, lines, transfers, fans_out=True)
+    return _resolve(scans.select(*_SCAN, *carry), lines, transfers, fans_out=True)
 
 
 def resolve_scans_latest(scans: DataFrame, lines: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -47,7 +57,7 @@ def resolve_scans_latest(scans: DataFrame, lines: DataFrame, transfers: DataFram
     )
     named = timed_transfers(transfers).drop("from_fan_id")
     latest_transfers = latest_per_key(named, SEAT, ["transferred_at", "to_fan_id"])
-    return _resolve(scans, newest_lines, latest_transfers, fans_out=False)
+    return _resolve(scans.select(_SCAN), newest_lines, latest_transfers, fans_out=False)
 
 
 def resolution_breakdown(resolved: DataFrame) -> DataFrame:
@@ -114,14 +124,14 @@ def fan_attendance(credits: DataFrame) -> DataFrame:
 
 
 def _resolve(scans: DataFrame, lines: DataFrame, transfers: DataFrame, fans_out: bool) -> DataFrame:
-    scans = scans.select("scan_id", "product_id", "gate", "ticket_identifier")
     tickets = _tickets(lines)
     hot_barcodes = find_hot_keys(scans, BARCODE)
     hot_lines = hot_barcodes.carried_to(tickets, LINE)
 
-    rows = balanced_join(scans, tickets, BARCODE, hot=hot_barcodes, fans_out=fans_out)
-    rows = balanced_join(rows, _borrowers(transfers), SEAT, hot=hot_lines, fans_out=fans_out)
-    rows = balanced_join(rows, _new_owners(transfers), LINE, hot=hot_lines, fans_out=fans_out)
+    join = partial(balanced_join, fans_out=fans_out, row_id=["scan_id"])
+    rows = join(scans, tickets, BARCODE, hot=hot_barcodes, right_row_id=LINE)
+    rows = join(rows, _borrowers(transfers), SEAT, hot=hot_lines)
+    rows = join(rows, _new_owners(transfers), LINE, hot=hot_lines)
     return rows.select(*scans.columns, *_outcome())
 
 

@@ -54,11 +54,13 @@ def of_known_fans(totals: DataFrame, fans: DataFrame) -> DataFrame:
     return totals.join(fans.select("fan_id"), "fan_id", "semi")
 
 
-def attribute_cashless(cashless: DataFrame, fans: DataFrame) -> DataFrame:
-    """Every till event with its fan, or with the reason why it has none."""
+def attribute_cashless(
+    cashless: DataFrame, fans: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Every till event with its fan or the reason why it has none, and any columns to ``carry``."""
+    kept = ["cashless_id", "product_id", *carry]
     events = cashless.select(
-        "cashless_id",
-        "product_id",
+        *kept,
         F.isnotnull("order_reference").alias("has_reference"),
         referenced_fan(F.col("order_reference")).alias("claimed_fan_id"),
         F.when(is_purchase(), F.col("value_cents")).alias("spend_cents"),
@@ -70,8 +72,8 @@ def attribute_cashless(cashless: DataFrame, fans: DataFrame) -> DataFrame:
         .when(F.isnull("fan_id"), "unattributable_unknown_fan")
         .otherwise("resolved")
     )
-    return balanced_join(events, known, ["claimed_fan_id"]).select(
-        "cashless_id", "product_id", "fan_id", attribution.alias("attribution"), "spend_cents"
+    return balanced_join(events, known, ["claimed_fan_id"], row_id=["cashless_id"]).select(
+        *kept, "fan_id", attribution.alias("attribution"), "spend_cents"
     )
 
 

@@ -58,12 +58,17 @@ def merge_ticket_line_changes(
 
 
 def refresh_attendance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store attendance, update it for late scans and ticket corrections, and list what moved."""
+    """Store attendance, update it for late scans and ticket corrections, and list what moved.
+
+    An ``output`` belongs to one estate. A later run on it applies only what the feeds have gained,
+    and lists all moves since the first.
+    """
     season = Season.read(spark, data_dir)
     store = AttendanceStore(spark, output or scratch_folder(spark, "attendance"))
-    store.rebuild(season)
+    store.seed(season)
     new_scans = webhooks.latest_scans(webhooks.check_deliveries(season.table("scan_webhook")))
-    return store.refresh(season, new_scans, season.table("ticket_line_change"))
+    store.refresh(season, new_scans, season.table("ticket_line_change"))
+    return store.moves()
 
 
 def stream_resolve_scans(

@@ -48,7 +48,7 @@ def unattributable_in_window(
 ) -> DataFrame:
     """Count the recent visits that no query can credit, because the barcode was never captured."""
     season = Season.read(spark, data_dir).with_window(window)
-    return segments.unattributable_in_window(season.scans, season.window)
+    return segments.unattributable_in_window(season.in_window.scans, season.window)
 
 
 def segment_error_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout.operators import cleaning, resolution
 from turnout.sources.estate import Estate, table_path
+from turnout.sources.layout import PART, in_parts, pruned_by_product
 from turnout.sources.versions import publish_and_read, published_folder
 
 
@@ -30,6 +31,7 @@ def publish_layer(spark: SparkSession, estate: Estate, output: str | None = None
         resolution.resolve_scans(estate.scans, estate.lines, estate.transfers),
     ]
     if output:
+        tables[-1] = in_parts(tables[-1], estate.products)
         tables = publish_and_read(spark, output, dict(zip(_TABLES, tables))).values()
     return _define_views(spark, *tables)
 
@@ -37,12 +39,15 @@ def publish_layer(spark: SparkSession, estate: Estate, output: str | None = None
 def open_layer(spark: SparkSession, output: str) -> ResolvedLayer:
     """Define the views in this session on the layer that some run last stored at ``output``."""
     folder = published_folder(spark, output)
-    return _define_views(spark, *[spark.read.parquet(table_path(folder, name)) for name in _TABLES])
+    payments, lines, scans = (table_path(folder, name) for name in _TABLES)
+    resolved = spark.read.schema(f"{resolution.RESOLVED_SCAN}, {PART} long").parquet(scans)
+    return _define_views(spark, spark.read.parquet(payments), spark.read.parquet(lines), resolved)
 
 
 def _define_views(
     spark: SparkSession, payments: DataFrame, lines: DataFrame, scans: DataFrame
 ) -> ResolvedLayer:
+    scans = pruned_by_product(scans)
     layer = ResolvedLayer(payments, lines, scans, resolution.fan_attendance(scans))
     for name, rows in layer._asdict().items():
         rows.createOrReplaceTempView(name)

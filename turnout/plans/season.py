@@ -4,7 +4,6 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from turnout.operators import catalogue, cleaning, fan_records, histories, resolution, segments
 from turnout.sources.estate import Estate
@@ -46,7 +45,7 @@ class Season(Estate):
 
     @cached_property
     def in_window(self) -> Self:
-        return self.replacing(access_scan=self.scans.where(F.col("product_id").isin(self.window)))
+        return self.replacing(access_scan=self.scans_at(self.window))
 
     @cached_property
     def clean_lines(self) -> DataFrame:

@@ -1,14 +1,25 @@
 """The raw tables, read under their declared schemas from ``<folder>/<table>.parquet``."""
 
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import cache, reduce
+from operator import or_
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from turnout.sources.files import is_folder
+from turnout.sources.layout import PART, at_products
 from turnout.sources.schemas import ESTATE_SCHEMAS, SCHEMAS
 
+# For each column type, a SQL value that no delivery holds and that sorts after what they do hold.
+_ABSENT = {
+    "bigint": "9223372036851937541L",
+    "double": "1.7976931348519375E308D",
+    "string": "'\U0010fffd absent column'",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies: either one Parquet file or a folder of them."""
@@ -17,7 +28,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A raw table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return Estate.read(spark, folder).table(name)
 
 
 def stream_table(
@@ -29,31 +40,53 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_folder(spark, table_path(folder, name)):
-        return reader.parquet(table_path(folder, name))
+        return reader.parquet(table_path(folder, name)).drop(PART)
     # A file stream takes a folder or a glob, so a lone file is named by a glob that only it fits.
     return reader.parquet(table_path(folder, "{" + name + "}"))
 
 
 def missing_columns(spark: SparkSession, folder: str, name: str) -> list[str]:
-    """The declared columns that a delivered table lacks, which Spark would read as nulls."""
-    delivered = spark.read.parquet(table_path(folder, name)).columns
-    return [column for column in SCHEMAS[name].names if column not in delivered]
+    """The declared columns that any file of a delivered table lacks and Spark would read as nulls.
+
+    Each column is given a default value, which shows wherever a file lacks it. The footers of
+    complete files rule that value out, so executors skip their rows.
+    """
+    path = table_path(folder, name)
+    absent = {field: _ABSENT[field.dataType.simpleString()] for field in SCHEMAS[name]}
+    with_defaults = StructType(
+        [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": v}) for f, v in absent.items()]
+    )
+    lacks = {field.name: F.col(field.name) == F.expr(value) for field, value in absent.items()}
+    incomplete = spark.read.schema(with_defaults).parquet(path).where(reduce(or_, lacks.values()))
+    found = incomplete.agg(*[F.some(test).alias(column) for column, test in lacks.items()]).first()
+    # A table without rows shows nothing, but has columns all the same.
+    delivered = spark.read.parquet(path).columns
+    return [column for column in lacks if found[column] or column not in delivered]
 
 
 class Estate:
     """One club's tables. Each is opened on first use, so a job needs only those it reads."""
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
-        self.table = cache(open_table)
+        self._open = cache(open_table)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Self:
         """The estate that lies in a folder."""
-        return cls(lambda name: read_table(spark, folder, name))
+        return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
 
     def replacing(self, **tables: DataFrame) -> Self:
         """The same estate with some tables, given by name, swapped for others."""
-        return type(self)(lambda name: tables[name] if name in tables else self.table(name))
+        return type(self)(lambda name: tables[name] if name in tables else self._open(name))
+
+    def table(self, name: str) -> DataFrame:
+        """A table with its declared columns."""
+        rows = self._open(name)
+        return rows.drop(PART) if PART in rows.columns else rows
+
+    def scans_at(self, product_ids: Sequence[int]) -> DataFrame:
+        """The scans at some catalogue products. Of a loaded estate, only their parts are opened."""
+        return at_products(self._open("access_scan"), product_ids)
 
     def tables(self) -> dict[str, DataFrame]:
         """The seven tables by name."""

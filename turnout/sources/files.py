@@ -40,10 +40,11 @@ def input_bytes(rows: DataFrame, max_files: int) -> int | None:
     return sum(system.getFileStatus(path).getLen() for system, path in located)
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, failing if it is there already."""
-    system, path = _locate(spark, location)
-    system.create(path, False).close()
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, failing if it is there already."""
+    system, path = _locate(spark, folder)
+    if system.exists(path) or not system.mkdirs(path):
+        raise OSError(f"Could not create {folder}")
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
@@ -61,7 +62,7 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
 
 
 def remove_own_folder(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
-    """Remove a scratch folder that this application made, now or when the application ends."""
+    """Remove a folder that this application made, now or when the application ends."""
     system, path = _locate(spark, folder)
     if at_exit:
         system.deleteOnExit(path)

@@ -10,7 +10,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.session import using_setting
-from turnout.sources.files import remove_own_folder
+from turnout.sources.files import make_folder, remove_own_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -19,8 +19,11 @@ _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path for a new folder under the cluster's shared checkpoint folder."""
-    return f"{_shared_root(spark)}/turnout-{purpose}-{uuid.uuid4().hex}"
+    """A new, empty folder under the shared checkpoint folder, removed when the application ends."""
+    folder = _unused_path(spark, purpose)
+    make_folder(spark, folder)
+    remove_own_folder(spark, folder, at_exit=True)
+    return folder
 
 
 def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
@@ -30,7 +33,7 @@ def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     until they are discarded, or else until the enclosing ``scratch_scope`` or the application ends.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    folder = _unused_path(spark, "rows")
     # The write fails if the folder exists, so only a folder made right here is ever removed.
     rows.write.mode("errorifexists").parquet(folder, compression=compression)
     if (made := _made_in_scope.get(None)) is not None:
@@ -76,6 +79,10 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return using_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{_shared_root(spark)}/turnout-{purpose}-{uuid.uuid4().hex}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
 

@@ -1,11 +1,12 @@
 """Parquet tables that jobs add to or update, batch by batch.
 
-A write stores only the batch's own rows, so its cost does not grow with the table. Writers that
-may repeat a batch, such as a restarted stream, pass a rising ``version``: a version that is
-already published is skipped.
+A write stores only the batch's own rows, and small versions are merged from time to time so that
+readers open few folders. Writers that may repeat a batch, such as a restarted stream, pass a rising
+``version``: a version that is already published is skipped.
 """
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from turnout.frames import latest_per_key, without_keys_of
 from turnout.sources.scratch import materialize
-from turnout.sources.versions import INCREMENT, MERGED, SNAPSHOT, Version, VersionedFolder
+from turnout.sources.versions import Version, VersionedFolder
 
 _CHANGE_FIELDS = [StructField("_removed", BooleanType()), StructField("_version", LongType())]
 
@@ -39,9 +40,9 @@ class StoredTable:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, number: int, builds_on: Sequence[Version] = ()) -> None:
         if number >= self.versions.next_number():
-            with self.versions.publishing(number, kind) as folder:
+            with self.versions.publishing(number, builds_on) as folder:
                 rows.write.parquet(folder)
 
     def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
@@ -49,19 +50,50 @@ class StoredTable:
 
 
 class AppendTable(StoredTable):
-    """A table that only grows."""
+    """A table that only grows.
+
+    Whenever ``fan_in`` versions share a tier they are merged into one of the next, in order of
+    ``cluster_by`` so that filters on those columns skip most of it. Both the folders to read and
+    the times that a row is rewritten grow only with the logarithm of the number of batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        cluster_by: Sequence[str] = (),
+        fan_in: int = 8,
+    ):
+        super().__init__(spark, root, schema)
+        self.cluster_by = list(cluster_by)
+        self.fan_in = fan_in
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add rows and return their stored copy."""
         number = self._number(version)
-        self._write(self._typed(rows), number, INCREMENT)
-        written = [entry for entry in self.versions.published() if entry.number == number]
-        return self._scan(written, self.schema)
+        if number >= self.versions.next_number():
+            self._write(self._typed(rows), number, self._merge_full_tiers())
+        as_written = (v for v in self.versions.newest_first() if (v.number, v.tier) == (number, 0))
+        return self._scan(list(islice(as_written, 1)), self.schema)
 
     def read(self) -> DataFrame:
         """All rows added so far."""
         return self._scan(self.versions.current(), self.schema)
 
+    def _merge_full_tiers(self) -> list[Version]:
+        """The current versions, once no tier is full."""
+        while True:
+            current = self.versions.current()
+            older, newest = current[: -self.fan_in], current[-self.fan_in :]
+            if len(newest) < self.fan_in or newest[0].tier != newest[-1].tier:
+                return current
+            rows = self._scan(newest, self.schema).hint("rebalance", *self.cluster_by)
+            if self.cluster_by:
+                rows = rows.sortWithinPartitions(*self.cluster_by)
+            with self.versions.publishing(newest[-1].number, older, newest[-1].tier + 1) as folder:
+                rows.write.parquet(folder)
+
 
 class KeyedTable(StoredTable):
     """A table with one row per key, in which the last write wins. Null is a key like any other.
@@ -84,7 +116,7 @@ class KeyedTable(StoredTable):
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole table."""
-        self._write(self._typed(rows), self._number(version), SNAPSHOT)
+        self._write(self._typed(rows), self._number(version))
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless it has been started before."""
@@ -104,13 +136,13 @@ class KeyedTable(StoredTable):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(number).cast("long"))
         if len(current) <= self.compact_after:
-            self._write(changes, number, INCREMENT)
+            self._write(changes, number, current)
             return
 
         snapshot, earlier = self._layers(current)
         merged = latest_per_key(earlier.unionByName(changes), self.key, ["_version"])
         if earlier.count() < _REWRITE_SHARE * snapshot.count():
-            self._write(merged, number, MERGED)
+            self._write(merged, number, current[:1])
         else:
             self.replace(self._overlay(snapshot, merged), number)
 

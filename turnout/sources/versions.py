@@ -1,12 +1,16 @@
 """Publishing output so that readers see all of a write or none of it.
 
 Each write goes to a new folder, and an empty marker file publishes it afterwards. A job that is
-stopped halfway leaves only an unpublished folder, which nobody reads. Nothing is overwritten or
-deleted, so a reader of the previous version is never disturbed.
+stopped halfway leaves only an unpublished folder, which nobody reads. Nothing is overwritten, so a
+reader of the previous version is not disturbed.
+
+A version lists the earlier ones that still count, and markers are filed in nested groups. Finding
+the current state thus takes the same few short listings however many versions there have been.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -15,19 +19,29 @@ from pyspark.sql import DataFrame, SparkSession
 from turnout.concurrency import concurrently
 from turnout.sources import files
 from turnout.sources.estate import table_path
+from turnout.sources.layout import write_parts
+
+# If set, a folder that this application wrote is removed once it has been superseded for this many
+# further versions. Folders from other runs are never removed.
+RETENTION_SETTING = "spark.turnout.keepSupersededVersions"
 
-# The kinds of version: one that replaces all before it, one that adds to them, and one that
-# replaces the increments since the last snapshot.
-SNAPSHOT = "snapshot"
-INCREMENT = "increment"
-MERGED = "merged"
+_BUILDS_ON = "_builds_on"
+_GROUP_SIZE = 256
+
+# For each location, the folders written under retention and the last publication that used each.
+_last_used: dict[str, dict[str, int]] = defaultdict(dict)
 
 
 class Version(NamedTuple):
-    """One published write."""
+    """One published write.
+
+    ``sequence`` counts all publications. ``number`` is the writer's own, such as a batch id, and
+    ``tier`` says how often the rows have been merged.
+    """
 
+    sequence: int
     number: int
-    kind: str
+    tier: int
     folder: str
 
 
@@ -38,50 +52,75 @@ class VersionedFolder:
         self.spark = spark
         self.root = root
 
-    def published(self) -> list[Version]:
-        """All published versions, oldest first."""
-        versions = []
-        for name in files.child_names(self.spark, f"{self.root}/_published"):
-            number, kind, _ = name.split("-")
-            versions.append(Version(int(number), kind, f"{self.root}/{name}"))
-        return versions
+    def newest_first(self) -> Iterator[Version]:
+        """All published versions. Older ones are listed only if they are asked for."""
+        return self._marked_under(f"{self.root}/_published")
 
     def current(self) -> list[Version]:
-        """The latest snapshot and the increments since; older versions are no longer read."""
-        versions = []
-        for version in self.published():
-            kept = {SNAPSHOT: 0, MERGED: 1, INCREMENT: len(versions)}[version.kind]
-            versions[kept:] = [version]
-        return versions
+        """The versions that the latest one builds on, oldest first, and that one itself."""
+        if (latest := next(self.newest_first(), None)) is None:
+            return []
+        names = files.read_bytes(self.spark, f"{latest.folder}/{_BUILDS_ON}").decode().split()
+        return [*map(self._version, names), latest]
 
     def next_number(self) -> int:
         """The number that follows the last published one, starting at 0."""
-        return max((version.number + 1 for version in self.published()), default=0)
+        return next((version.number + 1 for version in self.newest_first()), 0)
 
     @contextmanager
-    def publishing(self, number: int, kind: str) -> Iterator[str]:
-        """Give a new folder to write to, and publish it if the block ends without an error."""
-        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        yield f"{self.root}/{name}"
-        files.create_marker(self.spark, f"{self.root}/_published/{name}")
+    def publishing(
+        self, number: int, builds_on: Sequence[Version] = (), tier: int = 0
+    ) -> Iterator[str]:
+        """Give a new folder to write to, and publish it if the block ends without an error.
+
+        It supersedes every version that it does not build on.
+        """
+        sequence = next((version.sequence + 1 for version in self.newest_first()), 0)
+        name = f"{sequence:010d}-{number}-{tier}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/{name}"
+        yield folder
+        names = [version.folder.rpartition("/")[2] for version in builds_on]
+        files.write_bytes(self.spark, f"{folder}/{_BUILDS_ON}", "\n".join(names).encode())
+        outer, inner = divmod(sequence // _GROUP_SIZE, _GROUP_SIZE)
+        files.write_bytes(self.spark, f"{self.root}/_published/{outer:05d}/{inner:03d}/{name}", b"")
+        self._apply_retention(sequence, folder, builds_on)
+
+    def _apply_retention(self, sequence: int, written: str, builds_on: Sequence[Version]) -> None:
+        if (keep := self.spark.conf.get(RETENTION_SETTING, None)) is None:
+            return
+        own = _last_used[self.root]
+        own[written] = sequence
+        own.update({version.folder: sequence for version in builds_on if version.folder in own})
+        oldest_kept = sequence - max(int(keep), 0)
+        for folder in [folder for folder, used in own.items() if used < oldest_kept]:
+            files.remove_own_folder(self.spark, folder)
+            del own[folder]
+
+    def _marked_under(self, group: str) -> Iterator[Version]:
+        for name in reversed(files.child_names(self.spark, group)):
+            if name.isdigit():
+                yield from self._marked_under(f"{group}/{name}")
+            else:
+                yield self._version(name)
+
+    def _version(self, name: str) -> Version:
+        return Version(*map(int, name.split("-")[:3]), f"{self.root}/{name}")
 
 
 def publish_tables(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> str:
     """Replace the tables at a location, all at once, and return the folder that now holds them."""
     location = VersionedFolder(spark, root)
-    with location.publishing(location.next_number(), SNAPSHOT) as folder:
-        concurrently(
-            spark, lambda name: tables[name].write.parquet(table_path(folder, name)), tables
-        )
+    with location.publishing(location.next_number()) as folder:
+        paths = {name: table_path(folder, name) for name in tables}
+        concurrently(spark, lambda name: write_parts(tables[name], paths[name]), tables)
     return folder
 
 
 def published_folder(spark: SparkSession, root: str) -> str:
     """The folder that holds the tables last published at a location."""
-    versions = VersionedFolder(spark, root).published()
-    if not versions:
-        raise FileNotFoundError(f"Nothing has been published at {root}")
-    return versions[-1].folder
+    for latest in VersionedFolder(spark, root).newest_first():
+        return latest.folder
+    raise FileNotFoundError(f"Nothing has been published at {root}")
 
 
 def publish_and_read(

@@ -22,18 +22,21 @@ class AttendanceStore:
         self.credits = KeyedTable(
             spark, f"{output}/credits", f"ticket_identifier string, {visit}", _CREDIT
         )
+        change = f"{visit}, first_change string, change_type string"
+        self.changes = KeyedTable(spark, f"{output}/changes", change, FAN_VISIT)
 
-    def rebuild(self, estate: Estate) -> None:
-        """Store the attendance of an estate in place of whatever was stored."""
-        self.credits.replace(changes.barcode_credits(estate.scans, estate.lines, estate.transfers))
-        self.attendance.replace(self.credits.read().select(*FAN_VISIT).distinct())
+    def seed(self, estate: Estate) -> None:
+        """Store the attendance of an estate, unless that has been done before."""
+        if not self.credits.exists():
+            self.credits.seed(changes.barcode_credits(estate.scans, estate.lines, estate.transfers))
+        self.attendance.seed(self.credits.read().select(*FAN_VISIT).distinct())
 
     def refresh(self, estate: Estate, new_scans: DataFrame, line_changes: DataFrame) -> DataFrame:
         """Apply corrections to the estate that is stored, and return the visits that moved.
 
         ``new_scans`` has one row for each late or corrected scan. Only the barcodes that a
-        correction touches are resolved again. Attendance is written before its credits, so a
-        refresh that was stopped between the two is completed by running it again.
+        correction touches are resolved again. Their credits are written last, so a refresh that
+        was stopped is completed by running it again, and one that was completed writes nothing.
         """
         new_scans = materialize(new_scans.select("scan_id", *BARCODE_VISIT))
         new_lines = materialize(changes.line_replacements(line_changes))
@@ -49,7 +52,10 @@ class AttendanceStore:
         fresh = changes.barcode_credits(scans, materialize(lines), estate.transfers)
         shifts = materialize(changes.credit_shifts(changes.with_barcodes(stored, barcodes), fresh))
         moves = materialize(changes.moved_visits(stored, shifts))
+        if shifts.isEmpty():
+            return moves
 
+        self._log(moves)
         is_added, is_gained = F.col("change_type") == changes.ADDED, F.col("shift") > 0
         self.attendance.upsert(moves.where(is_added), removed=moves.where(~is_added))
         self.credits.upsert(shifts.where(is_gained), removed=shifts.where(~is_gained))
@@ -58,3 +64,16 @@ class AttendanceStore:
     def read(self) -> DataFrame:
         """``fan_id, product_id`` of every visit."""
         return self.attendance.read()
+
+    def moves(self) -> DataFrame:
+        """The visits that all refreshes together have added or removed since the seed."""
+        lasting = self.changes.read().where(F.col("change_type") == F.col("first_change"))
+        return lasting.drop("first_change")
+
+    def _log(self, moves: DataFrame) -> None:
+        """Note each visit's latest move beside its first, which tells how it was seeded."""
+        visit = F.struct(*FAN_VISIT).alias("visit")
+        earlier = self.changes.read().select(visit, "first_change")
+        both = moves.select("*", visit).join(earlier, "visit", "left")
+        first = F.coalesce("first_change", "change_type")
+        self.changes.upsert(both.withColumn("first_change", first))

@@ -3,6 +3,9 @@
 This only saves work: a batch that is too large or too varied gets the tables whole.
 """
 
+from contextvars import Context
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from turnout.scaling.joins import balanced_join
 from turnout.sources.scratch import materialize
 
 _MAX_PUSHED_PRODUCTS = 64
-_MAX_BROADCAST_SCANS = 500_000
+_MAX_PUSHED_BARCODES = 10_000
 
 
 def at_products_of(history: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -23,23 +26,38 @@ def at_products_of(history: DataFrame, fresh: DataFrame) -> DataFrame:
     return history.where(F.col("product_id").isin([row.product_id for row in products]))
 
 
-def tickets_of(
-    scans: DataFrame, lines: DataFrame, transfers: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The lines and transfers that some scans can lead to, found without shuffling all lines.
+class TicketLookup:
+    """The lines and transfers that a batch of scans can lead to.
 
-    Barcodes are broadcast as hashes, so the count bounds the size. A collision only keeps a line
-    that was not needed.
+    At the first small batch, both are stored once in order of their barcode's hash. From then on
+    a batch pushes its hashes into Parquet, which skips every page that holds none of them. A
+    collision only keeps a line that was not needed.
     """
-    if is_small(lines) or _has_more_rows(scans, _MAX_BROADCAST_SCANS):
-        return lines, transfers
-    barcode_hash = F.xxhash64(*BARCODE)
-    wanted = F.broadcast(scans.select(barcode_hash.alias("wanted")).distinct())
-    scanned = lines.join(wanted, barcode_hash == F.col("wanted"), "semi")
-    scanned = materialize(scanned.select(*LINE, *BARCODE, "purchaser_fan_id"))
-    return scanned, balanced_join(transfers, scanned.select(*LINE), LINE, "left_semi")
-
-
-def _has_more_rows(rows: DataFrame, limit: int) -> bool:
-    """Unlike a count, this stops reading once the limit is passed."""
-    return bool(rows.select(F.lit(1)).offset(limit).take(1))
+
+    def __init__(self, lines: DataFrame, transfers: DataFrame):
+        self.lines = lines
+        self.transfers = transfers
+
+    def of(self, scans: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lines and the transfers to resolve these scans against."""
+        if is_small(self.lines):
+            return self.lines, self.transfers
+        hashes = scans.select(F.xxhash64(*BARCODE)).take(_MAX_PUSHED_BARCODES + 1)
+        if len(hashes) > _MAX_PUSHED_BARCODES:
+            return self.lines, self.transfers
+        # As text, the list reaches the JVM in one call instead of one per value.
+        wanted = ", ".join({f"{value}L" for (value,) in hashes}) or "NULL"
+        lines, transfers = (rows.where(f"barcode_hash IN ({wanted})") for rows in self._by_hash)
+        return lines.drop("barcode_hash"), transfers.drop("barcode_hash")
+
+    @cached_property
+    def _by_hash(self) -> tuple[DataFrame, DataFrame]:
+        def stored(rows: DataFrame) -> DataFrame:
+            in_order = rows.repartitionByRange("barcode_hash", F.xxhash64("*"))
+            # A fresh context, because these must outlive the scratch scope of the batch.
+            return Context().run(materialize, in_order.sortWithinPartitions("barcode_hash"))
+
+        scannable = self.lines.select(*LINE, *BARCODE, "purchaser_fan_id").dropna(subset=BARCODE)
+        lines = stored(scannable.withColumn("barcode_hash", F.xxhash64(*BARCODE)))
+        hashes = lines.select(*LINE, "barcode_hash")
+        return lines, stored(balanced_join(self.transfers, hashes, LINE, "inner"))

@@ -12,7 +12,7 @@ from turnout.scaling.joins import balanced_join
 from turnout.sources.scratch import materialize
 from turnout.sources.tables import AppendTable, KeyedTable
 from turnout.streaming.live_table import LiveTable
-from turnout.streaming.narrowing import at_products_of, tickets_of
+from turnout.streaming.narrowing import TicketLookup, at_products_of
 
 _TOTALS = "purchases long, spend_cents long"
 
@@ -77,10 +77,9 @@ class EntryToPurchase(LiveTable):
         super().__init__(output, KeyedTable(spark, f"{output}/visits", self.SCHEMA, FAN_VISIT))
         entry = f"{self._VISIT}, entered_at timestamp_ntz"
         purchase = f"{self._VISIT}, bought_at timestamp_ntz, value_cents long"
-        self.entries = AppendTable(spark, f"{output}/entries", entry)
-        self.purchases = AppendTable(spark, f"{output}/purchases", purchase)
-        self.lines = lines
-        self.transfers = transfers
+        self.entries = AppendTable(spark, f"{output}/entries", entry, ["product_id"])
+        self.purchases = AppendTable(spark, f"{output}/purchases", purchase, ["product_id"])
+        self.tickets = TicketLookup(lines, transfers)
         self.fans = fans
 
     def prepare(self, scans: DataFrame, cashless: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ class EntryToPurchase(LiveTable):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         scans, cashless = batch.where("is_scan"), batch.where(~F.col("is_scan"))
-        lines, transfers = tickets_of(scans, self.lines, self.transfers)
+        lines, transfers = self.tickets.of(scans)
         news = {
             self.entries: sessions.entry_times(scans, lines, transfers),
             self.purchases: sessions.timed_purchases(cashless),

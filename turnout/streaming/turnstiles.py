@@ -13,22 +13,21 @@ from turnout.scaling.joins import balanced_join
 from turnout.sources.scratch import materialize
 from turnout.sources.tables import AppendTable, KeyedTable
 from turnout.streaming.live_table import LiveTable
-from turnout.streaming.narrowing import at_products_of, tickets_of
+from turnout.streaming.narrowing import TicketLookup, at_products_of
 
 
 class ResolvedScans(LiveTable):
     """Scans resolved against the stored tickets and transfers as they arrive."""
 
-    SCHEMA = """scan_id long, product_id long, gate string, ticket_identifier string,
-        ticket_line_id long, purchaser_fan_id long, attendee_fan_id long, resolution string"""
+    SCHEMA = resolution.RESOLVED_SCAN
 
     def __init__(self, spark: SparkSession, output: str, lines: DataFrame, transfers: DataFrame):
-        super().__init__(output, AppendTable(spark, f"{output}/resolved_scans", self.SCHEMA))
-        self.lines = lines
-        self.transfers = transfers
+        table = AppendTable(spark, f"{output}/resolved_scans", self.SCHEMA, ["product_id"])
+        super().__init__(output, table)
+        self.tickets = TicketLookup(lines, transfers)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        lines, transfers = tickets_of(batch, self.lines, self.transfers)
+        lines, transfers = self.tickets.of(batch)
         self.table.append(resolution.resolve_scans(batch, lines, transfers), version)
 
 
@@ -70,7 +69,8 @@ class RepeatScanAlerts(LiveTable):
         self, spark: SparkSession, output: str, within_seconds: int = entries.REPEAT_SECONDS
     ):
         super().__init__(output, KeyedTable(spark, f"{output}/alerts", self.SCHEMA, ["scan_id"]))
-        self.history = AppendTable(spark, f"{output}/scans", f"{self._SCAN}, gate string")
+        scan = f"{self._SCAN}, gate string"
+        self.history = AppendTable(spark, f"{output}/scans", scan, ["product_id"])
         self.within_seconds = within_seconds
 
     def absorb(self, batch: DataFrame, version: int) -> None:
@@ -106,8 +106,7 @@ class LapsedSegment(LiveTable):
         window: Sequence[int],
     ):
         super().__init__(output, KeyedTable(spark, f"{output}/holders", self.SCHEMA, ["fan_id"]))
-        self.lines = lines
-        self.transfers = transfers
+        self.tickets = TicketLookup(lines, transfers)
         self.window = list(window)
         self.table.seed(
             holders.withColumns({"window_fixtures": F.array(), "last_seen_at": F.lit(None)})
@@ -118,7 +117,7 @@ class LapsedSegment(LiveTable):
         visits = resolution.barcode_visits(batch, last_scan)
         in_window = F.when(F.col("product_id").isin(self.window), F.col("product_id"))
         news = (
-            resolution.credit_visits(visits, *tickets_of(batch, self.lines, self.transfers))
+            resolution.credit_visits(visits, *self.tickets.of(batch))
             .groupBy(F.col("attendee_fan_id").alias("fan_id"))
             .agg(F.max("seen_at").alias("seen_at"), F.collect_set(in_window).alias("fixtures"))
         )
