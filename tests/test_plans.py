@@ -2,8 +2,11 @@
 
 import pytest
 
-from tests.support.sessions import plan_of
-from turnout.plans import defects, quality, renewals, spending, ticketing
+from tests.support.sessions import AS_IF_LARGE, plan_of, reads_of, session_with
+from tests.support.tables import assert_same_rows, specified
+from turnout.plans import defects, publishing, quality, renewals, spending, ticketing
+from turnout.plans.resolved_layer import open_layer
+from turnout.sources.versions import published_folder
 
 
 @pytest.mark.parametrize(
@@ -21,13 +24,39 @@ def test_row_by_row_jobs_do_not_shuffle(spark, small_season, job):
     assert " Exchange " not in plan_of(job(spark, small_season))
 
 
-def test_the_window_is_pushed_into_every_read_of_the_scans(spark, small_season):
-    plan = plan_of(renewals.segment_impact(spark, small_season))
-    reads = [line for line in plan.splitlines() if "access_scan.parquet" in line]
-    assert reads
-    for read in reads:
-        assert "In(product_id" in read.partition("PushedFilters")[2]
-        assert read.endswith("struct<product_id:bigint,ticket_identifier:string>")
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_the_window_is_pushed_into_every_read_of_the_scans(spark, small_season, settings):
+    result = renewals.segment_impact(session_with(spark, settings), small_season)
+    for read in reads_of(result, "access_scan"):
+        assert "In(product_id" in read["PushedFilters"]
+        assert read["ReadSchema"] == "struct<product_id:bigint,ticket_identifier:string>"
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_a_filter_on_a_view_passes_the_salted_joins(spark, medium_season, settings):
+    session = session_with(spark, settings)
+    publishing.build_resolved_layer(session, medium_season)
+    derby = session.sql("SELECT * FROM v_fan_fixture_attendance WHERE product_id = 82300")
+    assert ("xxhash64" in plan_of(derby)) == bool(settings)
+    for read in reads_of(derby, "access_scan"):
+        assert "EqualTo(product_id,82300)" in read["PushedFilters"]
+        assert "gate" not in read["ReadSchema"]
+
+
+def test_stored_scans_are_pruned_to_the_parts_asked_for(spark, small_season, tmp_path):
+    session = spark.newSession()
+    publishing.season_report(session, small_season, str(tmp_path))
+    campaign = renewals.segment_impact(session, published_folder(session, f"{tmp_path}/estate"))
+    assert_same_rows(campaign, specified(small_season, "segment_impact"))
+    for read in reads_of(campaign, "access_scan"):
+        assert " IN (" in read["PartitionFilters"]
+
+    layer = open_layer(session, f"{tmp_path}/resolved")
+    assert_same_rows(layer.v_scan_resolved, specified(small_season, "resolve_scans"))
+    derby = layer.v_fan_fixture_attendance.where("product_id = 82300")
+    own_part, shared_part = reads_of(derby, "resolved_scans")
+    assert "= 82300" in own_part["PartitionFilters"]
+    assert "isnull(product_part" in shared_part["PartitionFilters"]
 
 
 def test_an_audit_reads_only_its_column(spark, small_season):

@@ -9,13 +9,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same_rows, tuples, write_estate
+from tests.support.sessions import session_with
+from tests.support.tables import assert_same_rows, tuples, write_estate, write_table
 from turnout.plans.publishing import InvalidEstateError, load_estate
 from turnout.plans.quality import validate_keys
+from turnout.sources import files, versions
 from turnout.sources.estate import Estate
-from turnout.sources.scratch import materialize, scratch_folder, scratch_scope
+from turnout.sources.schemas import ESTATE_SCHEMAS
+from turnout.sources.scratch import materialize, scratch_folder, scratch_scope, supersede
 from turnout.sources.tables import AppendTable, KeyedTable
-from turnout.sources.versions import publish_tables, published_folder
+from turnout.sources.versions import RETENTION_SETTING, publish_tables, published_folder
 
 PAIR = "key long, value long"
 
@@ -65,6 +68,19 @@ def test_a_missing_column_fails_a_load(spark, tmp_path):
         load_estate(spark, folder, str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize("column", ["ticket_identifier", "purchaser_fan_id", "price"])
+def test_a_column_missing_from_one_file_among_many_fails_a_load(spark, tmp_path, column):
+    delivery = tmp_path / "in"
+    for name in ESTATE_SCHEMAS:
+        for part in range(3):
+            write_table(delivery / f"{name}.parquet" / f"{part}.parquet", name, [(part,)])
+    middle = delivery / "ticket_line.parquet" / "1.parquet"
+    pq.write_table(pq.read_table(middle).drop_columns(column), middle)
+    with pytest.raises(InvalidEstateError, match=f"Missing columns: ticket_line.{column}$"):
+        load_estate(spark, str(delivery), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_failed_write_leaves_the_earlier_tables_published(spark, tmp_path):
     root = str(tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -92,6 +108,42 @@ def test_a_repeated_version_is_appended_once(spark, tmp_path):
     assert tuples(table.read()) == [(1, 0), (2, 0)]
 
 
+def test_many_batches_leave_few_folders_and_short_listings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_GROUP_SIZE", 4)
+    table = AppendTable(spark, str(tmp_path), PAIR, ["key"], fan_in=3)
+    for batch in range(20):
+        assert tuples(table.append(pairs(spark, (batch, 0)), batch)) == [(batch, 0)]
+        assert len(table.versions.current()) <= 6
+
+    listings, list_folder = [], files.child_names
+
+    def noted(*arguments):
+        listings.append(list_folder(*arguments))
+        return listings[-1]
+
+    monkeypatch.setattr(files, "child_names", noted)
+    assert tuples(table.read()) == [(batch, 0) for batch in range(20)]
+    assert len(listings) == 3 and max(map(len, listings)) <= 4
+
+
+def test_retention_removes_only_superseded_folders_written_under_it(spark, tmp_path):
+    def publish(session):
+        return Path(publish_tables(session, str(tmp_path), {"a": session.range(1)}))
+
+    retaining = session_with(spark, {RETENTION_SETTING: "1"})
+    folders = [publish(session) for session in (spark, retaining, retaining, retaining)]
+    assert [folder.exists() for folder in folders] == [True, False, True, True]
+
+
+def test_retention_keeps_what_the_current_version_builds_on(spark, tmp_path):
+    retaining = session_with(spark, {RETENTION_SETTING: "0"})
+    table = AppendTable(retaining, str(tmp_path), PAIR, fan_in=2)
+    for batch in range(6):
+        table.append(pairs(retaining, (batch, 0)))
+    assert table.read().count() == 6
+    assert len(list(tmp_path.glob("0*"))) == len(table.versions.current())
+
+
 @pytest.mark.parametrize("compact_after, versions_read", [(64, 4), (2, 1)])
 def test_the_last_write_of_a_key_wins(spark, tmp_path, compact_after, versions_read):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_after)
@@ -135,6 +187,13 @@ def test_a_scope_discards_only_its_own_rows(spark):
     assert kept.count() == 3
 
 
+def test_a_superseded_step_is_freed(spark):
+    first = materialize(spark.range(3).coalesce(1))
+    (spent,) = first.inputFiles()
+    assert supersede(first, first.where("id > 0")).count() == 2
+    assert not Path(urlparse(spent).path).exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

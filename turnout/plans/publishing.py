@@ -5,11 +5,25 @@ from pyspark.sql import functions as F
 
 from turnout.concurrency import concurrently
 from turnout.frames import as_metrics, in_reading_order, union_all
-from turnout.operators import audits, catalogue, cleaning, integrity, resolution, segments
+from turnout.functions.measures import total
+from turnout.operators import (
+    audits,
+    capture,
+    catalogue,
+    cleaning,
+    integrity,
+    repairs,
+    resolution,
+    segments,
+    spend,
+)
+from turnout.plans.fixture_store import RAW_FACTS, FixtureStore
 from turnout.plans.resolved_layer import ResolvedLayer, publish_layer
+from turnout.plans.season import Season
 from turnout.sources.estate import Estate, missing_columns
+from turnout.sources.layout import in_parts
 from turnout.sources.schemas import ESTATE_SCHEMAS
-from turnout.sources.scratch import scratch_folder
+from turnout.sources.scratch import materialize, scratch_folder
 from turnout.sources.versions import publish_and_read, publish_tables
 
 
@@ -20,7 +34,8 @@ class InvalidEstateError(ValueError):
 def load_estate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check the seven raw tables, store them in place of the last load, and count what was stored.
 
-    Rows are kept exactly as they came. A delivery that fails a check publishes nothing.
+    Rows are kept exactly as they came, scans and till events in a part per product. A delivery that
+    fails a check publishes nothing.
     """
     return audits.table_sizes(_load(spark, data_dir, output or scratch_folder(spark, "estate")))
 
@@ -42,6 +57,33 @@ def build_resolved_layer(
     return _control_totals(publish_layer(spark, Estate.read(spark, data_dir), output))
 
 
+def store_facts_by_fixture(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store scans, till events and resolved scans in a part per product, and list what each holds.
+
+    Through ``FixtureStore``, a campaign then reads only its window and a fixture is reloaded alone.
+    """
+    estate = Estate.read(spark, data_dir)
+    store = FixtureStore(spark, output or scratch_folder(spark, "facts"))
+    store.load(estate)
+    return store.inventory(estate.products)
+
+
+def repair_estate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a copy of the estate without its repairable defects, and show how the figures move.
+
+    Misread barcodes are corrected, and repeated till events and transfers are removed. The table
+    ``repair_log`` beside the copy keeps every such row as it was, with the reason.
+    """
+    original = Season.read(spark, data_dir)
+    tables = repairs.repaired_tables(original)
+    folder = publish_tables(spark, output or scratch_folder(spark, "repaired"), tables)
+    before = _key_figures(original).toDF("metric", "value_before")
+    after = _key_figures(Season.read(spark, folder)).toDF("metric", "value_after")
+    return in_reading_order(before.join(after, "metric"), "metric")
+
+
 def season_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load, audit, resolve and measure a season, and store and return one report of all figures.
 
@@ -50,10 +92,8 @@ def season_report(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     output = output or scratch_folder(spark, "season")
     estate = _load(spark, data_dir, f"{output}/estate")
-    stages = {
-        "load": _section("counts", audits.table_sizes(estate)),
-        "audit": audits.defect_report(estate).withColumnRenamed("check_name", "section"),
-    }
+    audit = materialize(audits.defect_report(estate).withColumnRenamed("check_name", "section"))
+    stages = {"load": _section("counts", audits.table_sizes(estate)), "audit": audit}
     layer = publish_layer(spark, estate, f"{output}/resolved")
     stages["resolve"] = _control_totals(layer).withColumn("value", F.col("value").cast("double"))
     stages["segment"] = _segment_figures(estate, layer)
@@ -76,7 +116,21 @@ def _load(spark: SparkSession, data_dir: str, output: str) -> Estate:
     if broken:
         rules = sorted(f"{table} {rule} ({violations})" for table, rule, violations in broken)
         raise InvalidEstateError(f"Broken rules: {', '.join(rules)}")
-    return Estate.read(spark, publish_tables(spark, output, delivered.tables()))
+    facts = {name: in_parts(delivered.table(name), delivered.products) for name in RAW_FACTS}
+    return Estate.read(spark, publish_tables(spark, output, delivered.tables() | facts))
+
+
+def _key_figures(season: Season) -> DataFrame:
+    """``metric, value``: the sizes, attendance, spend and segments that a repair can move."""
+    orphans = capture.orphan_barcodes(season.scans, season.lines)
+    figures = [
+        audits.table_sizes(season).select("scans", "cashless", "transfers"),
+        orphans.agg(total("scans").alias("orphan_scans")),
+        season.attendance.agg(F.count("*").alias("visits")),
+        season.cashless.where(spend.is_purchase()).agg(total("value_cents").alias("spend_cents")),
+        segments.segment_impact(season.compared).drop("pct_of_true_segment_missed"),
+    ]
+    return union_all(as_metrics(row, value_type="long") for row in figures)
 
 
 def _control_totals(layer: ResolvedLayer) -> DataFrame:
@@ -87,18 +141,22 @@ def _control_totals(layer: ResolvedLayer) -> DataFrame:
 
 def _segment_figures(estate: Estate, layer: ResolvedLayer) -> DataFrame:
     window = catalogue.recent_fixtures(estate.products)
-    in_window = F.col("product_id").isin(window)
     season_lines = catalogue.of_type(layer.v_ticket_line_clean, catalogue.SEASON_TICKET)
-    scanned = resolution.barcode_visits(layer.v_scan_resolved.where(in_window))
+    credits = materialize(
+        layer.v_scan_resolved.where(F.col("product_id").isin(window))
+        .select(*resolution.SEAT, "purchaser_fan_id", "attendee_fan_id")
+        .distinct()
+    )
+    on_season_seats = credits.join(season_lines.select(resolution.LINE), resolution.LINE, "semi")
     compared = segments.compare_segments(
         segments.held_seats(season_lines),
-        segments.naive_visits(scanned, season_lines),
-        layer.v_fan_fixture_attendance.where(in_window),
+        resolution.visits_by(on_season_seats, "purchaser_fan_id"),
+        resolution.visits_by(credits),
         window,
     )
+    unattributable = segments.unattributable_in_window(estate.scans_at(window), window)
     fixable = _section("fixable", segments.segment_impact(compared))
-    unfixable = _section("unfixable", segments.unattributable_in_window(estate.scans, window))
-    return fixable.unionByName(unfixable)
+    return fixable.unionByName(_section("unfixable", unattributable))
 
 
 def _section(name: str, figures: DataFrame, value_type: str = "double") -> DataFrame:
