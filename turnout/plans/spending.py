@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import attendance, sketches, spend
+from turnout.operators import attendance, revenue, sketches, spend
 from turnout.plans.season import Season
 
 
@@ -40,6 +40,12 @@ def top_spenders_by_fixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return attendance.mark_attended(leaders, season.scans, season.lines, season.transfers)
 
 
+def fixture_revenue_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State what each fixture earned from tickets, ancillaries and tills, to the cent."""
+    season = Season.read(spark, data_dir)
+    return revenue.revenue_statement(season.products, season.lines, season.cashless, season.fans)
+
+
 def matchday_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up entries and till sales around each kick-off, for staffing gates and bars."""
     season = Season.read(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.models import categories
-from turnout.operators import cleaning, sales
+from turnout.operators import cleaning, revenue, sales
 from turnout.plans.season import Season
 
 
@@ -77,3 +77,9 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each payment against the sum of its ticket lines."""
     season = Season.read(spark, data_dir)
     return sales.reconcile_payments(season.payments, season.lines)
+
+
+def ticket_sales_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each fixture's sales built up before kick-off, against the pace of earlier ones."""
+    season = Season.read(spark, data_dir)
+    return revenue.sales_pace(season.products, season.lines, season.payments)
