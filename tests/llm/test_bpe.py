@@ -68,7 +68,8 @@ def test_any_text_encodes_as_in_the_library(encoders, texts):
 
 def test_odd_and_very_long_texts_encode_as_in_the_library(encoders):
     one_word = prose(1, 4000).replace(" ", "")
-    assert_as_the_library(encoders, [*ODD_TEXTS, prose(0, 50_000), one_word, "a" * 20_001, " " * 999])
+    very_long = [prose(0, 50_000), one_word, "a" * 20_001, " " * 999]
+    assert_as_the_library(encoders, [*ODD_TEXTS, *very_long])
 
 
 def test_forgetting_words_changes_nothing(encoders, monkeypatch):

@@ -52,10 +52,10 @@ def test_markup_becomes_text(markup, expected):
         "<div>Anything</div><article>{}<div class=ad>Buy</div><form>Join</form></article><p>Else",
         "<article>{}<article>A reply</article></article><div id=comments><article>Me too</article>",
         "<div class=cookieNotice>Accept</div><div role=navigation>Up</div>{}<p hidden>Unseen</p>",
-        "<body class=sidebar><div class='post has-comments'>{}<span class=ad><span>B</span>uy</span>",
+        "<body class=sidebar><div class='post has-comments'>{}<span class=ad><span>B</span>uy",
         "<form><div>Outside</div><main>{}<ul><li><a href=/a>Next</a></ul></main></form>",
         "<nav>Never closed<article>{}</article>",
-        "<div class=x1><a href=/>Home</a></div><div class=x2>{}</div><div class=x3><p>Nice one!</div>",
+        "<div class=x1><a href=/>Home</a></div><div class=x2>{}</div><div class=x3><p>Nice one!",
     ],
 )
 def test_what_surrounds_an_article_goes(layout):
@@ -74,7 +74,8 @@ def test_recurring_subtrees_go_from_their_own_host_only(large_spark):
     found = tuples(extract_main_text(with_clashing_columns(table(large_spark, PAGE, rows))))
     assert [row[2:] for row in found[:40]] == [(prose(n), len(prose(n)), 29) for n in range(40)]
     assert [row[2] for row in found[40:]] == [
-        f"Welcome to our site {body} All rights" for body in ["Only page", *map(prose, range(41, 45))]
+        f"Welcome to our site {body} All rights"
+        for body in ["Only page", *map(prose, range(41, 45))]
     ]
 
 
@@ -101,4 +102,5 @@ def test_job_returns_the_articles(spark, sample_corpus, sample_pages):
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
 
     found = jobs.main_text_extraction(spark, sample_corpus).select("page_id", "text")
-    assert dict(found.collect()) == {page["page_id"]: article(page["html"]) for page in sample_pages}
+    expected = {page["page_id"]: article(page["html"]) for page in sample_pages}
+    assert dict(found.collect()) == expected

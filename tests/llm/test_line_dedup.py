@@ -38,7 +38,8 @@ def test_agrees_with_brute_force_on_odd_and_very_long_texts(large_spark, width):
 
 def test_null_ids_come_first_and_repeated_rows_are_one_document(spark):
     docs = [(1, "a\nb\nc"), (None, "a\nb\nc"), (2, "d\ne\nf"), (2, "d\ne\nf"), (3, None)]
-    assert tuples(dedup_lines(table(spark, DOCUMENT, docs)).select("doc_id", "text", "n_lines")) == [
+    found = dedup_lines(table(spark, DOCUMENT, docs))
+    assert tuples(found.select("doc_id", "text", "n_lines")) == [
         (None, "a\nb\nc", 3),
         (1, "", 3),
         (2, "d\ne\nf", 3),

@@ -7,13 +7,15 @@ from tests.support.tables import tuples
 from turnout.llm import jobs
 from turnout.llm.graph_search import search_graph
 from turnout.llm.neighbour_graph import DescentSettings, build_graph
+from turnout.llm.recall import measure_recall
 
 VECTOR = "vec_id long, embedding array<float>"
 
 
 def exact_nearest(vectors: np.ndarray, queries: np.ndarray, count: int, own=None):
     """The positions of each query's nearest vectors, and all cosines."""
-    units = [v / np.linalg.norm(v, axis=1, keepdims=True) for v in map(np.float64, (queries, vectors))]
+    both = map(np.float64, (queries, vectors))
+    units = [rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in both]
     cosines = units[0] @ units[1].T
     if own is not None:
         cosines[np.arange(len(own)), own] = -2
@@ -50,14 +52,19 @@ def test_descent_finds_true_neighbours_and_outside_queries_walk_to_theirs(spark)
     assert np.mean(linked) >= 0.9
 
     asked = table(spark, VECTOR, enumerate(queries.tolist(), len(vectors)))
-    found = np.array(tuples(search_graph(graph, asked, 5, beam_width=32)))[:, 2].reshape(-1, 5)
-    assert np.mean(found == exact_nearest(vectors, queries, 5)[0]) >= 0.95
+    result = search_graph(graph, asked, 5, beam_width=32)
+    found = np.array(tuples(result))[:, 2].reshape(-1, 5)
+    nearest, _ = exact_nearest(vectors, queries, 5)
+    assert np.mean(found == nearest) >= 0.95
+
+    among_first_three = np.mean([np.isin(*pair) for pair in zip(nearest, found[:, :3])])
+    assert measure_recall(graph, asked, result.where("rank <= 3"), 5) == among_first_three
 
 
 def test_odd_vectors_take_no_part_and_copies_tie_by_id(large_spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*enumerate(odd), (None, [1.0, 0.0]), *[(n, [1.0, 0.0]) for n in range(100, 200)]]
-    rows += [(10, [0.0, 1e-30]), (11, [0.0, 3e38]), (11, [0.0, 3e38]), (12, [-1.0]), (13, [3.0, 4.0])]
+    rows += [(10, [0.0, 1e-30]), *[(11, [0.0, 3e38])] * 2, (12, [-1.0]), (13, [3.0, 4.0])]
     vectors = with_clashing_columns(table(large_spark, VECTOR, rows))
     queries = vectors.where("vec_id IS NULL OR vec_id <= 10 OR vec_id IN (12, 101, 150)")
     assert tuples(search_graph(build_graph(vectors), queries, 3)) == [

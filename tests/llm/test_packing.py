@@ -48,7 +48,8 @@ def test_every_row_gets_a_place_despite_a_hot_length_and_null_or_repeated_ids(la
     draw = random.Random(1)
     rows = [(number, 0, draw.choice([7, draw.randint(1, 64)])) for number in range(600)]
     rows += [(None, 0, 5), (None, None, 5), *[(1, 0, 9)] * 30]
-    extras = dict.fromkeys(["rank", "salt", "row", "count", "offset", "sequence_id"], F.lit("extra"))
+    clashing = ["rank", "salt", "row", "count", "offset", "sequence_id"]
+    extras = dict.fromkeys(clashing, F.lit("extra"))
     placed = place_pieces(table(large_spark, PIECE, rows).withColumns(extras), 64).collect()
     assert Counter(row[:4] for row in placed) == Counter((*row, "extra") for row in rows)
     assert gapless_fills(placed) == brute_force.best_fit_fills([row[2] for row in rows], 64)

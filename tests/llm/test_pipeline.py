@@ -29,7 +29,7 @@ SURVIVORS = {1: TEXTS[1], 2: prose(2), 4: LONG, 6: prose(6), None: prose(12)}
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("planted")
-    rows = [(n, text, None, "site" if n else None, text and len(text) or 0) for n, text in TEXTS.items()]
+    rows = [(n, text, None, n and "site", len(text or "")) for n, text in TEXTS.items()]
     docs = with_clashing_columns(table(spark, DOCUMENT, [*rows, rows[0]]))
     docs.write.parquet(f"{folder}/documents.parquet")
     return str(folder)

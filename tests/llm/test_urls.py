@@ -26,7 +26,7 @@ def test_urls_are_split_and_the_longest_fitting_rule_decides(spark):
         "http://É.Example.net/en/A#b/c": ("É.example.net", "/en/A", "example.net/en/", "allow"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
-        "x://example.com/de/\n://b.org/": ("example.com", "/de/\n://b.org/", "example.com/de/", "block"),
+        "x://example.com/de/\n://b/": ("example.com", "/de/\n://b/", "example.com/de/", "block"),
         "http://example.com?/de/": ("example.com", "", None, "allow"),
         "http://me@a.org:80/fr/": ("me@a.org:80", "/fr/", None, "allow"),
         f"http://a.org/fr{deep}": ("a.org", f"/fr{deep}", "org/fr/", "allow"),
@@ -49,9 +49,9 @@ def test_templates_are_generalised_merged_and_judged_on_held_out_urls(large_spar
             yield url, None if number >= 40 else number % 10 < bad_tenths
 
     sections = [
-        *[("mixed.test", f"/{language}/news/{{n}}.html", 1) for language in ("en", "de", "fr")],
-        *[("mixed.test", f"/{language}/sport/{{n}}.html", 1) for language in ("en", "de", "fr")],
-        *[("mixed.test", f"/{language}/tag/{language}{{slug}}/", 9) for language in ("en", "de", "fr")],
+        *[("mixed.test", f"/{code}/news/{{n}}.html", 1) for code in ("en", "de", "fr")],
+        *[("mixed.test", f"/{code}/sport/{{n}}.html", 1) for code in ("en", "de", "fr")],
+        *[("mixed.test", f"/{code}/tag/{code}{{slug}}/", 9) for code in ("en", "de", "fr")],
         ("clean.test", "/en/tag/{slug}", 0),
         ("farm.test", "/p/3f2a9c1e-{n:04}-4bde", 10),
     ]

@@ -64,7 +64,7 @@ def test_pages_make_the_round_trip_with_repeats_stored_once(large_spark, tmp_pat
 def test_payloads_under_the_limit_are_never_revisits(spark, tmp_path):
     pages = table(spark, PAGE, [(1, "", "abc"), (2, "", "abc"), (3, "", "abé"), (4, "", "abé")])
     records = read_archives(write_archives(pages, str(tmp_path), min_revisit_bytes=4))
-    assert tuples(records.select("page_id", "refers_to")) == [(1, None), (2, None), (3, 4), (4, None)]
+    assert dict(tuples(records.select("page_id", "refers_to"))) == {1: None, 2: None, 3: 4, 4: None}
 
 
 def test_empty_table(spark, tmp_path):
@@ -88,7 +88,7 @@ def test_each_record_is_a_gzip_member_at_its_offset(stream):
         (tampered(b"Length: 5", b"Length: 4"), "wrong content length"),
         (tampered(b"Length: 5", b"Length: five"), "wrong content length"),
         (tampered(b"WARC/1.1", b"HTTP/1.1"), "not a WARC record"),
-        (record_bytes({"WARC-Payload-Digest": labelled_digest(b"a")}, b"b"), "wrong payload digest"),
+        (record_bytes({"WARC-Payload-Digest": labelled_digest(b"")}, b"b"), "wrong payload digest"),
     ],
     ids=["block", "length", "no length", "version", "payload"],
 )

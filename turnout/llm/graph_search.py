@@ -35,9 +35,9 @@ def search_graph(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``count`` nearest rows found for each query.
 
-    ``queries`` has ``vec_id, embedding``, and a query never finds its own id. ``score`` is the cosine
-    of the original vectors in double precision; ties go to the smaller ``vec_id``. A wider beam
-    finds more of the true nearest and costs more.
+    ``queries`` has ``vec_id, embedding``, and a query never finds its own id. ``score`` is the
+    cosine of the original vectors in double precision; ties go to the smaller ``vec_id``. A wider
+    beam finds more of the true nearest and costs more.
 
     Rows with a null id, or a vector that is null, empty, zero or not finite, take no part on either
     side, so an empty side gives no rows. Shorter vectors are padded with zeros. Rows with one id

@@ -1,7 +1,7 @@
 """A distributed binary trie self-join of 64-bit fingerprints under a Hamming budget.
 
-Spark descends the top of the trie: a *cell* is a pair of nodes with the fingerprints under them, and
-one that is too large for a task is replaced by those pairs of its descendants that the budget
+Spark descends the top of the trie: a *cell* is a pair of nodes with the fingerprints under them,
+and one that is too large for a task is replaced by those pairs of its descendants that the budget
 allows. Tasks walk the rest of each cell and return a spanning forest of its links, not all pairs.
 """
 
@@ -53,7 +53,7 @@ def near_links(
 
 
 def _bounded_cells(members: DataFrame, budget: ErrorBudget, limit: int) -> DataFrame:
-    """``rotation, node, differing, keys``: all cells that can hold a link, of ``limit`` keys at most."""
+    """All cells that can hold a link, each with at most ``limit`` sorted ``keys``."""
     depth, found = budget.depths[0], []
     while True:
         prefix = F.col("key").bitwiseAND(-1 << (KEY_BITS - depth))

@@ -73,7 +73,8 @@ def connect_near_keys(
     """
     first, last = bounds[:-1], bounds[1:] - 1
     middle = _second_child(keys, first, last)
-    pending = [np.where(is_two_nodes, [first, middle - 1, middle, last], [first, last, first, last])]
+    two_nodes, one_node = [first, middle - 1, middle, last], [first, last, first, last]
+    pending = [np.where(is_two_nodes, two_nodes, one_node)]
     forest = _Forest(len(keys))
     while pending:
         pairs = pending.pop()

@@ -101,7 +101,8 @@ def main_blocks(outline: Outline, deleted: Collection[Element] = ()) -> list[boo
     headline = next((e for e in outline.with_role([Role.HEADLINE]) if kept[e.first]), None)
     for element in outline.elements if headline else ():
         size, headline_size = (chars[e.end] - chars[e.first] for e in (element, headline))
-        if element.first <= headline.first < element.end and size > max(headline_size, chars[-1] / 2):
+        holds_most = size > max(headline_size, chars[-1] / 2)
+        if holds_most and element.first <= headline.first < element.end:
             return _both(kept, outline.inside([element]))
     return kept
 

@@ -43,8 +43,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every run of three lines that occurred earlier in the corpus, and report the cuts."""
-    return line_dedup.dedup_lines(_table(spark, data_dir, "documents"))
+    """Remove every run of three lines that occurred earlier in the corpus, and count the cuts."""
+    return line_dedup.dedup_lines(_table(spark, data_dir, "documents")).drop("removed_spans")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ def _deduplicated(docs: DataFrame, width: int) -> DataFrame:
     remainder = F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
     rows = with_costly(joined, lines=F.split(or_empty("row.text"), "\n"))
     rows = with_costly(rows, covered=_covered(lines, firsts, width))
-    return with_costly(rows, text=F.when(F.size(covered) > 0, remainder).otherwise(F.col("row.text")))
+    text = F.when(F.size(covered) > 0, remainder).otherwise(F.col("row.text"))
+    return with_costly(rows, text=text)
 
 
 def _first_occurrences(docs: DataFrame, width: int) -> DataFrame:

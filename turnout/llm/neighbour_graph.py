@@ -2,7 +2,7 @@
 
 A neighbour of a neighbour is likely to be a neighbour. Starting from random groups, each iteration
 joins every node's neighbours with their vectors, compares them with one another, and keeps each
-node's best. Vectors are shuffled once per link rather than once per compared pair, as 16-bit floats.
+node's best. Vectors are shuffled once per link, not once per compared pair, and as 16-bit floats.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.frames import as_rows, union_all
+from turnout.frames import as_rows
 from turnout.llm.workers import (
     Batches,
     binary_array,
@@ -67,7 +67,9 @@ class NeighbourGraph(NamedTuple):
     dimension: int
 
 
-def build_graph(vectors: DataFrame, settings: DescentSettings = DescentSettings()) -> NeighbourGraph:
+def build_graph(
+    vectors: DataFrame, settings: DescentSettings = DescentSettings()
+) -> NeighbourGraph:
     """Index every row of ``vec_id, embedding`` that ``usable_rows`` accepts."""
     rows = materialize(usable_rows(vectors))
     dimension = rows.agg(F.max(F.size("embedding"))).first()[0] or 1
@@ -83,12 +85,14 @@ def build_graph(vectors: DataFrame, settings: DescentSettings = DescentSettings(
         for _ in range(settings.max_iterations):
             offers = _offers(_neighbourhoods(nodes, links, settings.degree), settings.offers)
             links = supersede(links, best_links(offers, settings.degree, links))
-            if (links.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) < settings.min_change:
+            new, held = links.agg(F.count_if("is_new"), F.count("*")).first()
+            if new <= settings.min_change * held:
                 break
         neighbourhoods = materialize(_neighbourhoods(nodes, links, settings.degree))
     discard(links)
-    entrances = nodes.groupBy(random_group("node", n_groups).alias("group")).agg(F.min("node"))
-    return NeighbourGraph(rows, neighbourhoods, entrances.toDF("group", "node"), n_groups, dimension)
+    by_group = nodes.groupBy(random_group("node", n_groups).alias("group"))
+    entrances = by_group.agg(F.min("node").alias("node"))
+    return NeighbourGraph(rows, neighbourhoods, entrances, n_groups, dimension)
 
 
 def usable_rows(vectors: DataFrame) -> DataFrame:
@@ -106,20 +110,25 @@ def with_codes(rows: DataFrame, dimension: int) -> DataFrame:
 
     def encode(batches: Batches) -> Batches:
         for batch in batches:
-            lengths = batch["embedding"].value_lengths().to_numpy()
-            matrix = np.zeros((len(batch), lengths.max(initial=dimension)))
-            matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = batch["embedding"].flatten()
-            matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-            matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-            codes = matrix[:, :dimension].astype(_CODE_TYPE).ravel().view(np.uint8)
+            codes = unit_vectors(batch["embedding"], dimension).astype(_CODE_TYPE).ravel()
             bounds = np.arange(len(batch) + 1) * dimension * _CODE_TYPE.itemsize
             yield batch.select(others.names).append_column("code", binary_array(codes, bounds))
 
     return map_batches(rows, encode, f"{others.toNullable().toDDL()}, code binary")
 
 
+def unit_vectors(embeddings: pa.Array, dimension: int) -> np.ndarray:
+    """The first ``dimension`` components of usable vectors, padded with zeros and of length 1."""
+    lengths = embeddings.value_lengths().to_numpy()
+    matrix = np.zeros((len(embeddings), lengths.max(initial=dimension)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = embeddings.flatten()
+    # Scaling by the largest component first keeps the squares from overflowing or vanishing.
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix[:, :dimension] / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def best_links(offers: DataFrame, count: int, held: DataFrame | None = None) -> DataFrame:
-    """Each node's ``count`` best of the offered and the ``held`` links, with ``rank`` and ``is_new``.
+    """Each node's ``count`` best of the offered and ``held`` links, with ``rank`` and ``is_new``.
 
     Spark applies the rank limit before the shuffle too, so a node with many offers fills no task.
     """
@@ -197,16 +206,10 @@ def _neighbourhoods(nodes: DataFrame, links: DataFrame, degree: int) -> DataFram
     """
     nearest_first = Window.partitionBy("neighbour").orderBy(F.desc("score"), "node")
     incoming = links.withColumn("rank", F.row_number().over(nearest_first))
-    outgoing = links.select(F.col("node").alias("group"), F.col("neighbour").alias("node"), "is_new")
-    memberships = union_all(
-        [
-            outgoing,
-            incoming.where(F.col("rank") <= degree).select(
-                F.col("neighbour").alias("group"), "node", "is_new"
-            ),
-            nodes.select(F.col("node").alias("group"), "node", F.lit(False).alias("is_new")),
-        ]
-    )
+    outgoing = links.select("node", "neighbour", "is_new").toDF("group", "node", "is_new")
+    memberships = outgoing.union(
+        incoming.where(F.col("rank") <= degree).select("neighbour", "node", "is_new")
+    ).union(nodes.select("node", "node", F.lit(False)))
     floors = links.where(F.col("rank") == degree).select("node", F.col("score").alias("floor"))
     described = nodes.join(floors, "node", "left").fillna({"floor": NO_FLOOR})
     hubs = find_hot_keys(outgoing, ["node"])

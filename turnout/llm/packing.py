@@ -140,7 +140,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """``sequence_id, ids, doc_ids, offsets``: the sequences that placed pieces with ``ids`` form."""
+    """``sequence_id, ids, doc_ids, offsets`` of each sequence, from placed pieces with ``ids``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (

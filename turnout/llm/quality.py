@@ -46,7 +46,7 @@ def judge_documents(
 
     ``base_failed`` says that one of ``BASE_RULES`` failed; ``failed_rules`` names those and the
     failed ``rules``. ``host_failure_rate`` and ``host_rejected`` are as in ``judge_hosts``, for the
-    column named by ``host``. A document is ``kept`` if it fails no rule and its host is not rejected.
+    column named by ``host``. A document is ``kept`` unless it fails a rule or its host is rejected.
 
     A null or empty text has no words and so is too short. A document with a null host is judged on
     its text alone. Null and repeated ids are returned as they are, and every repeated row counts

@@ -45,7 +45,7 @@ def near_duplicate_groups(
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, one with its smallest ``doc_id``, with all columns unchanged."""
+    """Exactly one whole row of each group: one with the group's smallest ``doc_id``."""
     leaders = _group_leaders(_fingerprints(docs, shingle_words), max_distance)
     kept = leaders.where(F.col("leader") == F.col("first")).select("leader.key")
     return with_keys_in(docs, document_key("text"), kept, once=True)

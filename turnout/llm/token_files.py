@@ -98,7 +98,7 @@ def write_token_files(
         if (first := next(sequences, None)) is None:
             return
         shard = TaskContext.get().partitionId()
-        entry = {"shard": shard, "file": f"tokens-{shard:06}.arrow", "n_tokens": 0, "n_sequences": 0}
+        entry = dict(shard=shard, file=f"tokens-{shard:06}.arrow", n_tokens=0, n_sequences=0)
         with (
             shards.creating(f"{root}/{entry['file']}") as stream,
             pa.ipc.new_file(stream, first.schema) as writer,

@@ -51,9 +51,9 @@ def filter_urls(
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict, template, bad_purity`` for every row of ``pages``.
 
-    ``is_bad`` labels the rows, with null where nothing is known. The longest rule that fits decides,
-    and of equally long ones the first given. Without one, a url is blocked if its template's purity
-    is above ``max_bad_purity``, and allowed if it is that or less.
+    ``is_bad`` labels the rows, with null where nothing is known. The longest rule that fits
+    decides, and of equally long ones the first given. Without one, a url is blocked if its
+    template's purity is above ``max_bad_purity``, and allowed if it is that or less.
 
     A url that is null or has no ``://`` has an empty host and path, and such urls form one
     template. Null and repeated ids are returned as they are, and every repeated row counts towards

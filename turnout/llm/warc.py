@@ -48,7 +48,7 @@ def write_archives(
     """Write a record for every row of ``page_id, url, html`` to a new shared folder.
 
     Returns the manifest, ``file, n_records, uri``; an empty table gives no files. The payload is
-    the html in UTF-8, empty if null. Of pages with equal payloads of at least ``min_revisit_bytes``,
+    the html in UTF-8, empty if null. Of pages with equal payloads of ``min_revisit_bytes`` or more,
     the one with the largest id is a response and the others are revisits of it. Records are dated
     ``captured_at``, by default now.
 

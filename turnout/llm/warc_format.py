@@ -92,7 +92,7 @@ def as_integer(value: str | None) -> int | None:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    """The named fields after a header's first line, by lower-case name, with folded lines joined."""
+    """The fields after a header's first line, by lower-case name, with folded lines joined."""
     lines = re.sub("\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
     fields = (line.partition(":") for line in lines)
     return {name.lower(): value.strip(" \t") for name, _, value in fields}

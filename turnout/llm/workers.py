@@ -1,6 +1,7 @@
 """Running this package's numpy and Arrow code inside Spark tasks."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 import turnout
 from turnout.session import using_setting
-from turnout.sources.files import remove_own_folder, write_bytes
+from turnout.sources.files import write_bytes
 from turnout.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -99,8 +100,8 @@ def _ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = f"{scratch_folder(spark, 'library')}.zip"
+    # Executors know an added file by its bare name, which must therefore be new.
+    location = f"{scratch_folder(spark, 'library')}/turnout-{uuid.uuid4().hex}.zip"
     write_bytes(spark, location, content.getvalue())
-    remove_own_folder(spark, location, at_exit=True)
     context.addPyFile(location)
     _shipped_to.add(context)
