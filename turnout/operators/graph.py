@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node joins the
     lowest-drawn node in its neighbourhood, and the links are redrawn between those leaders. The
     graph shrinks by a constant factor in each step whatever its shape, long paths included. The
-    first steps take the ids themselves as draws, which folds a star round its lowest id at once.
+    first steps take the ids themselves as draws, which folds a star around its lowest id at once.
     """
     links, steps = materialize(links), []
     while not links.isEmpty():
