@@ -13,7 +13,7 @@ from turnout.llm.hamming_trie import ErrorBudget, connect_near_keys
 
 
 def clouds(seed: int, count: int, size: int, most_flips: int) -> list[int]:
-    """Distinct unsigned keys, scattered a few bits round some random centres."""
+    """Distinct unsigned keys, scattered a few bits around some random centres."""
     draw, keys = random.Random(seed), {0, 2**63, 2**64 - 1}
     for centre in [draw.getrandbits(64) for _ in range(count)]:
         for _ in range(size):

@@ -34,8 +34,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _ASCII_SPLITTER = regex.compile(SPLIT_PATTERN)
 # What counts as a letter changes with the Unicode version, so beyond ASCII the library's is used.
 _UNICODE_SPLITTER = Split(Regex(SPLIT_PATTERN), "isolated")
-# Trees with this many leaves in all are worked on together, which keeps them in the CPU's cache.
-_LEAVES_AT_ONCE = 1 << 16
+# Trees with this many leaves in all are worked on together, in some tens of megabytes.
+_LEAVES_AT_ONCE = 1 << 19
 
 
 class RankTrees:
@@ -174,7 +174,7 @@ class BytePairCodec(WordwiseEncoder):
         widths = 2 ** np.ceil(np.log2(lengths + 2)).astype(np.int64)
         ids_of = {}
         for width in np.unique(widths).tolist():
-            alike, step = np.flatnonzero(widths == width), max(8, _LEAVES_AT_ONCE // width)
+            alike, step = np.flatnonzero(widths == width), max(1, _LEAVES_AT_ONCE // width)
             for start in range(0, len(alike), step):
                 some = alike[start : start + step]
                 merged = self._merge_alike(texts.take(some), width)

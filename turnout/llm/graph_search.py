@@ -107,7 +107,7 @@ def _settled_beams(graph: NeighbourGraph, probes: DataFrame, width: int, front:
 def _visit(
     graph: NeighbourGraph, probes: DataFrame, frontier: DataFrame, likely: DataFrame
 ) -> DataFrame:
-    """Links from each query to what lies round the ``neighbour`` nodes in its ``frontier``.
+    """Links from each query to what lies around the ``neighbour`` nodes in its ``frontier``.
 
     ``likely`` is a cheaper stand-in for the frontier, in which to look for crowded nodes.
     """

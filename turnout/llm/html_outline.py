@@ -173,7 +173,7 @@ class _OutlineReader(HTMLParser):
     def _record(self, done: _OpenElement) -> None:
         role = done.role
         if role == Role.CHROME and done.has_content:
-            # A form round the whole page, or a menu that was never closed.
+            # A form around the whole page, or a menu that was never closed.
             role = Role.PLAIN
         elif role in (Role.PLAIN, Role.PARAGRAPH) and done.link_chars > 0.7 * done.chars:
             role = role if done.has_headline or done.tag in ("", "body") else Role.LINKS

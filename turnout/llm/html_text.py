@@ -87,7 +87,7 @@ def main_blocks(outline: Outline, deleted: Collection[Element] = ()) -> list[boo
     """For each block, whether it is main text once the ``deleted`` subtrees are gone.
 
     The text is that of the page's articles if it has any. Otherwise link lists go, and the text is
-    that of the main element or the page, narrowed to the smallest element round the headline that
+    that of the main element or the page, narrowed to the smallest element around the headline that
     holds most of it.
     """
     kept = [not gone for gone in outline.inside([*deleted, *outline.with_role([Role.CHROME])])]

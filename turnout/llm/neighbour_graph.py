@@ -2,7 +2,7 @@
 
 A neighbour of a neighbour is likely to be a neighbour. Starting from random groups, each iteration
 joins every node's neighbours with their vectors, compares them with one another, and keeps each
-node's best. Vectors are shuffled once per link, not once per compared pair, and as 16-bit floats.
+node's best. Vectors are shuffled once per link, not once per compared pair, and in 16 bits.
 """
 
 from collections.abc import Iterator
@@ -30,10 +30,7 @@ from turnout.sources.scratch import discard, freeing_shuffles, materialize, supe
 LINK_COLUMNS = pa.schema({"node": pa.int64(), "neighbour": pa.int64(), "score": pa.float64()})
 NO_FLOOR = -2.0
 
-_CODE_TYPE = np.dtype("<f2")
-# Looking up all 16-bit values is several times faster than converting them.
-with np.errstate(invalid="ignore"):
-    _CODE_VALUES = np.arange(1 << 16, dtype="<u2").view(_CODE_TYPE).astype(float)
+_CODE_TYPE = np.dtype("<i2")
 _MEMBERS_AT_ONCE = 1 << 13
 
 
@@ -105,26 +102,25 @@ def usable_rows(vectors: DataFrame) -> DataFrame:
 
 
 def with_codes(rows: DataFrame, dimension: int) -> DataFrame:
-    """The rows with ``embedding`` replaced by ``code``, its unit vector in packed 16-bit floats."""
+    """The rows with ``embedding`` replaced by ``code``, its direction in packed 16-bit integers."""
     others = rows.drop("embedding").schema
 
     def encode(batches: Batches) -> Batches:
         for batch in batches:
-            codes = unit_vectors(batch["embedding"], dimension).astype(_CODE_TYPE).ravel()
+            scaled = directions(batch["embedding"], dimension) * np.iinfo(_CODE_TYPE).max
+            codes = np.rint(scaled[:, :dimension]).astype(_CODE_TYPE).ravel()
             bounds = np.arange(len(batch) + 1) * dimension * _CODE_TYPE.itemsize
             yield batch.select(others.names).append_column("code", binary_array(codes, bounds))
 
     return map_batches(rows, encode, f"{others.toNullable().toDDL()}, code binary")
 
 
-def unit_vectors(embeddings: pa.Array, dimension: int) -> np.ndarray:
-    """The first ``dimension`` components of usable vectors, padded with zeros and of length 1."""
+def directions(embeddings: pa.Array, dimension: int) -> np.ndarray:
+    """Usable vectors, padded with zeros to at least ``dimension`` and scaled to lie within ±1."""
     lengths = embeddings.value_lengths().to_numpy()
     matrix = np.zeros((len(embeddings), lengths.max(initial=dimension)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = embeddings.flatten()
-    # Scaling by the largest component first keeps the squares from overflowing or vanishing.
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix[:, :dimension] / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.abs(matrix).max(axis=1, keepdims=True)
 
 
 def best_links(offers: DataFrame, count: int, held: DataFrame | None = None) -> DataFrame:
@@ -185,17 +181,17 @@ class Members:
 
 def decode(codes: pa.Array) -> np.ndarray:
     """The vectors of codes, one per row."""
-    return _CODE_VALUES[flat_bytes(codes)[0].view("<u2")].reshape(len(codes), -1)
+    return flat_bytes(codes)[0].view(_CODE_TYPE).astype(float).reshape(len(codes), -1)
 
 
 def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The cosine of every left with every right vector, for each of a stack of groups.
 
-    Sums of products of 16-bit unit vectors are exact in double precision. A pair thus gets the very
+    Sums of products of 16-bit integers are exact in double precision. A pair thus gets the very
     same score wherever it meets, which is how ``best_links`` recognises it.
     """
     left_norms, right_norms = (np.sqrt(np.einsum("gid,gid->gi", v, v)) for v in (left, right))
-    norms = np.maximum(left_norms[:, :, None] * right_norms[:, None, :], np.finfo(float).tiny)
+    norms = np.maximum(left_norms[:, :, None] * right_norms[:, None, :], 1.0)
     return left @ right.transpose(0, 2, 1) / norms
 
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.llm.neighbour_graph import NeighbourGraph, unit_vectors, usable_rows
+from turnout.llm.neighbour_graph import NeighbourGraph, directions, usable_rows
 from turnout.llm.workers import Batches, map_batches
 
 MAX_AUDITED_QUERIES = 1000
@@ -29,13 +29,13 @@ def measure_recall(
     drawn = usable_rows(queries).orderBy(F.xxhash64("vec_id")).limit(max_queries).toArrow()
     if not len(drawn):
         return 1.0
-    directions = unit_vectors(drawn["embedding"].combine_chunks(), graph.dimension)
-    shared = queries.sparkSession.sparkContext.broadcast((drawn["vec_id"].to_numpy(), directions))
+    units = _unit_vectors(drawn["embedding"].combine_chunks(), graph.dimension)
+    shared = queries.sparkSession.sparkContext.broadcast((drawn["vec_id"].to_numpy(), units))
 
     def best_of_each_batch(batches: Batches) -> Batches:
         query_ids, asked = shared.value
         for batch in batches:
-            scores = asked @ unit_vectors(batch["embedding"], asked.shape[1]).T
+            scores = asked @ _unit_vectors(batch["embedding"], asked.shape[1]).T
             scores[query_ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
             best = np.sort(scores)[:, -count:]
             rows = {"query_id": np.repeat(query_ids, best.shape[1]), "score": best.ravel()}
@@ -55,3 +55,8 @@ def measure_recall(
         .first()
     )
     return hits / wanted if wanted else 1.0
+
+
+def _unit_vectors(embeddings: pa.Array, dimension: int) -> np.ndarray:
+    scaled = directions(embeddings, dimension)
+    return scaled[:, :dimension] / np.linalg.norm(scaled, axis=1, keepdims=True)

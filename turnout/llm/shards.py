@@ -20,6 +20,11 @@ from turnout.sources.files import full_uri
 _MANIFEST = "manifest"
 
 
+def file_pattern(stem: str, suffix: str) -> str:
+    """A format for the file name of each task number. No other run can have the same names."""
+    return f"{stem}-{{:06}}-{uuid.uuid4().hex[:12]}{suffix}"
+
+
 @contextmanager
 def creating(uri: str) -> Iterator[pa.NativeFile]:
     """A stream whose bytes appear at ``uri`` when the block ends without an error."""

@@ -86,6 +86,7 @@ def write_token_files(
     shared, root = spark.sparkContext.broadcast(encoder), full_uri(spark, folder)
     stored_type = np.uint16 if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else np.uint32
     shape, end = (sequences_per_batch, sequence_length), pack_ids([end_id])
+    names = shards.file_pattern("tokens", ".arrow")
 
     def encoded(batches: Batches) -> Iterator[Document]:
         for batch in in_slices(batches, "text"):
@@ -98,7 +99,7 @@ def write_token_files(
         if (first := next(sequences, None)) is None:
             return
         shard = TaskContext.get().partitionId()
-        entry = dict(shard=shard, file=f"tokens-{shard:06}.arrow", n_tokens=0, n_sequences=0)
+        entry = dict(shard=shard, file=names.format(shard), n_tokens=0, n_sequences=0)
         with (
             shards.creating(f"{root}/{entry['file']}") as stream,
             pa.ipc.new_file(stream, first.schema) as writer,

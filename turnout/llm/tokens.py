@@ -63,7 +63,7 @@ class WordwiseEncoder:
         if self._known.nbytes > _MAX_REMEMBERED_BYTES:
             # Common words are met early, so the older entries are the ones worth keeping.
             self._known = self._known.slice(0, len(self._known) // 2)
-        # Searching this way round builds the hash table on the smaller side.
+        # Searching this way around builds the hash table on the smaller side.
         asked_at = pc.index_in(self._known["word"], value_set=words).fill_null(-1).to_numpy()
         entries, hits = np.full(len(words), -1), np.flatnonzero(asked_at >= 0)
         entries[asked_at[hits]] = hits

@@ -56,14 +56,14 @@ def write_archives(
     url is left out of its record; spaces, control and non-ASCII characters in one are
     percent-encoded. Other columns are ignored.
     """
-    root = full_uri(pages.sparkSession, folder)
+    root, names = full_uri(pages.sparkSession, folder), shards.file_pattern("pages", ".warc.gz")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Batches) -> Batches:
         rows = chain.from_iterable(batch.to_pylist() for batch in in_slices(batches, "payload"))
         if (first := next(rows, None)) is None:
             return
-        entry = {"file": f"pages-{TaskContext.get().partitionId():06}.warc.gz", "n_records": 0}
+        entry = {"file": names.format(TaskContext.get().partitionId()), "n_records": 0}
         with shards.creating(f"{root}/{entry['file']}") as stream:
             for row in chain([first], rows):
                 stream.write(_page_record(date, **row))
