@@ -53,7 +53,7 @@ class TicketLookup:
     @cached_property
     def _by_hash(self) -> tuple[DataFrame, DataFrame]:
         def stored(rows: DataFrame) -> DataFrame:
-            in_order = rows.repartitionByRange("barcode_hash", F.xxhash64("*"))
+            in_order = rows.repartitionByRange("barcode_hash", F.xxhash64(*rows.columns))
             # A fresh context, because these must outlive the scratch scope of the batch.
             return Context().run(materialize, in_order.sortWithinPartitions("barcode_hash"))
 
