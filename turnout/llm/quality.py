@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.texts import WORD, document_key, let, or_empty, sliding, with_keys_in
+from turnout.llm.texts import WORD, document_key, let, or_empty, with_keys_in
 from turnout.scaling.joins import balanced_join
 from turnout.sources.scratch import materialize
 
@@ -161,26 +161,44 @@ def _judged(docs: DataFrame, host: str, rules: Rules, max_failure_rate: float) -
 
 
 def _repeat_words(words: Column) -> Column:
-    """Hashes clear most texts cheaply; the rest are settled by comparing the words themselves."""
+    """Sorting hashes finds the suspect windows cheaply, and sorting their words settles them."""
     width = REPEAT_WINDOW_WORDS
+    count = F.size(words) - (width - 1)
 
-    def hashed(items: Column) -> Column:
-        return F.transform(items, lambda item: F.xxhash64(item))
+    def window(items: Column, start: Column) -> list[Column]:
+        return [items[start + shift] for shift in range(width)]
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (window.words == before.words) | (window.words == after.words)
+    # Both sort keys are single values that end in the window's start, since structs sort slowly.
+    def hash_keys(hashes: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), count - 1),
+            lambda start: F.shiftleft(F.xxhash64(*window(hashes, start)), 32) + start,
+        )
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def text_key(hash_key: Column) -> Column:
+        start = hash_key.bitwiseAND(2**32 - 1).cast("int")
+        return F.concat_ws("\t", F.concat_ws(" ", *window(words, start)), start.cast("string"))
 
     def words_covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(width)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    distinct_hashes = F.size(F.array_distinct(hashed(sliding(hashed(words), width))))
-    windows = F.transform(
-        sliding(words, width), lambda run, at: F.struct(run.alias("words"), at.alias("start"))
-    )
-    exact = let(let(F.sort_array(windows), starts_of_repeats), words_covered)
-    return F.when(distinct_hashes > F.size(words) - width, 0).otherwise(exact)
+    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), hash_keys)
+    suspects = F.transform(_with_twin(hashed, lambda key: F.shiftright(key, 32)), text_key)
+    repeats = _with_twin(suspects, lambda key: F.substring_index(key, "\t", 1))
+    starts = F.transform(repeats, lambda key: F.substring_index(key, "\t", -1).cast("int"))
+    return F.when(count > 1, let(F.sort_array(starts), words_covered)).otherwise(0)
+
+
+def _with_twin(keys: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The keys that share their leading part with another."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def twins(parts: Column) -> Column:
+            return F.filter(
+                ordered, lambda _, i: parts[i].isin(F.get(parts, i - 1), F.get(parts, i + 1))
+            )
+
+        return let(F.transform(ordered, leading_part), twins)
+
+    return let(F.sort_array(keys), beside_a_twin)
