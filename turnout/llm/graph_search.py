@@ -43,7 +43,7 @@ def search_graph(
     side, so an empty side gives no rows. Shorter vectors are padded with zeros. Rows with one id
     count once, at their best score. Other columns are ignored.
     """
-    asked = materialize(usable_rows(queries))
+    asked = materialize(usable_rows(queries).dropDuplicates(["node", "vec_id"]))
     probes = with_codes(asked.drop("vec_id").dropDuplicates(["node"]), graph.dimension)
     front = max(beam_width // 4, 2 * (count + 1))
     beams = _settled_beams(graph, materialize(probes), max(beam_width, front), front)
@@ -53,6 +53,7 @@ def search_graph(
     candidates = (
         graph.rows.withColumn("place", F.dense_rank().over(smallest_first))
         .where(F.col("place") <= count + 1)
+        .dropDuplicates(["node", "vec_id"])
         .select(F.col("node").alias("neighbour"), "vec_id", "embedding")
     )
     shortlist = beams.where(F.col("rank") <= front).select("node", "neighbour")
