@@ -79,6 +79,16 @@ def test_recurring_subtrees_go_from_their_own_host_only(large_spark):
     ]
 
 
+def test_a_slot_in_which_adverts_take_turns_goes_even_with_a_rare_one(spark):
+    def page(number: int) -> str:
+        advert = f"<div class=k1>Offer {number % 9 if number else 'of the day'}</div>"
+        return f"{advert}<div class=k2>Part {number}</div><p>{prose(number)}</p>"
+
+    rows = [(n, "http://a.test/", page(n)) for n in range(40)]
+    found = extract_main_text(table(spark, PAGE, rows)).select("page_id", "text")
+    assert tuples(found) == [(n, f"Part {n} {prose(n)}") for n in range(40)]
+
+
 def test_copies_and_shared_paragraphs_are_not_mistaken_for_the_template(spark):
     def page(number: int) -> tuple[str, str]:
         body = [prose(0)] if number < 20 else [prose(number), *["Often quoted."] * (number % 2)]

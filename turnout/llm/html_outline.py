@@ -66,10 +66,15 @@ class Role(IntEnum):
 
 
 class Element(NamedTuple):
-    """The blocks from ``first`` up to ``end``, and a hash of the subtree's tags and text."""
+    """The blocks from ``first`` up to ``end``.
+
+    ``place`` is a hash of the tags and classes that lead to the element, and ``digest`` one of that
+    place and the whole subtree.
+    """
 
     first: int
     end: int
+    place: int | None
     digest: int
     role: int
 
@@ -106,6 +111,7 @@ class _OpenElement:
     tag: str
     role: Role
     first: int
+    place: bytes
     parts: list[bytes] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -118,7 +124,7 @@ class _OutlineReader(HTMLParser):
         super().__init__()
         self.blocks: list[str] = []
         self.elements: list[Element] = []
-        self._stack = [_OpenElement("", Role.PLAIN, 0)]
+        self._stack = [_OpenElement("", Role.PLAIN, 0, b"")]
         self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
         self._in_link = False
@@ -136,7 +142,10 @@ class _OutlineReader(HTMLParser):
         if tag in BLOCK_TAGS or tag in UNSEEN_TAGS or role != Role.PLAIN or self._open_tags[tag]:
             if tag not in UNSEEN_TAGS:
                 self._end_block()
-            self._stack.append(_OpenElement(tag, role, len(self.blocks)))
+            # The classes of the body tend to describe the one page, not the site.
+            step = tag if tag == "body" else f"{tag} {attributes.get('class')}"
+            place = xxh64_digest(self._stack[-1].place + step.encode())
+            self._stack.append(_OpenElement(tag, role, len(self.blocks), place))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -177,9 +186,9 @@ class _OutlineReader(HTMLParser):
             role = Role.PLAIN
         elif role in (Role.PLAIN, Role.PARAGRAPH) and done.link_chars > 0.7 * done.chars:
             role = role if done.has_headline or done.tag in ("", "body") else Role.LINKS
-        digest = xxh64_digest(b"\0".join([done.tag.encode(), *done.parts]))
-        number = int.from_bytes(digest, signed=True)
-        self.elements.append(Element(done.first, len(self.blocks), number, role))
+        digest = xxh64_digest(b"\0".join([done.place, *done.parts]))
+        hashes = int.from_bytes(done.place, signed=True), int.from_bytes(digest, signed=True)
+        self.elements.append(Element(done.first, len(self.blocks), *hashes, role))
         if self._stack:
             parent = self._stack[-1]
             parent.parts.append(digest)

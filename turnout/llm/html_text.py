@@ -1,9 +1,10 @@
 """The main text of web pages, found by removing each site's template.
 
 Every element's subtree is hashed, Spark counts on how many of a host's pages each hash occurs, and
-the subtrees that recur across many are deleted. That cannot catch what changes from page to page,
-such as adverts and reader comments, nor anything on a host with few pages. What is left is
-therefore narrowed to the article by its markup.
+the subtrees that recur across many are deleted. So is a slot of the layout in which a few recurring
+subtrees take turns, as adverts do. Counting cannot catch what is new on every page, such as reader
+comments, nor anything on a host with few pages. What is left is therefore narrowed to the article
+by its markup.
 """
 
 from collections.abc import Collection, Iterator
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from turnout.llm.html_outline import Element, Outline, Role
+from turnout.llm.texts import let
 from turnout.llm.urls import host_of
 from turnout.llm.workers import Batches, batches_of, in_slices, map_batches, slices_of
 from turnout.scaling.joins import balanced_join
@@ -36,16 +38,17 @@ class Recurrence(NamedTuple):
 LAYOUT_RECURRENCE = Recurrence(pages=3, share=0.2)
 # Articles quote and syndicate one another, so prose is template only if it is almost everywhere.
 PROSE_RECURRENCE = Recurrence(pages=5, share=0.8)
+# A place in the layout is a slot if recurring subtrees fill it this often.
+SLOT_SHARE = 0.8
 
 _PAGE = {"page_id": pa.int64(), "url": pa.string()}
-_ELEMENT = {"first": pa.int32(), "end": pa.int32(), "digest": pa.int64(), "role": pa.int8()}
+_ELEMENT = dict(zip(Element._fields, [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int8()]))
 _OUTLINE_COLUMNS = pa.schema(
     {
         **_PAGE,
         "size": pa.int64(),
         "blocks": pa.list_(pa.string()),
         "elements": pa.list_(pa.struct(_ELEMENT)),
-        "is_prose": pa.list_(pa.bool_()),
         "content": pa.binary(),
     }
 )
@@ -108,38 +111,44 @@ def main_blocks(outline: Outline, deleted: Collection[Element] = ()) -> list[boo
 
 
 def _site_templates(outlines: DataFrame, layout: Recurrence, prose: Recurrence) -> DataFrame:
-    """``host, template``: the hashes of each host's recurring subtrees.
+    """``host, template``: the digests of each host's recurring subtrees, and its slots' places.
 
     Each is on a fixed share of the pages, so a host has no more than a few average pages' worth.
     """
-    subtrees = F.arrays_zip(F.col("elements.digest").alias("digest"), "is_prose")
+    hashes = [F.col("elements")[name].alias(name) for name in ("place", "digest")]
     distinct_pages = materialize(
         outlines.where(F.isnotnull("host"))
         .groupBy("host", "content")
-        .agg(F.min(subtrees).alias("subtrees"))
+        .agg(F.min(F.arrays_zip(*hashes)).alias("subtrees"))
     )
 
-    def digests(is_prose: bool) -> Column:
-        return F.array_distinct(F.filter("subtrees", lambda tree: tree.is_prose == is_prose).digest)
+    def once_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda subtree, i: ~F.get(ordered, i - 1).eqNullSafe(subtree))
 
-    by_kind = F.create_map(F.lit(True), digests(True), F.lit(False), digests(False))
-    pages, host_pages = F.col("count"), F.col("host_pages")
-    repeated = materialize(
-        distinct_pages.select("host", F.explode(by_kind).alias("is_prose", "digests"))
-        .select("host", "is_prose", F.explode("digests").alias("digest"))
-        .groupBy("host", "is_prose", "digest")
+    pages, host_pages, is_prose = F.col("pages"), F.col("host_pages"), F.isnull("place")
+    unless_rare = F.when(F.col("count") >= min(layout.pages, prose.pages), F.col("digest"))
+    counted = materialize(
+        distinct_pages.select("host", F.inline(let(F.sort_array("subtrees"), once_each)))
+        .groupBy("host", "place", "digest")
         .count()
-        .where(pages >= min(layout.pages, prose.pages))
+        .groupBy("host", "place", unless_rare.alias("digest"))
+        .agg(F.sum("count").alias("pages"))
     )
     hosts = distinct_pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    recurs = F.when(F.col("is_prose"), prose.is_reached(pages, host_pages)).otherwise(
+    is_fixed = F.when(is_prose, prose.is_reached(pages, host_pages)).otherwise(
         layout.is_reached(pages, host_pages)
     )
+    in_turns = F.sum(F.when(F.isnotnull("digest"), pages))
+    is_slot = layout.is_reached(in_turns, host_pages) & (in_turns >= SLOT_SHARE * F.sum(pages))
+    found = F.array_append(
+        F.collect_list(F.when(is_fixed, F.col("digest"))), F.when(is_slot, F.col("place"))
+    )
     return (
-        balanced_join(repeated, hosts, ["host"], row_id=["digest"])
-        .where(recurs)
+        balanced_join(counted, hosts, ["host"], row_id=["place", "digest"])
+        .groupBy("host", "place", "host_pages")
+        .agg(F.explode(F.array_compact(found)).alias("hash"))
         .groupBy("host")
-        .agg(F.collect_set("digest").alias("template"))
+        .agg(F.collect_set("hash").alias("template"))
     )
 
 
@@ -153,13 +162,18 @@ def _outlined(page: dict) -> dict:
     kept = main_blocks(outline)
     chars = _chars_before(outline, kept)
     in_article = outline.inside(outline.with_role([Role.ARTICLE]))
-    is_prose = [
-        role == Role.PARAGRAPH or in_article[first] or chars[end] - chars[first] > chars[-1] / 2
-        for first, end, _, role in outline.elements
-    ]
-    content = xxh64_digest(" ".join(compress(outline.blocks, kept)).encode())
-    size = len(page["html"] or "")
-    return page | outline._asdict() | {"is_prose": is_prose, "content": content, "size": size}
+
+    def is_prose(element: Element) -> bool:
+        is_most = chars[element.end] - chars[element.first] > chars[-1] / 2
+        return is_most or element.role == Role.PARAGRAPH or in_article[element.first]
+
+    return page | {
+        "size": len(page["html"] or ""),
+        "blocks": outline.blocks,
+        # Prose is no part of the layout, and so has no place in it.
+        "elements": [e._replace(place=None) if is_prose(e) else e for e in outline.elements],
+        "content": xxh64_digest(" ".join(compress(outline.blocks, kept)).encode()),
+    }
 
 
 def _strip_pages(batches: Batches) -> Batches:
@@ -174,7 +188,7 @@ def _strip_pages(batches: Batches) -> Batches:
 def _stripped(page: dict) -> dict:
     outline = Outline(page["blocks"], [Element(**element) for element in page["elements"]])
     template = set(page["template"] or ())
-    recurring = [element for element in outline.elements if element.digest in template]
+    recurring = [e for e in outline.elements if e.digest in template or e.place in template]
     text = " ".join(compress(outline.blocks, main_blocks(outline, recurring)))
     template_chars = _chars_before(outline, outline.inside(recurring))[-1]
     found = {"text": text, "n_chars": len(text), "n_template_chars": template_chars}
