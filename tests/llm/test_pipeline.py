@@ -3,6 +3,7 @@ import pytest
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.support import library_ids, prose, table, with_clashing_columns
+from tests.support.tables import tuples
 from turnout.llm.tokens import unpack_ids
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -58,6 +59,21 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, planted, word_voca
     }
 
 
+@pytest.mark.parametrize(
+    "stage, ids_left",
+    [
+        (corpus_pipeline.drop_low_quality, [None, 3, 3]),
+        (corpus_pipeline.drop_repeated_lines, [None, 1, 2, 3, 3]),
+        (corpus_pipeline.drop_near_duplicates, [None, 1, 3]),
+        (corpus_pipeline.pack_sequences, [None, 1, 2, 3, 3]),
+    ],
+)
+def test_every_stage_takes_odd_rows_by_itself(spark, stage, ids_left):
+    rows = [(None, prose(0)), (1, None), (2, ""), (3, prose(3)), (3, prose(3))]
+    result = stage(spark, with_clashing_columns(table(spark, DOCUMENT, rows)), "")
+    assert [row[0] for row in tuples(result)] == ids_left
+
+
 def test_run_agrees_with_brute_force(spark, samples, word_vocabulary):
     folder = f"{samples}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -227,4 +227,4 @@ class _OutlineReader(HTMLParser):
             return Role.ARTICLE
         if tag == "h1":
             return Role.HEADLINE
-        return Role.PARAGRAPH if tag == "p" and not attributes else Role.PLAIN
+        return Role.PARAGRAPH if tag == "p" else Role.PLAIN

@@ -55,6 +55,7 @@ _OUTLINE_COLUMNS = pa.schema(
 _TEXT_COLUMNS = pa.schema(
     {**_PAGE, "text": pa.string(), "n_chars": pa.int64(), "n_template_chars": pa.int64()}
 )
+_PROSE_ROLES = (Role.HEADLINE, Role.PARAGRAPH)
 _PAGE_BYTES_AT_ONCE = 4 << 20
 
 
@@ -65,8 +66,8 @@ def extract_main_text(
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by one space. ``n_template_chars`` counts the text in the deleted recurring subtrees. A
-    subtree is held to the ``prose`` bounds if it is a plain paragraph, lies in an article or is
-    most of the page's text, and otherwise to the ``layout`` bounds; reaching a bound counts.
+    subtree is held to the ``prose`` bounds if it is a headline or paragraph, lies in an article or
+    is most of the page's text, and otherwise to the ``layout`` bounds; reaching a bound counts.
 
     Null or empty html gives an empty text. Pages with the same main text, repeated rows included,
     count once towards a template, so copies do not erase each other. A page whose url is null or
@@ -165,7 +166,7 @@ def _outlined(page: dict) -> dict:
 
     def is_prose(element: Element) -> bool:
         is_most = chars[element.end] - chars[element.first] > chars[-1] / 2
-        return is_most or element.role == Role.PARAGRAPH or in_article[element.first]
+        return is_most or element.role in _PROSE_ROLES or in_article[element.first]
 
     return page | {
         "size": len(page["html"] or ""),
