@@ -14,24 +14,37 @@ from turnout.sources.scratch import discard, freeing_shuffles, materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules and whose source is not rejected."""
+    """Keep the documents that pass the quality rules and whose source is not rejected.
+
+    Null and empty texts are too short and go. A null source or id rejects nothing, a text exactly
+    on a limit passes, and repeated rows stay or go together.
+    """
     return quality.keep_good_documents(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of three lines that occurred before, and drop documents that lose every word."""
+    """Cut the runs of three lines that occurred before, and drop documents that lose every word.
+
+    The smallest id keeps a passage, null being the smallest. Null and empty texts stay as they are,
+    and repeated rows count as one document and all stay.
+    """
     return line_dedup.without_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
+    """Keep one document, that with the smallest id, of each group of near duplicates.
+
+    Null, empty and blank texts are copies of each other. Of repeated rows one stays, and a row with
+    a null id stays only if its group has no other kind.
+    """
     return simhash.without_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and give each piece, with its ids, a place in a sequence.
 
-    ``packing.assemble_sequences`` turns the result into one row per sequence.
+    A null or empty text is just the end id, and a long one is cut. Every row is packed, whether its
+    id is null or repeated. ``packing.assemble_sequences`` turns the result into a row per sequence.
     """
     encoded = encode_documents(docs, LibraryEncoder(vocabulary_file(WORD_VOCABULARY)))
     pieces = packing.cut_pieces(encoded, SEQUENCE_CAPACITY, WORD_END_ID)
@@ -53,9 +66,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents.parquet``, each to the stored result of the one before.
 
-    A null or empty text falls to the quality rules, and of repeated rows one reaches the end. Nulls
-    in other columns, null ids included, reject nothing. Extra columns pass unchanged through every
-    stage but the last, whatever their names. An empty table gives an empty result.
+    In every stage, texts count whole however long they are, and an empty table gives an empty one.
+    Extra columns pass unchanged through all stages but the last, whatever their names.
     """
     docs, spent = spark.read.parquet(f"{sf_dir}/documents.parquet"), []
     with freeing_shuffles(spark):
