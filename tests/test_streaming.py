@@ -11,10 +11,11 @@ from tests.support.awkward import awkward_tables
 from tests.support.sessions import AS_IF_LARGE, plan_of, session_with
 from tests.support.tables import assert_same_rows, specified, tuples, write_estate, write_table
 from turnout.operators import resolution, webhooks
-from turnout.plans import live
+from turnout.plans import live, publishing
 from turnout.plans.season import Season
 from turnout.sources.estate import read_table, stream_table
 from turnout.sources.scratch import scratch_scope
+from turnout.sources.versions import published_folder
 from turnout.streaming.attendance_store import AttendanceStore
 from turnout.streaming.feeds import CurrentLines
 from turnout.streaming.narrowing import TicketLookup
@@ -164,3 +165,9 @@ def test_small_batches_look_their_tickets_up_instead_of_reading_all(spark, awkwa
     for rows in lookup.of(season.scans):
         assert "In(barcode_hash" in plan_of(rows).partition("PushedFilters")[2]
         assert not rows.isEmpty()
+
+
+def test_a_loaded_estate_can_feed_a_stream(spark, awkward_season, tmp_path):
+    publishing.load_estate(spark, awkward_season, str(tmp_path))
+    found = live.stream_capture_monitor(spark, published_folder(spark, str(tmp_path)))
+    assert_same_rows(found, specified(awkward_season, "stream_capture_monitor"))

@@ -29,7 +29,8 @@ def balanced_join(
     The rows of a hot key are dealt over several salts, and the other side's rows for that key
     are repeated once per salt. Left rows with a null key match nothing but must survive a left
     join, so they are dealt over all partitions. Salts are hashes rather than random numbers, so
-    a retried task deals the same way.
+    a retried task deals the same way. Keys too light to be listed as hot are left to Spark's own
+    adaptive skew handling.
 
     ``hot`` names the hot keys of ``left``, which is sampled if they are not given; pass
     ``NO_HOT_KEYS`` for rows that are already aggregated. Set ``fans_out`` if ``right`` can hold
