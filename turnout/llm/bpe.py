@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from turnout.llm.tokens import ID_TYPE, WordwiseEncoder, pack_ids
+from turnout.llm.tokens import ID_TYPE, WordwiseEncoder, id_and_text, pack_ids
 from turnout.llm.workers import (
     Batches,
     binary_array,
@@ -36,6 +36,7 @@ _ASCII_SPLITTER = regex.compile(SPLIT_PATTERN)
 _UNICODE_SPLITTER = Split(Regex(SPLIT_PATTERN), "isolated")
 # Trees with this many leaves in all are worked on together, in some tens of megabytes.
 _LEAVES_AT_ONCE = 1 << 19
+_DECODED_COLUMNS = "doc_id long, ids binary, text string"
 
 
 class RankTrees:
@@ -204,7 +205,20 @@ def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
             yield batch.append_column("text", shared.value.decode(batch["ids"]))
 
     rows = encoded.select(F.col("doc_id").cast("long"), "ids")
-    return map_batches(rows, decode, "doc_id long, ids binary, text string")
+    return map_batches(rows, decode, _DECODED_COLUMNS)
+
+
+def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """The rows of ``decode_documents`` after ``encode_documents``, in a single Python pass."""
+    shared = docs.sparkSession.sparkContext.broadcast(codec)
+
+    def there_and_back(batches: Batches) -> Batches:
+        for batch in in_slices(batches, "text"):
+            ids = shared.value.encode(batch["text"])
+            text = shared.value.decode(ids)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "text": text})
+
+    return map_batches(id_and_text(docs), there_and_back, _DECODED_COLUMNS)
 
 
 def _byte_alphabet() -> list[str]:

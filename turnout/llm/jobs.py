@@ -57,8 +57,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, giving digests by which both directions can be audited."""
     codec = bpe.BytePairCodec(vocabulary_file(BYTE_VOCABULARY, tokenizer_dir))
-    encoded = encode_documents(_table(spark, data_dir, "documents"), codec)
-    return bpe.decode_documents(encoded, codec).select(
+    return bpe.round_trip(_table(spark, data_dir, "documents"), codec).select(
         "doc_id",
         id_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
