@@ -1,4 +1,4 @@
-"""Hand-worked cases for the jobs that review capture, repeats, revenue and long windows."""
+"""Made-up, hand-worked cases for the jobs on capture, repeats, revenue and long windows."""
 
 import json
 

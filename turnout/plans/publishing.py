@@ -1,5 +1,7 @@
 """Loading the estate, publishing the resolved layer, and the season report that runs it all."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,15 +108,16 @@ def season_report(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def _load(spark: SparkSession, data_dir: str, output: str) -> Estate:
-    gaps = concurrently(spark, lambda name: missing_columns(spark, data_dir, name), ESTATE_SCHEMAS)
+    delivered = Estate.read(spark, data_dir)
+    checks = [partial(integrity.key_violations, delivered)]
+    checks += [partial(missing_columns, spark, data_dir, name) for name in ESTATE_SCHEMAS]
+    violations, *gaps = concurrently(spark, lambda check: check(), checks)
     missing = [f"{table}.{name}" for table, names in zip(ESTATE_SCHEMAS, gaps) for name in names]
     if missing:
         raise InvalidEstateError(f"Missing columns: {', '.join(missing)}")
-
-    delivered = Estate.read(spark, data_dir)
-    broken = [check for check in integrity.key_violations(delivered) if check.violations]
+    broken = [check for check in violations if check.violations]
     if broken:
-        rules = sorted(f"{table} {rule} ({violations})" for table, rule, violations in broken)
+        rules = sorted(f"{table} {rule} ({count})" for table, rule, count in broken)
         raise InvalidEstateError(f"Broken rules: {', '.join(rules)}")
     facts = {name: in_parts(delivered.table(name), delivered.products) for name in RAW_FACTS}
     return Estate.read(spark, publish_tables(spark, output, delivered.tables() | facts))
