@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.frames import with_costly
-from turnout.llm.texts import WORD, document_key, let, or_empty, sliding
+from turnout.llm.texts import WORD, document_key, keyed_rows, let, or_empty, sliding
 
 WINDOW_LINES = 3
 
@@ -55,7 +55,7 @@ def without_repeated_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFr
 
 def _deduplicated(docs: DataFrame, width: int) -> DataFrame:
     """Each input ``row`` with its ``lines``, the ``covered`` positions and the ``text`` left."""
-    keyed = docs.select(document_key("text").alias("key"), F.struct("*").alias("row"))
+    keyed = keyed_rows(docs, document_key("text"))
     joined = keyed.join(_first_occurrences(docs, width), "key", "left")
 
     lines, covered = F.col("lines"), F.col("covered")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from turnout.llm.hamming_join import near_links
-from turnout.llm.texts import document_key, with_keys_in
+from turnout.llm.texts import KEY_TYPE, document_key, with_keys_in
 from turnout.llm.workers import Batches, byte_strings, in_slices, map_batches
 from turnout.operators.graph import both_ways, connected_components
 from turnout.scaling.joins import balanced_join
@@ -74,8 +74,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield batch.set_column(1, "fingerprint", pa.array(prints, pa.int64()))
 
     rows = docs.select(document_key("text").alias("key"), F.col("text").cast("string"))
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, fingerprint long"
-    return materialize(map_batches(rows, fingerprint, schema))
+    return materialize(map_batches(rows, fingerprint, f"key {KEY_TYPE}, fingerprint long"))
 
 
 def _group_leaders(prints: DataFrame, max_distance: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+KEY_TYPE = "struct<id: long, content: long>"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -36,11 +37,16 @@ def document_key(*content: str) -> Column:
 
     Keys order by ``doc_id``, null first, and then by a hash of the ``content`` columns.
     """
-    return F.struct(F.col("doc_id").alias("id"), F.xxhash64(*content).alias("content"))
+    # Having the exact type of a stored key lets a later step reuse the partitioning of a join.
+    return F.struct("doc_id", F.xxhash64(*content)).cast(KEY_TYPE)
 
 
 def with_keys_in(docs: DataFrame, key: Column, wanted: DataFrame, once: bool = False) -> DataFrame:
     """The whole rows whose ``key`` is in that column of ``wanted``; with ``once``, one per key."""
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    found = keyed.join(wanted.select("key"), "key", "left_semi")
+    found = keyed_rows(docs, key).join(wanted.select("key"), "key", "left_semi")
     return (found.dropDuplicates(["key"]) if once else found).select("row.*")
+
+
+def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
+    """``key, row``: each row wrapped in a struct, so that none of its names can clash."""
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))
