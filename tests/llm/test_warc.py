@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import tracemalloc
 from datetime import UTC, datetime
 
 import pytest
@@ -96,9 +97,32 @@ def test_a_bad_record_is_reported_and_reading_goes_on(member, fault):
     assert faults(SOUND + member + SOUND) == [None, fault, None]
 
 
-def test_damaged_compression_ends_the_archive_with_a_fault():
+def test_a_stretch_of_damaged_compression_is_one_fault():
     assert faults(SOUND + SOUND[:-3]) == [None, "truncated archive"]
-    assert faults(SOUND + b"noise" + SOUND) == [None, "damaged gzip member"]
+    assert faults(SOUND + b"noise") == [None, "damaged gzip member"]
+    for noise in (b"noise", b"noise" * 40_000, SOUND[:3] * 50, SOUND[:40]):
+        assert faults(SOUND + noise + SOUND * 9) == [None, "damaged gzip member", *[None] * 9]
+
+
+@pytest.mark.parametrize("stream", [io.BytesIO, Trickle])
+def test_no_damaged_byte_costs_another_record(stream):
+    for position in range(len(SOUND)):
+        flipped = SOUND[:position] + bytes([SOUND[position] ^ 0xFF]) + SOUND[position + 1 :]
+        for damaged in (flipped, SOUND[:position]):
+            records = list(read_records(stream(SOUND + damaged + SOUND)))
+            sound = {record.offset: record.payload for record in records if not record.fault}
+            assert {0, len(SOUND + damaged)} <= sound.keys()
+            assert set(sound.values()) == {b"hello"}
+
+
+def test_what_a_member_holds_beyond_its_stated_length_is_not_kept():
+    swollen = gzip.compress(gzip.decompress(SOUND) + bytes(50 << 20), compresslevel=1)
+    tracemalloc.start()
+    found = faults(swollen + SOUND)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == ["wrong content length", None]
+    assert peak_bytes < 2 << 20
 
 
 def test_other_writers_habits_are_understood():

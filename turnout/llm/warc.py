@@ -80,8 +80,8 @@ def read_archives(files: DataFrame) -> DataFrame:
     ``offset`` is where the record's gzip member starts. ``payload_bytes`` and ``payload_digest``
     describe the full payload even for a revisit, whose ``payload`` is empty. ``page_id`` and
     ``refers_to`` are null in archives from other writers. ``fault`` is null for a record that is
-    well framed and matches its digests, and otherwise says what is wrong. A null ``uri`` is skipped
-    and a repeated one is read again.
+    well framed and matches its digests, and otherwise says what is wrong. Damage costs only the
+    records that it touches. A null ``uri`` is skipped and a repeated one is read again.
     """
 
     def records(batches: Batches) -> Iterator[dict]:

@@ -11,7 +11,9 @@ from typing import BinaryIO
 BLANK_LINE = b"\r\n\r\n"
 
 _GZIP_WINDOW = zlib.MAX_WBITS | 16
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 _READ_BYTES = 1 << 16
+_MAX_HEADER_BYTES = 1 << 24
 
 
 @dataclass
@@ -39,39 +41,93 @@ def record_bytes(headers: Mapping[str, object], block: bytes) -> bytes:
 
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of an archive in order, holding only one in memory at a time.
+    """The records of a seekable archive in order, holding only one in memory at a time.
 
     A record that is badly framed or fails a digest is returned with its fault, and reading goes on.
-    Damaged compression hides where the next record starts, so it ends the archive with a fault.
+    A stretch of damaged compression is one fault, and reading resumes at the next sound member.
     """
-    offset, pending = 0, b""
-    while pending := pending or stream.read(_READ_BYTES):
-        start, inflater, parts = offset, zlib.decompressobj(_GZIP_WINDOW), []
+    members, is_astray = _GzipMembers(stream), False
+    while members.has_more():
+        start = members.offset
+        try:
+            record, is_astray = _parse(start, members.inflate_next()), False
+        except (EOFError, zlib.error) as error:
+            members.seek_header(start + 1)
+            if not is_astray:
+                is_cut = isinstance(error, EOFError) and not members.has_more()
+                yield Record(start, fault="truncated archive" if is_cut else "damaged gzip member")
+            is_astray = True
+        else:
+            yield record
+
+
+class _GzipMembers:
+    """A stream of gzip members. ``offset`` is that of the first byte that is not yet inflated."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self.offset, self._stream, self._pending = 0, stream, b""
+
+    def has_more(self) -> bool:
+        self._pending = self._pending or self._stream.read(_READ_BYTES)
+        return bool(self._pending)
+
+    def inflate_next(self) -> Iterator[bytes]:
+        """The content of the next member, in pieces of a bounded size."""
+        inflater = zlib.decompressobj(_GZIP_WINDOW)
         while not inflater.eof:
-            if not (pending := pending or stream.read(_READ_BYTES)):
-                yield Record(start, fault="truncated archive")
-                return
-            try:
-                parts.append(inflater.decompress(pending))
-            except zlib.error:
-                yield Record(start, fault="damaged gzip member")
-                return
-            offset += len(pending) - len(inflater.unused_data)
-            pending = inflater.unused_data
-        yield _parse(start, b"".join(parts))
-
-
-def _parse(offset: int, member: bytes) -> Record:
-    head, _, rest = member.partition(BLANK_LINE)
-    if not head.startswith(b"WARC/"):
+            if not self.has_more():
+                raise EOFError
+            piece = inflater.decompress(self._pending, _READ_BYTES)
+            rest = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            self.offset += len(self._pending) - len(rest)
+            self._pending = rest
+            yield piece
+
+    def seek_header(self, offset: int) -> None:
+        """Go to the first bytes from ``offset`` on that could open a member, or else to the end."""
+        self._stream.seek(offset)
+        window = b""
+        while _GZIP_MAGIC not in window and (chunk := self._stream.read(_READ_BYTES)):
+            window = window[1 - len(_GZIP_MAGIC) :] + chunk
+            offset += len(chunk)
+        _, magic, rest = window.partition(_GZIP_MAGIC)
+        self._pending = magic + rest
+        self.offset = offset - len(self._pending)
+
+
+def _framed(pieces: Iterator[bytes]) -> tuple[dict[str, str] | None, bytes | None]:
+    """A member's WARC headers and the block that they frame, each None if it is not as stated.
+
+    What lies beyond the stated length is inflated but not kept. A whole archive in one member, or a
+    record that hides far more than it states, thus takes no more memory than its first block.
+    """
+    opening = b""
+    for piece in pieces:
+        opening += piece
+        if BLANK_LINE in opening or len(opening) > _MAX_HEADER_BYTES:
+            break
+    head, _, begun = opening.partition(BLANK_LINE)
+    headers = _fields(head) if head.startswith(b"WARC/") else None
+    length = as_integer((headers or {}).get("content-length"))
+
+    parts, missing = [begun], (length or 0) + len(BLANK_LINE) - len(begun)
+    for piece in pieces:
+        if missing >= 0:
+            parts.append(piece)
+        missing -= len(piece)
+    rest = b"".join(parts)
+    is_framed = length is not None and length >= 0 and rest[length:] == BLANK_LINE
+    return headers, rest[:length] if is_framed else None
+
+
+def _parse(offset: int, pieces: Iterator[bytes]) -> Record:
+    headers, block = _framed(pieces)
+    if headers is None:
         return Record(offset, fault="not a WARC record")
-    record = Record(offset, _fields(head))
-    length = as_integer(record.headers.get("content-length"))
-    if length is None or length < 0 or rest[length:] != BLANK_LINE:
-        record.fault = "wrong content length"
-        return record
+    if block is None:
+        return Record(offset, headers, fault="wrong content length")
 
-    block = record.payload = rest[:length]
+    record = Record(offset, headers, payload=block)
     if record.headers.get("content-type", "").startswith("application/http"):
         http_head, _, record.payload = block.partition(BLANK_LINE)
         record.http_headers = _fields(http_head)
