@@ -7,7 +7,7 @@ from tests.support.tables import tuples
 from turnout.llm import jobs
 from turnout.llm.graph_search import search_graph
 from turnout.llm.neighbour_graph import DescentSettings, build_graph
-from turnout.llm.recall import measure_recall
+from turnout.llm.recall import LowRecallError, measure_recall, search_to_recall
 
 VECTOR = "vec_id long, embedding array<float>"
 
@@ -61,6 +61,28 @@ def test_descent_finds_true_neighbours_and_outside_queries_walk_to_theirs(spark)
     assert measure_recall(graph, asked, result.where("rank <= 3"), 5) == among_first_three
 
 
+def test_a_beam_that_misses_neighbours_is_widened(spark):
+    vectors, queries = np.split(np.random.default_rng(1).normal(size=(840, 24)), [800])
+    settings = DescentSettings(degree=8, max_iterations=3)
+    graph = build_graph(table(spark, VECTOR, enumerate(vectors.tolist())), settings)
+    asked = table(spark, VECTOR, enumerate(queries.tolist(), len(vectors)))
+    with pytest.raises(LowRecallError):
+        search_to_recall(graph, asked, 5, beam_width=12, max_beam_width=12)
+
+    search = search_to_recall(graph, asked, 5, beam_width=16)
+    found = np.array(tuples(search.found))[:, 2].reshape(-1, 5)
+    nearest, _ = exact_nearest(vectors, queries, 5)
+    assert search.beam_width > 16
+    assert search.recall == np.mean([np.isin(*pair) for pair in zip(nearest, found)]) >= 0.9
+
+
+def test_repeated_rows_and_ids_do_not_lower_the_measured_recall(spark):
+    rows = [(0, [1.0, 0.0]), *[(1, [9.0, 1.0])] * 7, (1, [8.0, 1.0]), (2, [1.0, 1.0]), (3, [-1.0])]
+    vectors = table(spark, VECTOR, rows)
+    search = search_to_recall(build_graph(vectors), vectors, 2, min_recall=1, max_beam_width=1)
+    assert search.recall == 1 and search.found.count() == 8
+
+
 def test_odd_vectors_take_no_part_and_copies_tie_by_id(large_spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*enumerate(odd), (None, [1.0, 0.0]), *[(n, [1.0, 0.0]) for n in range(100, 200)]]

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from turnout.llm import (
     bpe,
-    graph_search,
     html_text,
     line_dedup,
     packing,
     quality,
+    recall,
     simhash,
     token_files,
     urls,
@@ -36,10 +36,13 @@ URL_RULES = (
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index all embeddings in a neighbour graph, and find the five nearest to every fiftieth."""
+    """Index all embeddings in a neighbour graph, and find the five nearest to every fiftieth.
+
+    The search is widened until it finds nine in ten of the true neighbours.
+    """
     vectors = _table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
-    return graph_search.search_graph(build_graph(vectors), queries, NEIGHBOURS)
+    return recall.search_to_recall(build_graph(vectors), queries, NEIGHBOURS).found
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:

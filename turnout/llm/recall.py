@@ -1,17 +1,65 @@
-"""Measuring a neighbour search against brute force, to choose the beam width for a corpus."""
+"""Holding a neighbour search to a recall, measured against brute force.
+
+A beam of a fixed width finds fewer of the true neighbours as the table grows. The width is thus
+fitted on a bounded draw of the queries, which are compared with every indexed row.
+"""
+
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.llm.graph_search import BEAM_WIDTH, search_graph
 from turnout.llm.neighbour_graph import NeighbourGraph, directions, usable_rows
-from turnout.llm.workers import Batches, map_batches
+from turnout.llm.workers import Batches, map_batches, slices_of
+from turnout.sources.scratch import discard, materialize
 
+MIN_RECALL = 0.9
+MAX_BEAM_WIDTH = 1 << 14
 MAX_AUDITED_QUERIES = 1000
 
 # Scores this close to the last true one are ties, apart only by rounding.
 _TOLERANCE = 1e-12
+_SCORES_AT_ONCE = 1 << 20
+_SCORE_COLUMNS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
+
+class LowRecallError(RuntimeError):
+    """Even the widest beam misses too many neighbours, so the graph needs a higher degree."""
+
+
+class AuditedSearch(NamedTuple):
+    """The stored rows of ``search_graph``, their measured recall and the width that gave them."""
+
+    found: DataFrame
+    recall: float
+    beam_width: int
+
+
+def search_to_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    count: int,
+    min_recall: float = MIN_RECALL,
+    beam_width: int = BEAM_WIDTH,
+    max_beam_width: int = MAX_BEAM_WIDTH,
+) -> AuditedSearch:
+    """``search_graph`` for all queries, with the beam doubled until ``measure_recall`` is met.
+
+    The audit only chooses the width; every row comes from the graph search, which also says what
+    becomes of odd rows. A recall that ``max_beam_width`` cannot reach raises ``LowRecallError``.
+    """
+    while True:
+        found = materialize(search_graph(graph, queries, count, beam_width))
+        recall = measure_recall(graph, queries, found, count)
+        if recall >= min_recall:
+            return AuditedSearch(found, recall, beam_width)
+        discard(found)
+        if beam_width >= max_beam_width:
+            raise LowRecallError(f"Recall {recall:.3f} with a beam of {beam_width}")
+        beam_width = min(2 * beam_width, max_beam_width)
 
 
 def measure_recall(
@@ -24,7 +72,8 @@ def measure_recall(
     """The share of the true ``count`` nearest rows that ``search_graph`` returned in ``found``.
 
     Up to ``max_queries`` queries, drawn by hash, are compared with every indexed row in one pass.
-    A row that ties with a true one counts as found. With nothing to find, the recall is 1.
+    A row that ties with a true one counts as found, and rows with one id count once, as they do in
+    the search. With nothing to find, the recall is 1.
     """
     drawn = usable_rows(queries).orderBy(F.xxhash64("vec_id")).limit(max_queries).toArrow()
     if not len(drawn):
@@ -32,18 +81,24 @@ def measure_recall(
     units = _unit_vectors(drawn["embedding"].combine_chunks(), graph.dimension)
     shared = queries.sparkSession.sparkContext.broadcast((drawn["vec_id"].to_numpy(), units))
 
-    def best_of_each_batch(batches: Batches) -> Batches:
+    def best_of_each_task(batches: Batches) -> Batches:
         query_ids, asked = shared.value
+        best_ids, best = np.empty((len(asked), 0), np.int64), np.empty((len(asked), 0))
         for batch in batches:
-            scores = asked @ _unit_vectors(batch["embedding"], asked.shape[1]).T
-            scores[query_ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
-            best = np.sort(scores)[:, -count:]
-            rows = {"query_id": np.repeat(query_ids, best.shape[1]), "score": best.ravel()}
-            yield pa.record_batch(rows).filter(np.isfinite(best.ravel()))
+            for rows in slices_of(batch, np.full(len(batch), len(asked)), _SCORES_AT_ONCE):
+                scores = asked @ _unit_vectors(rows["embedding"], asked.shape[1]).T
+                ids = np.broadcast_to(rows["vec_id"].to_numpy(), scores.shape)
+                scores[query_ids[:, None] == ids] = -np.inf
+                best_ids, best = _best(np.hstack([best_ids, ids]), np.hstack([best, scores]), count)
+        columns = [np.repeat(query_ids, best.shape[1]), best_ids.ravel(), best.ravel()]
+        yield pa.record_batch(columns, schema=_SCORE_COLUMNS).filter(np.isfinite(best.ravel()))
 
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
     hits, wanted = (
-        map_batches(graph.rows, best_of_each_batch, "query_id long, score double")
+        map_batches(graph.rows, best_of_each_task, _SCORE_COLUMNS)
+        .repartition("query_id")
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
         .withColumn("place", place)
         .where(F.col("place") <= count)
         .groupBy("query_id")
@@ -57,6 +112,17 @@ def measure_recall(
     return hits / wanted if wanted else 1.0
 
 
+def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ``count`` best distinct ids and their scores, padded with minus infinity."""
+    best_ids, best_scores = [], []
+    for _ in range(count):
+        places = scores.argmax(axis=1, keepdims=True)
+        best_ids.append(np.take_along_axis(ids, places, axis=1))
+        best_scores.append(np.take_along_axis(scores, places, axis=1))
+        scores = np.where(ids == best_ids[-1], -np.inf, scores)
+    return np.hstack(best_ids), np.hstack(best_scores)
+
+
 def _unit_vectors(embeddings: pa.Array, dimension: int) -> np.ndarray:
     scaled = directions(embeddings, dimension)
     return scaled[:, :dimension] / np.linalg.norm(scaled, axis=1, keepdims=True)
