@@ -59,6 +59,10 @@ def test_stored_scans_are_pruned_to_the_parts_asked_for(spark, small_season, tmp
     assert "isnull(product_part" in shared_part["PartitionFilters"]
 
 
+def test_lent_seats_are_drawn_in_one_read_once_the_quotas_are_known(spark, small_season):
+    assert len(reads_of(defects.inject_seat_shares(spark, small_season), "ticket_line")) == 1
+
+
 def test_an_audit_reads_only_its_column(spark, small_season):
     plan = plan_of(quality.audit_cashless_references(spark, small_season))
     assert "ReadSchema: struct<order_reference:string>" in plan

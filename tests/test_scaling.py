@@ -9,7 +9,7 @@ from tests.support.tables import assert_same_rows, tuples
 from turnout.scaling import hot_keys
 from turnout.scaling.hot_keys import find_hot_keys
 from turnout.scaling.joins import attach_by_group, balanced_join
-from turnout.scaling.sampling import mark_exact_sample
+from turnout.scaling.sampling import exact_sample, mark_exact_sample
 from turnout.scaling.windows import look_back
 
 
@@ -120,3 +120,11 @@ def test_exact_sample_depends_on_the_seed_and_not_on_the_layout(spark):
 
     rows = spark.range(2000).withColumn("stratum", F.col("id") % 2)
     assert drawn(rows.repartition(7), 1) == drawn(rows, 1) != drawn(rows, 2)
+
+
+@pytest.mark.parametrize("rate", [0, 0.05, 1])
+def test_the_sample_alone_is_the_marked_rows(spark, rate):
+    rows = spark.range(30_000).withColumn("stratum", F.col("id") < 103)
+    marked = mark_exact_sample(rows, "stratum", ["id"], rate, 1, "test")
+    alone = exact_sample(rows, "stratum", ["id"], rate, 1, "test")
+    assert tuples(alone) == tuples(marked.where("is_drawn").drop("is_drawn"))

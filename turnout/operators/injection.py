@@ -15,7 +15,7 @@ from turnout.operators import catalogue, cleaning, segments
 from turnout.operators.resolution import LINE, SEAT
 from turnout.scaling.hot_keys import NO_HOT_KEYS
 from turnout.scaling.joins import balanced_join
-from turnout.scaling.sampling import mark_exact_sample
+from turnout.scaling.sampling import exact_sample
 from turnout.scaling.windows import look_back
 from turnout.sources.estate import Estate
 from turnout.sources.schemas import PRIMARY_KEYS, SCHEMAS
@@ -140,7 +140,7 @@ def inject_seat_shares(
         .select(*LINE, "purchaser_fan_id", F.col("product_id").alias("ticket_product_id"))
         .join(catalogue.admissions(products), "ticket_product_id")
     )
-    lent = mark_exact_sample(seats, "product_id", LINE, rate, seed, "seat share").where("is_drawn")
+    lent = exact_sample(seats, "product_id", LINE, rate, seed, "seat share")
     return _hand_to_guests(lent, pool, seed)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.draws import draw_bits
@@ -22,6 +22,32 @@ def mark_exact_sample(
     only that one bin is shuffled and ranked. ``rows`` is read three times, ``stratum`` must
     not be null, and ``key`` must be unique within a stratum.
     """
+    placed = _with_cuts(rows, stratum, key, rate, seed, purpose)
+    at_cut = F.col("_bin") == F.col("_cut")
+    decided = placed.where(~at_cut).withColumn("is_drawn", F.col("_bin") < F.col("_cut"))
+    ranked = placed.where(at_cut).withColumn("is_drawn", _is_within_quota(stratum, key))
+    return decided.unionByName(ranked).select(*rows.columns, "is_drawn")
+
+
+def exact_sample(
+    rows: DataFrame, stratum: str, key: Sequence[str], rate: float, seed: int, purpose: str
+) -> DataFrame:
+    """The rows that ``mark_exact_sample`` draws. ``rows`` is read twice and the sample shuffled."""
+    placed = _with_cuts(rows, stratum, key, rate, seed, purpose)
+    is_drawn = (F.col("_bin") < F.col("_cut")) | _is_within_quota(stratum, key)
+    candidates = placed.where(F.col("_bin") <= F.col("_cut"))
+    return candidates.withColumn("_is_drawn", is_drawn).where("_is_drawn").select(*rows.columns)
+
+
+def _is_within_quota(stratum: str, key: Sequence[str]) -> Column:
+    by_draw = Window.partitionBy(stratum, "_bin").orderBy("_draw", *key)
+    return F.row_number().over(by_draw) <= F.col("_left")
+
+
+def _with_cuts(
+    rows: DataFrame, stratum: str, key: Sequence[str], rate: float, seed: int, purpose: str
+) -> DataFrame:
+    """Add each row's draw and bin, the bin in which its quota runs out, and what is left there."""
     share = Fraction(str(rate))
     binned = rows.withColumn("_draw", draw_bits(seed, purpose, stratum, *key)).withColumn(
         "_bin", F.shiftright("_draw", 64 - _BIN_BITS)
@@ -40,10 +66,4 @@ def mark_exact_sample(
         .groupBy(stratum)
         .agg(F.max("_bin").alias("_cut"), F.min("_left").alias("_left"))
     )
-
-    placed = binned.join(cuts, stratum)
-    at_cut = F.col("_bin") == F.col("_cut")
-    place = F.row_number().over(whole.orderBy("_draw", *key))
-    decided = placed.where(~at_cut).withColumn("is_drawn", F.col("_bin") < F.col("_cut"))
-    ranked = placed.where(at_cut).withColumn("is_drawn", place <= F.col("_left"))
-    return decided.unionByName(ranked).select(*rows.columns, "is_drawn")
+    return binned.join(cuts, stratum)
