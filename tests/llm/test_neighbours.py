@@ -108,3 +108,9 @@ def test_odd_vectors_take_no_part_and_copies_tie_by_id(large_spark):
 def test_tiny_tables_give_all_the_candidates_there_are(spark, rows, expected):
     vectors = table(spark, VECTOR, rows)
     assert tuples(search_graph(build_graph(vectors), vectors, 5)) == expected
+
+
+@pytest.mark.parametrize("rows", [[], [(0, [1.0]), (50, None), (None, [1.0])]])
+def test_job_with_nothing_to_find_gives_no_rows(spark, tmp_path, rows):
+    table(spark, VECTOR, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert jobs.embedding_neighbours(spark, str(tmp_path)).isEmpty()
