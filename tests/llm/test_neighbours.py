@@ -76,6 +76,28 @@ def test_a_beam_that_misses_neighbours_is_widened(spark):
     assert search.recall == np.mean([np.isin(*pair) for pair in zip(nearest, found)]) >= 0.9
 
 
+def test_only_an_audit_of_part_of_the_queries_needs_a_margin(spark, monkeypatch):
+    graph = build_graph(table(spark, VECTOR, [(0, [1.0, 0.0]), (1, [0.0, 1.0])]))
+    ids = [row.id for row in spark.range(2, 1202).orderBy(F.xxhash64("id")).collect()]
+
+    def made_up_search(graph, queries, count, beam_width):
+        # The narrowest beam is right for 90.5% of the first 1,000 queries, but 88.75% of all.
+        is_missed = F.col("query_id").isin(ids[905:1040] if beam_width == 1 else [])
+        answer = {"vec_id": is_missed.cast("long"), "score": (~is_missed).cast("double")}
+        return queries.select("vec_id").toDF("query_id").distinct().withColumns(answer)
+
+    def settled(query_ids, **limits):
+        asked = table(spark, VECTOR, [(query_id, [1.0, 0.0]) for query_id in query_ids])
+        search = search_to_recall(graph, asked, 1, beam_width=1, **limits)
+        return search.recall, search.beam_width
+
+    monkeypatch.setattr("turnout.llm.recall.search_graph", made_up_search)
+    assert settled(ids) == (1, 2)
+    assert settled(ids[:1000] * 2) == (0.905, 1)
+    with pytest.raises(LowRecallError, match=r"0\.905 \(at least 0\.872\)"):
+        settled(ids, max_beam_width=1)
+
+
 def test_repeated_rows_and_ids_do_not_lower_the_measured_recall(spark):
     rows = [(0, [1.0, 0.0]), *[(1, [9.0, 1.0])] * 7, (1, [8.0, 1.0]), (2, [1.0, 1.0]), (3, [-1.0])]
     vectors = table(spark, VECTOR, rows)

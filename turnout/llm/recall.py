@@ -1,9 +1,12 @@
 """Holding a neighbour search to a recall, measured against brute force.
 
 A beam of a fixed width finds fewer of the true neighbours as the table grows. The width is thus
-fitted on a bounded draw of the queries, which are compared with every indexed row.
+fitted on a bounded draw of the queries, which are compared with every indexed row. A draw can be
+lucky, so one that leaves queries out must clear the recall by more than its sampling error.
 """
 
+import math
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +22,8 @@ from turnout.sources.scratch import discard, materialize
 MIN_RECALL = 0.9
 MAX_BEAM_WIDTH = 1 << 14
 MAX_AUDITED_QUERIES = 1000
+# One-sided, for each width tried. Over the seven default widths the risk stays under 1%.
+CONFIDENCE = 0.999
 
 # Scores this close to the last true one are ties, apart only by rounding.
 _TOLERANCE = 1e-12
@@ -27,7 +32,14 @@ _SCORE_COLUMNS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score
 
 
 class LowRecallError(RuntimeError):
-    """Even the widest beam misses too many neighbours, so the graph needs a higher degree."""
+    """Even the widest beam is not shown to meet the recall, so the graph needs a higher degree."""
+
+
+class RecallAudit(NamedTuple):
+    """The recall of the audited queries, and the least that it implies for all queries."""
+
+    recall: float
+    lower_bound: float
 
 
 class AuditedSearch(NamedTuple):
@@ -46,19 +58,24 @@ def search_to_recall(
     beam_width: int = BEAM_WIDTH,
     max_beam_width: int = MAX_BEAM_WIDTH,
 ) -> AuditedSearch:
-    """``search_graph`` for all queries, with the beam doubled until ``measure_recall`` is met.
+    """``search_graph`` for all queries, with the beam doubled until ``min_recall`` is met.
+
+    A width is accepted once the lower bound of ``audit_recall`` reaches ``min_recall``. A recall of
+    1 can thus be shown only for up to ``MAX_AUDITED_QUERIES`` queries.
 
     The audit only chooses the width; every row comes from the graph search, which also says what
     becomes of odd rows. A recall that ``max_beam_width`` cannot reach raises ``LowRecallError``.
     """
     while True:
         found = materialize(search_graph(graph, queries, count, beam_width))
-        recall = measure_recall(graph, queries, found, count)
-        if recall >= min_recall:
+        recall, lower_bound = audit_recall(graph, queries, found, count)
+        if lower_bound >= min_recall:
             return AuditedSearch(found, recall, beam_width)
         discard(found)
         if beam_width >= max_beam_width:
-            raise LowRecallError(f"Recall {recall:.3f} with a beam of {beam_width}")
+            raise LowRecallError(
+                f"Recall {recall:.3f} (at least {lower_bound:.3f}) with a beam of {beam_width}"
+            )
         beam_width = min(2 * beam_width, max_beam_width)
 
 
@@ -69,15 +86,30 @@ def measure_recall(
     count: int,
     max_queries: int = MAX_AUDITED_QUERIES,
 ) -> float:
+    """The recall that ``audit_recall`` measures, without its bound."""
+    return audit_recall(graph, queries, found, count, max_queries).recall
+
+
+def audit_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    found: DataFrame,
+    count: int,
+    max_queries: int = MAX_AUDITED_QUERIES,
+) -> RecallAudit:
     """The share of the true ``count`` nearest rows that ``search_graph`` returned in ``found``.
 
     Up to ``max_queries`` queries, drawn by hash, are compared with every indexed row in one pass.
     A row that ties with a true one counts as found, and rows with one id count once, as they do in
     the search. With nothing to find, the recall is 1.
+
+    If every query was drawn, the lower bound is the recall itself; else it has ``CONFIDENCE``.
     """
-    drawn = usable_rows(queries).orderBy(F.xxhash64("vec_id")).limit(max_queries).toArrow()
+    distinct = usable_rows(queries).dropDuplicates(["node", "vec_id"])
+    drawn = distinct.orderBy(F.xxhash64("vec_id")).limit(max_queries + 1).toArrow()
+    drawn, is_whole = drawn.slice(0, max_queries), len(drawn) <= max_queries
     if not len(drawn):
-        return 1.0
+        return RecallAudit(1.0, 1.0)
     units = _unit_vectors(drawn["embedding"].combine_chunks(), graph.dimension)
     shared = queries.sparkSession.sparkContext.broadcast((drawn["vec_id"].to_numpy(), units))
 
@@ -94,7 +126,7 @@ def measure_recall(
         yield pa.record_batch(columns, schema=_SCORE_COLUMNS).filter(np.isfinite(best.ravel()))
 
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
-    hits, wanted = (
+    hits, wanted, audited = (
         map_batches(graph.rows, best_of_each_task, _SCORE_COLUMNS)
         .repartition("query_id")
         .groupBy("query_id", "vec_id")
@@ -106,10 +138,23 @@ def measure_recall(
         .join(found, "query_id", "left")
         .groupBy("query_id", "wanted")
         .agg(F.count_if(F.col("score") >= F.col("last_true") - _TOLERANCE).alias("hits"))
-        .agg(F.sum(F.least("hits", "wanted")), F.sum("wanted"))
+        .agg(F.sum(F.least("hits", "wanted")), F.sum("wanted"), F.count("*"))
         .first()
     )
-    return hits / wanted if wanted else 1.0
+    if not wanted:
+        return RecallAudit(1.0, 1.0)
+    recall = hits / wanted
+    return RecallAudit(recall, recall if is_whole else _lower_bound(recall, audited))
+
+
+def _lower_bound(recall: float, audited: int) -> float:
+    """Wilson's lower bound for a recall measured on ``audited`` queries.
+
+    A query is one trial, not one per neighbour, since a search that goes astray misses them all.
+    """
+    weight = NormalDist().inv_cdf(CONFIDENCE) ** 2 / audited
+    margin = math.sqrt(weight * recall * (1 - recall) + weight**2 / 4)
+    return (recall + weight / 2 - margin) / (1 + weight)
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
