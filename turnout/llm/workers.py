@@ -1,25 +1,17 @@
 """Running this package's numpy and Arrow code inside Spark tasks."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-import turnout
 from turnout.session import using_setting
-from turnout.sources.files import write_bytes
-from turnout.sources.scratch import scratch_folder
+from turnout.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,14 +19,12 @@ Batches = Iterator[pa.RecordBatch]
 _SLICE_BYTES = 4 << 20
 _ROW_BYTES = 500
 
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-
 
 def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Batches], schema: str | pa.Schema
 ) -> DataFrame:
     """``mapInArrow`` that also works where the executors do not have this library installed."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     columns = schema if isinstance(schema, str) else from_arrow_schema(schema)
     return rows.mapInArrow(transform, columns)
 
@@ -89,19 +79,3 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def byte_strings(values: pa.Array) -> list[bytes]:
     """Strings or binaries as Python bytes. Null is empty."""
     return values.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
-
-
-def _ship_library(spark: SparkSession) -> None:
-    context, package = spark.sparkContext, Path(turnout.__file__).parent
-    # A package that is no folder came in an archive, which spark-submit hands out itself.
-    if context in _shipped_to or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    # Executors know an added file by its bare name, which must therefore be new.
-    location = f"{scratch_folder(spark, 'library')}/turnout-{uuid.uuid4().hex}.zip"
-    write_bytes(spark, location, content.getvalue())
-    context.addPyFile(location)
-    _shipped_to.add(context)
