@@ -33,6 +33,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan_of(rows: DataFrame) -> str:
+    """Run a query and give the plan that ran, in which a shared stage appears only once."""
+    rows.collect()
+    return plan_of(rows).partition("== Initial Plan ==")[0]
+
+
 def reads_of(rows: DataFrame, table: str) -> list[dict[str, str]]:
     """The filters and the schema of each of the plan's scans of a table; it must have some."""
     detail = re.compile(r"(\w+Filters|ReadSchema): (.*?)(?=, \w+: |$)")

@@ -3,7 +3,9 @@
 import json
 
 import pyarrow.parquet as pq
+import pytest
 
+from tests.support.sessions import AS_IF_LARGE, final_plan_of, plan_of, session_with
 from tests.support.tables import assert_same_rows, specified, tuples, write_estate
 from turnout.plans import people, publishing, quality, renewals, spending, ticketing, visits
 from turnout.sources.estate import Estate
@@ -81,6 +83,23 @@ def test_only_traceable_timed_till_events_count_as_repeats(spark, tmp_path):
     assert tuples(found) == [(5, 2, 1, "o_1_1", 300), (9, 2, 1, "o_1_1", 300)]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_till_events_that_hash_alike_are_still_compared_in_full(spark, tmp_path, settings):
+    # A hash skips nulls, so it cannot tell event 1 from events 2 and 3.
+    events = [sale(1, "o_1_1") | {"action": None}]
+    events += [sale(n, "o_1_1") | {"status": None, "action": "V"} for n in (2, 3)]
+    events += [sale(n, "o_2_1", product=None) for n in (4, 4, 5, 5, None)]
+    events += [sale(n, "o_3_1") for n in range(10, 40)]
+    folder = write_estate(tmp_path, cashless_transaction=events)
+    found = spending.repeated_till_events(session_with(spark, settings), folder)
+    assert tuples(found) == [
+        (3, 2, 1, "o_1_1", None),
+        *[(5, 4, None, "o_2_1", 300)] * 2,
+        *[(n, 10, 1, "o_3_1", 300) for n in range(11, 40)],
+    ]
+    assert "cashless_transaction.parquet" not in plan_of(found)
+
+
 def test_a_window_may_hold_any_number_of_fixtures(spark, tmp_path):
     matches = [(n, f"Match {n}", "Match", f"{n}-05-01 15:00:00") for n in range(2001, 2111)]
     came = [("A", 2010), ("B", 2011), *[("C", year) for year in range(2001, 2111)]]
@@ -172,6 +191,40 @@ def test_repairs_are_made_logged_and_measured(spark, tmp_path):
     assert json.loads(log[0][2]) == pq.read_table(f"{folder}/access_scan.parquet").to_pylist()[0]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_repair_figures_resolve_each_estate_once_whatever_its_rows(spark, tmp_path, settings):
+    matches = [(n, f"Match {n}", "Match", f"{n}-05-01 15:00:00") for n in range(2001, 2006)]
+    sold = lines((3, "EARLY"), (3, "LENT"), (3, "NOWHERE"), (3, None))
+    folder = write_estate(
+        tmp_path,
+        product_catalogue=[*matches, CATALOGUE[2]],
+        ticket_line=[*sold, *[sold[1]] * 12, {"product_id": 3, "ticket_identifier": "NOBODY"}],
+        ticket_transfer=[(1, 2005, 1, 9), (None,), (None,)],
+        access_scan=[
+            *scans("EARLY", product=2001),
+            *scans("lent", "NOBODY", None, product=2005),
+            *scans("NOWHERE", product=None),
+        ],
+        cashless_transaction=[*[sale(n, "o_1_1") for n in (1, 1, 2)], (3,)],
+    )
+    figures = publishing.repair_estate(session_with(spark, settings), folder)
+    assert tuples(figures) == [
+        ("cashless", 4, 3),
+        ("missed_by_naive", 0, 1),
+        ("naive_segment_size", 4, 3),
+        ("orphan_scans", 1, 0),
+        ("resolved_segment_size", 4, 4),
+        ("scans", 5, 5),
+        ("spend_cents", 900, 600),
+        ("transfers", 3, 2),
+        ("visits", 2, 3),
+    ]
+    plan = final_plan_of(figures)
+    assert "fan.parquet" not in plan and "ticket_transaction.parquet" not in plan
+    assert plan.count("cashless_transaction.parquet") == 2
+    assert plan.count(f"{folder}/ticket_line.parquet") == 1
+
+
 def test_a_repaired_copy_follows_the_worklists_and_needs_no_more_repair(
     spark, small_season, tmp_path
 ):

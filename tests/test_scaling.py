@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support.sessions import plan_of
 from tests.support.tables import assert_same_rows, tuples
 from turnout.scaling import hot_keys
-from turnout.scaling.hot_keys import find_hot_keys
+from turnout.scaling.hot_keys import counted_hot_keys, find_hot_keys
 from turnout.scaling.joins import attach_by_group, balanced_join
 from turnout.scaling.sampling import exact_sample, mark_exact_sample
 from turnout.scaling.windows import look_back
@@ -31,6 +31,14 @@ def test_only_keys_over_the_threshold_are_hot(spark, large_spark):
     assert not find_hot_keys(skewed(spark, 300, hot_key=7), ["key"])
 
 
+def test_counts_give_the_hot_keys_without_a_sample(spark, large_spark):
+    rows = skewed(large_spark, 300, hot_key=7)
+    hot = counted_hot_keys(rows.groupBy("key").count(), ["key"])
+    assert tuples(rows.where(hot.test).select("key").distinct()) == [(7,)]
+    assert hot.ways == find_hot_keys(rows, ["key"]).ways
+    assert not counted_hot_keys(skewed(spark, 300, hot_key=7).groupBy("key").count(), ["key"])
+
+
 def test_a_time_is_recognised_as_hot_in_any_session_zone(large_spark):
     rows = large_spark.range(100).selectExpr("TIMESTAMP_NTZ '2024-03-31 02:30:00' AS moment")
     assert rows.where(find_hot_keys(rows, ["moment"]).test).count() == 100

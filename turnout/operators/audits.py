@@ -59,8 +59,8 @@ LOST_ORDER_REFERENCE = RowDefect(
 ROW_DEFECTS = (LOST_IDENTIFIER, UNCLASSIFIED_STATUS, UNCASTABLE_DATE, LOST_ORDER_REFERENCE)
 
 
-def table_sizes(estate: Estate) -> DataFrame:
-    """One row with the size of each table and the number of fixtures."""
+def table_sizes(estate: Estate, *names: str) -> DataFrame:
+    """One row with the size of each table and the number of fixtures, or just those named."""
     counted = {
         "ticket_lines": estate.lines,
         "scans": estate.scans,
@@ -71,8 +71,9 @@ def table_sizes(estate: Estate) -> DataFrame:
         "fans": estate.fans,
         "products": estate.products,
     }
-    rows = union_all(part.select(F.lit(name).alias("source")) for name, part in counted.items())
-    return rows.agg(*[F.count_if(F.col("source") == name).alias(name) for name in counted])
+    names = names or tuple(counted)
+    rows = union_all(counted[name].select(F.lit(name).alias("source")) for name in names)
+    return rows.agg(*[F.count_if(F.col("source") == name).alias(name) for name in names])
 
 
 def defect_rate(

@@ -14,14 +14,17 @@ from turnout.sources.scratch import materialize
 _COPIES_AT_ONCE = 10_000
 
 
-def repaired_tables(estate: Estate) -> dict[str, DataFrame]:
+def repaired_tables(estate: Estate, misread: DataFrame | None = None) -> dict[str, DataFrame]:
     """The seven tables after repair, and ``repair_log`` with a row per changed or removed row.
 
     The log has ``table_name, reason, original, detail``: the row as it was, in JSON, and the
     barcode or till event that took its place. No scan is dropped, and a second repair does nothing.
+    ``misread`` is the estate's ``misread_barcodes``, for a caller that has them already.
     """
+    if misread is None:
+        misread = misread_barcodes(estate.scans, estate.lines)
     repaired = {
-        "access_scan": _corrected_scans(estate.scans, estate.lines),
+        "access_scan": _corrected_scans(estate.scans, misread),
         "cashless_transaction": _single_till_events(estate.cashless),
         "ticket_transfer": _single_transfers(estate.transfers),
     }
@@ -30,9 +33,9 @@ def repaired_tables(estate: Estate) -> dict[str, DataFrame]:
     return estate.tables() | tables | {"repair_log": union_all(logs)}
 
 
-def _corrected_scans(scans: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _corrected_scans(scans: DataFrame, misread: DataFrame) -> tuple[DataFrame, DataFrame]:
     suggested = F.col("suggested_identifier")
-    corrections = materialize(misread_barcodes(scans, lines).select(*BARCODE, suggested).dropna())
+    corrections = materialize(misread.select(*BARCODE, suggested).dropna())
     marked = balanced_join(scans, corrections, BARCODE, row_id=["scan_id"])
     corrected = marked.withColumn("ticket_identifier", F.coalesce(suggested, "ticket_identifier"))
     log = _log(marked.where(suggested.isNotNull()), scans, "misread_barcode", suggested)

@@ -79,10 +79,13 @@ def repair_estate(spark: SparkSession, data_dir: str, output: str | None = None)
     ``repair_log`` beside the copy keeps every such row as it was, with the reason.
     """
     original = Season.read(spark, data_dir)
-    tables = repairs.repaired_tables(original)
+    misread = materialize(capture.misread_barcodes(original.scans, original.lines))
+    tables = repairs.repaired_tables(original, misread)
     folder = publish_tables(spark, output or scratch_folder(spark, "repaired"), tables)
-    before = _key_figures(original).toDF("metric", "value_before")
-    after = _key_figures(Season.read(spark, folder)).toDF("metric", "value_after")
+    copy = Season.read(spark, folder)
+    still_unknown = capture.orphan_barcodes(copy.scans, copy.lines)
+    before = _key_figures(original, misread).toDF("metric", "value_before")
+    after = _key_figures(copy, still_unknown).toDF("metric", "value_after")
     return in_reading_order(before.join(after, "metric"), "metric")
 
 
@@ -123,15 +126,26 @@ def _load(spark: SparkSession, data_dir: str, output: str) -> Estate:
     return Estate.read(spark, publish_tables(spark, output, delivered.tables() | facts))
 
 
-def _key_figures(season: Season) -> DataFrame:
-    """``metric, value``: the sizes, attendance, spend and segments that a repair can move."""
-    orphans = capture.orphan_barcodes(season.scans, season.lines)
+def _key_figures(season: Season, orphans: DataFrame) -> DataFrame:
+    """``metric, value``: the sizes, attendance, spend and segments that a repair can move.
+
+    ``orphans`` has the number of ``scans`` of each barcode that none of the season's lines has.
+    """
+    season_lines = materialize(
+        season.season_lines.select(*resolution.BARCODE, *resolution.LINE, "purchaser_fan_id")
+    )
+    naive = segments.naive_visits(resolution.barcode_visits(season.in_window.scans), season_lines)
+    # Every scan is resolved for the count of visits, so the window's need no joins of their own.
+    compared = segments.compare_segments(
+        segments.held_seats(season_lines), naive, season.attendance, season.window
+    )
+    spent = total(F.when(spend.is_purchase(), F.col("value_cents")))
     figures = [
-        audits.table_sizes(season).select("scans", "cashless", "transfers"),
+        audits.table_sizes(season, "scans", "transfers"),
         orphans.agg(total("scans").alias("orphan_scans")),
         season.attendance.agg(F.count("*").alias("visits")),
-        season.cashless.where(spend.is_purchase()).agg(total("value_cents").alias("spend_cents")),
-        segments.segment_impact(season.compared).drop("pct_of_true_segment_missed"),
+        season.cashless.agg(F.count("*").alias("cashless"), spent.alias("spend_cents")),
+        segments.segment_impact(compared).drop("pct_of_true_segment_missed"),
     ]
     return union_all(as_metrics(row, value_type="long") for row in figures)
 
