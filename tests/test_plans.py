@@ -4,8 +4,11 @@ import pytest
 
 from tests.support.sessions import AS_IF_LARGE, plan_of, reads_of, session_with
 from tests.support.tables import assert_same_rows, specified
+from turnout.operators import timeline
 from turnout.plans import defects, publishing, quality, renewals, spending, ticketing
 from turnout.plans.resolved_layer import open_layer
+from turnout.sources.estate import Estate
+from turnout.sources.scratch import materialize
 from turnout.sources.versions import published_folder
 
 
@@ -70,3 +73,9 @@ def test_an_audit_reads_only_its_column(spark, small_season):
 
 def test_till_text_is_parsed_once(spark, small_season):
     assert plan_of(spending.spend_per_fan(spark, small_season)).count("RLIKE") == 2
+
+
+def test_a_timeline_drops_repeats_in_the_shuffle_that_numbers_it(spark, small_season):
+    events = timeline.activity_events(Estate.read(spark, small_season))
+    assert "Aggregate" not in plan_of(events)
+    assert plan_of(timeline.numbered_per_fan(materialize(events))).count(" Exchange ") == 1

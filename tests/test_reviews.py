@@ -1,6 +1,7 @@
 """Made-up, hand-worked cases for the jobs on capture, repeats, revenue and long windows."""
 
 import json
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -161,6 +162,32 @@ def test_events_without_a_fan_are_stored_apart(spark, tmp_path):
     assert tuples(apart) == [("entry", 1, 1, None)]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_repeated_events_count_once_with_or_without_a_fan(spark, tmp_path, settings):
+    folder = write_estate(
+        tmp_path / "in",
+        fan=[(7,), (7,)],
+        ticket_line=lines((1, "A")) * 2,
+        ticket_transfer=[(None, None, 5, None)] * 2,
+        access_scan=scans("A", None) * 2,
+        cashless_transaction=[sale(1, "o_7_1"), sale(1, "o_7_1", "?"), sale(2, None, None)] * 9,
+    )
+    session, output = session_with(spark, settings), f"{tmp_path}/out"
+    assert tuples(people.fan_activity_timeline(session, folder, output)) == [
+        (0, 1, "entry", 0, 1, None),
+        (0, 2, "ticket_bought", 0, 1, None),
+        (5, 1, "ticket_given", None, None, None),
+        (7, 1, "till_purchase", 1, 1, None),
+        (7, 2, "till_purchase", 1, 1, datetime.fromisoformat(NOON)),
+    ]
+    apart = spark.read.parquet(f"{published_folder(spark, output)}/unattributed.parquet")
+    assert tuples(apart) == [
+        ("entry", 1, 1, None),
+        ("ticket_received", None, None, None),
+        ("till_purchase", 2, 1, None),
+    ]
+
+
 def test_repairs_are_made_logged_and_measured(spark, tmp_path):
     folder = write_estate(
         tmp_path / "in",

@@ -106,6 +106,18 @@ def test_look_back_equals_a_plain_window(large_spark, groups, hot_key):
     )
 
 
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+@pytest.mark.parametrize("groups, hot_key", [(["key"], 7), (["key"], None), ([], 7)])
+def test_numbering_keeps_one_of_tied_rows(request, session, groups, hot_key):
+    tier = F.nullif(F.col("id") % 40, F.lit(2)).alias("tier")
+    rows = skewed(request.getfixturevalue(session), 400, hot_key).select(*groups, tier)
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy("tier")).cast("long")
+    assert_same_rows(
+        look_back(rows.union(rows), groups, ["tier"], number="place"),
+        rows.distinct().withColumn("place", place),
+    )
+
+
 def test_look_back_spreads_one_large_group(large_spark):
     rows = large_spark.range(6000).withColumn("key", F.lit(7))
     numbered = look_back(rows, ["key"], ["id"], totals={"place": F.lit(1)})

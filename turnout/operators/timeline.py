fan_activity_timeline: shuffle the events once

Symptom: Building the timeline read 37.9 million rows and shuffled 398 MB.
Evidence: All 6.1 million events were shuffled to drop repeats and again to be numbered, and 5.3 million were read back to find the 0.5 million without a fan.
Fix: Repeats are dropped in the sort that numbers each fan's events. Events without a fan are stored side by side and made distinct on their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1211 -> 952 s, shuffle 4.38 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 3.70 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 872 -> 839 MB; at 6 GB of input CPU 5154 -> 3879 s, shuffle 27.46 -> 18.64 GB, spill 0.00 -> 0.00 GB, read 38.16 -> 22.14 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 1180 -> 1003 s, shuffle 4.27 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 3.62 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 872 -> 839 MB.

@@ -14,7 +14,7 @@ _DETAILS = ["activity", "record_id", "product_id"]
 
 
 def activity_events(estate: Estate) -> DataFrame:
-    """The distinct ``fan_id, activity, record_id, product_id, event_at`` of all events.
+    """``fan_id, activity, record_id, product_id, event_at`` of all events; rows can repeat.
 
     The record is the scan of an entry, the till event of a purchase, and otherwise the ticket line.
     An entry belongs to whoever came. The fan is null where nobody can be credited, and the time
@@ -36,17 +36,21 @@ def activity_events(estate: Estate) -> DataFrame:
             _events(entered, "scan_id", entry="attendee_fan_id"),
             _events(spent, "cashless_id", till_purchase="fan_id"),
         ]
-    ).distinct()
+    )
 
 
 def numbered_per_fan(events: DataFrame) -> DataFrame:
-    """The stored events that have a fan, numbered from 1 by time and then their details."""
+    """The stored events that have a fan, each once, numbered from 1 by time and then details."""
     credited = events.where(F.isnotnull("fan_id"))
-    number = {"event_number": F.lit(1)}
-    numbered = look_back(credited, ["fan_id"], ["event_at", *_DETAILS], totals=number)
+    numbered = look_back(credited, ["fan_id"], ["event_at", *_DETAILS], number="event_number")
     return numbered.select("fan_id", "event_number", *_DETAILS, "event_at")
 
 
+def without_a_fan(events: DataFrame) -> DataFrame:
+    """The events that are credited to nobody, each once."""
+    return events.where(F.isnull("fan_id")).drop("fan_id").distinct()
+
+
 def _time(column: str) -> Column:
     return parse_time(F.col(column)).alias("event_at")
 
