@@ -9,6 +9,7 @@ import pytest
 from tests.support.sessions import AS_IF_LARGE, final_plan_of, plan_of, session_with
 from tests.support.tables import assert_same_rows, specified, tuples, write_estate
 from turnout.plans import people, publishing, quality, renewals, spending, ticketing, visits
+from turnout.scaling.hot_keys import HOT_KEY_ROWS_SETTING
 from turnout.sources.estate import Estate
 from turnout.sources.versions import published_folder
 
@@ -101,6 +102,15 @@ def test_till_events_that_hash_alike_are_still_compared_in_full(spark, tmp_path,
     assert "cashless_transaction.parquet" not in plan_of(found)
 
 
+def test_many_copies_of_one_till_event_are_spread_however_well_they_compress(spark, tmp_path):
+    events = [sale(1, "o_1_1"), *[sale(2, "o_1_1")] * 3000]
+    folder = write_estate(tmp_path, cashless_transaction=events)
+    session = session_with(spark, {HOT_KEY_ROWS_SETTING: "1000"})
+    found = spending.repeated_till_events(session, folder)
+    assert tuples(found) == [(2, 1, 1, "o_1_1", 300)] * 3000
+    assert "_left_salt" in plan_of(found)
+
+
 def test_a_window_may_hold_any_number_of_fixtures(spark, tmp_path):
     matches = [(n, f"Match {n}", "Match", f"{n}-05-01 15:00:00") for n in range(2001, 2111)]
     came = [("A", 2010), ("B", 2011), *[("C", year) for year in range(2001, 2111)]]
